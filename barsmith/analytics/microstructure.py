@@ -76,7 +76,7 @@ def implied_spread(trades: DataFrame, min_triples: int = 10) -> DataFrame:
     sign of a sum that may well be zero.
     """
     prints = slices.with_neighbouring_prices(trades.where("update_day AND price > 0"), reach=1)
-    before, price, after = F.get("before", 0), F.col("price"), F.get("after", 0)
+    before, price, after = F.col("around")[0], F.col("price"), F.col("around")[1]
     micros = numbers.price_micros
     exact = numbers.exact_product(micros(price) - micros(before), micros(after) - micros(price))
     too_large = F.col("exact").isNull()

@@ -26,9 +26,15 @@ def client_format(bars: DataFrame, *leading: str) -> DataFrame:
 def _rounded_vwap() -> Column:
     """Round the exact quotient, because the nearest double may lie on the wrong side of a tie."""
     scale = 10**VWAP_DECIMALS
-    size = F.col("total_size")
-    exact = half_even_div(F.col("value_micros"), size * int(MICROS_PER_DOLLAR / scale))
+    size, value = F.col("total_size"), F.col("value_micros")
+    divisor = size * int(MICROS_PER_DOLLAR / scale)
     # A rest of more than a micro-dollar per share means that a price was too large to be exact.
-    is_exact = F.abs("value_rest") <= size / MICROS_PER_DOLLAR
-    steps = F.when(is_exact, exact).otherwise(F.rint(F.col("vwap") * scale))
+    is_inexact = F.abs("value_rest") > size / MICROS_PER_DOLLAR
+    # Dividing decimals is slow, and needless for all but trillions of dollars.
+    fits_long = F.abs(value.cast("double")) < 2.0**62
+    steps = (
+        F.when(is_inexact, F.rint(F.col("vwap") * scale))
+        .when(fits_long, half_even_div(value.cast("bigint"), divisor))
+        .otherwise(half_even_div(value, divisor))
+    )
     return F.when(size > 0, steps / scale)

@@ -80,32 +80,29 @@ def with_sum_before(
 def with_neighbouring_prices(trades: DataFrame, reach: int) -> DataFrame:
     """Give each trade the prices of the `reach` trades on either side in its ticker's day.
 
-    They come as the arrays `before` and `after`, nearest first and padded with nulls at the ends
-    of the day. A row stands for `copies` trades that all have these same neighbours.
+    They come in trade order as the array `around`, padded with nulls at the ends of the day. A row
+    stands for `copies` trades that all have these same neighbours.
     """
     prints = _spread_copies(distinct_prints(trades), reach)
     order = (*PRINT_ORDER, "copy_no")
     in_minute = within_minute(order)
     in_day = Window.partitionBy("ticker", "day").orderBy(*order)
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        steps = range(1, reach + 1)
-        return {
-            "before": F.array(*(F.lag("price", step).over(window) for step in steps)),
-            "after": F.array(*(F.lead("price", step).over(window) for step in steps)),
-        }
+    def neighbours(window: WindowSpec) -> Column:
+        steps = [step for step in range(-reach, reach + 1) if step]
+        return F.array(*(F.lead("price", step).over(window) for step in steps))
 
     def near_edge(distance: int) -> Column:
         behind, ahead = F.lag("price", distance), F.lead("price", distance)
         return behind.over(in_minute).isNull() | ahead.over(in_minute).isNull()
 
-    inner = prints.withColumns({"at_edge": near_edge(reach), **neighbours(in_minute)})
+    inner = prints.withColumns({"at_edge": near_edge(reach), "around": neighbours(in_minute)})
     # Rows at a minute's edge meet their neighbours again in a window over all the day's edges.
     edges = (
         prints.withColumns({"at_edge": near_edge(reach), "needed": near_edge(2 * reach)})
         .where("needed")
         .drop("needed")
-        .withColumns(neighbours(in_day))
+        .withColumn("around", neighbours(in_day))
     )
     complete = inner.where("NOT at_edge").unionByName(edges.where("at_edge"))
     return complete.drop("at_edge", "copy_no")

@@ -6,6 +6,9 @@ the table. Readers merge the partial bars of a fragmented partition until compac
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from barsmith.functions.rules import STANDARD_RULES, Rules
@@ -13,6 +16,15 @@ from barsmith.operators import bars
 from barsmith.storage import tables
 from barsmith.storage.store import Transaction
 
+# A step that derives further rows from newly stored, flagged trades within the same commit.
+TradeStep = Callable[[Transaction, DataFrame], None]
+
+
+def bar_steps(consolidated: bool = False, rules: Rules = STANDARD_RULES) -> list[TradeStep]:
+    """Return the steps that keep the live bars, and if asked the consolidated ones, current."""
+    further = [partial(append_consolidated_bars, rules=rules)] if consolidated else []
+    return [*further, append_live_bars]
+
 
 def append_live_bars(change: Transaction, trades: DataFrame) -> None:
     """Add flagged trades to the minute and daily bars, and the new minutes to their rollup."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from barsmith.functions import clock
 from barsmith.functions.labels import VENUES, Enumeration
 from barsmith.functions.rules import STANDARD_RULES, Rules
 from barsmith.operators.flags import flag_trades
+from barsmith.plans.bar_tables import TradeStep
 from barsmith.sources import lines
 from barsmith.sources.delimited import accepted, rejected
 from barsmith.sources.ticker_files import TICKER_FORMAT
@@ -30,9 +31,6 @@ from barsmith.storage.store import ConcurrentChange, Snapshot, Store, Table, Tra
 
 log = logging.getLogger(__name__)
 
-# A step that derives further rows from newly stored, flagged trades within the same commit.
-TradeStep = Callable[[Transaction, DataFrame], None]
-
 
 @dataclass
 class TradeLoader:

@@ -3,30 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from barsmith.functions.labels import VENUES, Enumeration
 from barsmith.functions.rules import STANDARD_RULES, Rules
-from barsmith.plans.bar_tables import append_consolidated_bars, append_live_bars
+from barsmith.plans.bar_tables import bar_steps
 from barsmith.plans.compaction import compact
 from barsmith.plans.ingest import TradeLoader, load_ticker_files
 from barsmith.storage import tables
 from barsmith.storage.files import Folder
 from barsmith.storage.store import Store
 
-_DATA = (tables.TICKERS, tables.TRADES, *tables.LIVE_BARS, *tables.CONSOLIDATED_BARS)
-_BOOKKEEPING = (
-    tables.TICKER_QUARANTINE,
-    tables.TRADE_QUARANTINE,
-    tables.LOADED_TICKER_FILES,
-    tables.LOADED_TRADE_FILES,
-)
-
 
 def reset(store: Store) -> None:
     """Empty the tickers, trades and bar tables, and forget which files were loaded."""
     with store.transaction() as change:
-        for table in (*_DATA, *_BOOKKEEPING):
+        for table in (*tables.MARKET_DATA, *tables.LOAD_RECORDS):
             change.drop(table)
 
 
@@ -47,11 +38,8 @@ def rebuild(
     for path in (trade_path, ticker_path):
         if not Folder(store.spark, path).exists(""):
             raise FileNotFoundError(path)
-    steps = [append_live_bars]
-    if consolidated:
-        steps.append(partial(append_consolidated_bars, rules=rules))
-
+    steps = bar_steps(consolidated, rules)
     reset(store)
     load_ticker_files(store, ticker_path)
     TradeLoader(store, trade_path, cutoff, venues, rules, derive=steps).backfill()
-    compact(store, _DATA)
+    compact(store, tables.MARKET_DATA)

@@ -69,16 +69,22 @@ def bad_ticks(
 
     Neighbours are the `reach` trades before and after in the ticker's day.
     """
+
+    def is_off(other: Column, share: float) -> Column:
+        return F.abs(F.col("price") - other) > share * F.abs(other)
+
     prints = slices.with_neighbouring_prices(trades.where("update_intraday"), reach)
-    judged = prints.withColumn("around", _present(F.concat("before", "after"))).select(
+    # A print that is well within reach of its extreme neighbours needs no median, and few are not.
+    margin = min(tolerance, 1) * 0.99
+    suspects = prints.where(is_off(F.array_min("around"), margin) | is_off(F.array_max("around"), margin))
+    judged = suspects.withColumn("around", F.sort_array(F.array_compact("around"))).select(
         "ticker",
         *slices.PRINT_ORDER,
         _median_of_sorted(F.col("around")).alias("median_price"),
         F.size("around").alias("neighbours"),
         "copies",
     )
-    distance = F.abs(F.col("price") - F.col("median_price"))
-    is_bad = (F.col("neighbours") >= min_neighbours) & (distance > tolerance * F.abs("median_price"))
+    is_bad = (F.col("neighbours") >= min_neighbours) & is_off(F.col("median_price"), tolerance)
     each_bad_copy = F.explode(F.when(is_bad, F.sequence(F.lit(1), F.col("copies"))))
     return judged.withColumn("copies", each_bad_copy).drop("copies")
 
@@ -117,11 +123,6 @@ def _gap(start: Column, end: Column) -> Column:
     return F.when(start.isNotNull(), gap)
 
 
-def _present(prices: Column) -> Column:
-    """Sort prices and leave out the nulls."""
-    return F.sort_array(F.array_compact(prices))
-
-
 def _median_of_sorted(values: Column) -> Column:
     lower, upper = (floor_div(F.size(values) - shift, 2).cast("int") for shift in (1, 0))
     return (F.get(values, lower) + F.get(values, upper)) / 2

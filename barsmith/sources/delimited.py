@@ -52,9 +52,8 @@ class FileFormat:
         texts = self._bind(files).select(
             *source, *(self._text(field).alias(f"{field.name}_text") for field in self.fields)
         )
-        typed = texts.withColumns(
-            {field.name: field.parse(F.col(f"{field.name}_text")) for field in self.fields}
-        )
+        values = {field.name: field.parse(F.col(f"{field.name}_text")) for field in self.fields}
+        typed = texts.withColumns({**values, "reason": _compiled_apart(F.col("reason"))})
         faults = [F.when(_is_invalid(field), field.name) for field in self.fields]
         judged = typed.withColumn("reason", F.coalesce("reason", *faults))
         return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).select(
@@ -120,6 +119,15 @@ def header_drift(lines: DataFrame, declared: Sequence[str], separator: str) -> D
     )
 
 
+def _compiled_apart(value: Column) -> Column:
+    """Return `value` through a lambda, which keeps its projection out of whole-stage codegen.
+
+    Fused into one Java method, a dozen parsers exceed the size that the JVM will compile, and run
+    at half the speed of the small methods that Spark generates for a projection on its own.
+    """
+    return F.get(F.transform(F.array(value), lambda same: same), 0)
+
+
 def _is_invalid(field: Field) -> Column:
     unparsed = F.col(field.name).isNull()
     return unparsed if field.required else unparsed & F.col(f"{field.name}_text").isNotNull()

@@ -16,8 +16,7 @@ from barsmith.functions.numbers import floor_div
 from barsmith.functions.parsing import has_open_quote
 from barsmith.operators.slices import so_far, with_sum_before
 from barsmith.operators.small import broadcast_if_small
-from barsmith.storage.files import Folder, literal_path
-from barsmith.workspace import temporary_table
+from barsmith.storage.files import Folder, batched_listing, literal_path
 
 _LINES_PER_SLICE = 100_000
 
@@ -39,7 +38,8 @@ class TextFiles:
 def scan_text(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataFrame:
     """Scan files for `numbered_lines`. Compressed ones are known by extension, such as `.zst`."""
     paths = [literal_path(f"{folder.path}/{name}") for name in names]
-    return with_file_position(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
+    with batched_listing(spark):
+        return with_file_position(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
 
 
 def with_file_position(text: DataFrame) -> DataFrame:

@@ -3,10 +3,33 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have a reader list its paths with one task per core, unless the session says otherwise.
+
+    By default Spark starts a task for each path, which takes longer than the listing itself.
+    """
+    with _LISTING_LOCK:
+        if spark.conf.get(_LISTING_TASKS, None) is not None:
+            yield
+            return
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_TASKS)
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a file pattern."""

@@ -19,13 +19,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.storage.files import Folder, literal_path
+from barsmith.storage.files import Folder, batched_listing, literal_path
 from barsmith.workspace import new_folder, temporary_table
 
 # Partition value, as text, to the fragments that hold its rows. Unpartitioned tables use "".
@@ -58,15 +59,19 @@ class Table:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        """Select and cast the declared columns."""
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Select and cast the declared columns, followed by the `extra` ones."""
         if self.partition_value and self.partition_by not in rows.columns:
             rows = rows.withColumn(self.partition_by, self.partition_value())
         declared = [
-            F.expr(f"cast(`{column.name}` as {column.dataType.simpleString()}) `{column.name}`")
-            for column in StructType.fromDDL(self.columns)
+            f"cast(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
+            for column in self.schema
         ]
-        return rows.select(*declared, *extra)
+        return rows.selectExpr(*declared, *extra)
 
 
 @dataclass(frozen=True)
@@ -256,7 +261,7 @@ class Transaction:
         target = f"{self._store.root}/{table.name}"
         if fragment_by:
             fragment = F.concat(F.lit(f"{prefix}-"), F.col(fragment_by).cast("string"))
-            rows = table.conform(rows, fragment.alias("fragment"))
+            rows = table.conform(rows.withColumn("fragment", fragment), "fragment")
             folder_columns.insert(0, "fragment")
         else:
             rows = table.conform(rows)
@@ -293,11 +298,12 @@ def _distribute(
 def _scan(spark: SparkSession, root: str, table: Table, layout: Layout) -> DataFrame:
     paths = [literal_path(folder) for folder in _folders(root, table, layout)]
     if not paths:
-        schema = StructType.fromDDL(table.columns)
-        return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        no_row = F.lit(None).cast(table.schema).alias("row")
+        return spark.range(1).select(no_row).select("row.*").limit(0)
     reader = spark.read.format(table.format).schema(table.columns)
     reader = reader.options(**table.options, basePath=f"{root}/{table.name}")
-    return reader.load(paths).drop("fragment")
+    with batched_listing(spark):
+        return reader.load(paths).drop("fragment")
 
 
 def _folders(root: str, table: Table, layout: Layout) -> list[str]:

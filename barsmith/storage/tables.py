@@ -95,11 +95,13 @@ CONSOLIDATED_DAILY_BARS = bar_table("agg1d_cons", "year")
 
 LIVE_BARS = (MINUTE_BARS, DAILY_BARS, EXTENDED_DAILY_BARS)
 CONSOLIDATED_BARS = (CONSOLIDATED_MINUTE_BARS, CONSOLIDATED_DAILY_BARS)
+MARKET_DATA = (TICKERS, TRADES, *LIVE_BARS, *CONSOLIDATED_BARS)
 
 TRADE_QUARANTINE = _quarantine_table("trade_quarantine")
 TICKER_QUARANTINE = _quarantine_table("ticker_quarantine")
 LOADED_TRADE_FILES = _ledger_table("loaded_trade_files")
 LOADED_TICKER_FILES = _ledger_table("loaded_ticker_files")
+LOAD_RECORDS = (TRADE_QUARANTINE, TICKER_QUARANTINE, LOADED_TRADE_FILES, LOADED_TICKER_FILES)
 
 EXCHANGES = Table("exchanges", f"{SCHEMAS['exchanges']}, source_rows bigint", sort_by=("id",))
 EXCHANGE_CSV = Table(

@@ -16,7 +16,7 @@ from barsmith.operators import bars
 from barsmith.operators.small import calendar_values
 from barsmith.storage import tables
 from barsmith.storage.store import Store, Table, Transaction
-from barsmith.streaming.runner import StreamJob
+from barsmith.streaming.runner import PRINT_COLUMNS, StreamJob
 
 WATCHED_MINUTES = tables.bar_table("swing_minutes", "day")
 
@@ -34,7 +34,8 @@ SWING_ALERTS = Table(
 def swing_alert_job(window_minutes: int = 5, min_ratio: float = 1.05) -> StreamJob:
     """Keep an alert for each window, starting on any minute, with high >= `min_ratio` * low."""
     update = partial(_update_alerts, window_minutes=window_minutes, min_ratio=min_ratio)
-    return StreamJob("swing-alerts", update, [WATCHED_MINUTES])
+    reads = (*PRINT_COLUMNS, "update_intraday")
+    return StreamJob("swing-alerts", update, reads, appends_to=[WATCHED_MINUTES])
 
 
 def read_alerts(store: Store) -> DataFrame:

@@ -12,7 +12,7 @@ from barsmith.operators.small import calendar_values
 from barsmith.plans.bar_tables import append_consolidated_daily_bars, append_live_bars
 from barsmith.storage import tables
 from barsmith.storage.store import Store, Table, Transaction
-from barsmith.streaming.runner import StreamJob
+from barsmith.streaming.runner import PRINT_COLUMNS, StreamJob
 
 # Every revision carries the whole bar's state, so the feed is also the job's memory.
 BAR_FEED = Table(
@@ -43,11 +43,21 @@ def publish_revisions(change: Transaction, trades: DataFrame) -> None:
     change.record(_PUBLICATIONS, publication)
 
 
-LIVE_BARS_JOB = StreamJob("live-bars", append_live_bars, tables.LIVE_BARS)
+LIVE_BARS_JOB = StreamJob(
+    "live-bars",
+    append_live_bars,
+    reads=(*PRINT_COLUMNS, "update_intraday", "update_day"),
+    appends_to=tables.LIVE_BARS,
+)
 CONSOLIDATED_BARS_JOB = StreamJob(
-    "consolidated-bars", append_consolidated_daily_bars, [tables.CONSOLIDATED_DAILY_BARS]
+    "consolidated-bars",
+    append_consolidated_daily_bars,
+    reads=(*PRINT_COLUMNS, "tape", "conditions"),
+    appends_to=[tables.CONSOLIDATED_DAILY_BARS],
+)
+BAR_FEED_JOB = StreamJob(
+    "bar-feed", publish_revisions, reads=(*PRINT_COLUMNS, "update_intraday"), appends_to=[BAR_FEED]
 )
-BAR_FEED_JOB = StreamJob("bar-feed", publish_revisions, [BAR_FEED])
 
 
 def read_live_bars(store: Store) -> DataFrame:

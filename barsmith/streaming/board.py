@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.bars import last_trade
 from barsmith.operators.slices import so_far
 from barsmith.storage.store import Store, Table, Transaction
-from barsmith.streaming.runner import StreamJob
+from barsmith.streaming.runner import PRINT_COLUMNS, StreamJob
 
 _TRADE = "struct<time_ns: bigint, sequence_number: decimal(20,0), price: double>"
 _DAY = f"""struct<
@@ -55,7 +55,9 @@ def update_board(change: Transaction, trades: DataFrame) -> None:
     change.replace(TICKER_BOARD, _board(_days_that_matter(days)))
 
 
-BOARD_JOB = StreamJob("ticker-board", update_board)
+BOARD_JOB = StreamJob(
+    "ticker-board", update_board, reads=(*PRINT_COLUMNS, "update_intraday", "update_day")
+)
 
 
 def read_board(store: Store) -> DataFrame:

@@ -19,7 +19,7 @@ from barsmith.functions import clock
 from barsmith.functions.numbers import floor_div
 from barsmith.operators.slices import earlier, so_far
 from barsmith.storage.store import Store, Table, Transaction
-from barsmith.streaming.runner import StreamJob
+from barsmith.streaming.runner import PRINT_COLUMNS, StreamJob
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ class Bursts:
 
     @property
     def job(self) -> StreamJob:
-        return StreamJob(f"bursts-{self.pause_seconds}s", self._append_pieces, [self.table])
+        name, reads = f"bursts-{self.pause_seconds}s", (*PRINT_COLUMNS, "update_intraday")
+        return StreamJob(name, self._append_pieces, reads, appends_to=[self.table])
 
     def read(self, store: Store) -> DataFrame:
         """Return one row per burst. Only pieces next to a midnight are compared across days."""

@@ -31,7 +31,7 @@ def append_unseen(change: Transaction, trades: DataFrame) -> None:
     change.append(UNIQUE_TRADES, unseen)
 
 
-DEDUPE_JOB = StreamJob("dedupe", append_unseen, [UNIQUE_TRADES])
+DEDUPE_JOB = StreamJob("dedupe", append_unseen, reads=(*IDENTITY, "day"), appends_to=[UNIQUE_TRADES])
 
 
 def read_unique_trades(store: Store) -> DataFrame:

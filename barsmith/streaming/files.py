@@ -13,14 +13,6 @@ from barsmith.storage import tables
 from barsmith.storage.store import Transaction
 from barsmith.streaming.runner import StreamJob
 
-_APPENDED = (
-    tables.TRADES,
-    tables.TRADE_QUARANTINE,
-    tables.LOADED_TRADE_FILES,
-    *tables.LIVE_BARS,
-    *tables.CONSOLIDATED_BARS,
-)
-
 
 def watch_trade_files(loader: TradeLoader, **trigger: str | bool) -> StreamingQuery:
     """Load each file that appears, complete, in the loader's folder.
@@ -33,5 +25,5 @@ def watch_trade_files(loader: TradeLoader, **trigger: str | bool) -> StreamingQu
         loader.load_lines(change, text.where(is_due(F.col("path"), loader.last_due_date())))
 
     text = loader.store.spark.readStream.text(loader.path, lineSep="\n", recursiveFileLookup=True)
-    job = StreamJob("trade-files", load, _APPENDED)
+    job = StreamJob("trade-files", load, appends_to=(*tables.MARKET_DATA, *tables.LOAD_RECORDS))
     return job.start(loader.store, with_file_position(text), **trigger)

@@ -20,6 +20,9 @@ from barsmith.plans.compaction import compact
 from barsmith.sources.datasets import SCHEMAS
 from barsmith.storage.store import Store, Table, Transaction
 
+# What a job needs to place a trade in its ticker's day and weigh it.
+PRINT_COLUMNS = ("ticker", "day", "time_ns", "sequence_number", "price", "size")
+
 
 def trade_stream(
     spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, **options: str
@@ -33,11 +36,13 @@ def trade_stream(
 class StreamJob:
     """A named `update` of stored tables from each batch.
 
-    A partition of a table in `appends_to` is compacted once it has `max_fragments` fragments.
+    Spark cannot prune a source's columns through `foreachBatch`, so `reads` names those needed. A
+    partition of a table in `appends_to` is compacted once it has `max_fragments` fragments.
     """
 
     name: str
     update: Callable[[Transaction, DataFrame], None]
+    reads: Sequence[str] = ("*",)
     appends_to: Sequence[Table] = ()
     max_fragments: int = 32
 
@@ -46,7 +51,8 @@ class StreamJob:
 
         The checkpoint lies inside the store, because batch numbers only mean something with it.
         """
-        writer = source.writeStream.option("checkpointLocation", f"{store.root}/_jobs/{self.name}")
+        checkpoint = f"{store.root}/_jobs/{self.name}"
+        writer = source.select(*self.reads).writeStream.option("checkpointLocation", checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.foreachBatch(lambda batch, number: self.apply(store, batch, number)).start()

@@ -36,7 +36,8 @@ class VenueDictionary:
     """The stored dictionary, rebuilt from its CSV whenever it is older than `reload_seconds`.
 
     The CSV is the one at `csv_path`, or else the one published in the store. Between reloads the
-    stored copy is used, so a CSV that changes underneath has no effect until the next one.
+    stored copy is used, so a CSV that changes underneath has no effect until the next one. If the
+    CSV is missing or malformed, the last good dictionary stays and the next batch tries again.
     """
 
     def __init__(
@@ -61,14 +62,13 @@ class VenueDictionary:
 
     def _reload(self) -> None:
         try:
-            rows = self._read_csv()
-        except PySparkException:
+            chosen = exchanges.build_dictionary(self._read_csv(), self._venues)
+            self._store.save(tables.EXCHANGES, chosen)
+            self._loaded_at = self._now()
+        except PySparkException as error:
             if not self._store.snapshot().layout(tables.EXCHANGES):
                 raise
-            log.warning("cannot open %s; keeping the last dictionary", self._csv_path)
-            return
-        self._store.save(tables.EXCHANGES, exchanges.build_dictionary(rows, self._venues))
-        self._loaded_at = self._now()
+            log.warning("keeping the last venue dictionary: %s", error.getCondition())
 
     def _read_csv(self) -> DataFrame:
         if self._csv_path is None:
@@ -82,7 +82,7 @@ def labelling_job(dictionary: VenueDictionary) -> StreamJob:
     def label(change: Transaction, trades: DataFrame) -> None:
         change.append(LABELLED_TRADES, exchanges.with_venue(trades, dictionary.current()))
 
-    return StreamJob("venue-labels", label, [LABELLED_TRADES])
+    return StreamJob("venue-labels", label, appends_to=[LABELLED_TRADES])
 
 
 def labelled_totals(store: Store, period: Column) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.definitions import Definitions
 
@@ -34,6 +37,25 @@ def defined(name: str, data_dir: str) -> pa.Table:
     return run_sql(DEFINITIONS.sql(name), data_dir)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """Return the formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one block, settings that are otherwise at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows in any order; doubles agree to nine digits."""
     actual, expected = _plain(actual), _plain(expected)
