@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,28 +34,24 @@ def features() -> dict[str, Column]:
 
 
 def train(trades: DataFrame) -> PipelineModel:
-    """Fit the model. Unless both outcomes occur, it gives every trade one smoothed rate."""
+    """Fit the model to trades whose outcome is known."""
     names = list(features())
     label = (~rules.is_uncorrected()).cast("double").alias("label")
-    cells = materialize(trades.withColumns(features()).groupBy(*names, label).count(), "cells")
-    totals = dict(cells.groupBy("label").sum("count").collect())
-    if len(totals) < 2:
-        rate = (totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2)
-        rule = SQLTransformer(statement=f"SELECT *, double('{rate}') AS probability FROM __THIS__")
-        return PipelineModel([rule])
+    observed = trades.withColumns(features()).groupBy(*names, label).count()
+    # Laplace's prior, one featureless trade of each outcome, makes any training set fittable.
+    prior = trades.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1 AS count")
+    cells = materialize(observed.unionByName(prior, allowMissingColumns=True), "cells")
     hasher = FeatureHasher(
-        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=512
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", predictionCol="probability", regParam=0.01, tol=1e-3
+        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=4096
     )
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
 def score(trades: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's `probability` to trades."""
     scored = PipelineModel.load(model_path).transform(trades.withColumns(features()))
-    return scored.select(*trades.columns, "probability")
+    return scored.select(*trades.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def backtest(trades: DataFrame, first_day: dt.date, model_path: str) -> DataFrame:

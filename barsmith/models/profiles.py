@@ -34,7 +34,7 @@ def cluster_profiles(
     `distance` is the squared distance from a profile to the mean of its cluster.
     """
     points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    if points.select("profile").distinct().limit(2).count() < 2:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         kmeans = KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=1e-6)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, Normalizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from barsmith.listings.snapshots import merged_snapshots
 from barsmith.operators.small import broadcast_if_small
 from barsmith.workspace import materialize
 
-_WORD_SLOTS = 2**14
+_VOCABULARY_SIZE = 2**16
 
 
 def latest_descriptions(tickers: DataFrame) -> DataFrame:
@@ -27,12 +27,19 @@ def latest_descriptions(tickers: DataFrame) -> DataFrame:
 
 
 def train(companies: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to the words of descriptions whose `sector` is known."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
+    """Fit complement naive Bayes (Rennie et al., 2003) to descriptions whose `sector` is known.
+
+    Unlike the plain kind, it is not drawn towards large sectors, nor swayed by long descriptions.
+    """
     labels = StringIndexer(inputCol="sector", outputCol="label").fit(companies)
-    bayes = NaiveBayes(smoothing=0.1).fit(hashing.transform(_with_words(labels.transform(companies))))
-    naming = IndexToString(inputCol="prediction", outputCol="sector_text", labels=labels.labels)
-    return PipelineModel([hashing, bayes, naming])
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        NaiveBayes(modelType="complement"),
+        IndexToString(inputCol="prediction", outputCol="sector_text", labels=labels.labels),
+    ]
+    return Pipeline(stages=stages).fit(_with_words(labels.transform(companies)))
 
 
 def predict(companies: DataFrame, model_path: str) -> DataFrame:
@@ -63,4 +70,4 @@ def fill_sectors(tickers: DataFrame, model_path: str) -> DataFrame:
 def _with_words(companies: DataFrame) -> DataFrame:
     # Going through upper case also folds letters such as ß, which lower case alone leaves apart.
     folded = F.lower(F.upper("description"))
-    return companies.withColumn("words", F.regexp_extract_all(folded, F.lit(r"\p{L}{2,}"), 0))
+    return companies.withColumn("words", F.split(folded, r"\P{L}+"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 
@@ -121,7 +122,15 @@ def test_ticker_files_load_once_with_their_text_intact(store, tmp_path):
     assert (by_ticker[" a "].description, by_ticker[" a "].type) == ("back\\slash\\", "")
     assert {by_ticker[f"D{at}"].list_date for at in range(5)} == {dt.date(2019, 3, 7)}
     assert by_ticker["LONG"].snapshot_date == dt.date(2022, 12, 30)
-    assert store.read(tables.TICKER_QUARANTINE).count() == 11
+    assert Counter(row.reason for row in store.read(tables.TICKER_QUARANTINE).collect()) == {
+        "file_name": 2,
+        "field_count": 1,
+        "sic_code": 2,
+        "total_employees": 1,
+        "list_date": 4,
+        "share_class_shares_outstanding": 1,
+        "weighted_shares_outstanding": 1,
+    }
     assert sorted(store.snapshot().layout(tables.TICKERS)) == ["2022", "2023"]
 
 

@@ -59,10 +59,10 @@ def test_leaders_are_cut_before_the_shuffle(spark, awkward_dir):
         analytics.implied_spread,
     ],
 )
-def test_single_trades_are_only_ever_sorted_within_a_minute(spark, awkward_dir, query):
+def test_the_window_over_all_trades_is_split_by_minute(spark, awkward_dir, query):
     plan = plan_of(query(spark, awkward_dir))
-    first_window = re.search(r"windowspecdefinition\((.*?) ASC", plan)[1]
-    assert re.sub(r"#\d+L?", "", first_window) == "ticker, day, minute, time_ns"
+    first_over_trades = re.search(r"windowspecdefinition\(([^(]*time_ns#\d+L) ASC", plan)[1]
+    assert re.sub(r"#\d+L?", "", first_over_trades) == "ticker, day, minute, time_ns"
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
