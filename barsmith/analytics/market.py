@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import clock, rules
 from barsmith.functions.numbers import floor_div, sum_if
-from barsmith.operators.slices import so_far, with_sum_before
+from barsmith.operators.slices import Sliced, so_far
 from barsmith.operators.small import broadcast_if_small
 from barsmith.sources.exchanges import with_venue
 from barsmith.workspace import materialize
@@ -22,7 +22,9 @@ def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
     boards = F.array(F.lit("active"), F.when(change > 0, "gainers").when(change < 0, "losers"))
     is_active = F.col("board") == "active"
     best_first = Window.partitionBy("day", "board").orderBy(
-        F.when(is_active, F.col("volume")).desc(), F.when(~is_active, F.abs(change)).desc(), "ticker"
+        F.when(is_active, F.col("volume")).desc(),
+        F.when(~is_active, F.abs(change)).desc(),
+        "ticker",
     )
     return (
         returns.withColumn("board", F.explode(boards))
@@ -59,14 +61,8 @@ def liquidity_deciles(returns: DataFrame, min_returns: int = 5) -> DataFrame:
     scored = materialize(months.where(F.col("return_count") >= min_returns), "illiquidity")
     # Ranking within narrow bands of illiquidity keeps a month's tickers out of a single task.
     band = F.floor(F.log2(F.col("illiquidity") + 1e-300) * 8)
-    ranked = with_sum_before(
-        scored.withColumn("band", band),
-        name="ahead",
-        value=F.lit(1),
-        group=["month_key"],
-        slice_by="band",
-        order=["illiquidity", "ticker"],
-    )
+    bands = Sliced(scored.withColumn("slice", band), ["month_key"], ["illiquidity", "ticker"])
+    ranked = bands.with_sums_before(ahead=F.lit(1))
     sizes = scored.groupBy("month_key").agg(F.count("*").alias("tickers"))
     return ranked.join(broadcast_if_small(sizes), "month_key").select(
         *scored.columns,

@@ -1,43 +1,43 @@
-"""Measures that depend on the order of single trades. All of them work minute by minute."""
+"""Measures that depend on the order of single trades."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import clock, numbers
 from barsmith.functions.numbers import sum_if
 from barsmith.operators import slices
 from barsmith.operators.asof import sliced_asof_join
-from barsmith.operators.bars import last_trade
 from barsmith.workspace import materialize
 
 
 def order_flow(trades: DataFrame) -> DataFrame:
     """Split each minute's volume into buys and sells by the day's last price change."""
-    across = slices.across_minutes()
-    # A minute's leading trades take their side from the price, or the side, it inherits.
+    in_day = Window.partitionBy("ticker", "day")
+    across = in_day.orderBy("time", "slice")
+    # A stretch's leading trades take their side from the price, or the side, that it inherits.
     opening_tick = _tick(F.col("first_price"), F.lag("last_price").over(across))
     closing_side = F.coalesce("last_side", "opening_tick")
     inherited = F.last(closing_side, ignorenulls=True).over(slices.earlier(across))
+
+    def leading(side: int) -> Column:
+        return sum_if(F.col("opening_side") == side, "leading_volume")
+
     minutes = (
-        _sides_within_minutes(trades.where("update_intraday"))
+        _sides_within_stretches(trades.where("update_intraday"))
         .withColumn("opening_tick", opening_tick)
         .withColumn("opening_side", F.coalesce("opening_tick", inherited, F.lit(0)))
+        .groupBy("ticker", "day", "time")
+        .agg(
+            (F.sum("bought") + leading(1)).alias("buy_volume"),
+            (F.sum("sold") + leading(-1)).alias("sell_volume"),
+            leading(0).alias("unsigned_volume"),
+        )
     )
-
-    def leading(side: int) -> Column:
-        return F.when(F.col("opening_side") == side, F.col("leading_volume")).otherwise(0)
-
-    bought, sold = F.col("bought") + leading(1), F.col("sold") + leading(-1)
-    return minutes.select(
-        "ticker",
-        F.col("minute").alias("time"),
-        bought.alias("buy_volume"),
-        sold.alias("sell_volume"),
-        leading(0).alias("unsigned_volume"),
-        F.sum(bought - sold).over(slices.so_far(across)).alias("net_flow"),
-    )
+    to_date = slices.so_far(in_day.orderBy("time"))
+    net_flow = F.sum(F.col("buy_volume") - F.col("sell_volume")).over(to_date)
+    return minutes.withColumn("net_flow", net_flow).drop("day")
 
 
 def block_impact(trades: DataFrame, block_size: int = 10_000) -> DataFrame:
@@ -53,14 +53,11 @@ def block_impact(trades: DataFrame, block_size: int = 10_000) -> DataFrame:
         .withColumn("shift", F.explode(F.lit(list(shifts.values()))))
         .withColumn("at_ns", F.col("time_ns") + F.col("shift"))
     )
-    quotes = priced.groupBy("ticker", "day", F.col("time_ns").alias("at_ns")).agg(
-        last_trade()["price"].alias("quote")
-    )
-    minute = numbers.floor_div(F.col("at_ns"), clock.MINUTE_NS)
-    quoted = sliced_asof_join(probes, quotes, ["ticker", "day"], "at_ns", slice_of=minute)
+    quotes = priced.selectExpr("ticker", "day", "time_ns AS at_ns", "sequence_number", "price")
+    quoted = sliced_asof_join(probes, quotes, slices.TICKER_DAY, "at_ns")
     prices = quoted.groupBy("ticker", "time_ns").agg(
         *(
-            F.max(F.when(F.col("shift") == shift, F.col("quote"))).alias(name)
+            F.max(F.when(F.col("shift") == shift, F.col("price"))).alias(name)
             for name, shift in shifts.items()
         )
     )
@@ -75,7 +72,7 @@ def implied_spread(trades: DataFrame, min_triples: int = 10) -> DataFrame:
     The products of successive price changes are summed exactly, since the estimate hangs on the
     sign of a sum that may well be zero.
     """
-    prints = slices.with_neighbouring_prices(trades.where("update_day AND price > 0"), reach=1)
+    prints = slices.cut(trades.where("update_day AND price > 0")).with_neighbours("price", reach=1)
     before, price, after = F.col("around")[0], F.col("price"), F.col("around")[1]
     micros = numbers.price_micros
     exact = numbers.exact_product(micros(price) - micros(before), micros(after) - micros(price))
@@ -96,25 +93,29 @@ def implied_spread(trades: DataFrame, min_triples: int = 10) -> DataFrame:
     return months.where(F.col("triples") >= min_triples).withColumn("spread", spread)
 
 
-def _sides_within_minutes(trades: DataFrame) -> DataFrame:
-    """Summarize each minute on its own. Trades before its first price change are `leading`."""
-    in_minute = slices.within_minute()
-    previous = F.lag("price").over(in_minute)
-    tick = _tick(F.col("price"), F.col("previous"))
-    sided = (
-        slices.distinct_prints(trades)
-        .withColumns({"previous": previous, "next": F.lead("price").over(in_minute)})
-        .withColumn("side", F.last(tick, ignorenulls=True).over(slices.so_far(in_minute)))
-    )
-    volume, side = F.col("size") * F.col("copies"), F.col("side")
-    is_first, is_last = F.col("previous").isNull(), F.col("next").isNull()
-    return sided.groupBy("ticker", "day", "minute").agg(
-        sum_if(side == 1, volume).alias("bought"),
-        sum_if(side == -1, volume).alias("sold"),
-        sum_if(side.isNull(), volume).alias("leading_volume"),
-        F.max(F.when(is_first, F.col("price"))).alias("first_price"),
-        F.max(F.when(is_last, F.col("price"))).alias("last_price"),
-        F.max(F.when(is_last, side)).alias("last_side"),
+def _sides_within_stretches(trades: DataFrame) -> DataFrame:
+    """Summarize each minute of each slice. Trades before a slice's first tick are `leading`."""
+    sliced = slices.cut(trades)
+    in_slice = sliced.within()
+    tick = _tick(F.col("price"), F.lag("price").over(in_slice))
+    time, side, volume = F.col("time"), F.col("side"), F.col("size") * F.col("copies")
+    ends = {
+        "is_first": ~time.eqNullSafe(F.lag(time).over(in_slice)),
+        "is_last": ~time.eqNullSafe(F.lead(time).over(in_slice)),
+    }
+    return (
+        sliced.rows.withColumn("time", clock.minute_start(F.col("time_ns")))
+        .withColumns({"tick": tick, **ends})
+        .withColumn("side", F.last("tick", ignorenulls=True).over(slices.so_far(in_slice)))
+        .groupBy("ticker", "day", "slice", "time")
+        .agg(
+            sum_if(side == 1, volume).alias("bought"),
+            sum_if(side == -1, volume).alias("sold"),
+            sum_if(side.isNull(), volume).alias("leading_volume"),
+            F.max(F.when(F.col("is_first"), F.col("price"))).alias("first_price"),
+            F.max(F.when(F.col("is_last"), F.col("price"))).alias("last_price"),
+            F.max(F.when(F.col("is_last"), side)).alias("last_side"),
+        )
     )
 
 

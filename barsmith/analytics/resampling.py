@@ -82,16 +82,8 @@ def volume_bars(trades: DataFrame, shares: int = 5000) -> DataFrame:
 
     A trade goes whole to the bar in which its first share falls, so bar numbers may skip.
     """
-    eligible = trades.where("update_intraday")
-    by_minute = eligible.withColumn("minute", clock.minute_start(F.col("time_ns")))
-    carried = slices.carried_in(by_minute, ["ticker", "day"], "minute", F.col("size"), F.sum)
-    volume = F.col("size") * F.col("copies")
-    in_minute = F.sum(volume).over(slices.so_far(slices.within_minute())) - volume
-    placed = (
-        slices.distinct_prints(eligible)
-        .join(carried, ["ticker", "day", "minute"])
-        .withColumn("offset", F.coalesce("carried", F.lit(0)) + in_minute)
-    )
+    sliced = slices.cut(trades.where("update_intraday"))
+    placed = sliced.with_sums_before(offset=F.col("size") * F.col("copies"))
     keys = ("ticker", "day", "bar_no")
     built = bars.summarize(_share_out_copies(placed, shares), keys, trade_count=F.sum("copies"))
     span = F.col("open_ns").alias("start_ns"), F.col("close_ns").alias("end_ns")

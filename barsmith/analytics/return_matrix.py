@@ -26,7 +26,8 @@ def best_partners(
     left, right = np.flatnonzero(in_left), np.flatnonzero(in_right)
     lower, upper = _correlation_bounds(matrix[left], matrix[right], min_days)
     lower[left[:, None] == right] = upper[left[:, None] == right] = -np.inf
-    rows, columns = np.nonzero(_may_place(lower, upper, places) | _may_place(lower.T, upper.T, places).T)
+    contenders = _may_place(lower, upper, places) | _may_place(lower.T, upper.T, places).T
+    rows, columns = np.nonzero(contenders)
 
     one, other = left[rows], right[columns]
     correlation, common_days = _pearson(matrix, one, other)

@@ -35,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _rebuild(store: Store, options: Namespace) -> None:
     """Reset the store, load all ticker and trade files, build the bars and compact."""
-    rebuild(store, options.trades, options.tickers, options.cutoff, consolidated=options.consolidated)
+    folders = options.trades, options.tickers
+    rebuild(store, *folders, options.cutoff, consolidated=options.consolidated)
 
 
 def _load_trades(store: Store, options: Namespace) -> None:
@@ -49,7 +50,8 @@ def _load_trades(store: Store, options: Namespace) -> None:
 
 def _watch(store: Store, options: Namespace) -> None:
     """Load trade files and update the bars as the files arrive, until interrupted."""
-    watch_trade_files(_trade_loader(store, options), processingTime=options.every).awaitTermination()
+    loader = _trade_loader(store, options)
+    watch_trade_files(loader, processingTime=options.every).awaitTermination()
 
 
 def _load_tickers(store: Store, options: Namespace) -> None:
@@ -114,7 +116,7 @@ def _output(rows: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barsmith", description="Equity trades and bars on Spark.")
+    parser = argparse.ArgumentParser(prog="barsmith", description="Trades and bars on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
     parser.add_argument("store", help="root folder of the stored tables")
     commands = parser.add_subparsers(required=True, metavar="command")

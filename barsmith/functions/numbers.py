@@ -30,7 +30,8 @@ def ceil_div(value: Column, divisor: Column | int) -> Column:
 def half_even_div(value: Column, divisor: Column) -> Column:
     """Divide whole numbers to the nearest whole number, with exact ties going to the even one."""
     quotient = floor_div(value, divisor)
-    return quotient + (F.pmod(value, divisor) * 2 + F.pmod(quotient, F.lit(2)) > divisor).cast("int")
+    goes_up = F.pmod(value, divisor) * 2 + F.pmod(quotient, F.lit(2)) > divisor
+    return quotient + goes_up.cast("int")
 
 
 def price_micros(price: Column) -> Column:

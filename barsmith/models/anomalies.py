@@ -50,11 +50,11 @@ def day_signals(trades: DataFrame, tickers: DataFrame) -> DataFrame:
         F.count("*").alias("reports"), F.count_if(~is_uncorrected()).alias("corrected")
     )
     all_days = Window.partitionBy("ticker")
-    expected = F.col("reports") * F.sum("corrected").over(all_days) / F.sum("reports").over(all_days)
+    usual_rate = F.sum("corrected").over(all_days) / F.sum("reports").over(all_days)
     from_counts = {
         "trade_count": F.log("reports"),
         # Square roots give a count's excess about unit variance, for quiet and busy days alike.
-        "corrections": 2 * (F.sqrt("corrected") - F.sqrt(expected)),
+        "corrections": 2 * (F.sqrt("corrected") - F.sqrt(F.col("reports") * usual_rate)),
     }
     return _as_rows(adjusted, from_bars).unionByName(_as_rows(counts, from_counts))
 
@@ -68,7 +68,8 @@ def learn_baselines(signals: DataFrame) -> DataFrame:
         ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_OF_NORMAL).alias("own_spread"),
     )
     own = materialize(own, "own-baselines")
-    market = own.groupBy("signal").agg(F.percentile_approx("own_spread", 0.5).alias("market_spread"))
+    median_spread = F.percentile_approx("own_spread", 0.5)
+    market = own.groupBy("signal").agg(median_spread.alias("market_spread"))
     trust = F.col("days") / (F.col("days") + _MARKET_WEIGHT_DAYS)
     blended = trust * F.col("own_spread") + (1 - trust) * F.col("market_spread")
     least = F.coalesce(*(F.when(F.col("signal") == name, low) for name, low in MIN_SPREADS.items()))

@@ -20,12 +20,14 @@ MAX_PERSISTENCE = 0.99
 # and then zooms in on the best point: (step, points on either side).
 _GRIDS = ((0.05, 20), (0.01, 5), (0.002, 5))
 
+_FIT = "mean_square double, alpha double, beta double, score double, next_variance double"
+
 
 def fit_volatility(returns: DataFrame, min_returns: int = 40) -> DataFrame:
     """Fit `alpha` and `beta` by Gaussian likelihood, and forecast the next day's variance."""
     ship_with_tasks(__name__)
 
-    @F.pandas_udf("mean_square double, alpha double, beta double, score double, next_variance double")
+    @F.pandas_udf(_FIT)
     def fit_each(series: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_fit(np.log1p(values) ** 2) for values in series])
 

@@ -23,7 +23,8 @@ def latest_descriptions(tickers: DataFrame) -> DataFrame:
     # Picking the dates first keeps all the older copies of long descriptions out of the shuffle.
     latest = tickers.join(broadcast_if_small(dates), ["ticker", "snapshot_date"], "semi")
     merged = merged_snapshots(latest, "description", "sic_code", "cik")
-    return merged.select("ticker", "description", "cik", sector_of(F.col("sic_code")).alias("sector"))
+    sector = sector_of(F.col("sic_code")).alias("sector")
+    return merged.select("ticker", "description", "cik", sector)
 
 
 def train(companies: DataFrame) -> PipelineModel:

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.slices import earlier, so_far
-from barsmith.workspace import materialize
+from barsmith.operators import slices
 
 
 def asof_join(rows: DataFrame, events: DataFrame, by: Sequence[str], at: str) -> DataFrame:
@@ -21,40 +20,30 @@ def asof_join(rows: DataFrame, events: DataFrame, by: Sequence[str], at: str) ->
     `events` must hold at most one row per `by` and `at`. One task sorts each value of `by`, so
     this suits series that the calendar bounds, such as a ticker's days.
     """
-    matched = _carry_forward(_interleave(rows, events, by, at), by, at)
-    return matched.where("is_row").select(*rows.columns, "event.*")
-
-
-def sliced_asof_join(
-    rows: DataFrame, events: DataFrame, by: Sequence[str], at: str, slice_of: Column
-) -> DataFrame:
-    """Like `asof_join`, for series of any length. `slice_of` must never fall as `at` rises."""
-    in_slice = [*by, "slice"]
-    both = _interleave(rows, events, by, at).withColumn("slice", slice_of)
-    matched = materialize(_carry_forward(both, in_slice, at).where("is_row OR is_last"), "asof")
-
-    slices = Window.partitionBy(*by).orderBy("slice")
-    carried = F.last("event", ignorenulls=True).over(earlier(slices))
-    carried_in = matched.where("is_last").select(*in_slice, carried.alias("carried"))
-    return (
-        matched.where("is_row")
-        .join(carried_in, in_slice)
-        .withColumn("event", F.coalesce("event", "carried"))
-        .select(*rows.columns, "event.*")
-    )
-
-
-def _interleave(rows: DataFrame, events: DataFrame, by: Sequence[str], at: str) -> DataFrame:
-    payload = F.struct(*(name for name in events.columns if name not in (*by, at)))
-    packed = events.select(*by, at, payload.alias("event"), F.lit(False).alias("is_row"))
-    return rows.withColumn("is_row", F.lit(True)).unionByName(packed, allowMissingColumns=True)
-
-
-def _carry_forward(both: DataFrame, series: Sequence[str], at: str) -> DataFrame:
-    in_order = Window.partitionBy(*series).orderBy(at, "is_row")
-    return both.withColumns(
-        {
-            "event": F.last("event", ignorenulls=True).over(so_far(in_order)),
-            "is_last": F.lead("is_row").over(in_order).isNull(),
-        }
-    )
+    packed = events.select(*by, at, F.struct(*_details(events, by, at)).alias("event"))
+    in_order = slices.so_far(Window.partitionBy(*by).orderBy(at, "is_row"))
+    latest = F.last("event", ignorenulls=True).over(in_order)
+    matched = _interleave(rows, packed).withColumn("event", latest)
+    return matched.where("is_row = 1").select(*rows.columns, "event.*")
+
+
+def sliced_asof_join(rows: DataFrame, events: DataFrame, by: Sequence[str], at: str) -> DataFrame:
+    """Like `asof_join`, for series of any length, with distinct `rows` and numeric columns.
+
+    Among events of the same time, the greatest by their other columns counts as the latest.
+    """
+    details = _details(events, by, at)
+    order = [at, "is_row", *details, *_details(rows, by, at)]
+    event = F.when(F.col("is_row") == 0, F.struct(at, *details))
+    matched = slices.cut(_interleave(rows, events), by, order).with_maxima_before(event=event)
+    found = (f"event.{name}" for name in details)
+    return matched.where("is_row = 1").select(*rows.columns, *found)
+
+
+def _details(frame: DataFrame, by: Sequence[str], at: str) -> list[str]:
+    return [name for name in frame.columns if name not in (*by, at)]
+
+
+def _interleave(rows: DataFrame, events: DataFrame) -> DataFrame:
+    marked = events.withColumn("is_row", F.lit(0))
+    return rows.withColumn("is_row", F.lit(1)).unionByName(marked, allowMissingColumns=True)

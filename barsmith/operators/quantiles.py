@@ -17,7 +17,7 @@ from barsmith.operators.slices import so_far
 from barsmith.operators.small import broadcast_if_small
 from barsmith.workspace import materialize
 
-MAX_SORTED_ROWS = 1_000_000
+MAX_SORTED_ROWS = 100_000
 _SPLITS = 4096
 
 

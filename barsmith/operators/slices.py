@@ -1,22 +1,28 @@
-"""Order-dependent calculations that never put a whole group into one task.
+"""Order-dependent calculations that never put a large group into one task.
 
-A window over a ticker's trades would hand the busiest ticker's day to a single task. Instead, a
-group is cut into *slices* that follow its order, such as one ticker's trades in one minute.
-Windows run within a slice, and only a fixed amount per slice, such as its total or the rows at its
-edges, crosses into a second window over the group. Copies of a trade cannot be told apart by any
-cut, so they are first counted and carried as one row.
+A plain window over a ticker's day would hand the busiest one to a single task. Here groups are
+measured first, and any that is too large is cut into *slices* that follow its order. Windows run
+within a slice, and only a fixed amount per slice, such as its total or the rows at its edges,
+crosses into a second window over the group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.functions import clock
+from barsmith.operators.small import broadcast_if_small
+from barsmith.workspace import materialize
 
+TICKER_DAY = ("ticker", "day")
 PRINT_ORDER = ("time_ns", "sequence_number", "price", "size")
+PARTS_PER_CUT = 1024
+
+_MIN_SLICE_ROWS = 10_000
+_SLICES_PER_TASK = 4
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -29,89 +35,142 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def distinct_prints(trades: DataFrame, order: Sequence[str] = PRINT_ORDER) -> DataFrame:
-    """Fold a ticker's trades that tie in `order` into one row with `copies`, `minute` and `day`."""
-    prints = trades.groupBy("ticker", *order).agg(F.count("*").alias("copies"))
-    by_minute = prints.withColumn("minute", clock.minute_start(F.col("time_ns")))
-    return by_minute.withColumn("day", clock.day_of(F.col("minute")))
-
-
-def within_minute(order: Sequence[str] = PRINT_ORDER) -> WindowSpec:
-    """The window over one slice of `distinct_prints`."""
-    return Window.partitionBy("ticker", "day", "minute").orderBy(*order)
-
-
-def across_minutes() -> WindowSpec:
-    """The window over a ticker-day's slice summaries, of which there are at most 1,500."""
-    return Window.partitionBy("ticker", "day").orderBy("minute")
+@dataclass(frozen=True)
+class Sliced:
+    """Rows whose `slice` column never falls as `order` rises within a `group`.
 
+    `is_cut` is false if every group is a single slice, so that nothing needs to cross slices.
+    """
 
-def carried_in(
-    rows: DataFrame,
-    group: Sequence[str],
-    slice_by: str,
-    value: Column,
-    combine: Callable[[Column], Column],
-) -> DataFrame:
-    """Return for each slice, as `carried`, the combined value of its group's earlier slices."""
-    totals = rows.groupBy(*group, slice_by).agg(combine(value).alias("carried"))
-    slices = Window.partitionBy(*group).orderBy(slice_by)
-    return totals.withColumn("carried", combine(F.col("carried")).over(earlier(slices)))
-
-
-def with_sum_before(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    group: Sequence[str],
-    slice_by: str,
-    order: Sequence[str],
-) -> DataFrame:
-    """Add the sum of `value` over the group's earlier rows, which is 0 for its first row."""
-    in_slice = Window.partitionBy(*group, slice_by).orderBy(*order)
-    local = F.coalesce(F.sum(value).over(earlier(in_slice)), F.lit(0))
-    return (
-        rows.join(carried_in(rows, group, slice_by, value, F.sum), [*group, slice_by])
-        .withColumn(name, F.coalesce("carried", F.lit(0)) + local)
-        .drop("carried")
+    rows: DataFrame
+    group: Sequence[str]
+    order: Sequence[str]
+    is_cut: bool = True
+
+    def within(self, *then_by: str) -> WindowSpec:
+        """The window over one slice."""
+        keys = [*self.group, "slice"] if self.is_cut else self.group
+        return Window.partitionBy(*keys).orderBy(*self.order, *then_by)
+
+    def with_sums_before(self, **values: Column) -> DataFrame:
+        """Add the sums of `values` over the group's earlier rows, 0 for its first row."""
+        return self._with_running(values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+    def with_maxima_before(self, **values: Column) -> DataFrame:
+        """Add the maxima of `values` over the group's earlier rows, null for its first row."""
+        return self._with_running(values, F.max, F.greatest)
+
+    def with_neighbours(self, column: str, reach: int) -> DataFrame:
+        """Give the rows that `cut` returned the values of the `reach` rows on either side.
+
+        They come in order as the array `around`, padded with nulls at the ends of the group. A row
+        stands for `copies` rows that all have these same neighbours.
+        """
+
+        def around(window: WindowSpec) -> Column:
+            steps = [step for step in range(-reach, reach + 1) if step]
+            return F.array(*(F.lead(column, step).over(window) for step in steps))
+
+        if not self.is_cut:
+            return self.rows.withColumn("around", around(self.within()))
+
+        in_slice = self.within("copy_no")
+        whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        placed = _unfold_outer_copies(self.rows, reach).withColumns(
+            {"place": F.row_number().over(in_slice), "length": F.count("*").over(whole_slice)}
+        )
+
+        def near_cut(distance: int) -> Column:
+            depth = F.least("place", F.col("length") - F.col("place") + 1)
+            return (F.size("slice") > 0) & (depth <= distance)
+
+        # Rows next to a cut meet their neighbours again in a window over all the group's edges.
+        along_edges = Window.partitionBy(*self.group).orderBy("slice", "place")
+        edges = placed.where(near_cut(2 * reach)).withColumn("around", around(along_edges))
+        inner = placed.withColumn("around", around(in_slice))
+        complete = inner.where(~near_cut(reach)).unionByName(edges.where(near_cut(reach)))
+        return complete.select(*self.rows.columns, "around")
+
+    def _with_running(
+        self,
+        values: Mapping[str, Column],
+        aggregate: Callable[[Column | str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        rows, carried = self.rows, dict.fromkeys(values, F.lit(None))
+        if self.is_cut:
+            keys = [*self.group, "slice"]
+            totals = rows.groupBy(*keys).agg(*(aggregate(values[n]).alias(n) for n in values))
+            before = earlier(Window.partitionBy(*self.group).orderBy("slice"))
+            carry = (aggregate(name).over(before).alias(f"carried_{name}") for name in values)
+            rows = rows.join(totals.select(*keys, *carry), keys)
+            carried = {name: F.col(f"carried_{name}") for name in values}
+        running = (
+            combine(carried[name], aggregate(value).over(earlier(self.within()))).alias(name)
+            for name, value in values.items()
+        )
+        return rows.select(*self.rows.columns, *running)
+
+
+def cut(
+    rows: DataFrame, group: Sequence[str] = TICKER_DAY, order: Sequence[str] = PRINT_ORDER
+) -> Sliced:
+    """Keep the `group` and numeric `order` columns, in slices no larger than `slice_limit`.
+
+    A crowded slice is divided evenly along the first order column that varies in it, as often as
+    needed, so even a single nanosecond can be split. Rows that tie in every column cannot; if they
+    crowd a slice, they are folded into one row that counts them in `copies`.
+    """
+    rows = rows.select(*group, *order, F.lit(1).cast("bigint").alias("copies"))
+    total, largest = rows.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
+    limit = slice_limit(rows.sparkSession, total or 0)
+    if (largest or 0) <= limit:
+        return Sliced(rows.withColumn("slice", F.lit(0)), group, order, is_cut=False)
+
+    keys = [*group, "slice"]
+    rows = rows.withColumn("slice", F.array().cast("array<bigint>"))
+    while True:
+        crowded = materialize(_extents(rows, keys, order).where(F.col("rows") > limit), "crowded")
+        divisible = crowded.where("low <> high")
+        if divisible.isEmpty():
+            break
+        rows = _divide(rows, divisible, keys, order)
+    if not crowded.isEmpty():
+        rows = rows.groupBy(*keys, *order).agg(F.count("*").alias("copies"))
+    return Sliced(rows, group, order)
+
+
+def slice_limit(spark: SparkSession, total_rows: int) -> int:
+    """Allow a slice a fraction of a task's fair share, so that only a few can ever be crowded."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_MIN_SLICE_ROWS, total_rows // (tasks * _SLICES_PER_TASK))
+
+
+def _extents(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("rows"),
+        F.struct(*(F.min(name).alias(name) for name in order)).alias("low"),
+        F.struct(*(F.max(name).alias(name) for name in order)).alias("high"),
     )
 
 
-def with_neighbouring_prices(trades: DataFrame, reach: int) -> DataFrame:
-    """Give each trade the prices of the `reach` trades on either side in its ticker's day.
+def _divide(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    def position(name: str) -> Column:
+        low, high = F.col("low")[name], F.col("high")[name]
+        return F.try_divide(F.col(name) - low, high - low)
 
-    They come in trade order as the array `around`, padded with nulls at the ends of the day. A row
-    stands for `copies` trades that all have these same neighbours.
-    """
-    prints = _spread_copies(distinct_prints(trades), reach)
-    order = (*PRINT_ORDER, "copy_no")
-    in_minute = within_minute(order)
-    in_day = Window.partitionBy("ticker", "day").orderBy(*order)
-
-    def neighbours(window: WindowSpec) -> Column:
-        steps = [step for step in range(-reach, reach + 1) if step]
-        return F.array(*(F.lead("price", step).over(window) for step in steps))
-
-    def near_edge(distance: int) -> Column:
-        behind, ahead = F.lag("price", distance), F.lead("price", distance)
-        return behind.over(in_minute).isNull() | ahead.over(in_minute).isNull()
-
-    inner = prints.withColumns({"at_edge": near_edge(reach), "around": neighbours(in_minute)})
-    # Rows at a minute's edge meet their neighbours again in a window over all the day's edges.
-    edges = (
-        prints.withColumns({"at_edge": near_edge(reach), "needed": near_edge(2 * reach)})
-        .where("needed")
-        .drop("needed")
-        .withColumn("around", neighbours(in_day))
-    )
-    complete = inner.where("NOT at_edge").unionByName(edges.where("at_edge"))
-    return complete.drop("at_edge", "copy_no")
+    part = F.floor(F.coalesce(*map(position, order)) * PARTS_PER_CUT)
+    finer = F.concat("slice", F.when(F.col("low").isNotNull(), F.array(part)).otherwise(F.array()))
+    marked = rows.join(broadcast_if_small(crowded), list(keys), "left")
+    return marked.withColumn("slice", finer).select(rows.columns)
 
 
-def _spread_copies(prints: DataFrame, reach: int) -> DataFrame:
+def _unfold_outer_copies(rows: DataFrame, reach: int) -> DataFrame:
     """Unfold the `reach` outer copies on each side; the middle row stands for all the others."""
     unfolded = F.least(F.col("copies"), F.lit(2 * reach + 1))
     is_middle = F.col("copy_no") == reach + 1
-    return prints.withColumn("copy_no", F.explode(F.sequence(F.lit(1), unfolded))).withColumn(
+    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), unfolded))).withColumn(
         "copies", F.when(is_middle, F.col("copies") - unfolded + 1).otherwise(1)
     )

@@ -20,8 +20,8 @@ def compact(
     snapshot = store.snapshot()
 
     def groups(table: Table) -> Iterable[list[str]]:
-        layout = snapshot.layout(table)
-        due = [value for value in snapshot.unclustered(table) if len(layout[value]) >= min_fragments]
+        layout, unclustered = snapshot.layout(table), snapshot.unclustered(table)
+        due = [value for value in unclustered if len(layout[value]) >= min_fragments]
         for start in range(0, len(due), partitions_per_commit):
             yield due[start : start + partitions_per_commit]
 

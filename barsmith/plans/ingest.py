@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,7 +27,7 @@ from barsmith.sources.ticker_files import TICKER_FORMAT
 from barsmith.sources.trade_files import file_date, parse_trades
 from barsmith.storage import tables
 from barsmith.storage.files import Folder
-from barsmith.storage.store import ConcurrentChange, Snapshot, Store, Table, Transaction
+from barsmith.storage.store import Snapshot, Store, Table, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +57,15 @@ class TradeLoader:
 
     def backfill(self, max_commits: int | None = None) -> None:
         """Load the files not yet loaded, quarantining bad lines; pause after `max_commits`."""
-        for group in self._pending_groups()[:max_commits]:
+        queue, commits = self._due(self.folder.files()), 0
+        while queue and commits != max_commits:
             with self.store.transaction() as change:
-                parsed = self._read(change, group)
-                change.append(tables.TRADE_QUARANTINE, rejected(parsed))
-                self._add(change, parsed, _name_frame(self.store.spark, group))
+                group, queue = self._next_group(change.before, queue)
+                if group:
+                    parsed = self._read(change, group)
+                    change.append(tables.TRADE_QUARANTINE, rejected(parsed))
+                    self._add(change, parsed, _name_frame(self.store.spark, group))
+            commits += 1
 
     def load_strictly(self) -> DataFrame:
         """Load whole files by descending name, and halt before the first that has a bad line.
@@ -69,17 +73,12 @@ class TradeLoader:
         Return each file's `status`: `loaded`, `failed`, `not_reached`, or `skipped` if it is
         undated or past the cutoff. The failed file's row names its first bad line and the reason.
         """
-        failure = None
-        for group in self._pending_groups():
+        queue, failure = self._due(self.folder.files()), None
+        while queue and not failure:
             with self.store.transaction() as change:
-                parsed = self._read(change, group)
-                failure = _first_rejection(parsed)
-                sound = group[: group.index(failure.file_name)] if failure else group
-                kept = parsed.where(F.col("file_name").isin(sound)) if failure else parsed
-                self._add(change, kept, _name_frame(self.store.spark, sound))
-            if failure:
-                log.error("%s, line %d: invalid %s", *failure)
-                break
+                group, queue = self._next_group(change.before, queue)
+                if group:
+                    failure = self._add_until_failure(change, group)
         return self._strict_report(failure)
 
     def load_lines(self, change: Transaction, text: DataFrame) -> None:
@@ -128,23 +127,21 @@ class TradeLoader:
             F.when(is_failed, F.lit(reason).cast("string")).alias("reason"),
         )
 
-    def _due_by_date(self, names: Sequence[str]) -> list[list[str]]:
-        """Group the names that are within the cutoff by date, all in descending order."""
-        by_date, cutoff = defaultdict(list), self.last_due_date()
-        for name in sorted(names, reverse=True):
-            if (date := file_date(name)) and date <= cutoff:
-                by_date[date].append(name)
-        return [by_date[date] for date in sorted(by_date, reverse=True)]
+    def _due(self, names: Sequence[str]) -> list[str]:
+        """Keep the names that are within the cutoff, in descending order of date and name."""
+        dated, cutoff = ((file_date(name), name) for name in names), self.last_due_date()
+        due = [(date, name) for date, name in dated if date and date <= cutoff]
+        return [name for _, name in sorted(due, reverse=True)]
 
-    def _pending_groups(self) -> list[list[str]]:
-        pending = _unloaded(self.store.snapshot(), tables.LOADED_TRADE_FILES, self.folder.files())
-        dates, size = self._due_by_date(pending), self.dates_per_commit
-        return [sum(dates[start : start + size], []) for start in range(0, len(dates), size)]
+    def _next_group(self, snapshot: Snapshot, queue: list[str]) -> tuple[list[str], list[str]]:
+        """Split the queue's unloaded files into those of the newest dates and the rest."""
+        pending = _unloaded(snapshot, tables.LOADED_TRADE_FILES, queue)
+        size = sum(rank <= self.dates_per_commit for rank in _date_ranks(pending).values())
+        return pending[:size], pending[size:]
 
     def _listing(self) -> DataFrame:
         names = self.folder.files()
-        ranked = enumerate(self._due_by_date(names), start=1)
-        ranks = {name: rank for rank, same_date in ranked for name in same_date}
+        ranks = _date_ranks(self._due(names))
         columns = {
             "file_name": pa.array(names, pa.string()),
             "file_date": pa.array(map(file_date, names), pa.date32()),
@@ -154,14 +151,22 @@ class TradeLoader:
 
     def _read(self, change: Transaction, names: list[str]) -> DataFrame:
         log.info("loading %d trade files, %s back to %s", len(names), names[0], names[-1])
-        if _unloaded(change.before, tables.LOADED_TRADE_FILES, names) != names:
-            raise ConcurrentChange(f"another job is loading the files in {self.path}")
         text = lines.scan_text(self.store.spark, self.folder, names)
         return self._parse(change, lines.numbered_lines(text, self.folder, change.stage))
 
     def _parse(self, change: Transaction, files: lines.TextFiles) -> DataFrame:
         return change.stage(parse_trades(lines.without_carriage_returns(files), self.venues))
 
+    def _add_until_failure(self, change: Transaction, names: list[str]) -> Row | None:
+        """Add the files that precede the first bad line, and return that line, if any."""
+        parsed = self._read(change, names)
+        if failure := _first_rejection(parsed):
+            log.error("%s, line %d: invalid %s", *failure)
+            names = names[: names.index(failure.file_name)]
+            parsed = parsed.where(F.col("file_name").isin(names))
+        self._add(change, parsed, _name_frame(self.store.spark, names))
+        return failure
+
     def _add(self, change: Transaction, parsed: DataFrame, files: DataFrame) -> None:
         written = change.append(tables.TRADES, flag_trades(accepted(parsed), self.rules))
         _enter(change, tables.LOADED_TRADE_FILES, files)
@@ -186,6 +191,12 @@ def load_ticker_files(store: Store, path: str) -> None:
         _enter(change, tables.LOADED_TICKER_FILES, _name_frame(store.spark, names))
 
 
+def _date_ranks(names: Sequence[str]) -> dict[str, int]:
+    """Number the dates of names that are in load order, from 1."""
+    by_date = enumerate(groupby(names, key=file_date), start=1)
+    return {name: rank for rank, (_, same_date) in by_date for name in same_date}
+
+
 def _first_rejection(parsed: DataFrame) -> Row | None:
     bad_lines = parsed.where("reason IS NOT NULL")
     in_load_order = bad_lines.orderBy(F.desc("file_date"), F.desc("file_name"), "line_no")

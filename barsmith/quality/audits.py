@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import clock
 from barsmith.functions.labels import SALE_CONDITIONS, Enumeration
-from barsmith.functions.numbers import floor_div, sum_if
+from barsmith.functions.numbers import sum_if
 from barsmith.functions.rules import is_uncorrected
+from barsmith.operators import slices
 from barsmith.operators.quantiles import exact_percentiles
-from barsmith.operators.slices import carried_in, earlier, so_far
 from barsmith.operators.small import broadcast_if_small
-from barsmith.workspace import materialize
 
 
 def exclusion_reasons(trades: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def delivery_completeness(trades: DataFrame) -> DataFrame:
         F.count("*").alias("trade_count"), F.sum("size").alias("volume")
     )
     whole_day = Window.partitionBy("day")
-    known = F.sum("trade_count").over(so_far(whole_day.orderBy("file_date")))
+    known = F.sum("trade_count").over(slices.so_far(whole_day.orderBy("file_date")))
     return deliveries.select(
         "day",
         "file_date",
@@ -95,60 +94,22 @@ def reporting_latency(trades: DataFrame, slow_seconds: int = 10) -> DataFrame:
     )
 
 
-def sequence_order(trades: DataFrame, numbers_per_slice: int = 100_000) -> DataFrame:
+def sequence_order(trades: DataFrame) -> DataFrame:
     """Count per ticker and day the sequence numbers that repeat or disagree with trade time.
 
     A row is out of order if its time lies before that of a row with a lower number.
     """
-    keys = ["ticker", "day"]
-    reached = F.col("reached_ns")
-    straddles = (F.col("first_ns") < reached) & (F.col("last_ns") >= reached)
-    # A number whose rows lie on both sides of the time reached is set aside, and its rows are
-    # counted by a join. Even a number that a whole file shares is thus never sorted in one task.
-    set_aside = [F.when(straddles, F.col(name)).alias(name) for name in _SET_ASIDE_BY]
-    tallies = (
-        _numbers_in_order(trades, numbers_per_slice)
-        .groupBy(*keys, *set_aside)
-        .agg(
-            F.sum("copies").alias("trade_count"),
-            F.sum(F.col("copies") - 1).alias("repeated"),
-            sum_if(F.col("last_ns") < reached, "copies").alias("out_of_order"),
-            F.max(reached - F.col("first_ns")).alias("step_back"),
-        )
-    )
-    tallies = materialize(tallies, "sequence-tallies")
-    undecided = tallies.select(*keys, *_SET_ASIDE_BY).where("sequence_number IS NOT NULL")
-    early_rows = (
-        trades.join(broadcast_if_small(undecided), [*keys, "sequence_number"])
-        .where(F.col("time_ns") < reached)
-        .select(*keys, F.lit(1).alias("out_of_order"))
-    )
-    return (
-        tallies.unionByName(early_rows, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("trade_count", "repeated", "out_of_order")),
-            F.greatest(F.max("step_back"), F.lit(0)).alias("max_step_back_ns"),
-        )
-    )
-
-
-_SET_ASIDE_BY = ("sequence_number", "reached_ns")
-
-
-def _numbers_in_order(trades: DataFrame, numbers_per_slice: int) -> DataFrame:
-    """Return a row per sequence number, with `reached_ns`, the latest time of any lower number."""
-    group, in_slice = ["ticker", "day"], ["ticker", "day", "slice"]
-    sliced = trades.withColumn("slice", floor_div(F.col("sequence_number"), numbers_per_slice))
-    numbers = sliced.groupBy(*in_slice, "sequence_number").agg(
-        F.count("*").alias("copies"),
-        F.min("time_ns").alias("first_ns"),
-        F.max("time_ns").alias("last_ns"),
+    number, time = F.col("sequence_number"), F.col("time_ns")
+    by_number = slices.cut(trades, order=["sequence_number", "time_ns"])
+    rows = by_number.with_maxima_before(previous_number=number, reached_ns=time)
+    distinct_numbers = F.count_if(~number.eqNullSafe(F.col("previous_number")))
+    step_back = F.greatest(F.col("reached_ns") - time, F.lit(0))
+    return rows.groupBy("ticker", "day").agg(
+        F.sum("copies").alias("trade_count"),
+        (F.sum("copies") - distinct_numbers).alias("repeated"),
+        sum_if(step_back > 0, "copies").alias("out_of_order"),
+        F.max(step_back).alias("max_step_back_ns"),
     )
-    by_number = Window.partitionBy(*in_slice).orderBy("sequence_number")
-    reached = F.greatest(F.max("last_ns").over(earlier(by_number)), F.col("carried"))
-    carried = carried_in(sliced, group, "slice", F.col("time_ns"), F.max)
-    return numbers.join(carried, in_slice).withColumn("reached_ns", reached)
 
 
 def symbol_coverage(trades: DataFrame, tickers: DataFrame) -> DataFrame:

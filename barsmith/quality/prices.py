@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import clock, rules
@@ -31,8 +31,8 @@ def reconcile_daily_bars(trades: DataFrame) -> DataFrame:
             sum_if(F.col("update_volume"), "size").alias("volume"),
         )
     )
-    consolidated = {f"cons_{name}": F.when(is_priced(), F.col(name)) for name in ("close", "volume")}
-    kinds = measured.withColumns(consolidated).drop("open", "high", "low", "close", "volume")
+    shown = {f"cons_{name}": F.when(is_priced(), F.col(name)) for name in ("close", "volume")}
+    kinds = measured.withColumns(shown).drop("open", "high", "low", "close", "volume")
 
     closes = ("day_close", "intra_close", "cons_close")
     volumes = ("day_volume", "intra_volume", "cons_volume")
@@ -57,7 +57,8 @@ def official_price_check(trades: DataFrame) -> DataFrame:
         last_trade(F.col("update_day"))["price"].alias("bar_close"),
     )
     gaps = {
-        f"{end}_gap": F.col(f"bar_{end}") / F.col(f"official_{end}") - 1 for end in ("open", "close")
+        f"{end}_gap": F.col(f"bar_{end}") / F.col(f"official_{end}") - 1
+        for end in ("open", "close")
     }
     return prices.where("official_open IS NOT NULL OR official_close IS NOT NULL").withColumns(gaps)
 
@@ -73,10 +74,11 @@ def bad_ticks(
     def is_off(other: Column, share: float) -> Column:
         return F.abs(F.col("price") - other) > share * F.abs(other)
 
-    prints = slices.with_neighbouring_prices(trades.where("update_intraday"), reach)
+    prints = slices.cut(trades.where("update_intraday")).with_neighbours("price", reach)
     # A print that is well within reach of its extreme neighbours needs no median, and few are not.
     margin = min(tolerance, 1) * 0.99
-    suspects = prints.where(is_off(F.array_min("around"), margin) | is_off(F.array_max("around"), margin))
+    lowest, highest = F.array_min("around"), F.array_max("around")
+    suspects = prints.where(is_off(lowest, margin) | is_off(highest, margin))
     judged = suspects.withColumn("around", F.sort_array(F.array_compact("around"))).select(
         "ticker",
         *slices.PRINT_ORDER,
@@ -94,25 +96,29 @@ def trading_gaps(trades: DataFrame, long_minutes: int = 5) -> DataFrame:
     regular = trades.where("update_intraday").where(
         clock.in_regular_hours(clock.timestamp_of(F.col("time_ns")))
     )
-    previous = F.lag("time_ns").over(slices.within_minute(["time_ns"]))
-    minutes = (
-        slices.distinct_prints(regular, ["time_ns"])
-        .withColumn("previous_ns", previous)
-        .groupBy("ticker", "day", "minute")
+    sliced = slices.cut(regular, order=["time_ns"])
+    previous, time = F.col("previous_ns"), F.col("time_ns")
+    long_gaps = F.count_if(time - previous >= long_minutes * clock.MINUTE_NS)
+    stretches = (
+        sliced.rows.withColumn("previous_ns", F.lag(time).over(sliced.within()))
+        .groupBy("ticker", "day", "slice")
         .agg(
-            F.min("time_ns").alias("first_ns"),
-            F.max("time_ns").alias("last_ns"),
-            F.min(_gap(F.col("previous_ns"), F.col("time_ns"))).alias("inner"),
+            F.min(time).alias("time_ns"),
+            F.max(time).alias("last_ns"),
+            F.min(_gap(previous, time)).alias("longest_inside"),
+            long_gaps.alias("long_inside"),
         )
     )
-    joined = minutes.withColumn("previous_ns", F.lag("last_ns").over(slices.across_minutes()))
-    longest = F.min(F.least("inner", _gap(F.col("previous_ns"), F.col("first_ns"))))
-    # A gap of a minute or more cannot lie inside a minute.
-    is_long = F.col("first_ns") - F.col("previous_ns") >= long_minutes * clock.MINUTE_NS
-    days = joined.groupBy("ticker", "day").agg(
-        (-longest["minus_length"]).alias("longest_gap_ns"),
-        longest["start"].alias("gap_start_ns"),
-        F.count_if(is_long).alias("long_gaps"),
+    across = Window.partitionBy("ticker", "day").orderBy(time)
+    longest = F.min(F.least("longest_inside", _gap(previous, time)))
+    days = (
+        stretches.withColumn("previous_ns", F.lag("last_ns").over(across))
+        .groupBy("ticker", "day")
+        .agg(
+            (-longest["minus_length"]).alias("longest_gap_ns"),
+            longest["start"].alias("gap_start_ns"),
+            (F.sum("long_inside") + long_gaps).alias("long_gaps"),
+        )
     )
     return days.where("longest_gap_ns IS NOT NULL")
 
@@ -120,7 +126,7 @@ def trading_gaps(trades: DataFrame, long_minutes: int = 5) -> DataFrame:
 def _gap(start: Column, end: Column) -> Column:
     """A gap as a struct that sorts the longest first, and the earliest among equals."""
     gap = F.struct((start - end).alias("minus_length"), start.alias("start"))
-    return F.when(start.isNotNull(), gap)
+    return F.when(start < end, gap)
 
 
 def _median_of_sorted(values: Column) -> Column:

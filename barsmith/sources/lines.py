@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import floor_div
 from barsmith.functions.parsing import has_open_quote
-from barsmith.operators.slices import so_far, with_sum_before
+from barsmith.operators.slices import Sliced, so_far
 from barsmith.operators.small import broadcast_if_small
 from barsmith.storage.files import Folder, batched_listing, literal_path
 
@@ -95,9 +95,7 @@ def join_quoted_lines(files: TextFiles, lines_per_slice: int = _LINES_PER_SLICE)
             "slice": floor_div(F.col("line_no"), lines_per_slice),
         }
     )
-    counted = with_sum_before(
-        marked, "toggled", F.col("toggles"), ["file_name"], "slice", ["line_no"]
-    )
+    counted = Sliced(marked, ["file_name"], ["line_no"]).with_sums_before(toggled=F.col("toggles"))
     spans_lines = (F.col("toggles") == 1) | (F.col("toggled").bitwiseAND(1) == 1)
     record = F.when(spans_lines, -floor_div(F.col("toggled"), 2)).otherwise(F.col("line_no"))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barsmith.operators.small import calendar_values
+from barsmith.functions import clock
+from barsmith.operators.small import broadcast_if_small, calendar_values
 from barsmith.storage.store import Store, Table, Transaction
 from barsmith.streaming.runner import StreamJob
 
@@ -23,15 +25,20 @@ UNIQUE_TRADES = Table(
 def append_unseen(change: Transaction, trades: DataFrame) -> None:
     """Append the trades that the output lacks.
 
-    A copy has the time of its original, so only the days in the batch need to be searched.
+    A copy has the time of its original, so only the batch's days are read, and only its minutes
+    are shuffled.
     """
-    arrived = trades.select(*IDENTITY, "day").fillna(0, "correction")
-    seen = change.before.read(UNIQUE_TRADES, calendar_values(trades, "day"))
-    unseen = arrived.distinct().join(seen, arrived.columns, "anti")
-    change.append(UNIQUE_TRADES, unseen)
+    minute = clock.minute_start(F.col("time_ns"))
+    minutes = broadcast_if_small(trades.select(minute.alias("minute")).distinct())
+    days = calendar_values(minutes, clock.day_of(F.col("minute")))
+    seen = change.before.read(UNIQUE_TRADES, days).join(minutes, minute == F.col("minute"), "semi")
+    arrived = trades.select(*IDENTITY, "day").fillna(0, "correction").distinct()
+    change.append(UNIQUE_TRADES, arrived.join(seen, arrived.columns, "anti"))
 
 
-DEDUPE_JOB = StreamJob("dedupe", append_unseen, reads=(*IDENTITY, "day"), appends_to=[UNIQUE_TRADES])
+DEDUPE_JOB = StreamJob(
+    "dedupe", append_unseen, reads=(*IDENTITY, "day"), appends_to=[UNIQUE_TRADES]
+)
 
 
 def read_unique_trades(store: Store) -> DataFrame:

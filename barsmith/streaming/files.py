@@ -11,7 +11,7 @@ from barsmith.sources.lines import with_file_position
 from barsmith.sources.trade_files import is_due
 from barsmith.storage import tables
 from barsmith.storage.store import Transaction
-from barsmith.streaming.runner import StreamJob
+from barsmith.streaming.runner import ANY_FILE, StreamJob
 
 
 def watch_trade_files(loader: TradeLoader, **trigger: str | bool) -> StreamingQuery:
@@ -24,6 +24,6 @@ def watch_trade_files(loader: TradeLoader, **trigger: str | bool) -> StreamingQu
     def load(change: Transaction, text: DataFrame) -> None:
         loader.load_lines(change, text.where(is_due(F.col("path"), loader.last_due_date())))
 
-    text = loader.store.spark.readStream.text(loader.path, lineSep="\n", recursiveFileLookup=True)
+    text = loader.store.spark.readStream.options(**ANY_FILE).text(loader.path, lineSep="\n")
     job = StreamJob("trade-files", load, appends_to=(*tables.MARKET_DATA, *tables.LOAD_RECORDS))
     return job.start(loader.store, with_file_position(text), **trigger)

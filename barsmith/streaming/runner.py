@@ -23,12 +23,15 @@ from barsmith.storage.store import Store, Table, Transaction
 # What a job needs to place a trade in its ticker's day and weigh it.
 PRINT_COLUMNS = ("ticker", "day", "time_ns", "sequence_number", "price", "size")
 
+# By default Spark ignores a file whose modification time is a week older than the newest one's.
+ANY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def trade_stream(
     spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, **options: str
 ) -> DataFrame:
     """Watch a folder for Parquet files of trades, and flag them. `options` go to the source."""
-    reader = spark.readStream.schema(SCHEMAS["trades"]).options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.schema(SCHEMAS["trades"]).options(**(ANY_FILE | options))
     return flag_trades(reader.parquet(path), rules)
 
 

@@ -86,11 +86,12 @@ def trade_files() -> dict[str, list[str]]:
     def varied(cases: dict[str, list[str]]) -> list[str]:
         return [trade_line(**{name: text}) for name, texts in cases.items() for text in texts]
 
+    invalid = varied(BAD_TRADE_FIELDS)
     broken = ["", TRADE_HEADER, "1|1", trade_line() + "|", " ", trade_line(price="x", id="y")]
     return {
         "2023-03-13.csv.zst": [TRADE_HEADER, *varied(GOOD_TRADE_FIELDS), "", trade_line()],
         "2023-03-10.b.csv.zst": ["exchange|feed|time|tape|tape", "4|main|1678458600000000000|2|x"],
-        "2023-03-10.a [1]+%20é.csv.zst": [TRADE_HEADER, trade_line(), "", *varied(BAD_TRADE_FIELDS)],
+        "2023-03-10.a [1]+%20é.csv.zst": [TRADE_HEADER, trade_line(), "", *invalid],
         "2023-03-09.csv": [TRADE_HEADER, trade_line(), trade_line(), *broken],
         "2023-03-08.csv.zst": [TRADE_HEADER],
         "2023-03-07.csv.zst": ["", TRADE_HEADER, "word"],
@@ -104,6 +105,7 @@ def trade_files() -> dict[str, list[str]]:
 def ticker_files() -> dict[str, list[str]]:
     dates = ["2019-03-07", "2019/03/07", "20190307", "07 Mar 2019", "2019-03-07T23:00:00Z", ""]
     dates += ["1500-01-01 01:02:03", "2019-02-29", "07 mar 2019", "7 Mar 2019", "2019-3-7"]
+    listings = [f"D{number},{text}" for number, text in enumerate(dates)]
     return {
         "a b/2022-12-30.csv": [
             "description,extra,ticker,cik,name,ticker",
@@ -113,7 +115,7 @@ def ticker_files() -> dict[str, list[str]]:
             f'"{'long ""quoted"", ' * 2000}\n",,LONG,,"\n",',
             "too,many,fields,in,this,one,here",
         ],
-        "k=v/2022-12-30.csv": ["ticker,list_date", *(f"D{at},{text}" for at, text in enumerate(dates))],
+        "k=v/2022-12-30.csv": ["ticker,list_date", *listings],
         "2023-01-06.csv": [
             "sic_code,total_employees,share_class_shares_outstanding,weighted_shares_outstanding",
             *("65535,4294967295,1.5e+09,-.5", ",,,", ",,,", "65536,,,", ",4294967296,,"),

@@ -18,6 +18,7 @@ from barsmith.operators.flags import flag_trades
 from barsmith.sources.datasets import SCHEMAS
 
 SECOND = 10**9
+NEW_YORK = ZoneInfo("America/New_York")
 TRADE_HEADER = (
     "sequence_number|tape|id|ticker|time|time_participant|time_trf|"
     "price|size|conditions|correction|exchange|trf"
@@ -27,14 +28,14 @@ TRADE_HEADER = (
 def nanos(local_time: str, fold: int = 0) -> int:
     """Turn New York time, with up to nine decimals, into epoch nanoseconds."""
     whole, _, fraction = local_time.partition(".")
-    moment = dt.datetime.fromisoformat(whole).replace(tzinfo=ZoneInfo("America/New_York"), fold=fold)
+    moment = dt.datetime.fromisoformat(whole).replace(tzinfo=NEW_YORK, fold=fold)
     return int(moment.timestamp()) * SECOND + int(fraction.ljust(9, "0"))
 
 
 def trade(time: str | int, price: float = 10.0, size: int = 100, **fields: object) -> dict:
     """Return a regular trade that was delivered on its own day, unless `fields` say otherwise."""
     time_ns = nanos(time) if isinstance(time, str) else time
-    day = dt.datetime.fromtimestamp(time_ns // SECOND, ZoneInfo("America/New_York")).date()
+    day = dt.datetime.fromtimestamp(time_ns // SECOND, NEW_YORK).date()
     usual = {"sequence_number": 1, "tape": 1, "id": 1, "ticker": "A", "exchange": 10}
     return {**usual, "time_ns": time_ns, "price": price, "size": size, "file_date": day, **fields}
 

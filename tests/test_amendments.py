@@ -16,7 +16,7 @@ from tests.builders import flagged, frame, trade
 from tests.support import assert_same_rows
 
 LATER = dt.date(2024, 2, 5)
-PUNCTUAL = [trade("2023-12-29 10:00:00"), trade("2024-01-02 10:00:30"), trade("2024-01-03 11:00:00")]
+PUNCTUAL = [trade(f"{day} 10:00:30") for day in ("2023-12-29", "2024-01-02", "2024-01-03")]
 LATE = [
     trade("2024-01-02 10:00:10", 99.0, file_date=LATER),
     trade("2024-01-04 10:00:00", 7.0, file_date=LATER),
@@ -67,7 +67,8 @@ def test_more_lenient_rules_can_add_bars(spark, store):
 
 def test_cancels_and_corrections_reach_the_trades_they_name(spark, store):
     def report(number, minute, price, correction=0, **fields):
-        return trade(f"2024-01-02 10:{minute:02}:00", price, id=number, correction=correction, **fields)
+        time = f"2024-01-02 10:{minute:02}:00"
+        return trade(time, price, id=number, correction=correction, **fields)
 
     reports = [
         *[report(1, 1, 10.0)] * 2,

@@ -9,6 +9,7 @@ import pytest
 
 from barsmith.analytics import queries as analytics
 from barsmith.listings import queries as listings
+from barsmith.operators import slices
 from barsmith.plans import queries as plans
 from barsmith.quality import queries as quality
 from barsmith.sources import queries as sources
@@ -29,3 +30,23 @@ def test_query_matches_its_definition(spark, awkward_dir, name):
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(compare, [awkward_dir, sample_dir("sf0.001")]))
+
+
+@pytest.mark.parametrize("limit", [6, 80])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bad_ticks",
+        "block_trade_impact",
+        "implied_spread",
+        "sequence_order_audit",
+        "tick_rule_order_flow",
+        "trading_gaps",
+        "volume_bars",
+    ],
+)
+def test_cutting_busy_days_changes_no_result(spark, awkward_dir, monkeypatch, name, limit):
+    # The low limit splits nanoseconds and folds copies; the high one leaves a few long slices.
+    monkeypatch.setattr(slices, "slice_limit", lambda spark, total_rows: limit)
+    monkeypatch.setattr(slices, "PARTS_PER_CUT", 4096 if limit < 10 else 100)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), defined(name, awkward_dir))

@@ -33,8 +33,9 @@ def return_table(data_dir: str) -> pd.DataFrame:
 
 def test_size_quantiles_are_real_values_of_nearly_the_right_rank(spark):
     data_dir = sample_dir("sf0.1")
-    trades = exact("SELECT ticker, size, price * size AS notional FROM flagged WHERE intraday", data_dir)
-    found = {row.ticker: row for row in analytics.approx_trade_size_quantiles(spark, data_dir).collect()}
+    trades = exact("SELECT *, price * size AS notional FROM flagged WHERE intraday", data_dir)
+    estimates = analytics.approx_trade_size_quantiles(spark, data_dir)
+    found = {row.ticker: row for row in estimates.collect()}
 
     assert found.keys() == set(trades["ticker"])
     for ticker, own in trades.groupby("ticker"):
@@ -80,7 +81,8 @@ def test_components_equal_a_direct_decomposition(spark):
 
     loadings = found.pivot(index="ticker", columns="component", values="loading")
     assert list(loadings.index) == list(scores.index)
-    assert loadings.to_numpy() == pytest.approx((vectors * np.sign(vectors.sum(0)))[:, :3], abs=1e-8)
+    signed = vectors * np.sign(vectors.sum(axis=0))
+    assert loadings.to_numpy() == pytest.approx(signed[:, :3], abs=1e-8)
     explained = found.groupby("component")["explained"].first()
     assert explained.to_numpy() == pytest.approx(values[:3] ** 2 / (values**2).sum())
 
@@ -132,8 +134,9 @@ def test_volume_features_ignore_their_own_day_and_later_ones(spark, awkward_dir)
 
 
 def test_correction_scores_rank_held_out_trades(spark):
-    found = queries.predict_trade_corrections(spark, sample_dir("sf0.1")).toArrow().to_pandas()
-    held_out = exact("SELECT correction FROM flagged WHERE day >= '2024-02-15'", sample_dir("sf0.1"))
+    data_dir = sample_dir("sf0.1")
+    found = queries.predict_trade_corrections(spark, data_dir).toArrow().to_pandas()
+    held_out = exact("SELECT correction FROM flagged WHERE day >= '2024-02-15'", data_dir)
     positives, negatives = found.corrected.sum(), (~found.corrected).sum()
     mean_rank = found.probability.rank()[found.corrected].mean()
 
@@ -206,8 +209,8 @@ def test_planted_anomalies_are_listed_and_a_split_is_not(spark, store):
                 }
                 rows.append(row | planted.get(ticker, {}) if day == 12 else row)
     counts = [
-        {"ticker": "SPLIT", "snapshot_date": dt.date(2024, 1, d), "share_class_shares_outstanding": n}
-        for d, n in ((1, 1e6), (20, 1e7))
+        {"ticker": "SPLIT", "snapshot_date": date, "share_class_shares_outstanding": shares}
+        for date, shares in ((dt.date(2024, 1, 1), 1e6), (dt.date(2024, 1, 20), 1e7))
     ]
     listed = anomalies.review_list(store, flagged(spark, rows), frame(spark, "tickers", counts))
     assert {(row.ticker, row.day.day, row.reason) for row in listed.collect()} == {

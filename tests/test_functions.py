@@ -61,7 +61,8 @@ def test_sql_functions_follow_their_latest_definition(spark, every_code):
         "update_volume": "updateVolume(conditions)",
     }
     differs = " OR ".join(f"NOT {flag} <=> {call}" for flag, call in calls.items())
-    query, trades = f"SELECT DISTINCT id FROM {{t}} WHERE {differs}", flag_by_feed(every_code, rules)
+    query = f"SELECT DISTINCT id FROM {{t}} WHERE {differs}"
+    trades = flag_by_feed(every_code, rules)
 
     register_sql_functions(spark, rules)
     assert spark.sql(query, t=trades).collect() == []
@@ -74,8 +75,9 @@ def test_days_follow_new_york_through_clock_changes(spark):
     times.append("1969-12-31 18:59:59.999999999")
     instants = [nanos(time) for time in times]
 
-    assert evaluate(spark, instants, clock.day_of_ns) == [dt.date.fromisoformat(t[:10]) for t in times]
-    starts = evaluate(spark, instants, lambda ns: F.unix_seconds(clock.day_start(clock.day_of_ns(ns))))
+    days = evaluate(spark, instants, clock.day_of_ns)
+    assert days == [dt.date.fromisoformat(time[:10]) for time in times]
+    starts = evaluate(spark, days, lambda day: F.unix_seconds(clock.day_start(day)))
     assert starts == [nanos(f"{time[:10]} 00:00:00") // SECOND for time in times]
     minutes = evaluate(spark, instants, lambda ns: F.unix_seconds(clock.minute_start(ns)))
     assert minutes == [nanos(f"{time[:16]}:00") // SECOND for time in times]
@@ -86,7 +88,8 @@ def test_number_text_is_the_shortest_plain_decimal(spark):
     values = [610.0, 10.5, 1e-4, -3.0, 8e9, 2e23, 1e23, 0.1 + 0.2, 12345678.9, 1e300, -1e-300]
     values += [round(dice.uniform(0, 10 ** dice.randint(-3, 9)), 6) for _ in range(3000)]
     values += [dice.uniform(-1, 1) for _ in range(1000)]
-    values += [x for (x,) in struct.iter_unpack("d", dice.randbytes(8000)) if 1e-307 < abs(x) < 1e308]
+    any_bits = struct.unpack("1000d", dice.randbytes(8000))
+    values += [value for value in any_bits if 1e-307 < abs(value) < 1e308]
     expected = [np.format_float_positional(value, trim="-") for value in values]
     written = evaluate(spark, values, json_number)
 

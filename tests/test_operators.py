@@ -9,8 +9,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.analytics.correlation import correlated_peers
+from barsmith.operators import slices
 from barsmith.operators.components import connected_components
 from barsmith.operators.quantiles import exact_percentiles
 from barsmith.operators.small import broadcast_if_small
@@ -18,6 +20,22 @@ from barsmith.operators.smoothing import Average, with_exponential_averages
 from tests.support import plan_of, session_settings
 
 
+@pytest.mark.parametrize(
+    ("time", "number"),
+    [("id * id", "id"), ("if(id = 0, 1e15, id)", "id"), ("5", "id"), ("if(id = 0, 9, 5)", "7")],
+    ids=["busy day", "busy instant", "one nanosecond", "copies"],
+)
+def test_no_slice_stays_crowded_when_one_group_holds_a_third(spark, time, number):
+    rows = spark.range(120_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 100) AS name", f"bigint({time}) AS time", f"{number} AS number"
+    )
+    sliced = slices.cut(rows, ["name"], ["time", "number"]).rows
+    sizes = sliced.groupBy("name", "slice").agg(F.count("*"), F.sum("copies")).collect()
+
+    assert max(size[2] for size in sizes) <= slices.slice_limit(spark, 120_000) < 40_000
+    assert sum(size[3] for size in sizes) == 120_000
+
+
 def test_percentiles_are_exact_when_one_bucket_holds_nearly_everything(spark):
     dice = random.Random(3)
     values = {
@@ -74,7 +92,7 @@ def test_peers_are_exact_across_blocks_outliers_and_flat_stretches(spark):
     wide = pd.DataFrame(matrix, pd.Index(days, name="day"), [f"T{n:02}" for n in range(24)])
     long = wide.reset_index().melt("day", var_name="ticker", value_name="daily_return").dropna()
     returns = spark.createDataFrame(pa.Table.from_pandas(long, preserve_index=False))
-    found = correlated_peers(returns, min_days=15, block_size=7).orderBy("ticker", "place").collect()
+    found = correlated_peers(returns, min_days=15, block_size=7).sort("ticker", "place").collect()
 
     expected = []
     for ticker in wide:

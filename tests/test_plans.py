@@ -50,19 +50,19 @@ def test_leaders_are_cut_before_the_shuffle(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "then_totals_by"),
     [
-        quality.bad_ticks,
-        quality.trading_gaps,
-        analytics.volume_bars,
-        analytics.tick_rule_order_flow,
-        analytics.implied_spread,
+        (quality.bad_ticks, []),
+        (quality.sequence_order_audit, []),
+        (quality.trading_gaps, []),
+        (analytics.volume_bars, []),
+        (analytics.tick_rule_order_flow, []),
+        (analytics.implied_spread, ["ticker, month_key"]),
     ],
 )
-def test_the_window_over_all_trades_is_split_by_minute(spark, awkward_dir, query):
-    plan = plan_of(query(spark, awkward_dir))
-    first_over_trades = re.search(r"windowspecdefinition\(([^(]*time_ns#\d+L) ASC", plan)[1]
-    assert re.sub(r"#\d+L?", "", first_over_trades) == "ticker, day, minute, time_ns"
+def test_evenly_spread_trades_are_shuffled_once(spark, awkward_dir, query, then_totals_by):
+    plan = re.sub(r"#\d+L?", "", plan_of(query(spark, awkward_dir)))
+    assert re.findall(r"hashpartitioning\((.*), \d+\)", plan) == ["ticker, day", *then_totals_by]
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 

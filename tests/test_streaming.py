@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,8 +32,9 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, store, tmp_path, monk
     first = [trade("2024-01-03 10:00:00"), trade("2024-01-02 10:00:30", 11.0)]
     second = [trade("2024-01-02 10:00:00", 9.0), trade("2024-01-02 19:30:00", conditions=[12])]
 
-    def run(name, trades):
+    def run(name, trades, modified):
         pq.write_table(arrow_table("trades", trades), tmp_path / name)
+        os.utime(tmp_path / name, (modified, modified))
         source, reopened = trade_stream(spark, str(tmp_path)), Store(spark, store.root)
         bars.LIVE_BARS_JOB.start(reopened, source, availableNow=True).awaitTermination()
 
@@ -42,9 +44,9 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, store, tmp_path, monk
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StreamJob, "apply", apply_and_crash)
-        run("first.parquet", first)
+        run("first.parquet", first, modified=1.7e9)
     assert store.read(tables.MINUTE_BARS).count() == 2
-    run("second.parquet", second)
+    run("years-older.parquet", second, modified=1.5e9)
 
     trades, stored = flagged(spark, first + second), bars.read_live_bars(store)
     built = (minute_bars(trades), daily_bars(trades), days_from_minutes(minute_bars(trades)))
@@ -82,7 +84,7 @@ def test_the_feed_revises_only_the_bars_that_change(store):
 
 
 def test_copies_are_dropped_across_batches_and_fragments_are_compacted(store):
-    job = StreamJob("eager", dedupe.append_unseen, appends_to=[dedupe.UNIQUE_TRADES], max_fragments=2)
+    job = replace(dedupe.DEDUPE_JOB, max_fragments=2)
     original = trade("2024-01-02 10:00:00")
     send(job, store, original, original)
     send(job, store, {**original, "correction": 0, "id": 9}, {**original, "price": 10.5})
@@ -112,7 +114,8 @@ def test_a_swing_is_seen_across_batches_and_the_turn_of_a_month(store):
     send(job, store, trade("2024-01-31 23:58:30", 100.0))
     send(job, store, trade("2024-02-01 00:02:59", 101.0))
 
-    found = alerts.read_alerts(store).select(F.unix_micros("window_start") * 1000, "count").collect()
+    start_ns = F.unix_micros("window_start") * 1000
+    found = alerts.read_alerts(store).select(start_ns, "count").collect()
     assert dict(found) == {nanos("2024-01-31 23:57:00"): 2, nanos("2024-01-31 23:58:00"): 3}
 
 
@@ -136,7 +139,7 @@ def test_the_dictionary_is_reloaded_only_after_its_interval(store, tmp_path):
     assert labelled == {0: "First", 299: "First", 300: "Third", 600: "Third"}
 
 
-def test_a_watched_folder_shares_its_ledger_with_backfills(store, tmp_path: Path):
+def test_a_watched_folder_shares_its_ledger_with_backfills(store, tmp_path):
     loader = TradeLoader(store, str(tmp_path))
     write_file(tmp_path / "2023-01-04.csv.zst", [TRADE_HEADER, trade_line(id=1)])
     loader.backfill()
