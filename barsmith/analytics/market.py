@@ -108,11 +108,14 @@ def monthly_trade_mix(trades: DataFrame) -> DataFrame:
             *(sum_if(test, "size").alias(kind) for kind, test in kinds.items()),
         )
     )
+    # A row of nothing makes sure that the grand total exists even without trades.
+    nothing = trades.sparkSession.sql("SELECT 0 AS trades, 0 AS shares")
+    padded = tickers.unionByName(nothing, allowMissingColumns=True)
     level = F.when(F.grouping("ticker") == 0, "ticker").when(F.grouping("month_key") == 0, "month")
-    levels = tickers.rollup("month_key", "ticker").agg(
+    levels = padded.rollup("month_key", "ticker").agg(
         F.sum("trades").alias("trade_count"),
         F.sum("shares").alias("volume"),
         *(F.try_divide(F.sum(kind), F.sum("shares")).alias(f"{kind}_share") for kind in kinds),
         level.otherwise("all").alias("level"),
     )
-    return levels.select("level", *levels.columns[:-1])
+    return levels.where("trade_count > 0 OR level = 'all'").select("level", *levels.columns[:-1])

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.analytics.daily import history
+from barsmith.functions.numbers import magnitude_bucket
 from barsmith.functions.rules import is_uncorrected
 from barsmith.listings.shares import adjust_for_splits, inferred_splits
 from barsmith.operators.bars import daily_bars
+from barsmith.operators.slices import Sliced
 from barsmith.operators.small import broadcast_if_small
 from barsmith.storage.store import Store, Table
 from barsmith.workspace import materialize
@@ -82,7 +84,7 @@ def unusual_days(signals: DataFrame, baselines: DataFrame, threshold: float = 5.
     """Return every ticker-day with a signal at least `threshold` spreads from its typical value.
 
     `score` is the greatest such distance and `reason` its signal; `signals` lists all that passed
-    the threshold. `place` ranks a ticker's flagged days, the most unusual first.
+    the threshold.
     """
     distance = F.abs(F.col("value") - F.col("typical")) / F.col("spread")
     scored = signals.join(baselines, ["ticker", "signal"]).withColumn("score", distance)
@@ -92,16 +94,19 @@ def unusual_days(signals: DataFrame, baselines: DataFrame, threshold: float = 5.
         .groupBy("ticker", "day")
         .agg(F.max(strongest).alias("top"), F.sort_array(F.collect_set("signal")).alias("signals"))
     )
-    worst_first = Window.partitionBy("ticker").orderBy(F.desc("top.score"), "day")
-    place = F.row_number().over(worst_first).alias("place")
-    return days.select("ticker", "day", place, "top.*", "signals")
+    return days.select("ticker", "day", "top.*", "signals")
 
 
 def review_list(store: Store, trades: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Learn and store the baselines, and return the days that depart from them, worst first."""
+    """Learn and store the baselines, and give each day that departs from them its `place`."""
     signals = materialize(day_signals(trades, tickers), "day-signals")
     baselines = store.save(BASELINES, learn_baselines(signals))
-    return unusual_days(signals, baselines).orderBy(F.desc("score"), "ticker", "day")
+    flagged = materialize(unusual_days(signals, baselines), "unusual-days")
+    # Places are counted within narrow bands of the score, so no task sorts the whole list.
+    mildness = -F.col("score")
+    banded = flagged.withColumns({"mildness": mildness, "slice": magnitude_bucket(mildness)})
+    ranked = Sliced(banded, [], ["mildness", "ticker", "day"]).with_sums_before(ahead=F.lit(1))
+    return ranked.select((F.col("ahead") + 1).alias("place"), *flagged.columns).orderBy("place")
 
 
 def _relative_difference(value: Column, other: Column) -> Column:

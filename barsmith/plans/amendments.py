@@ -49,8 +49,9 @@ def upsert_minute_bars(store: Store, trades: DataFrame, delivery: str) -> DataFr
 def retract_delivery(store: Store, file_date: dt.date, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Withdraw one date's delivery from the stored trades and from every stored bar table.
 
-    A high or an open cannot be subtracted, so the days that lose trades are built again. Return
-    the daily bars that lost trades, with `removed_count` and the `action`: `update` or `delete`.
+    A high or an open cannot be subtracted, so the days that lose trades are built again. The files
+    stay in the ledger, so that no backfill brings them back. Return the daily bars that lost
+    trades, with `removed_count` and the `action`: `update` or `delete`.
     """
     delivered = F.col("file_date").eqNullSafe(F.lit(file_date))
     with store.transaction() as change:

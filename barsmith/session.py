@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Writers count on adaptive execution to split a busy day or month over many tasks.
     "spark.sql.adaptive.enabled": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default encoding, this one has statistics that let time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -48,16 +48,17 @@ class FileFormat:
         `reason` is null for a valid line. Otherwise it is `file_name`, `field_count` or the name
         of the first invalid field, and `line` keeps the text.
         """
-        source = ("file_name", "file_date", "line_no", "line", "reason")
-        texts = self._bind(files).select(
-            *source, *(self._text(field).alias(f"{field.name}_text") for field in self.fields)
-        )
+        texts = {f"{field.name}_text": self._text(field) for field in self.fields}
         values = {field.name: field.parse(F.col(f"{field.name}_text")) for field in self.fields}
-        typed = texts.withColumns({**values, "reason": _compiled_apart(F.col("reason"))})
         faults = [F.when(_is_invalid(field), field.name) for field in self.fields]
-        judged = typed.withColumn("reason", F.coalesce("reason", *faults))
-        return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).select(
-            *source, *(field.name for field in self.fields)
+        apart = {"reason": _compiled_apart(F.col("reason"))}
+        return (
+            self._bind(files)
+            .withColumns(texts | apart)
+            .withColumns(values | apart)
+            .withColumn("reason", F.coalesce("reason", *faults))
+            .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+            .select("file_name", "file_date", "line_no", "line", "reason", *values)
         )
 
     def _bind(self, files: TextFiles) -> DataFrame:

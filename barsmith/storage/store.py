@@ -20,6 +20,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
+from pathlib import PurePosixPath
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +48,8 @@ class Table:
 
     `columns` is a DDL string that includes the partition column. `partition_value` derives that
     column if incoming rows lack it. `merge` combines rows of different fragments that share a key;
-    a table that has one must be given at most one row per key in each write.
+    a table that has one must be given at most one row per key in each write. `shards` divides each
+    partition's rows among writers by the leading sort key, for tables with few partitions.
     """
 
     name: str
@@ -56,6 +58,7 @@ class Table:
     partition_by: str | None = None
     partition_value: Callable[[], Column] | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
+    shards: int = 1
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -128,7 +131,8 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.path
-        self._known_version = len(self.folder.glob("_manifests/*.json"))
+        manifests = self.folder.glob("_manifests/*.json")
+        self._known_version = int(PurePosixPath(manifests[-1]).stem) if manifests else 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -289,7 +293,9 @@ def _distribute(
 ) -> DataFrame:
     """Shuffle rows into evenly sized tasks that each write to few folders."""
     if not clustered:
-        return rows.hint("rebalance", *folder_columns)
+        shard = F.pmod(F.xxhash64(table.sort_by[0]), F.lit(table.shards))
+        keys = [*folder_columns, "shard"] if table.shards > 1 else folder_columns
+        return rows.withColumn("shard", shard).hint("rebalance", *keys).drop("shard")
     # Where sort keys can repeat, the input split breaks ties, so copies of a row can spread out.
     tie_break = [] if table.merge else [F.spark_partition_id()]
     return rows.repartitionByRange(*folder_columns, *table.sort_by, *tie_break)

@@ -213,8 +213,8 @@ def test_planted_anomalies_are_listed_and_a_split_is_not(spark, store):
         for date, shares in ((dt.date(2024, 1, 1), 1e6), (dt.date(2024, 1, 20), 1e7))
     ]
     listed = anomalies.review_list(store, flagged(spark, rows), frame(spark, "tickers", counts))
-    assert {(row.ticker, row.day.day, row.reason) for row in listed.collect()} == {
-        ("SURGE", 12, "volume"),
-        ("SPIKE", 12, "price_range"),
-        ("ERRORS", 12, "corrections"),
-    }
+    assert [(row.place, row.ticker, row.day.day, row.reason) for row in listed.collect()] == [
+        (1, "SPIKE", 12, "price_range"),
+        (2, "SURGE", 12, "volume"),
+        (3, "ERRORS", 12, "corrections"),
+    ]
