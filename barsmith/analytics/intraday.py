@@ -43,16 +43,9 @@ def last_sale(trades: DataFrame, only_if_unset: Iterable[int] = rules.OUT_OF_SEQ
 def running_vwap(minutes: DataFrame) -> DataFrame:
     """Give each minute bar its day's volume, VWAP, high and low up to the end of that minute."""
     to_date = so_far(Window.partitionBy("ticker", "day").orderBy("time"))
-    volume = F.sum("volume").over(to_date)
-    return _with_day(minutes).select(
-        "ticker",
-        "time",
-        "close",
-        volume.alias("day_volume"),
-        (F.sum(F.col("vwap") * F.col("volume")).over(to_date) / volume).alias("day_vwap"),
-        F.max("high").over(to_date).alias("day_high"),
-        F.min("low").over(to_date).alias("day_low"),
-    )
+    days = bars.accumulate(_with_day(minutes).withColumn("own_close", F.col("close")), to_date)
+    running = (F.col(name).alias(f"day_{name}") for name in ("volume", "vwap", "high", "low"))
+    return days.select("ticker", "time", F.col("own_close").alias("close"), *running)
 
 
 def macd(minutes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

@@ -84,8 +84,8 @@ def implied_spread(trades: DataFrame, min_triples: int = 10) -> DataFrame:
     # A row with several copies lies among equal prices, so its product is zero for all of them.
     months = (
         prints.where(before.isNotNull() & after.isNotNull())
-        .withColumn("exact", exact)
-        .groupBy("ticker", clock.month_key(F.col("day")).alias("month_key"))
+        .withColumns({"exact": exact, "month_key": clock.month_key(F.col("day"))})
+        .groupBy("ticker", "month_key")
         .agg(F.sum("copies").alias("triples"), (total / F.sum("copies")).alias("mean_product"))
     )
     mean = F.col("mean_product")

@@ -46,6 +46,12 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.adjust_for_splits(daily_bars(read_trades(spark, data_dir)), splits)
 
 
+def security_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each security one return series that survives renames and splits."""
+    daily = daily_bars(read_trades(spark, data_dir))
+    return shares.security_returns(daily, read_tickers(spark, data_dir))
+
+
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain a market-value-weighted price index for each industry sector."""
     returns = daily_returns(daily_bars(read_trades(spark, data_dir)))

@@ -11,6 +11,9 @@ from barsmith.operators.asof import asof_join
 from barsmith.operators.bars import PRICES
 from barsmith.operators.slices import so_far
 
+# A share count that changes by at least this much, up or down, is taken for a split.
+SPLIT_RISE, SPLIT_FALL = 1.4, 0.7
+
 _SHARES = "share_class_shares_outstanding"
 
 
@@ -35,12 +38,11 @@ def market_caps(daily: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
-def inferred_splits(tickers: DataFrame, min_rise: float = 1.4, max_fall: float = 0.7) -> DataFrame:
+def inferred_splits(tickers: DataFrame) -> DataFrame:
     """Return the `ticker`, `day` and `ratio` of each jump in a share count."""
     previous = F.lag("shares").over(Window.partitionBy("ticker").orderBy("day"))
-    ratio = F.col("ratio")
     steps = _share_counts(tickers).withColumn("ratio", F.col("shares") / previous).drop("shares")
-    return steps.where((ratio >= min_rise) | (ratio <= max_fall))
+    return steps.where(_is_split(F.col("ratio")))
 
 
 def adjust_for_splits(daily: DataFrame, splits: DataFrame) -> DataFrame:
@@ -59,6 +61,44 @@ def adjust_for_splits(daily: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def security_returns(daily: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Follow each security's daily return across changes of symbol and across splits.
+
+    A bar belongs to the security of its ticker's latest snapshot that gives both an identifier and
+    a share count. If two symbols lead to one security on a day, the more recently seen one counts.
+    """
+    known = (
+        merged_snapshots(tickers, "composite_figi", _SHARES)
+        .toDF("ticker", "day", "composite_figi", "shares")
+        .where("composite_figi IS NOT NULL AND shares > 0")
+        .withColumn("seen", F.col("day"))
+    )
+    closes = daily.where("low > 0").select("ticker", "day", "close")
+    series = (
+        asof_join(closes, known, ["ticker"], "day")
+        .where("composite_figi IS NOT NULL")
+        .groupBy("composite_figi", "day")
+        .agg(F.max(F.struct("seen", "ticker", "close", "shares")).alias("listing"))
+        .select("composite_figi", "day", "listing.*")
+    )
+
+    def previous(name: str) -> Column:
+        return F.lag(name).over(Window.partitionBy("composite_figi").orderBy("day"))
+
+    growth = F.col("shares") / previous("shares")
+    split_ratio = F.when(_is_split(growth), growth).otherwise(1.0)
+    return series.select(
+        "composite_figi",
+        "day",
+        "ticker",
+        previous("day").alias("prev_day"),
+        previous("ticker").alias("prev_ticker"),
+        "close",
+        split_ratio.alias("split_ratio"),
+        (F.col("close") * split_ratio / previous("close") - 1).alias("daily_return"),
+    ).where("prev_day IS NOT NULL")
+
+
 def sector_index(returns: DataFrame, tickers: DataFrame, base_level: float = 100.0) -> DataFrame:
     """Chain each sector's daily returns, weighted by market value at the previous close."""
     known = merged_snapshots(tickers, "sic_code", _SHARES).toDF(
@@ -80,6 +120,10 @@ def sector_index(returns: DataFrame, tickers: DataFrame, base_level: float = 100
     return sectors.withColumn("index_level", base_level * growth)
 
 
+def _is_split(ratio: Column) -> Column:
+    return (ratio >= SPLIT_RISE) | (ratio <= SPLIT_FALL)
+
+
 def _share_counts(tickers: DataFrame) -> DataFrame:
     counted = tickers.where(F.col(_SHARES) > 0)
     return merged_snapshots(counted, _SHARES).toDF("ticker", "day", "shares")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions import clock, numbers
@@ -70,12 +70,22 @@ def summarize(
 
 def merge(bars: DataFrame, keys: Keys, *extra: Column) -> DataFrame:
     """Combine bars that share `keys`, even if their trades interleave. `extra` adds aggregates."""
-    opening = F.min(F.when(F.col("open").isNotNull(), F.struct(*_OPENING)))
-    closing = F.max(F.when(F.col("close").isNotNull(), F.struct(*_CLOSING)))
+    opening, closing = F.min(_end(_OPENING)), F.max(_end(_CLOSING))
     ends = [*_unpack(opening, _OPENING, _OPENING), *_unpack(closing, _CLOSING, _CLOSING)]
     return _combine(bars, keys, *ends, *extra)
 
 
+def accumulate(bars: DataFrame, frame: WindowSpec) -> DataFrame:
+    """Replace each bar by the merge of all the bars in its window frame."""
+    opening, closing = F.min(_end(_OPENING)).over(frame), F.max(_end(_CLOSING)).over(frame)
+    merged = {
+        **{name: opening[name] for name in _OPENING},
+        **{name: closing[name] for name in _CLOSING},
+        **{name: total.over(frame) for name, total in _totals().items()},
+    }
+    return bars.withColumns(merged).withColumn("vwap", _vwap())
+
+
 def roll_up(bars: DataFrame, keys: Keys, *extra: Column) -> DataFrame:
     """Combine bars of separate periods into longer ones.
 
@@ -142,14 +152,19 @@ def _consolidated(trades: DataFrame, keys: Keys, rules: Rules) -> DataFrame:
 
 
 def _combine(bars: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
+    totals = (total.alias(name) for name, total in _totals().items())
+    return bars.groupBy(*keys).agg(*totals, *aggregates).withColumn("vwap", _vwap())
+
+
+def _totals() -> dict[str, Column]:
+    """The aggregates that combine the parts of bars that do not depend on order."""
     summed = ("volume", "count", "total_size", "value_micros", "value_rest")
-    totals = bars.groupBy(*keys).agg(
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        *(F.sum(name).alias(name) for name in summed),
-        *aggregates,
-    )
-    return totals.withColumn("vwap", _vwap())
+    return {"high": F.max("high"), "low": F.min("low"), **{name: F.sum(name) for name in summed}}
+
+
+def _end(columns: Sequence[str]) -> Column:
+    """A bar's first or last trade, or null if no trade has set its prices."""
+    return F.when(F.col(columns[0]).isNotNull(), F.struct(*columns))
 
 
 def _vwap() -> Column:

@@ -85,7 +85,7 @@ class TradeLoader:
         """Load whole files that a stream has scanned, except those that the ledger lists."""
         files = lines.numbered_lines(text, self.folder, change.stage)
         ledger = change.before.read(tables.LOADED_TRADE_FILES)
-        new_headers = files.headers.join(ledger, "file_name", "anti")
+        new_headers = change.stage(files.headers.join(ledger, "file_name", "anti"))
         parsed = self._parse(change, lines.TextFiles(files.lines, new_headers))
         change.append(tables.TRADE_QUARANTINE, rejected(parsed))
         self._add(change, parsed, new_headers)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import clock, rules
 from barsmith.functions.numbers import floor_div, sum_if
 from barsmith.operators import slices
-from barsmith.operators.bars import first_trade, is_priced, last_trade
+from barsmith.operators.bars import first_trade, is_priced, last_trade, summarize
 from barsmith.operators.flags import flag_by_feed
 
 
@@ -63,32 +66,50 @@ def official_price_check(trades: DataFrame) -> DataFrame:
     return prices.where("official_open IS NOT NULL OR official_close IS NOT NULL").withColumns(gaps)
 
 
-def bad_ticks(
-    trades: DataFrame, reach: int = 10, min_neighbours: int = 5, tolerance: float = 0.1
-) -> DataFrame:
-    """Find eligible prints that lie more than `tolerance` off the median of their neighbours.
+@dataclass(frozen=True)
+class TickFilter:
+    """Judges an eligible print bad if it lies more than `tolerance` off its neighbours' median.
 
-    Neighbours are the `reach` trades before and after in the ticker's day.
+    Neighbours are the `reach` trades before and after it in the ticker's day.
     """
 
-    def is_off(other: Column, share: float) -> Column:
-        return F.abs(F.col("price") - other) > share * F.abs(other)
-
-    prints = slices.cut(trades.where("update_intraday")).with_neighbours("price", reach)
-    # A print that is well within reach of its extreme neighbours needs no median, and few are not.
-    margin = min(tolerance, 1) * 0.99
-    lowest, highest = F.array_min("around"), F.array_max("around")
-    suspects = prints.where(is_off(lowest, margin) | is_off(highest, margin))
-    judged = suspects.withColumn("around", F.sort_array(F.array_compact("around"))).select(
-        "ticker",
-        *slices.PRINT_ORDER,
-        _median_of_sorted(F.col("around")).alias("median_price"),
-        F.size("around").alias("neighbours"),
-        "copies",
-    )
-    is_bad = (F.col("neighbours") >= min_neighbours) & is_off(F.col("median_price"), tolerance)
-    each_bad_copy = F.explode(F.when(is_bad, F.sequence(F.lit(1), F.col("copies"))))
-    return judged.withColumn("copies", each_bad_copy).drop("copies")
+    reach: int = 10
+    min_neighbours: int = 5
+    tolerance: float = 0.1
+
+    def bad_ticks(self, trades: DataFrame) -> DataFrame:
+        """List the bad prints with their `median_price` and number of `neighbours`."""
+        judged = self._judge(trades.where("update_intraday"), slices.PRINT_ORDER)
+        each_bad_copy = F.explode(F.when(F.col("is_bad"), F.sequence(F.lit(1), F.col("copies"))))
+        listed = judged.withColumn("copy", each_bad_copy)
+        return listed.select("ticker", *slices.PRINT_ORDER, "median_price", "neighbours")
+
+    def clean_daily_bars(self, trades: DataFrame) -> DataFrame:
+        """Build the daily bars without the bad prints."""
+        marked = trades.withColumn("counts_for_day", F.col("update_day").cast("int"))
+        order = (*slices.PRINT_ORDER, "counts_for_day")
+        judged = self._judge(marked.where("update_intraday"), order)
+        sound = judged.where("counts_for_day = 1 AND NOT is_bad")
+        weighted = sound.withColumn("size", F.col("size") * F.col("copies"))
+        return summarize(weighted, slices.TICKER_DAY, trade_count=F.sum("copies"))
+
+    def _judge(self, trades: DataFrame, order: Sequence[str]) -> DataFrame:
+        def is_off(other: Column, share: float) -> Column:
+            return F.abs(F.col("price") - other) > share * F.abs(other)
+
+        # Nearly every print is close even to its extreme neighbours, and then needs no median.
+        margin = min(self.tolerance, 1) * 0.99
+        suspect = is_off(F.array_min("around"), margin) | is_off(F.array_max("around"), margin)
+        has_support = F.col("neighbours") >= self.min_neighbours
+        is_bad = has_support & is_off(F.col("median_price"), self.tolerance)
+        return (
+            slices.cut(trades, order=order)
+            .with_neighbours("price", self.reach)
+            .withColumn("ranked", F.when(suspect, F.sort_array(F.array_compact("around"))))
+            .withColumn("neighbours", F.size("ranked"))
+            .withColumn("median_price", _median_of_sorted(F.col("ranked")))
+            .withColumn("is_bad", F.coalesce(is_bad, F.lit(False)))
+        )
 
 
 def trading_gaps(trades: DataFrame, long_minutes: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.operators.bars import MEASURES
 from barsmith.quality import audits, prices, versions
 from barsmith.sources.datasets import read_condition_labels, read_tickers, read_trades
 from barsmith.storage.store import Store
@@ -23,6 +24,11 @@ def apply_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.rebuild_corrected_tape(Store.scratch(spark), read_trades(spark, data_dir))
 
 
+def daily_bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each daily bar as it was known after each delivery, for backtests without look-ahead."""
+    return versions.daily_bar_versions(read_trades(spark, data_dir))
+
+
 def reconcile_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the three kinds of daily bar disagree."""
     return prices.reconcile_daily_bars(read_trades(spark, data_dir))
@@ -35,7 +41,13 @@ def official_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List prints that pass the rules but lie far from the prices around them."""
-    return prices.bad_ticks(read_trades(spark, data_dir))
+    return prices.TickFilter().bad_ticks(read_trades(spark, data_dir))
+
+
+def clean_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build daily bars whose highs, lows and VWAP no bad tick distorts."""
+    clean = prices.TickFilter().clean_daily_bars(read_trades(spark, data_dir))
+    return clean.select("ticker", "day", *MEASURES)
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,4 @@
--- uses: flagged_trades
-WITH surrounded AS (
-    SELECT *, list_sort(list(price) OVER (
-        PARTITION BY ticker, day ORDER BY trade_no
-        ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING EXCLUDE CURRENT ROW
-    )) AS around
-    FROM flagged_trades WHERE intraday
-)
-SELECT ticker, time_ns, sequence_number, price, size,
-       (around[(len(around) + 1) // 2] + around[len(around) // 2 + 1]) / 2 AS median_price,
-       len(around)::INTEGER AS neighbours
-FROM surrounded
-WHERE neighbours >= 5 AND abs(price - median_price) > 0.1::DOUBLE * abs(median_price)
+-- uses: judged_ticks
+SELECT ticker, time_ns, sequence_number, price, size, median_price, neighbours
+FROM judged_ticks
+WHERE bad

@@ -1,13 +1,14 @@
-"""Deciding which version of a trade stands when it is repeated, amended or cancelled."""
+"""Versions of trades and bars: which one stands, and which one was known when."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.rules import STANDARD_RULES, Rules
 from barsmith.operators import bars
 from barsmith.operators.flags import flag_trades
+from barsmith.operators.slices import so_far
 from barsmith.storage import tables
 from barsmith.storage.store import Store, Table
 
@@ -117,6 +118,22 @@ def rebuild_corrected_tape(store: Store, trades: DataFrame) -> DataFrame:
     return outcomes.join(corrected, ["ticker", "day"], "left")
 
 
+def daily_bar_versions(trades: DataFrame) -> DataFrame:
+    """Return each daily bar as it stood after each delivery that changed it.
+
+    A version holds from `known_from` until just before `known_to`, which is null for the latest. A
+    backtest that picks the version of its own date never sees trades that had not yet arrived.
+    """
+    by_delivery = Window.partitionBy("ticker", "day").orderBy("file_date")
+    return bars.accumulate(bars.daily_bars(trades, "file_date"), so_far(by_delivery)).select(
+        "ticker",
+        "day",
+        F.col("file_date").alias("known_from"),
+        F.lead("file_date").over(by_delivery).alias("known_to"),
+        *bars.MEASURES,
+    )
+
+
 def _whole_row(rows: DataFrame, leading: tuple[str, ...], without: tuple[str, ...]) -> Column:
     """Pack a row into a struct that compares by the `leading` columns first."""
     return F.struct(*leading, *(name for name in rows.columns if name not in leading + without))

@@ -85,9 +85,15 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._system.rename(draft, self._locate(name))
 
-    def remove(self) -> None:
-        """Delete the folder. Meant only for working space that the caller has just created."""
-        self._system.delete(self._locate(""), True)
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """Create a subfolder under a fresh name, and delete it when the block ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._locate(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._locate(name), True)
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.storage.files import Folder
+from barsmith.storage.files import Folder, literal_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/barsmith/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -44,11 +44,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def temporary_table(frame: DataFrame, purpose: str, **options: str) -> Iterator[DataFrame]:
     """Like `materialize`, but remove the files written here when the block ends."""
-    path = new_folder(frame.sparkSession, purpose)
-    try:
+    spark = frame.sparkSession
+    with Folder(spark, _own_folder(spark)).temporary_subfolder(purpose) as path:
         yield _write_and_read(frame, path, **options)
-    finally:
-        Folder(frame.sparkSession, path).remove()
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -56,6 +54,10 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/barsmith"
+
+
 def _write_and_read(frame: DataFrame, path: str, **options: str) -> DataFrame:
-    frame.write.options(**options).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.options(**options).parquet(path, mode="append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))

@@ -38,6 +38,7 @@ def test_query_matches_its_definition(spark, awkward_dir, name):
     [
         "bad_ticks",
         "block_trade_impact",
+        "clean_daily_bars",
         "implied_spread",
         "sequence_order_audit",
         "tick_rule_order_flow",
