@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import clock, rules
 from barsmith.operators import bars
-from barsmith.operators.quantiles import exact_percentiles
-from barsmith.operators.slices import PRINT_ORDER, so_far
+from barsmith.operators.slices import PRINT_ORDER, TICKER_DAY, cut, so_far
 from barsmith.operators.smoothing import Average, with_exponential_averages
 from barsmith.workspace import materialize
 
@@ -114,17 +113,26 @@ def volume_profile(trades: DataFrame) -> DataFrame:
 
 def volume_at_price(trades: DataFrame) -> DataFrame:
     """Find each ticker-day's most traded price, and the range with the central 70% of volume."""
-    keys = ["ticker", "day"]
-    by_price = trades.where("update_day").groupBy(*keys, "price")
+    by_price = trades.where("update_day").groupBy(*TICKER_DAY, "price")
     levels = materialize(by_price.agg(F.sum("size").alias("shares")), "price-levels")
-    peaks = levels.groupBy(*keys).agg(
-        F.count("*").alias("price_levels"),
-        F.sum("shares").alias("volume"),
-        F.min(F.struct(-F.col("shares"), "price"))["price"].alias("peak_price"),
-        F.max("shares").alias("peak_volume"),
+    price, shares = F.col("price"), F.col("shares")
+    ascending = cut(levels, order=["price", "shares"])
+
+    def percentile(percent: int) -> Column:
+        reached = (F.col("shares_before") + shares) * 100 >= F.col("shares_overall") * percent
+        return F.min(F.when(reached, price)).alias(f"p{percent}_price")
+
+    return (
+        ascending.with_sums(shares=shares)
+        .groupBy(*TICKER_DAY)
+        .agg(
+            F.count("*").alias("price_levels"),
+            F.sum(shares).alias("volume"),
+            F.min(F.struct(-shares, price))["price"].alias("peak_price"),
+            F.max(shares).alias("peak_volume"),
+            *map(percentile, (15, 50, 85)),
+        )
     )
-    percents = {f"p{percent}_price": percent for percent in (15, 50, 85)}
-    return peaks.join(exact_percentiles(levels, keys, "price", percents, weight="shares"), keys)
 
 
 def _with_day(minutes: DataFrame) -> DataFrame:

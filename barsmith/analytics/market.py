@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barsmith.functions import clock, rules
 from barsmith.functions.numbers import floor_div, sum_if
 from barsmith.operators.slices import Sliced, so_far
-from barsmith.operators.small import broadcast_if_small
 from barsmith.sources.exchanges import with_venue
 from barsmith.workspace import materialize
 
@@ -62,12 +61,11 @@ def liquidity_deciles(returns: DataFrame, min_returns: int = 5) -> DataFrame:
     # Ranking within narrow bands of illiquidity keeps a month's tickers out of a single task.
     band = F.floor(F.log2(F.col("illiquidity") + 1e-300) * 8)
     bands = Sliced(scored.withColumn("slice", band), ["month_key"], ["illiquidity", "ticker"])
-    ranked = bands.with_sums_before(ahead=F.lit(1))
-    sizes = scored.groupBy("month_key").agg(F.count("*").alias("tickers"))
-    return ranked.join(broadcast_if_small(sizes), "month_key").select(
+    ahead = F.col("tickers_before")
+    return bands.with_sums(tickers=F.lit(1)).select(
         *scored.columns,
-        (F.col("ahead") + 1).alias("place"),
-        (floor_div(10 * F.col("ahead"), F.col("tickers")) + 1).cast("int").alias("decile"),
+        (ahead + 1).alias("place"),
+        (floor_div(10 * ahead, F.col("tickers_overall")) + 1).cast("int").alias("decile"),
     )
 
 

@@ -83,7 +83,7 @@ def volume_bars(trades: DataFrame, shares: int = 5000) -> DataFrame:
     A trade goes whole to the bar in which its first share falls, so bar numbers may skip.
     """
     sliced = slices.cut(trades.where("update_intraday"))
-    placed = sliced.with_sums_before(offset=F.col("size") * F.col("copies"))
+    placed = sliced.with_sums(shares=F.col("size") * F.col("copies"))
     keys = ("ticker", "day", "bar_no")
     built = bars.summarize(_share_out_copies(placed, shares), keys, trade_count=F.sum("copies"))
     span = F.col("open_ns").alias("start_ns"), F.col("close_ns").alias("end_ns")
@@ -92,7 +92,7 @@ def volume_bars(trades: DataFrame, shares: int = 5000) -> DataFrame:
 
 def _share_out_copies(prints: DataFrame, shares: int) -> DataFrame:
     """Give one row to each bar that a print's copies reach, with the `copies` and `size` in it."""
-    offset, size, copies = F.col("offset"), F.col("size"), F.col("copies")
+    offset, size, copies = F.col("shares_before"), F.col("size"), F.col("copies")
     first_bar = floor_div(offset, shares)
     last_bar = floor_div(offset + (copies - 1) * size, shares)
     last_piece = F.least(copies - 1, last_bar - first_bar)

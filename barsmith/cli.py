@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.labels import VENUES, Enumeration
 from barsmith.plans import amendments, export, ingest, venues
 from barsmith.plans.bar_tables import bar_steps
 from barsmith.plans.compaction import compact
@@ -35,8 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _rebuild(store: Store, options: Namespace) -> None:
     """Reset the store, load all ticker and trade files, build the bars and compact."""
-    folders = options.trades, options.tickers
-    rebuild(store, *folders, options.cutoff, consolidated=options.consolidated)
+    folders, labels = (options.trades, options.tickers), _venue_labels(store, options)
+    rebuild(store, *folders, options.cutoff, labels, consolidated=options.consolidated)
 
 
 def _load_trades(store: Store, options: Namespace) -> None:
@@ -105,7 +106,14 @@ def _trade_loader(store: Store, options: Namespace) -> ingest.TradeLoader:
     # Consolidated bars that exist must be kept current, whether or not they are asked for again.
     in_use = bool(store.snapshot().layout(tables.CONSOLIDATED_DAILY_BARS))
     steps = bar_steps(options.consolidated or in_use)
-    return ingest.TradeLoader(store, options.trades, options.cutoff, derive=steps)
+    labels = _venue_labels(store, options)
+    return ingest.TradeLoader(store, options.trades, options.cutoff, labels, derive=steps)
+
+
+def _venue_labels(store: Store, options: Namespace) -> Enumeration:
+    if not options.venue_labels:
+        return VENUES
+    return Enumeration.from_table(store.spark.read.parquet(options.venue_labels))
 
 
 def _output(rows: DataFrame, options: Namespace) -> None:
@@ -131,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     trades.add_argument("trades", help="folder of trade files")
     trades.add_argument("--cutoff", type=dt.date.fromisoformat, help="last file date to load")
     trades.add_argument("--consolidated", action="store_true", help="also build consolidated bars")
+    trades.add_argument("--venue-labels", help="Parquet table of code and label, if not standard")
     tickers.add_argument("tickers", help="folder of ticker snapshot files")
     output.add_argument("--output", help="new folder for all rows as JSON, instead of a preview")
 

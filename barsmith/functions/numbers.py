@@ -64,3 +64,13 @@ def magnitude_bucket(value: Column, buckets_per_doubling: int = 64) -> Column:
     """Map numbers of any size to a bounded set of buckets that keeps their order."""
     scaled = F.signum(value) * F.log2(F.abs(value.cast("double")) + 1)
     return F.floor(scaled * buckets_per_doubling)
+
+
+def position_between(value: Column, low: Column, high: Column) -> Column:
+    """Map a range of numbers onto 0 to 1, keeping their order; null if the range is one point."""
+    # Whole numbers are subtracted as such, since close ones may share a double, unless the range
+    # is too wide for that.
+    start = low.cast("double")
+    too_wide = F.try_subtract(high, low).isNull()
+    exact = F.try_divide(value - low, high - low)
+    return F.when(too_wide, (value - start) / (high - start)).otherwise(exact)

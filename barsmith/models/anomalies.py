@@ -105,8 +105,9 @@ def review_list(store: Store, trades: DataFrame, tickers: DataFrame) -> DataFram
     # Places are counted within narrow bands of the score, so no task sorts the whole list.
     mildness = -F.col("score")
     banded = flagged.withColumns({"mildness": mildness, "slice": magnitude_bucket(mildness)})
-    ranked = Sliced(banded, [], ["mildness", "ticker", "day"]).with_sums_before(ahead=F.lit(1))
-    return ranked.select((F.col("ahead") + 1).alias("place"), *flagged.columns).orderBy("place")
+    ranked = Sliced(banded, [], ["mildness", "ticker", "day"]).with_sums(days=F.lit(1))
+    place = (F.col("days_before") + 1).alias("place")
+    return ranked.select(place, *flagged.columns).orderBy("place")
 
 
 def _relative_difference(value: Column, other: Column) -> Column:

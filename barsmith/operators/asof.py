@@ -35,8 +35,8 @@ def sliced_asof_join(rows: DataFrame, events: DataFrame, by: Sequence[str], at:
     details = _details(events, by, at)
     order = [at, "is_row", *details, *_details(rows, by, at)]
     event = F.when(F.col("is_row") == 0, F.struct(at, *details))
-    matched = slices.cut(_interleave(rows, events), by, order).with_maxima_before(event=event)
-    found = (f"event.{name}" for name in details)
+    matched = slices.cut(_interleave(rows, events), by, order).with_maxima(event=event)
+    found = (f"event_before.{name}" for name in details)
     return matched.where("is_row = 1").select(*rows.columns, *found)
 
 

@@ -1,4 +1,4 @@
-"""Exact weighted percentiles of groups of any size.
+"""Exact percentiles of groups of any size, without shuffling their rows.
 
 Spark's `percentile` gathers a group's distinct values in one task, and a window sorts them in one.
 Here a histogram, which tasks reduce before the shuffle, finds the bucket that holds each wanted
@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.numbers import ceil_div, magnitude_bucket
-from barsmith.operators.slices import so_far
+from barsmith.functions.numbers import ceil_div, magnitude_bucket, position_between
+from barsmith.operators.slices import earlier
 from barsmith.operators.small import broadcast_if_small
 from barsmith.workspace import materialize
 
@@ -26,28 +26,22 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    weight: str | None = None,
     max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
     """Return one row per group, with a column for each entry of `percents`.
 
-    It holds the least value at or below which at least that percent of the group's weight lies.
-    Keys must not be null and weights must be positive whole numbers; null values are ignored.
-    `rows` is read more than once.
+    It holds the least value that at least that percent of the group's values do not exceed. Keys
+    must not be null, and null values are ignored. `rows` is read more than once.
     """
     values = rows.where(F.col(value).isNotNull()).select(
-        *keys,
-        F.col(value).alias("value"),
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        magnitude_bucket(F.col(value)).alias("bucket"),
+        *keys, F.col(value).alias("value"), magnitude_bucket(F.col(value)).alias("bucket")
     )
     targets = materialize(_first_targets(values, keys, set(percents.values())), "percentiles")
 
-    crowded = (F.col("row_count") > max_sorted_rows) & (F.col("low") < F.col("high"))
-    position = F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low"))
+    crowded = (F.col("count") > max_sorted_rows) & (F.col("low") < F.col("high"))
+    part = F.floor(position_between(F.col("value"), F.col("low"), F.col("high")) * _SPLITS)
     while not targets.where(crowded).isEmpty():
-        narrowed = _narrow(values, targets, keys, F.floor(position * _SPLITS))
-        targets = materialize(narrowed, "percentiles")
+        targets = materialize(_narrow(values, targets, keys, part), "percentiles")
 
     found = _narrow(values, targets, keys, F.col("value"))
     return found.groupBy(*keys).agg(
@@ -60,10 +54,9 @@ def exact_percentiles(
 
 def _first_targets(values: DataFrame, keys: Sequence[str], percents: set[int]) -> DataFrame:
     """Find, per group and percent, the bucket that holds the wanted rank."""
-    total = F.sum("weight").over(Window.partitionBy(*keys))
-    histogram = _with_weight_below(_histogram(values, [*keys, "bucket"]), keys)
     wanted = (
-        histogram.withColumn("total", total.cast("decimal(20,0)"))
+        _histogram(values, keys, ["bucket"])
+        .withColumn("total", F.sum("count").over(Window.partitionBy(*keys)))
         .withColumn("percent", F.explode(F.lit(sorted(percents))))
         .withColumn("rank", F.greatest(ceil_div(F.col("total") * F.col("percent"), 100), F.lit(1)))
     )
@@ -75,26 +68,21 @@ def _narrow(values: DataFrame, targets: DataFrame, keys: Sequence[str], part: Co
     inside = values.join(broadcast_if_small(targets), [*keys, "bucket"]).where(
         F.col("value").between(F.col("low"), F.col("high"))
     )
-    parts = _histogram(inside, [*keys, "percent", "bucket", "rank", part.alias("part")])
-    return _holding_rank(_with_weight_below(parts, [*keys, "percent"]), keys)
+    parts = _histogram(inside, [*keys, "percent"], ["bucket", "rank", part.alias("part")])
+    return _holding_rank(parts, keys)
 
 
-def _histogram(values: DataFrame, cells: Sequence[str | Column]) -> DataFrame:
-    return values.groupBy(*cells).agg(
-        F.sum("weight").alias("weight"),
-        F.count("*").alias("row_count"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+def _histogram(values: DataFrame, group: Sequence[str], cell: Sequence[str | Column]) -> DataFrame:
+    """Return each cell's `count` and range, and how many of its group's values lie `below` it."""
+    cells = values.groupBy(*group, *cell).agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-
-
-def _with_weight_below(cells: DataFrame, group: Sequence[str]) -> DataFrame:
-    ascending = so_far(Window.partitionBy(*group).orderBy("low"))
-    return cells.withColumn("below", F.sum("weight").over(ascending) - F.col("weight"))
+    lower_cells = earlier(Window.partitionBy(*group).orderBy("low"))
+    return cells.withColumn("below", F.zeroifnull(F.sum("count").over(lower_cells)))
 
 
 def _holding_rank(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     rank_inside = F.col("rank") - F.col("below")
-    return cells.where(rank_inside.between(1, F.col("weight"))).select(
-        *keys, "percent", "bucket", "low", "high", "row_count", rank_inside.alias("rank")
+    return cells.where(rank_inside.between(1, F.col("count"))).select(
+        *keys, "percent", "bucket", "low", "high", "count", rank_inside.alias("rank")
     )

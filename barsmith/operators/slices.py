@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barsmith.functions.numbers import position_between
 from barsmith.operators.small import broadcast_if_small
 from barsmith.workspace import materialize
 
@@ -52,12 +53,12 @@ class Sliced:
         keys = [*self.group, "slice"] if self.is_cut else self.group
         return Window.partitionBy(*keys).orderBy(*self.order, *then_by)
 
-    def with_sums_before(self, **values: Column) -> DataFrame:
-        """Add the sums of `values` over the group's earlier rows, 0 for its first row."""
+    def with_sums(self, **values: Column) -> DataFrame:
+        """Add `<name>_before`, the sum over the group's earlier rows, and `<name>_overall`."""
         return self._with_running(values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
-    def with_maxima_before(self, **values: Column) -> DataFrame:
-        """Add the maxima of `values` over the group's earlier rows, null for its first row."""
+    def with_maxima(self, **values: Column) -> DataFrame:
+        """Like `with_sums` for maxima; the group's first row has null before it, not 0."""
         return self._with_running(values, F.max, F.greatest)
 
     def with_neighbours(self, column: str, reach: int) -> DataFrame:
@@ -94,22 +95,22 @@ class Sliced:
     def _with_running(
         self,
         values: Mapping[str, Column],
-        aggregate: Callable[[Column | str], Column],
+        aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        rows, carried = self.rows, dict.fromkeys(values, F.lit(None))
-        if self.is_cut:
-            keys = [*self.group, "slice"]
-            totals = rows.groupBy(*keys).agg(*(aggregate(values[n]).alias(n) for n in values))
-            before = earlier(Window.partitionBy(*self.group).orderBy("slice"))
-            carry = (aggregate(name).over(before).alias(f"carried_{name}") for name in values)
-            rows = rows.join(totals.select(*keys, *carry), keys)
-            carried = {name: F.col(f"carried_{name}") for name in values}
-        running = (
-            combine(carried[name], aggregate(value).over(earlier(self.within()))).alias(name)
-            for name, value in values.items()
-        )
-        return rows.select(*self.rows.columns, *running)
+        whole_group = Window.partitionBy(*self.group)
+        earlier_slices = earlier(whole_group.orderBy("slice"))
+        from_slices, running = [], {}
+        for name, value in values.items():
+            across = aggregate(aggregate(value) if self.is_cut else value)
+            carried = across.over(earlier_slices) if self.is_cut else F.lit(None)
+            before, overall = f"{name}_before", f"{name}_overall"
+            from_slices += [carried.alias(before), across.over(whole_group).alias(overall)]
+            running[before] = combine(F.col(before), aggregate(value).over(earlier(self.within())))
+        if not self.is_cut:
+            return self.rows.select("*", *from_slices).withColumns(running)
+        keys = [*self.group, "slice"]
+        return self.rows.join(self.rows.groupBy(keys).agg(*from_slices), keys).withColumns(running)
 
 
 def cut(
@@ -157,12 +158,10 @@ def _extents(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def _divide(
     rows: DataFrame, crowded: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    def position(name: str) -> Column:
-        low, high = F.col("low")[name], F.col("high")[name]
-        return F.try_divide(F.col(name) - low, high - low)
-
-    part = F.floor(F.coalesce(*map(position, order)) * PARTS_PER_CUT)
-    finer = F.concat("slice", F.when(F.col("low").isNotNull(), F.array(part)).otherwise(F.array()))
+    low, high = F.col("low"), F.col("high")
+    positions = (position_between(F.col(name), low[name], high[name]) for name in order)
+    part = F.floor(F.coalesce(*positions) * PARTS_PER_CUT)
+    finer = F.concat("slice", F.when(low.isNotNull(), F.array(part)).otherwise(F.array()))
     marked = rows.join(broadcast_if_small(crowded), list(keys), "left")
     return marked.withColumn("slice", finer).select(rows.columns)
 

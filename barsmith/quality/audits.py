@@ -101,9 +101,9 @@ def sequence_order(trades: DataFrame) -> DataFrame:
     """
     number, time = F.col("sequence_number"), F.col("time_ns")
     by_number = slices.cut(trades, order=["sequence_number", "time_ns"])
-    rows = by_number.with_maxima_before(previous_number=number, reached_ns=time)
-    distinct_numbers = F.count_if(~number.eqNullSafe(F.col("previous_number")))
-    step_back = F.greatest(F.col("reached_ns") - time, F.lit(0))
+    rows = by_number.with_maxima(number=number, latest=time)
+    distinct_numbers = F.count_if(~number.eqNullSafe(F.col("number_before")))
+    step_back = F.greatest(F.col("latest_before") - time, F.lit(0))
     return rows.groupBy("ticker", "day").agg(
         F.sum("copies").alias("trade_count"),
         (F.sum("copies") - distinct_numbers).alias("repeated"),

@@ -87,7 +87,8 @@ def join_quoted_lines(files: TextFiles, lines_per_slice: int = _LINES_PER_SLICE)
     """Put CSV records that span lines back together, under the number of their first line.
 
     Lines with an odd number of quotes alternately open and close such a record, so counting them
-    tells every line which record it is in.
+    tells every line which record it is in. A quote that is never closed joins nothing, so it costs
+    its own line and not the rest of the file.
     """
     marked = files.lines.withColumns(
         {
@@ -95,9 +96,12 @@ def join_quoted_lines(files: TextFiles, lines_per_slice: int = _LINES_PER_SLICE)
             "slice": floor_div(F.col("line_no"), lines_per_slice),
         }
     )
-    counted = Sliced(marked, ["file_name"], ["line_no"]).with_sums_before(toggled=F.col("toggles"))
-    spans_lines = (F.col("toggles") == 1) | (F.col("toggled").bitwiseAND(1) == 1)
-    record = F.when(spans_lines, -floor_div(F.col("toggled"), 2)).otherwise(F.col("line_no"))
+    toggles, toggled = F.col("toggles"), F.col("toggles_before")
+    counted = Sliced(marked, ["file_name"], ["line_no"]).with_sums(toggles=toggles)
+    pair = floor_div(toggled, 2)
+    is_closed = pair < floor_div(F.col("toggles_overall"), 2)
+    spans_lines = is_closed & ((toggles == 1) | (toggled.bitwiseAND(1) == 1))
+    record = F.when(spans_lines, -pair).otherwise(F.col("line_no"))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     records = counted.groupBy("file_name", record.alias("record")).agg(
         F.min("line_no").alias("line_no"), F.array_join(pieces["line"], "\n").alias("line")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -13,6 +15,7 @@ from barsmith.operators import bars
 from barsmith.plans import export
 from barsmith.plans.rebuild import rebuild
 from barsmith.plans.views import bars_between, register_views
+from barsmith.sources.datasets import read_trades
 from barsmith.storage import tables
 from barsmith.storage.store import Store
 from tests.builders import SECOND, TRADE_HEADER, flagged, nanos, trade, write_file
@@ -125,6 +128,15 @@ def test_a_second_export_replaces_the_first_and_serves_single_tickers(built):
     assert set(alone.inputFiles()) < set(everything.inputFiles())
 
 
+def test_exported_text_holds_each_ticker_together_in_time_order(spark, store, awkward_dir):
+    stored = store.save(tables.MINUTE_BARS, bars.minute_bars(read_trades(spark, awkward_dir)))
+    export.export_all(store)
+    files = sorted(path.removeprefix("file://") for path in export.read_export(store).inputFiles())
+    written = [json.loads(line) for path in files for line in Path(path).read_bytes().splitlines()]
+    places = [(bar["ticker"], bar["time_ms"]) for bar in written]
+    assert len(places) == stored.count() and places == sorted(places)
+
+
 def test_a_date_range_reads_only_its_partitions(built):
     found = bars_between(built, tables.MINUTE_BARS, dt.date(2024, 3, 12), dt.date(2024, 11, 3))
     assert [row.close for row in found.collect()] == [4.0]

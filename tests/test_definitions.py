@@ -23,13 +23,28 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, awkward_dir, name):
-    def compare(data_dir: str) -> None:
-        assert_same_rows(QUERIES[name](spark, data_dir), defined(name, data_dir))
+@pytest.fixture(scope="module")
+def comparisons(spark, awkward_dir, request):
+    """Start the selected comparisons side by side; each alone would leave most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir("sf0.001")}
+
+    def compare(name: str, data: str) -> None:
+        assert_same_rows(QUERIES[name](spark, folders[data]), defined(name, folders[data]))
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, [awkward_dir, sample_dir("sf0.001")]))
+
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("limit", [6, 80])
@@ -43,6 +58,7 @@ def test_query_matches_its_definition(spark, awkward_dir, name):
         "sequence_order_audit",
         "tick_rule_order_flow",
         "trading_gaps",
+        "volume_at_price",
         "volume_bars",
     ],
 )

@@ -46,6 +46,7 @@ def test_each_invalid_field_is_named_and_each_valid_one_typed(spark, awkward_dir
 
 def test_records_and_numbers_survive_splits_and_slices(spark, store, tmp_path):
     records = ["a,b", '1,"x\n\n""y""\r\nz"', "", '"\n","\n"', *(f"{n},plain" for n in range(40))]
+    records[-5] = '5" stray,quote'
     write_file(tmp_path / "in/a+b %41/f.csv", records, ending="\r\n")
     folder = Folder(spark, f"{tmp_path}/in")
     with store.transaction() as change:

@@ -22,8 +22,12 @@ from tests.support import plan_of, session_settings
 
 @pytest.mark.parametrize(
     ("time", "number"),
-    [("id * id", "id"), ("if(id = 0, 1e15, id)", "id"), ("5", "id"), ("if(id = 0, 9, 5)", "7")],
-    ids=["busy day", "busy instant", "one nanosecond", "copies"],
+    [
+        pytest.param("id * id", "id", id="busy day"),
+        pytest.param("if(id = 0, 1e15, id)", "id", id="busy instant"),
+        pytest.param("5", "(id - 60000) * 150000000000000", id="one nanosecond"),
+        pytest.param("if(id = 0, 9, 5)", "7", id="copies"),
+    ],
 )
 def test_no_slice_stays_crowded_when_one_group_holds_a_third(spark, time, number):
     rows = spark.range(120_000).selectExpr(
@@ -43,17 +47,16 @@ def test_percentiles_are_exact_when_one_bucket_holds_nearly_everything(spark):
         "signed": [dice.randint(-50, 50) for _ in range(200)],
         "constant": [7] * 50,
     }
-    rows = [{"g": g, "x": x, "w": dice.randint(1, 4)} for g, xs in values.items() for x in xs]
+    rows = [{"group": group, "x": x} for group, own in values.items() for x in own]
     percents = {"p0": 0, "p15": 15, "p50": 50, "p100": 100}
     table = spark.createDataFrame(pa.Table.from_pylist(rows))
-    found = exact_percentiles(table, ["g"], "x", percents, weight="w", max_sorted_rows=5).collect()
+    found = exact_percentiles(table, ["group"], "x", percents, max_sorted_rows=5).collect()
 
     assert len(found) == 3
     for group, *answers in found:
-        mine = [row for row in rows if row["g"] == group and row["x"] is not None]
-        spelled_out = sorted(row["x"] for row in mine for _ in range(row["w"]))
-        ranks = [max(1, -(-len(spelled_out) * percent // 100)) for percent in percents.values()]
-        assert answers == [spelled_out[rank - 1] for rank in ranks]
+        ascending = sorted(x for x in values[group] if x is not None)
+        ranks = [max(1, -(-len(ascending) * percent // 100)) for percent in percents.values()]
+        assert answers == [ascending[rank - 1] for rank in ranks]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
