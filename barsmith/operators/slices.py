@@ -99,18 +99,23 @@ class Sliced:
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         whole_group = Window.partitionBy(*self.group)
-        earlier_slices = earlier(whole_group.orderBy("slice"))
-        from_slices, running = [], {}
-        for name, value in values.items():
-            across = aggregate(aggregate(value) if self.is_cut else value)
-            carried = across.over(earlier_slices) if self.is_cut else F.lit(None)
-            before, overall = f"{name}_before", f"{name}_overall"
-            from_slices += [carried.alias(before), across.over(whole_group).alias(overall)]
-            running[before] = combine(F.col(before), aggregate(value).over(earlier(self.within())))
+        local = {
+            f"{name}_before": aggregate(value).over(earlier(self.within()))
+            for name, value in values.items()
+        }
         if not self.is_cut:
-            return self.rows.select("*", *from_slices).withColumns(running)
-        keys = [*self.group, "slice"]
-        return self.rows.join(self.rows.groupBy(keys).agg(*from_slices), keys).withColumns(running)
+            running = {name: combine(F.lit(None), own) for name, own in local.items()}
+            for name, value in values.items():
+                running[f"{name}_overall"] = aggregate(value).over(whole_group)
+            return self.rows.withColumns(running)
+
+        keys, across = [*self.group, "slice"], []
+        frames = {"before": earlier(whole_group.orderBy("slice")), "overall": whole_group}
+        for name, value in values.items():
+            of_slices = aggregate(aggregate(value))
+            across += [of_slices.over(frames[kind]).alias(f"{name}_{kind}") for kind in frames]
+        joined = self.rows.join(self.rows.groupBy(keys).agg(*across), keys)
+        return joined.withColumns({name: combine(F.col(name), own) for name, own in local.items()})
 
 
 def cut(

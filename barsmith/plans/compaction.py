@@ -1,33 +1,40 @@
-"""Rewriting fragmented partitions into few sorted files."""
+"""Rewriting fragmented partitions into few sorted files.
 
-from __future__ import annotations
+Partial bars that share a key are merged; other tables keep every row. Readers switch to the new
+files only at a commit, so a stop loses at most the work since the last one.
+"""
 
-from collections.abc import Iterable, Sequence
-from itertools import zip_longest
+from __future__ import annotations
 
-from barsmith.storage.store import Store, Table
+from collections.abc import Sequence
+from itertools import batched, zip_longest
 
+from barsmith.storage.store import Store, Table, is_clustered
 
-def compact(
-    store: Store, tables: Sequence[Table], min_fragments: int = 1, partitions_per_commit: int = 128
-) -> None:
-    """Rewrite each unclustered partition of at least `min_fragments` as one run in sort order.
 
-    Partial bars that share a key are merged; other tables keep every row. Readers switch to the
-    new files only at a commit, so a stop loses at most the work since the last one, and a second
-    run finds nothing to do.
-    """
+def compact(store: Store, tables: Sequence[Table], partitions_per_commit: int = 128) -> None:
+    """Rewrite each partition as one run of files in sort order, unless it already is one."""
     snapshot = store.snapshot()
-
-    def groups(table: Table) -> Iterable[list[str]]:
-        layout, unclustered = snapshot.layout(table), snapshot.unclustered(table)
-        due = [value for value in unclustered if len(layout[value]) >= min_fragments]
-        for start in range(0, len(due), partitions_per_commit):
-            yield due[start : start + partitions_per_commit]
-
-    for step in zip_longest(*map(groups, tables)):
+    groups = [batched(snapshot.unclustered(table), partitions_per_commit) for table in tables]
+    for step in zip_longest(*groups, fillvalue=()):
         with store.transaction() as change:
             for table, partitions in zip(tables, step):
-                if partitions:
-                    rows = change.before.read(table, partitions)
-                    change.replace(table, rows, partitions, clustered=True)
+                change.rewrite(table, change.before.layout(table, partitions))
+
+
+def fold_fragments(store: Store, tables: Sequence[Table], max_fragments: int) -> None:
+    """Keep the partitions that a stream appends to readable, without rewriting them whole.
+
+    Once a partition has `max_fragments` fragments from batches, those alone are folded into one.
+    Only when as many folded fragments have gathered is the whole partition rewritten.
+    """
+    with store.transaction() as change:
+        for table in tables:
+            due = {}
+            for partition, fragments in change.before.layout(table).items():
+                recent = [fragment for fragment in fragments if not is_clustered(fragment)]
+                if len(fragments) - len(recent) >= max_fragments:
+                    due[partition] = fragments
+                elif len(recent) >= max_fragments:
+                    due[partition] = recent
+            change.rewrite(table, due)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Writers count on adaptive execution to split a busy day or month over many tasks.
     "spark.sql.adaptive.enabled": "true",
+    # A load runs far more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default encoding, this one has statistics that let time filters skip data.

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import PurePosixPath
@@ -42,6 +43,11 @@ class ConcurrentChange(RuntimeError):
     """Another job changed a table while this one was writing it. Nothing was committed."""
 
 
+def is_clustered(fragment: str) -> bool:
+    """Tell whether a fragment's files cover separate ranges of the sort key."""
+    return fragment.startswith(_CLUSTERED)
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a stored table.
@@ -116,7 +122,7 @@ class Snapshot:
         return sorted(
             value
             for value, fragments in self.layout(table).items()
-            if len(fragments) > 1 or not fragments[0].startswith(_CLUSTERED)
+            if len(fragments) > 1 or not is_clustered(fragments[0])
         )
 
     def has_applied(self, job: str, step: int = 0) -> bool:
@@ -194,13 +200,12 @@ class Transaction:
         self._store = store
         self._pool = pool
         self._staged = staged
-        self._kept: dict[str, Layout] = {}
+        self._changed: dict[str, Layout] = {}
         self._writes: list[Write] = []
         self._progress: dict[str, int] = {}
 
     def append(self, table: Table, rows: DataFrame, fragment_by: str | None = None) -> Write:
         """Add rows as one fragment, or as one per value of a date or number column."""
-        self.drop(table, partitions=[])
         return self._write(table, rows, fragment_by, clustered=False)
 
     def replace(
@@ -218,14 +223,26 @@ class Transaction:
         self.drop(table, partitions)
         return self._write(table, rows, None, clustered)
 
+    def rewrite(self, table: Table, fragments: Layout) -> None:
+        """Put the rows of some fragments, merged and clustered, in their place."""
+        if not fragments:
+            return
+        kept = self._changed_layout(table)
+        for value, replaced in fragments.items():
+            kept[value] = [fragment for fragment in kept[value] if fragment not in replaced]
+        rows = _scan(self._store.spark, self._store.root, table, fragments)
+        self._write(table, table.merge(rows) if table.merge else rows, None, clustered=True)
+
     def drop(self, table: Table, partitions: Iterable[object] | None = None) -> None:
         """Empty the given partitions, or the whole table."""
-        kept = self._kept.get(table.name, self.before.layout(table))
-        dropped = set(kept if partitions is None else map(str, partitions))
-        self._kept[table.name] = {value: list(kept[value]) for value in kept.keys() - dropped}
+        kept = self._changed_layout(table)
+        for value in list(kept if partitions is None else partitions):
+            kept.pop(str(value), None)
 
     def record(self, job: str, step: int = 0) -> None:
         """Note with this commit that `job` has finished `step`; see `Snapshot.has_applied`."""
+        if self.before.has_applied(job, step):
+            raise ConcurrentChange(f"step {step} of {job} was applied by another run")
         self._progress[job] = step
 
     def stage(self, rows: DataFrame, **options: str) -> DataFrame:
@@ -235,9 +252,10 @@ class Transaction:
     def commit(self) -> None:
         """Wait for the writes and publish them on top of other jobs' changes to other tables."""
         for write in self._writes:
+            layout = self._changed_layout(write.table)
             for value, fragments in write.layout.result().items():
-                self._kept[write.table.name].setdefault(value, []).extend(fragments)
-        if not (self._kept or self._progress):
+                layout.setdefault(value, []).extend(fragments)
+        if not (self._changed or self._progress):
             return
         with _PUBLISH_LOCK:
             latest = self._store.snapshot()
@@ -246,12 +264,18 @@ class Transaction:
                 if latest.version == tried.version:
                     raise OSError(f"could not publish a manifest in {self._store.root}")
 
+    def _changed_layout(self, table: Table) -> Layout:
+        """Return this transaction's own copy of a table's layout."""
+        if table.name not in self._changed:
+            self._changed[table.name] = deepcopy(self.before.layout(table))
+        return self._changed[table.name]
+
     def _publish_after(self, latest: Snapshot) -> bool:
-        for name in self._kept:
+        for name in self._changed:
             if latest.tables.get(name) != self.before.tables.get(name):
                 raise ConcurrentChange(f"table {name} was changed by another job")
         manifest = {
-            "tables": {**latest.tables, **self._kept},
+            "tables": {**latest.tables, **self._changed},
             "progress": {**latest.progress, **self._progress},
         }
         name = _manifest_name(latest.version + 1)

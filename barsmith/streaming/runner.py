@@ -9,6 +9,7 @@ changes are committed together with its number, so one that Spark replays is rec
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions.rules import STANDARD_RULES, Rules
 from barsmith.operators.flags import flag_trades
-from barsmith.plans.compaction import compact
+from barsmith.plans.compaction import fold_fragments
 from barsmith.sources.datasets import SCHEMAS
-from barsmith.storage.store import Store, Table, Transaction
+from barsmith.storage.store import ConcurrentChange, Store, Table, Transaction
 
 # What a job needs to place a trade in its ticker's day and weigh it.
 PRINT_COLUMNS = ("ticker", "day", "time_ns", "sequence_number", "price", "size")
@@ -39,8 +40,8 @@ def trade_stream(
 class StreamJob:
     """A named `update` of stored tables from each batch.
 
-    Spark cannot prune a source's columns through `foreachBatch`, so `reads` names those needed. A
-    partition of a table in `appends_to` is compacted once it has `max_fragments` fragments.
+    Spark cannot prune a source's columns through `foreachBatch`, so `reads` names those needed.
+    The tables in `appends_to` have their small fragments folded, `max_fragments` at a time.
     """
 
     name: str
@@ -61,9 +62,10 @@ class StreamJob:
         return writer.foreachBatch(lambda batch, number: self.apply(store, batch, number)).start()
 
     def apply(self, store: Store, batch: DataFrame, number: int) -> None:
-        """Apply one batch, unless the store already holds it."""
-        with store.transaction() as change:
-            if not change.before.has_applied(self.name, number):
+        """Apply one batch, unless the store already holds it, and try again after a conflict."""
+        while not store.snapshot().has_applied(self.name, number):
+            with suppress(ConcurrentChange), store.transaction() as change:
                 self.update(change, batch)
                 change.record(self.name, number)
-        compact(store, self.appends_to, min_fragments=self.max_fragments)
+        with suppress(ConcurrentChange):
+            fold_fragments(store, self.appends_to, self.max_fragments)

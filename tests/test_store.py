@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barsmith.operators import bars
-from barsmith.plans.compaction import compact
+from barsmith.plans.compaction import compact, fold_fragments
 from barsmith.storage import tables
 from barsmith.storage.files import Folder
 from barsmith.storage.store import ConcurrentChange, Store, Table
@@ -104,6 +104,19 @@ def test_compaction_survives_a_stop_and_is_done_once(spark, store, monkeypatch):
     assert_same_rows(bars.publish(finished.read_unmerged(table)), expected)
 
 
+def test_folding_leaves_earlier_folds_alone_until_they_gather(spark, store):
+    fragments = []
+    for number in range(5):
+        with store.transaction() as change:
+            change.append(NUMBERS, spark.range(number, number + 1))
+        fold_fragments(store, [NUMBERS], max_fragments=2)
+        fragments.append(store.snapshot().layout(NUMBERS)["0"])
+
+    assert [len(listed) for listed in fragments] == [1, 1, 2, 2, 1]
+    assert fragments[1][0] in fragments[3]
+    assert ids(store.read(NUMBERS)) == list(range(5))
+
+
 def test_reading_leaves_the_session_settings_alone(spark, store):
     before = spark.conf.getAll
     store.save(NUMBERS, spark.range(3))

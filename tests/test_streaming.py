@@ -55,6 +55,19 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, store, tmp_path, monk
         assert_same_rows(rows, publish(expected))
 
 
+def test_a_batch_is_tried_again_after_a_conflict(store):
+    rivals = [flagged(store.spark, [trade("2024-01-02 10:00:00", id=1)])]
+
+    def append_while_a_rival_writes(change, trades):
+        change.append(tables.TRADES, trades)
+        if rivals:
+            store.save(tables.TRADES, rivals.pop())
+
+    job = StreamJob("racing", append_while_a_rival_writes)
+    send(job, store, trade("2024-01-02 11:00:00", id=2))
+    assert sorted(row.id for row in store.read(tables.TRADES).collect()) == [1, 2]
+
+
 def test_a_consolidated_bar_appears_and_is_withdrawn(store):
     job = bars.CONSOLIDATED_BARS_JOB
 
