@@ -76,17 +76,14 @@ def implied_spread(trades: DataFrame, min_triples: int = 10) -> DataFrame:
     before, price, after = F.col("around")[0], F.col("price"), F.col("around")[1]
     micros = numbers.price_micros
     exact = numbers.exact_product(micros(price) - micros(before), micros(after) - micros(price))
-    too_large = F.col("exact").isNull()
-    exact_sum = F.coalesce(F.sum("exact").cast("double"), F.lit(0.0))
-    total = exact_sum / numbers.MICROS_PER_DOLLAR**2 + sum_if(
-        too_large, (price - before) * (after - price)
-    )
-    # A row with several copies lies among equal prices, so its product is zero for all of them.
+    too_large_for_exact = sum_if(F.col("exact").isNull(), (price - before) * (after - price))
+    exact_sum = F.zeroifnull(F.sum("exact").cast("double")) / numbers.MICROS_PER_DOLLAR**2
+    total = exact_sum + too_large_for_exact
     months = (
         prints.where(before.isNotNull() & after.isNotNull())
         .withColumns({"exact": exact, "month_key": clock.month_key(F.col("day"))})
         .groupBy("ticker", "month_key")
-        .agg(F.sum("copies").alias("triples"), (total / F.sum("copies")).alias("mean_product"))
+        .agg(F.count("*").alias("triples"), (total / F.count("*")).alias("mean_product"))
     )
     mean = F.col("mean_product")
     spread = F.when(mean < 0, 2 * F.sqrt(-mean))
@@ -98,7 +95,7 @@ def _sides_within_stretches(trades: DataFrame) -> DataFrame:
     sliced = slices.cut(trades)
     in_slice = sliced.within()
     tick = _tick(F.col("price"), F.lag("price").over(in_slice))
-    time, side, volume = F.col("time"), F.col("side"), F.col("size") * F.col("copies")
+    time, side = F.col("time"), F.col("side")
     ends = {
         "is_first": ~time.eqNullSafe(F.lag(time).over(in_slice)),
         "is_last": ~time.eqNullSafe(F.lead(time).over(in_slice)),
@@ -109,9 +106,9 @@ def _sides_within_stretches(trades: DataFrame) -> DataFrame:
         .withColumn("side", F.last("tick", ignorenulls=True).over(slices.so_far(in_slice)))
         .groupBy("ticker", "day", "slice", "time")
         .agg(
-            sum_if(side == 1, volume).alias("bought"),
-            sum_if(side == -1, volume).alias("sold"),
-            sum_if(side.isNull(), volume).alias("leading_volume"),
+            sum_if(side == 1, "size").alias("bought"),
+            sum_if(side == -1, "size").alias("sold"),
+            sum_if(side.isNull(), "size").alias("leading_volume"),
             F.max(F.when(F.col("is_first"), F.col("price"))).alias("first_price"),
             F.max(F.when(F.col("is_last"), F.col("price"))).alias("last_price"),
             F.max(F.when(F.col("is_last"), side)).alias("last_side"),

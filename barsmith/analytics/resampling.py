@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import clock
-from barsmith.functions.numbers import ceil_div, floor_div
+from barsmith.functions.numbers import floor_div
 from barsmith.operators import bars, slices
 
 CALENDAR_PERIODS = ("week", "month", "quarter", "year")
@@ -82,29 +82,8 @@ def volume_bars(trades: DataFrame, shares: int = 5000) -> DataFrame:
 
     A trade goes whole to the bar in which its first share falls, so bar numbers may skip.
     """
-    sliced = slices.cut(trades.where("update_intraday"))
-    placed = sliced.with_sums(shares=F.col("size") * F.col("copies"))
+    placed = slices.cut(trades.where("update_intraday")).with_sums(shares=F.col("size"))
+    numbered = placed.withColumn("bar_no", floor_div(F.col("shares_before"), shares))
     keys = ("ticker", "day", "bar_no")
-    built = bars.summarize(_share_out_copies(placed, shares), keys, trade_count=F.sum("copies"))
     span = F.col("open_ns").alias("start_ns"), F.col("close_ns").alias("end_ns")
-    return built.select(*keys, *span, *bars.MEASURES)
-
-
-def _share_out_copies(prints: DataFrame, shares: int) -> DataFrame:
-    """Give one row to each bar that a print's copies reach, with the `copies` and `size` in it."""
-    offset, size, copies = F.col("shares_before"), F.col("size"), F.col("copies")
-    first_bar = floor_div(offset, shares)
-    last_bar = floor_div(offset + (copies - 1) * size, shares)
-    last_piece = F.least(copies - 1, last_bar - first_bar)
-    piece = F.col("piece")
-    bar_no = F.greatest(first_bar + piece, floor_div(offset + piece * size, shares))
-
-    def copies_before(bar: Column) -> Column:
-        return F.least(copies, F.greatest(F.lit(0), ceil_div(bar * shares - offset, size)))
-
-    return (
-        prints.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-        .withColumn("bar_no", bar_no)
-        .withColumn("copies", copies_before(F.col("bar_no") + 1) - copies_before(F.col("bar_no")))
-        .withColumn("size", size * copies)
-    )
+    return bars.summarize(numbered, keys).select(*keys, *span, *bars.MEASURES)

@@ -28,7 +28,7 @@ def asof_join(rows: DataFrame, events: DataFrame, by: Sequence[str], at: str) ->
 
 
 def sliced_asof_join(rows: DataFrame, events: DataFrame, by: Sequence[str], at: str) -> DataFrame:
-    """Like `asof_join`, for series of any length, with distinct `rows` and numeric columns.
+    """Like `asof_join`, for series of any length, whose columns apart from `by` are numeric.
 
     Among events of the same time, the greatest by their other columns counts as the latest.
     """

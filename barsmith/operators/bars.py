@@ -45,13 +45,11 @@ def summarize(
     sets_last: Column | None = None,
     sets_high_low: Column | None = None,
     adds_volume: Column | None = None,
-    trade_count: Column | None = None,
 ) -> DataFrame:
     """Build one bar per value of `keys`.
 
     The three conditions limit which trades feed the open and close, the high and low, and the
-    volume. VWAP and count always cover every trade. Where a row stands for several trades,
-    `trade_count` is the aggregate that counts them.
+    volume. VWAP and count always cover every trade.
     """
     price, size = F.col("price"), F.col("size")
     totals = trades.groupBy(*keys).agg(
@@ -60,7 +58,7 @@ def summarize(
         F.max(_only(sets_high_low, price)).alias("high"),
         F.min(_only(sets_high_low, price)).alias("low"),
         F.coalesce(F.sum(_only(adds_volume, size)), F.lit(0)).alias("volume"),
-        (F.count("*") if trade_count is None else trade_count).alias("count"),
+        F.count("*").alias("count"),
         F.sum(size).alias("total_size"),
         F.sum(numbers.value_micros(price, size)).alias("value_micros"),
         F.sum(numbers.value_rest(price, size)).alias("value_rest"),

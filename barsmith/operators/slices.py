@@ -24,6 +24,7 @@ PARTS_PER_CUT = 1024
 
 _MIN_SLICE_ROWS = 10_000
 _SLICES_PER_TASK = 4
+_MAX_COPIES_PER_SLICE = 1_000_000
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -48,10 +49,10 @@ class Sliced:
     order: Sequence[str]
     is_cut: bool = True
 
-    def within(self, *then_by: str) -> WindowSpec:
+    def within(self) -> WindowSpec:
         """The window over one slice."""
         keys = [*self.group, "slice"] if self.is_cut else self.group
-        return Window.partitionBy(*keys).orderBy(*self.order, *then_by)
+        return Window.partitionBy(*keys).orderBy(*self.order)
 
     def with_sums(self, **values: Column) -> DataFrame:
         """Add `<name>_before`, the sum over the group's earlier rows, and `<name>_overall`."""
@@ -64,8 +65,7 @@ class Sliced:
     def with_neighbours(self, column: str, reach: int) -> DataFrame:
         """Give the rows that `cut` returned the values of the `reach` rows on either side.
 
-        They come in order as the array `around`, padded with nulls at the ends of the group. A row
-        stands for `copies` rows that all have these same neighbours.
+        They come in order as the array `around`, padded with nulls at the ends of the group.
         """
 
         def around(window: WindowSpec) -> Column:
@@ -75,9 +75,9 @@ class Sliced:
         if not self.is_cut:
             return self.rows.withColumn("around", around(self.within()))
 
-        in_slice = self.within("copy_no")
+        in_slice = self.within()
         whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        placed = _unfold_outer_copies(self.rows, reach).withColumns(
+        placed = self.rows.withColumns(
             {"place": F.row_number().over(in_slice), "length": F.count("*").over(whole_slice)}
         )
 
@@ -124,10 +124,10 @@ def cut(
     """Keep the `group` and numeric `order` columns, in slices no larger than `slice_limit`.
 
     A crowded slice is divided evenly along the first order column that varies in it, as often as
-    needed, so even a single nanosecond can be split. Rows that tie in every column cannot; if they
-    crowd a slice, they are folded into one row that counts them in `copies`.
+    needed, so even a single nanosecond can be split. What remains crowded then consists of
+    copies of one row, and those are dealt out evenly.
     """
-    rows = rows.select(*group, *order, F.lit(1).cast("bigint").alias("copies"))
+    rows = rows.select(*group, *order)
     total, largest = rows.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
     limit = slice_limit(rows.sparkSession, total or 0)
     if (largest or 0) <= limit:
@@ -142,14 +142,13 @@ def cut(
             break
         rows = _divide(rows, divisible, keys, order)
     if not crowded.isEmpty():
-        rows = rows.groupBy(*keys, *order).agg(F.count("*").alias("copies"))
+        rows = _deal_out_copies(rows, crowded, keys, min(limit, _MAX_COPIES_PER_SLICE))
     return Sliced(rows, group, order)
 
 
 def slice_limit(spark: SparkSession, total_rows: int) -> int:
     """Allow a slice a fraction of a task's fair share, so that only a few can ever be crowded."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(_MIN_SLICE_ROWS, total_rows // (tasks * _SLICES_PER_TASK))
+    return max(_MIN_SLICE_ROWS, total_rows // (_task_count(spark) * _SLICES_PER_TASK))
 
 
 def _extents(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -171,10 +170,24 @@ def _divide(
     return marked.withColumn("slice", finer).select(rows.columns)
 
 
-def _unfold_outer_copies(rows: DataFrame, reach: int) -> DataFrame:
-    """Unfold the `reach` outer copies on each side; the middle row stands for all the others."""
-    unfolded = F.least(F.col("copies"), F.lit(2 * reach + 1))
-    is_middle = F.col("copy_no") == reach + 1
-    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), unfolded))).withColumn(
-        "copies", F.when(is_middle, F.col("copies") - unfolded + 1).otherwise(1)
+def _deal_out_copies(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], per_slice: int
+) -> DataFrame:
+    """Replace slices of identical rows by as many rows, generated in slices of their own.
+
+    A random salt would spread them too, but might do so differently each time they are read.
+    """
+    dealt = F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(per_slice)))
+    share = F.least(F.lit(per_slice), F.col("rows") - F.col("dealt"))
+    copies = (
+        crowded.select(*keys, "low.*", "rows", dealt.alias("dealt"))
+        .repartition(_task_count(rows.sparkSession), *keys, "dealt")
+        .withColumn("slice", F.concat("slice", F.array("dealt")))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), share)))
     )
+    others = rows.join(broadcast_if_small(crowded), list(keys), "anti")
+    return others.unionByName(copies.select(rows.columns))
+
+
+def _task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -26,8 +26,8 @@ def bars_between(store: Store, table: Table, first: dt.date, last: dt.date) -> D
 def register_views(store: Store, rules: Rules = STANDARD_RULES) -> None:
     """Make the tables, as of now, and the rule functions available to the session's SQL.
 
-    Trades also get their three times as timestamps. A filter on a view's partition column (`day`,
-    `month` or `year`) skips the other partitions.
+    Trades also get their three times as timestamps, and tickers their date as `time`. A filter on a
+    view's partition column (`day`, `month` or `year`) skips the other partitions.
     """
     snapshot = store.snapshot()
     times = ("time", "time_participant", "time_trf")
@@ -35,6 +35,8 @@ def register_views(store: Store, rules: Rules = STANDARD_RULES) -> None:
         rows = snapshot.read(table)
         if table is tables.TRADES:
             rows = rows.withColumns({at: clock.timestamp_of(F.col(f"{at}_ns")) for at in times})
+        if table is tables.TICKERS:
+            rows = rows.withColumn("time", F.col("snapshot_date"))
         if table in tables.LIVE_BARS + tables.CONSOLIDATED_BARS:
             rows = rows.select("ticker", "time", *bars.MEASURES, table.partition_by)
         if table in tables.CONSOLIDATED_BARS:

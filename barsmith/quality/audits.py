@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import clock
 from barsmith.functions.labels import SALE_CONDITIONS, Enumeration
-from barsmith.functions.numbers import sum_if
 from barsmith.functions.rules import is_uncorrected
 from barsmith.operators import slices
 from barsmith.operators.quantiles import exact_percentiles
@@ -102,12 +101,11 @@ def sequence_order(trades: DataFrame) -> DataFrame:
     number, time = F.col("sequence_number"), F.col("time_ns")
     by_number = slices.cut(trades, order=["sequence_number", "time_ns"])
     rows = by_number.with_maxima(number=number, latest=time)
-    distinct_numbers = F.count_if(~number.eqNullSafe(F.col("number_before")))
     step_back = F.greatest(F.col("latest_before") - time, F.lit(0))
     return rows.groupBy("ticker", "day").agg(
-        F.sum("copies").alias("trade_count"),
-        (F.sum("copies") - distinct_numbers).alias("repeated"),
-        sum_if(step_back > 0, "copies").alias("out_of_order"),
+        F.count("*").alias("trade_count"),
+        F.count_if(number == F.col("number_before")).alias("repeated"),
+        F.count_if(step_back > 0).alias("out_of_order"),
         F.max(step_back).alias("max_step_back_ns"),
     )
 

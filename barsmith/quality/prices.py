@@ -12,6 +12,7 @@ from barsmith.functions import clock, rules
 from barsmith.functions.numbers import floor_div, sum_if
 from barsmith.operators import slices
 from barsmith.operators.bars import first_trade, is_priced, last_trade, summarize
+from barsmith.operators.filters import filter_in_place
 from barsmith.operators.flags import flag_by_feed
 
 
@@ -80,18 +81,16 @@ class TickFilter:
     def bad_ticks(self, trades: DataFrame) -> DataFrame:
         """List the bad prints with their `median_price` and number of `neighbours`."""
         judged = self._judge(trades.where("update_intraday"), slices.PRINT_ORDER)
-        each_bad_copy = F.explode(F.when(F.col("is_bad"), F.sequence(F.lit(1), F.col("copies"))))
-        listed = judged.withColumn("copy", each_bad_copy)
-        return listed.select("ticker", *slices.PRINT_ORDER, "median_price", "neighbours")
+        listed = ("ticker", *slices.PRINT_ORDER, "median_price", "neighbours")
+        return filter_in_place(judged, F.col("is_bad")).select(*listed)
 
     def clean_daily_bars(self, trades: DataFrame) -> DataFrame:
         """Build the daily bars without the bad prints."""
         marked = trades.withColumn("counts_for_day", F.col("update_day").cast("int"))
         order = (*slices.PRINT_ORDER, "counts_for_day")
         judged = self._judge(marked.where("update_intraday"), order)
-        sound = judged.where("counts_for_day = 1 AND NOT is_bad")
-        weighted = sound.withColumn("size", F.col("size") * F.col("copies"))
-        return summarize(weighted, slices.TICKER_DAY, trade_count=F.sum("copies"))
+        sound = filter_in_place(judged.where("counts_for_day = 1"), ~F.col("is_bad"))
+        return summarize(sound, slices.TICKER_DAY)
 
     def _judge(self, trades: DataFrame, order: Sequence[str]) -> DataFrame:
         def is_off(other: Column, share: float) -> Column:

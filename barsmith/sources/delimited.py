@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.operators.filters import filter_in_place
 from barsmith.operators.small import broadcast_if_small
 from barsmith.sources.lines import TextFiles
 
@@ -96,9 +97,8 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Keep the place, reason and text of the invalid lines of `FileFormat.parse`."""
-    # A filter would be pushed below the parsing and split each line again for every field.
-    reason = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason")))
-    return parsed.select("file_name", "line_no", reason.alias("reason"), "line")
+    invalid = filter_in_place(parsed, F.col("reason").isNotNull())
+    return invalid.select("file_name", "line_no", "reason", "line")
 
 
 def header_drift(lines: DataFrame, declared: Sequence[str], separator: str) -> DataFrame:

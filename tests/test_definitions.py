@@ -63,7 +63,7 @@ def test_query_matches_its_definition(comparisons, name, data):
     ],
 )
 def test_cutting_busy_days_changes_no_result(spark, awkward_dir, monkeypatch, name, limit):
-    # The low limit splits nanoseconds and folds copies; the high one leaves a few long slices.
+    # The low limit splits nanoseconds and runs of copies; the high one leaves a few long slices.
     monkeypatch.setattr(slices, "slice_limit", lambda spark, total_rows: limit)
     monkeypatch.setattr(slices, "PARTS_PER_CUT", 4096 if limit < 10 else 100)
     assert_same_rows(QUERIES[name](spark, awkward_dir), defined(name, awkward_dir))

@@ -17,7 +17,7 @@ from barsmith.operators.components import connected_components
 from barsmith.operators.quantiles import exact_percentiles
 from barsmith.operators.small import broadcast_if_small
 from barsmith.operators.smoothing import Average, with_exponential_averages
-from tests.support import plan_of, session_settings
+from tests.support import assert_same_rows, plan_of, session_settings
 
 
 @pytest.mark.parametrize(
@@ -34,10 +34,10 @@ def test_no_slice_stays_crowded_when_one_group_holds_a_third(spark, time, number
         "if(id % 3 = 0, -1, id % 100) AS name", f"bigint({time}) AS time", f"{number} AS number"
     )
     sliced = slices.cut(rows, ["name"], ["time", "number"]).rows
-    sizes = sliced.groupBy("name", "slice").agg(F.count("*"), F.sum("copies")).collect()
+    (largest,) = sliced.groupBy("name", "slice").count().agg(F.max("count")).first()
 
-    assert max(size[2] for size in sizes) <= slices.slice_limit(spark, 120_000) < 40_000
-    assert sum(size[3] for size in sizes) == 120_000
+    assert largest <= slices.slice_limit(spark, 120_000) < 40_000
+    assert_same_rows(sliced.select(rows.columns), rows)
 
 
 def test_percentiles_are_exact_when_one_bucket_holds_nearly_everything(spark):
