@@ -68,9 +68,8 @@ def magnitude_bucket(value: Column, buckets_per_doubling: int = 64) -> Column:
 
 def position_between(value: Column, low: Column, high: Column) -> Column:
     """Map a range of numbers onto 0 to 1, keeping their order; null if the range is one point."""
-    # Whole numbers are subtracted as such, since close ones may share a double, unless the range
-    # is too wide for that.
-    start = low.cast("double")
-    too_wide = F.try_subtract(high, low).isNull()
-    exact = F.try_divide(value - low, high - low)
-    return F.when(too_wide, (value - start) / (high - start)).otherwise(exact)
+    # Whole numbers are subtracted as such, since close ones may share a double. A range too wide
+    # for its own type is halved first.
+    fits = F.try_subtract(high, low) < float("inf")
+    halved = (value / 2 - low / 2) / (high / 2 - low / 2)
+    return F.when(fits, F.try_divide(value - low, high - low)).otherwise(halved)

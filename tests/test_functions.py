@@ -106,6 +106,14 @@ def test_division_takes_exact_ties_to_even(spark):
     assert rounded == [round(Fraction(value, 10)) for value in values]
 
 
+@pytest.mark.parametrize(
+    "values", [[2**62, 2**62 + 1, 2**62 + 2], [-(2**63), 0, 2**63 - 1], [-1e308, 0.0, 1e308]]
+)
+def test_positions_span_ranges_however_narrow_or_wide(spark, values):
+    ends = F.lit(values[0]), F.lit(values[-1])
+    assert evaluate(spark, values, lambda x: numbers.position_between(x, *ends)) == [0, 0.5, 1]
+
+
 @pytest.mark.parametrize(("labels", "count"), [(TAPES, 3), (VENUES, 22), (SALE_CONDITIONS, 55)])
 def test_codes_survive_a_trip_through_their_names(spark, labels, count):
     codes = list(range(256))
