@@ -82,14 +82,17 @@ class PieceCounter:
         self._lengths = np.array([len(piece) for piece in vocabulary.scores])
         self._unknown_score = self._scores.min() - UNKNOWN_PENALTY
         self._byte_fallback = vocabulary.byte_fallback
-        self._spans_words = any(SPACE_MARK in each.lstrip(SPACE_MARK) for each in vocabulary.scores)
+        # Words are independent unless a piece, or a run of unknown characters, can span two.
+        self._by_words = SPACE_MARK in vocabulary.scores and not any(
+            SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores
+        )
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        """Count whole texts. Unless a piece spans words, each distinct word is solved just once."""
+        """Count whole texts. Where words are independent, each distinct one is solved once."""
         spaced = pc.utf8_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
         data, lengths = utf8_bytes(spaced)
         is_space = data == ord(" ")
-        words = split_at(data, lengths, is_space & ~np.roll(is_space, 1) & (not self._spans_words))
+        words = split_at(data, lengths, is_space & ~np.roll(is_space, 1) & self._by_words)
         marked = pc.replace_substring(words.vocabulary, " ", SPACE_MARK)
         counts = np.concatenate([self._solve(some) for some in in_slices(marked, _LATTICE_BYTES)])
         return row_sums(counts[words.ids], words.lengths) * (lengths > 1)
