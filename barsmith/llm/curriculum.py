@@ -135,7 +135,7 @@ def _demand(
     area = F.aggregate(
         F.sequence(F.lit(1), F.size(shape) - 1),
         F.lit([0.0]).cast("array<double>"),
-        lambda sums, knot: F.array_append(sums, sums[knot - 1] + (shape[knot - 1] + shape[knot]) / 2),
+        lambda sums, at: F.array_append(sums, sums[at - 1] + (shape[at - 1] + shape[at]) / 2),
     )
     target = F.least(F.col("cap").cast("double"), share).alias("target")
     return levelled.select("queue", "source_size", target, "shape", area.alias("area"))

@@ -204,8 +204,8 @@ def _verified_links(tiles: DataFrame, candidates: DataFrame, percent: int) -> Da
     names = tiles.select("tile.family", "tile")
     lefts, rights = names.toDF("a", "left_tile"), names.toDF("b", "right_tile")
     related = candidates.union(names.select("family", "family").toDF("a", "b").distinct())
-    pairs = related.join(lefts, "a").join(rights, "b")
-    pairs = pairs.where("left_tile < right_tile AND NOT (a = b AND left_tile.core AND right_tile.core)")
+    pairs = related.join(lefts, "a").join(rights, "b").where("left_tile < right_tile")
+    pairs = pairs.where("NOT (a = b AND left_tile.core AND right_tile.core)")
 
     contents = tiles.select("tile", F.struct("fingerprints", *Tile._fields).alias("left"))
     between = pairs.join(contents.toDF("left_tile", "left"), "left_tile")
@@ -223,10 +223,11 @@ def _link_rows(left: pa.StructScalar, right: pa.StructScalar, percent: int) -> p
     *counts, edges = link_tiles(tiles[0], tiles[-1], percent)
     counts = np.concatenate(counts[: len(sides)])
     counted = pa.concat_arrays(names).filter(counts > 0)
+    no_partner = pa.nulls(len(counted), counted.type)
     return pa.record_batch(
         {
             "a": pa.concat_arrays([names[0].take(edges[:, 0]), counted]),
-            "b": pa.concat_arrays([names[-1].take(edges[:, 1]), pa.nulls(len(counted), counted.type)]),
+            "b": pa.concat_arrays([names[-1].take(edges[:, 1]), no_partner]),
             "links": np.append(np.zeros(len(edges), np.int64), counts[counts > 0]),
         }
     )

@@ -89,7 +89,7 @@ class BackoffAutomaton(NamedTuple):
         """Read texts left to right, and return the log10 probability of each token.
 
         The tokens are cut into lanes that advance together. A state depends on the last
-        `order - 1` tokens only, so a lane that starts so much earlier is in the right state in time.
+        `order - 1` tokens only, so a lane that starts so much earlier finds the right state.
         """
         lead, lanes = self.order - 1, -(-len(tokens) // _LANE_TOKENS)
         padded = np.pad(tokens, (lead, lanes * _LANE_TOKENS - len(tokens)), constant_values=end)
@@ -186,7 +186,8 @@ def _count_ngrams(tokens: _Tokens, order: int) -> list[_Ngrams]:
     alphabet = len(tokens.hashes)
     nothing = np.zeros(alphabet, np.int32)
     counts = np.bincount(tokens.ids[tokens.counted], minlength=alphabet).astype(np.int32)
-    found = [_Ngrams(nothing, np.arange(alphabet), nothing, window_hashes(tokens.hashes, 1), counts)]
+    key = window_hashes(tokens.hashes, 1)
+    found = [_Ngrams(nothing, np.arange(alphabet), nothing, key, counts)]
 
     ending_at, fits = tokens.ids, np.ones(len(tokens.ids), bool)
     for _ in range(1, order):

@@ -60,5 +60,5 @@ NOTICES = (
         "[without restriction]",
     ),
     Notice("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
-    Notice("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
+    Notice("unlicense", "[free and unencumbered software] released into the [public domain]"),
 )

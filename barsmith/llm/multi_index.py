@@ -121,7 +121,8 @@ def nearest_neighbours(
             visits = visits.select("*", _own(blocks).alias("block"), _each(slices).alias("slice"))
             entries = entries.select("*", _own(slices).alias("slice"), _each(blocks).alias("block"))
             task = ("first", "slice", "block")
-            found = visits.groupBy(*task).cogroup(entries.groupBy(*task)).applyInArrow(rerank, _FOUND)
+            meetings = visits.groupBy(*task).cogroup(entries.groupBy(*task))
+            found = meetings.applyInArrow(rerank, _FOUND)
 
             nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
             rank = F.row_number().over(nearest_first).alias("rank")

@@ -97,8 +97,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     `doc_ids` and `offsets` tell where each document starts, for masking attention between them.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    placed = packed.where(F.col("sequence_id").isNotNull())
-    sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
+    placed = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
+    sequences = placed.agg(parts.alias("parts"), F.sum("length").alias("length"))
     return sequences.select(
         "sequence_id",
         "length",

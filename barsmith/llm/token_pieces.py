@@ -76,11 +76,10 @@ class Encoder:
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            np.array(each.ids, "<u4")
-            for some in in_slices(texts, _CALL_BYTES)
-            for each in self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
-        ]
+        ids = []
+        for some in in_slices(texts, _CALL_BYTES):
+            encoded = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+            ids += [np.array(each.ids, "<u4") for each in encoded]
         return np.concatenate(ids), np.array([len(each) for each in ids])
 
 

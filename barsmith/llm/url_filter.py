@@ -163,8 +163,8 @@ def filter_urls(
         ratio = model.ratio(urls)
         return [ratio, model.calibration.probability(ratio)]
 
-    ruled = match_rules(pages, rules)
-    scored = with_text_measures(ruled, "url", measure, "ratio double, probability double", _BATCH_BYTES)
+    added = "ratio double, probability double"
+    scored = with_text_measures(match_rules(pages, rules), "url", measure, added, _BATCH_BYTES)
     modelled = F.when(F.col("probability") >= threshold, ALLOW).otherwise(BLOCK)
     return scored.withColumn("verdict", F.coalesce("verdict", modelled))
 

@@ -32,6 +32,7 @@ _STORED = (
     "doc_ids array<long>, counted array<boolean>, lengths binary, ids binary, vocabulary binary, "
     "size long"
 )
+_REQUESTS = "shard long, block long, first long, gaps binary, counts binary"
 # A row takes megabytes and is already compressed.
 _FILE_OPTIONS = {
     "compression": "none",
@@ -122,7 +123,7 @@ def apply_with_totals(
         parts = [decompress(part) for part in answers.sort_by("shard")["totals"].to_pylist()]
         return finish(_decode(stored, 0), np.concatenate([np.zeros(0, np.int64), *parts]))
 
-    asked = map_blocks(blocks, ask, "shard long, block long, first long, gaps binary, counts binary")
+    asked = map_blocks(blocks, ask, _REQUESTS)
     answered = asked.groupBy("shard").applyInArrow(_answer, "shard long, block long, totals binary")
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(conclude, schema)
 
