@@ -23,7 +23,8 @@ def last_sale(trades: DataFrame, only_if_unset: Iterable[int] = rules.OUT_OF_SEQ
     A trade with one of `only_if_unset` sets the price only while the day has none, that is, only
     as the day's first trade. The running state thus comes down to an aggregation.
     """
-    counted = rules.is_uncorrected() & (F.col("price") != 0) & rules.STANDARD_RULES.price_eligible()
+    sets_price = ~rules.has_condition(rules.PRICE_EXCLUDED)
+    counted = rules.is_uncorrected() & (F.col("price") != 0) & sets_price
     sales = trades.where(counted).withColumn("yields", rules.has_condition(only_if_unset))
     days = sales.groupBy("ticker", "day").agg(
         F.min(F.struct(*PRINT_ORDER, "yields")).alias("first"),

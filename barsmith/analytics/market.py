@@ -72,7 +72,7 @@ def liquidity_deciles(returns: DataFrame, min_returns: int = 5) -> DataFrame:
 def venue_market_share(trades: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Give each venue's share of the consolidated volume of each day and tape."""
     venues = (
-        trades.where(rules.STANDARD_RULES.update_volume())
+        trades.where(~rules.has_condition(rules.VOLUME_EXCLUDED))
         .groupBy("day", "tape", "exchange")
         .agg(
             F.count("*").alias("trade_count"),
@@ -98,7 +98,7 @@ def monthly_trade_mix(trades: DataFrame) -> DataFrame:
     }
     # A rollup repeats its input for every level, so it is given totals and not trades.
     tickers = (
-        trades.where(rules.STANDARD_RULES.update_volume())
+        trades.where(~rules.has_condition(rules.VOLUME_EXCLUDED))
         .groupBy(clock.month_key(F.col("day")).alias("month_key"), "ticker")
         .agg(
             F.count("*").alias("trades"),

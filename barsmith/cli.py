@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.labels import VENUES, Enumeration
+from barsmith.functions.rules import SIGNATURES
 from barsmith.plans import amendments, export, ingest, venues
-from barsmith.plans.bar_tables import bar_steps
+from barsmith.plans.bar_tables import create_bar_tables, rules_in_force
 from barsmith.plans.compaction import compact
 from barsmith.plans.rebuild import rebuild
 from barsmith.plans.views import register_views
@@ -23,7 +24,7 @@ from barsmith.storage import tables
 from barsmith.storage.store import Store
 from barsmith.streaming.files import watch_trade_files
 
-_BAR_TABLES = {table.name: table for table in tables.LIVE_BARS + tables.CONSOLIDATED_BARS}
+_BAR_TABLES = {table.name: table for table in tables.ALL_BARS}
 _ROWS_SHOWN = 50
 
 
@@ -66,7 +67,7 @@ def _load_exchanges(store: Store, options: Namespace) -> None:
     if usable.isEmpty():
         raise SystemExit(f"no usable venue list in {options.downloads}")
     venues.publish_exchange_csv(store, usable.orderBy(F.desc("fetched_at"), "response_id").limit(1))
-    venues.load_exchange_dictionary(store, store.snapshot().folders(tables.EXCHANGE_CSV))
+    venues.load_exchange_dictionary(store, store.path(tables.EXCHANGE_CSV))
 
 
 def _retract(store: Store, options: Namespace) -> None:
@@ -74,18 +75,17 @@ def _retract(store: Store, options: Namespace) -> None:
     _output(amendments.retract_delivery(store, options.file_date), options)
 
 
+def _redefine(store: Store, options: Namespace) -> None:
+    """Redefine one rule in SQL, and restate the stored flags and bars."""
+    rules = rules_in_force(store).redefining(options.rule, options.body)
+    _output(amendments.restate(store, rules), options)
+
+
 def _compact(store: Store, options: Namespace) -> None:
     """Rewrite fragmented partitions into few sorted files."""
     compact(store, (*tables.MARKET_DATA, *tables.LOAD_RECORDS))
 
 
-def _unused(store: Store, options: Namespace) -> None:
-    """List the folders that no table uses any more."""
-    for table in (*tables.MARKET_DATA, *tables.LOAD_RECORDS, export.BAR_EXPORT):
-        for folder in store.unused_folders(table):
-            print(folder)
-
-
 def _export(store: Store, options: Namespace) -> None:
     """Export one ticker's bars in client format, or all tickers' into the store."""
     table = _BAR_TABLES[options.table]
@@ -93,7 +93,7 @@ def _export(store: Store, options: Namespace) -> None:
         _output(export.ticker_bars(store, options.ticker, table).orderBy("time_ms"), options)
     else:
         export.export_all(store, table)
-        print(*store.snapshot().folders(export.BAR_EXPORT), sep="\n")
+        print(store.path(export.BAR_EXPORT))
 
 
 def _sql(store: Store, options: Namespace) -> None:
@@ -103,11 +103,8 @@ def _sql(store: Store, options: Namespace) -> None:
 
 
 def _trade_loader(store: Store, options: Namespace) -> ingest.TradeLoader:
-    # Consolidated bars that exist must be kept current, whether or not they are asked for again.
-    in_use = bool(store.snapshot().layout(tables.CONSOLIDATED_DAILY_BARS))
-    steps = bar_steps(options.consolidated or in_use)
-    labels = _venue_labels(store, options)
-    return ingest.TradeLoader(store, options.trades, options.cutoff, labels, derive=steps)
+    create_bar_tables(store, tables.ALL_BARS if options.consolidated else tables.LIVE_BARS)
+    return ingest.TradeLoader(store, options.trades, options.cutoff, _venue_labels(store, options))
 
 
 def _venue_labels(store: Store, options: Namespace) -> Enumeration:
@@ -138,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     trades, tickers, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     trades.add_argument("trades", help="folder of trade files")
     trades.add_argument("--cutoff", type=dt.date.fromisoformat, help="last file date to load")
-    trades.add_argument("--consolidated", action="store_true", help="also build consolidated bars")
+    trades.add_argument("--consolidated", action="store_true", help="keep consolidated bars too")
     trades.add_argument("--venue-labels", help="Parquet table of code and label, if not standard")
     tickers.add_argument("tickers", help="folder of ticker snapshot files")
     output.add_argument("--output", help="new folder for all rows as JSON, instead of a preview")
@@ -150,8 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_tickers, tickers)
     command(_load_exchanges).add_argument("downloads", help="JSON file, or folder of them")
     command(_retract, output).add_argument("file_date", type=dt.date.fromisoformat)
+    redefining = command(_redefine, output)
+    redefining.add_argument("rule", choices=SIGNATURES)
+    redefining.add_argument("body", help="SQL expression over the rule's parameters")
     command(_compact)
-    command(_unused)
     exporting = command(_export, output)
     exporting.add_argument("--ticker")
     exporting.add_argument("--table", choices=_BAR_TABLES, default=tables.MINUTE_BARS.name)

@@ -27,10 +27,21 @@ def today() -> dt.date:
     return dt.datetime.now(ZoneInfo(MARKET_ZONE)).date()
 
 
+def in_market_zone(moment: dt.datetime) -> dt.datetime:
+    """Return a moment in New York time. One without a zone is taken to be in it already."""
+    zone = ZoneInfo(MARKET_ZONE)
+    return moment.astimezone(zone) if moment.tzinfo else moment.replace(tzinfo=zone)
+
+
+def epoch_ns(moment: dt.datetime) -> int:
+    """Return the epoch nanoseconds of `in_market_zone(moment)`."""
+    elapsed = in_market_zone(moment) - dt.datetime.fromtimestamp(0, dt.UTC)
+    return elapsed // dt.timedelta(microseconds=1) * 1000
+
+
 def day_start_ns(day: dt.date) -> int:
     """Return a date's New York midnight in epoch nanoseconds, for filters that reach the scan."""
-    midnight = dt.datetime.combine(day, dt.time(), ZoneInfo(MARKET_ZONE))
-    return int(midnight.timestamp()) * SECOND_NS
+    return epoch_ns(dt.datetime.combine(day, dt.time()))
 
 
 def minute_start(time_ns: Column) -> Column:

@@ -15,6 +15,7 @@ from barsmith.functions.labels import Enumeration
 
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _BYTE = r"0*(?:25[0-5]|2[0-4]\d|1\d\d|\d\d?)(?!\d)"
+_IN_QUOTES = r'(?:[^"]++|"")*+'
 _MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 # Whole years whose instants fit into signed 64-bit epoch nanoseconds.
@@ -114,3 +115,13 @@ def has_open_quote(text: Column) -> Column:
     """Tell whether the text holds an odd number of double quotes."""
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
     return quotes.bitwiseAND(1) == 1
+
+
+def opens_quoted_field(line: Column) -> Column:
+    """Tell whether a CSV record that starts with this line goes on in a quoted field."""
+    return matches(line, rf'(?:(?:"{_IN_QUOTES}"|[^",][^,]*+)?,)*+"{_IN_QUOTES}')
+
+
+def closes_quoted_field(line: Column) -> Column:
+    """Tell whether a line that starts within a quoted field ends it properly."""
+    return line.rlike(rf'\A{_IN_QUOTES}"(?:,|\r?\z)')

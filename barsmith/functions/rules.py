@@ -6,13 +6,15 @@ separately whether a trade sets the high and low, sets the last price, and adds
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+import re
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Codes = tuple[int, ...]
+Codes = Sequence[int]
 
 # Sale condition codes that make a trade fail each rule.
 INTRADAY_EXCLUDED = (10, 15, 16, 17, 18, 19, 21, 22, 23, 24, 29, 30, 33, 38, 40, 46, 52, 53)
@@ -30,6 +32,24 @@ OUT_OF_SEQUENCE = (10, 22, 32, 33)
 # The tape that follows the CTA feed's rules; the others follow the UTP feed's.
 CTA_TAPE = 1
 
+_CODES = "conditions ARRAY<SMALLINT>"
+_TRADE = f"price DOUBLE, size BIGINT, {_CODES}, correction INT"
+
+# The rules by their SQL names, callers last. Each parameter is named after a column of trades.
+# Despite its established name, `neverAgg` is true for trades that may set prices.
+SIGNATURES = {
+    "updateIntraday": _TRADE,
+    "updateDay": _TRADE,
+    "updateVolume": _CODES,
+    "neverAgg": _CODES,
+    "ctaUpdateHighLow": _CODES,
+    "utpUpdateHighLow": _CODES,
+    "updateHighLow": f"{_CODES}, tape INT",
+    "ctaUpdateLast": _CODES,
+    "utpUpdateLast": _CODES,
+    "updateLast": f"{_CODES}, tape INT",
+}
+
 
 def has_condition(codes: Iterable[int]) -> Column:
     """Tell whether a trade carries any of `codes`. Null conditions mean none."""
@@ -53,74 +73,84 @@ class Rules:
     cta_last: Codes = ()
     utp_high_low: Codes = ()
     utp_last: Codes = ()
+    # SQL expressions that take the place of the named rules.
+    redefined: Mapping[str, str] = field(default_factory=dict)
 
     def also_excluding(self, **added: Iterable[int]) -> Rules:
         """Return these rules with codes added to the named sets."""
         grown = {name: (*getattr(self, name), *codes) for name, codes in added.items()}
         return replace(self, **grown)
 
-    def update_intraday(self) -> Column:
-        return self._live(self.intraday)
-
-    def update_day(self) -> Column:
-        return self._live(self.intraday + self.day)
-
-    def price_eligible(self) -> Column:
-        return ~has_condition(self.price)
-
-    def update_high_low(self) -> Column:
-        return self._by_feed(self.cta_high_low, self.utp_high_low)
-
-    def update_last(self) -> Column:
-        return self._by_feed(self.cta_last, self.utp_last)
-
-    def update_volume(self) -> Column:
-        return ~has_condition(self.volume)
-
-    def _live(self, excluded: Codes) -> Column:
-        real = (F.col("price") != 0) & (F.col("size") != 0)
-        return is_uncorrected() & real & ~has_condition(excluded)
-
-    def _by_feed(self, cta: Codes, utp: Codes) -> Column:
-        on_cta, on_utp = ~has_condition(self.price + cta), ~has_condition(self.price + utp)
-        return F.when(F.col("tape") == CTA_TAPE, on_cta).otherwise(on_utp)
+    def redefining(self, name: str, body: str) -> Rules:
+        """Return these rules with one replaced by a SQL expression. Rules that call it follow."""
+        if name not in SIGNATURES:
+            raise ValueError(f"{name} is none of the rules {', '.join(SIGNATURES)}")
+        return replace(self, redefined={**self.redefined, name: body})
+
+    def definitions(self) -> dict[str, str]:
+        """Return each rule's SQL expression, in which it calls the rules that it builds on."""
+        return self._from_code_sets(inline=False) | dict(self.redefined)
+
+    def judge(self, trades: DataFrame, **rule_by_column: str) -> DataFrame:
+        """Add columns that tell whether each trade passes the named rules."""
+        if self.redefined:
+            # Names of their own keep these functions apart from any other rules in the session.
+            suffix = f"_{zlib.crc32(repr(self.definitions()).encode()):x}"
+            register_sql_functions(trades.sparkSession, self, suffix)
+            tests = {name: f"coalesce({_call(name, suffix)}, false)" for name in SIGNATURES}
+        else:
+            tests = self._from_code_sets(inline=True)
+        return trades.withColumns({at: F.expr(tests[name]) for at, name in rule_by_column.items()})
+
+    def _from_code_sets(self, inline: bool) -> dict[str, str]:
+        def use(name: str) -> str:
+            return f"({sql[name]})" if inline else _call(name)
+
+        def none_of(excluded: Codes) -> str:
+            return f"NOT {_has_condition_sql(excluded)}"
+
+        real = "(correction IS NULL OR correction = 0) AND price <> 0 AND size <> 0"
+        sql = {
+            "updateIntraday": f"{real} AND {none_of(self.intraday)}",
+            "updateVolume": none_of(self.volume),
+            "neverAgg": none_of(self.price),
+        }
+        sql["updateDay"] = f"{use('updateIntraday')} AND {none_of(self.day)}"
+        for measure, cta, utp in (
+            ("HighLow", self.cta_high_low, self.utp_high_low),
+            ("Last", self.cta_last, self.utp_last),
+        ):
+            on_cta, on_utp = f"ctaUpdate{measure}", f"utpUpdate{measure}"
+            sql[on_cta] = f"{use('neverAgg')} AND {none_of(cta)}"
+            sql[on_utp] = f"{use('neverAgg')} AND {none_of(utp)}"
+            sql[f"update{measure}"] = f"if(tape = {CTA_TAPE}, {use(on_cta)}, {use(on_utp)})"
+        return sql
 
 
 STANDARD_RULES = Rules()
 
 
-def register_sql_functions(spark: SparkSession, rules: Rules = STANDARD_RULES) -> None:
+def register_sql_functions(
+    spark: SparkSession, rules: Rules = STANDARD_RULES, suffix: str = ""
+) -> None:
     """Define the rules as SQL functions of the session, replacing earlier definitions.
 
-    Spark inlines SQL functions, so calling one costs no more than writing out its expression.
+    Spark inlines SQL functions when a query is analysed. Calling one therefore costs no more than
+    writing out its expression, and redefining one also changes those that call it.
     """
-    codes = "conditions ARRAY<SMALLINT>"
-    trade = f"price DOUBLE, size BIGINT, {codes}, correction INT"
-
-    def none_of(excluded: Codes) -> str:
-        return f"NOT {_has_condition_sql(excluded)}"
-
-    def define(name: str, parameters: str, body: str) -> None:
+    calls = re.compile(rf"\b({'|'.join(SIGNATURES)})\b", re.IGNORECASE)
+    definitions = rules.definitions()
+    for name, parameters in SIGNATURES.items():
+        body = calls.sub(rf"\g<1>{suffix}", definitions[name])
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) "
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{suffix}({parameters}) "
             f"RETURNS BOOLEAN RETURN {body}"
         )
 
-    real = "coalesce(correction, 0) = 0 AND price <> 0 AND size <> 0"
-    define("updateIntraday", trade, f"{real} AND {none_of(rules.intraday)}")
-    define("updateDay", trade, f"{real} AND {none_of(rules.intraday + rules.day)}")
-    define("updateVolume", codes, none_of(rules.volume))
-    # Despite its established name, this one is true for trades that may set prices.
-    define("neverAgg", codes, none_of(rules.price))
-    for measure, cta, utp in (
-        ("HighLow", rules.cta_high_low, rules.utp_high_low),
-        ("Last", rules.cta_last, rules.utp_last),
-    ):
-        on_cta, on_utp = none_of(rules.price + cta), none_of(rules.price + utp)
-        define(f"ctaUpdate{measure}", codes, on_cta)
-        define(f"utpUpdate{measure}", codes, on_utp)
-        by_feed = f"CASE WHEN tape = {CTA_TAPE} THEN {on_cta} ELSE {on_utp} END"
-        define(f"update{measure}", f"{codes}, tape INT", by_feed)
+
+def _call(name: str, suffix: str = "") -> str:
+    arguments = (parameter.split()[0] for parameter in SIGNATURES[name].split(","))
+    return f"{name}{suffix}({', '.join(arguments)})"
 
 
 def _has_condition_sql(codes: Iterable[int]) -> str:

@@ -28,12 +28,12 @@ def upsert(store: Store, tickers: DataFrame, batch: str) -> None:
     """
     job = f"ticker-master:{batch}"
     with store.transaction() as change:
-        if change.before.has_applied(job):
+        if store.noted(job):
             return
         seen = dict.fromkeys(("first_seen", "last_seen"), F.col("snapshot_date"))
         arrived = TICKER_MASTER.conform(merged_snapshots(tickers, *ATTRIBUTES).withColumns(seen))
         merged = (
-            arrived.unionByName(change.before.read(TICKER_MASTER))
+            arrived.unionByName(store.read(TICKER_MASTER))
             .groupBy("ticker")
             .agg(
                 F.min("first_seen").alias("first_seen"),
@@ -41,7 +41,7 @@ def upsert(store: Store, tickers: DataFrame, batch: str) -> None:
             )
         )
         change.replace(TICKER_MASTER, merged.select("ticker", "first_seen", "latest.*"))
-        change.record(job)
+        change.note(job)
 
 
 def backfill(store: Store, tickers: DataFrame, batches: int = 3) -> None:

@@ -9,31 +9,28 @@ from barsmith.functions import clock
 from barsmith.functions.labels import SALE_CONDITIONS, TAPES, VENUES, Enumeration
 from barsmith.functions.rules import STANDARD_RULES, Rules
 
+# Each flag, and the rule that sets it.
+LIVE_FLAGS = {"update_intraday": "updateIntraday", "update_day": "updateDay"}
+FEED_FLAGS = {
+    "price_eligible": "neverAgg",
+    "update_high_low": "updateHighLow",
+    "update_last": "updateLast",
+    "update_volume": "updateVolume",
+}
+
 
 def flag_trades(trades: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add `update_intraday`, `update_day` and the New York `day`.
 
     This is the form in which trades are stored, and the one that every other job takes.
     """
-    return trades.withColumns(
-        {
-            "update_intraday": rules.update_intraday(),
-            "update_day": rules.update_day(),
-            "day": clock.day_of_ns(F.col("time_ns")),
-        }
-    )
+    flagged = rules.judge(trades, **LIVE_FLAGS)
+    return flagged.withColumn("day", clock.day_of_ns(F.col("time_ns")))
 
 
 def flag_by_feed(trades: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add the consolidated flags, each by the rules of the trade's own feed."""
-    return trades.withColumns(
-        {
-            "price_eligible": rules.price_eligible(),
-            "update_high_low": rules.update_high_low(),
-            "update_last": rules.update_last(),
-            "update_volume": rules.update_volume(),
-        }
-    )
+    return rules.judge(trades, **FEED_FLAGS)
 
 
 def label_trades(

@@ -1,6 +1,7 @@
-"""Changing stored bars after the fact: late trades, withdrawn deliveries and new rules.
+"""Changing the store after the fact: late trades, withdrawn deliveries and new rules.
 
-Each job rewrites only the partitions that it affects, and returns the bars that changed.
+Each job updates the trades and every bar table that the store has in one commit, rewrites only the
+files or partitions that it affects, and returns the bars that changed.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.rules import STANDARD_RULES, Rules
+from barsmith.functions.rules import Rules
 from barsmith.operators import bars
-from barsmith.operators.flags import flag_trades
+from barsmith.operators.flags import FEED_FLAGS, LIVE_FLAGS, flag_by_feed, flag_trades
 from barsmith.operators.small import calendar_values
+from barsmith.plans.bar_tables import bar_tables_of, build_bars, put_in_force, rules_in_force
 from barsmith.storage import tables
-from barsmith.storage.store import Snapshot, Store, Table, Transaction
+from barsmith.storage.store import Store, Transaction
 from barsmith.workspace import materialize
 
 
@@ -25,62 +27,68 @@ def is_late() -> Column:
     return F.col("file_date") > F.col("day")
 
 
-def upsert_minute_bars(store: Store, trades: DataFrame, delivery: str) -> DataFrame:
-    """Merge late trades into the stored minute bars, once per `delivery` name.
+def upsert_trades(store: Store, trades: DataFrame, delivery: str) -> DataFrame:
+    """Merge late trades into the store, once per `delivery` name.
 
-    Return the touched bars as stored, with `late_count` and the `action`: `update` or `insert`.
+    Return the touched minute bars as stored, with `late_count` and the `action`: `update` or
+    `insert`.
     """
-    table, keys = tables.MINUTE_BARS, ["ticker", "time"]
-    late = materialize(table.conform(bars.minute_bars(trades)), "late-bars")
-    months = calendar_values(late, table.partition_by)
-    job = f"late-trades:{delivery}"
-    with store.transaction() as change:
-        if not change.before.has_applied(job):
-            stored = change.before.read_unmerged(table, months)
-            change.replace(table, table.merge(stored.unionByName(late)), months)
-            change.record(job)
+    rules, job = rules_in_force(store), f"late-trades:{delivery}"
+    late = materialize(flag_trades(trades, rules), "late-trades")
+    if not store.noted(job):
+        with store.transaction() as change:
+            if store.has(tables.TRADES):
+                change.append(tables.TRADES, late)
+            for table in bar_tables_of(store):
+                change.upsert(table, build_bars(table, late, rules))
+            change.note(job)
 
-    late_counts = late.select(*keys, F.col("count").alias("late_count"))
+    table, keys = tables.MINUTE_BARS, ["ticker", "time"]
+    late_counts = bars.minute_bars(late).select(*keys, F.col("count").alias("late_count"))
+    months = tables.partitions_holding(table, calendar_values(late, "day"))
     action = F.when(F.col("count") > F.col("late_count"), "update").otherwise("insert")
     touched = store.read(table, months).join(late_counts, keys)
     return touched.select(*keys, action.alias("action"), "late_count", *bars.MEASURES)
 
 
-def retract_delivery(store: Store, file_date: dt.date, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Withdraw one date's delivery from the stored trades and from every stored bar table.
+def retract_delivery(store: Store, file_date: dt.date) -> DataFrame:
+    """Withdraw one date's delivery.
 
     A high or an open cannot be subtracted, so the days that lose trades are built again. The files
     stay in the ledger, so that no backfill brings them back. Return the daily bars that lost
     trades, with `removed_count` and the `action`: `update` or `delete`.
     """
     delivered = F.col("file_date").eqNullSafe(F.lit(file_date))
-    with store.transaction() as change:
-        withdrawn = change.before.read(tables.TRADES).where(delivered)
-        counts = withdrawn.groupBy("ticker", "day").agg(
-            F.count_if("update_day").alias("removed_count")
-        )
-        removed = materialize(counts, "retracted")
-        days = calendar_values(removed, "day")
-        if days:
-            kept = change.before.read(tables.TRADES, days).where(~delivered)
-            _rebuild_days(change, change.replace(tables.TRADES, kept, days).rows(), days, rules)
-
-    restated = _daily_bars(store.snapshot()).where(F.col("day").isin(days))
+    withdrawn = _stored_trades(store).where(delivered).groupBy("ticker", "day")
+    removed = materialize(withdrawn.agg(F.count_if("update_day").alias("removed_count")), "removed")
+    if days := calendar_values(removed, "day"):
+        with store.transaction() as change:
+            kept = store.read(tables.TRADES, days).where(~delivered)
+            _replace_days(change, days, kept, rules_in_force(store))
+
+    restated = _daily_bars(store, days)
     changed = removed.where("removed_count > 0").join(restated, ["ticker", "day"], "left")
     return changed.select("ticker", "day", _action(), "removed_count", *bars.MEASURES)
 
 
-def restate_daily_bars(store: Store, trades: DataFrame, rules: Rules) -> DataFrame:
-    """Replace the stored daily bars with those that `rules` give over all `trades`.
+def restate(store: Store, rules: Rules) -> DataFrame:
+    """Put new rules in force, and redo the flags and bars of the days where a verdict changes.
 
-    Return the bars that differ, with their old close, volume and count and the `action`: `update`,
-    `delete`, or `insert` where the new rules are more lenient.
+    Return the daily bars that differ, with their old close, volume and count and the `action`:
+    `update`, `delete`, or `insert` where the new rules are more lenient.
     """
-    old = _daily_bars(store.snapshot())
-    store.save(tables.DAILY_BARS, bars.daily_bars(flag_trades(trades, rules)))
-    new = _daily_bars(store.snapshot())
+    verdicts = F.struct(*LIVE_FLAGS, *FEED_FLAGS)
+    before = flag_by_feed(_stored_trades(store), rules_in_force(store)).withColumn("old", verdicts)
+    after = flag_by_feed(flag_trades(before, rules), rules)
+    days = calendar_values(after.where(F.col("old") != verdicts), "day")
+    old = materialize(_daily_bars(store, days), "old-bars")
+    with store.transaction() as change:
+        put_in_force(change, rules)
+        if days:
+            _replace_days(change, days, flag_trades(store.read(tables.TRADES, days), rules), rules)
 
     old_names = {name: f"old_{name}" for name in bars.MEASURES}
+    new = _daily_bars(store, days)
     both = old.withColumnsRenamed(old_names).join(new, ["ticker", "day"], "full")
     same = " AND ".join(f"{name} <=> {old_name}" for name, old_name in old_names.items())
     action = F.when(F.col("old_count").isNull(), "insert").otherwise(_action()).alias("action")
@@ -89,33 +97,28 @@ def restate_daily_bars(store: Store, trades: DataFrame, rules: Rules) -> DataFra
     )
 
 
-def _rebuild_days(
-    change: Transaction, trades: DataFrame, days: Sequence[dt.date], rules: Rules
-) -> None:
-    """Build some days of the bar tables that are in use again, from all those days' trades."""
-    builders = (
-        (tables.MINUTE_BARS, lambda: bars.minute_bars(trades)),
-        (tables.DAILY_BARS, lambda: bars.daily_bars(trades)),
-        (tables.EXTENDED_DAILY_BARS, lambda: bars.days_from_minutes(bars.minute_bars(trades))),
-        (tables.CONSOLIDATED_MINUTE_BARS, lambda: bars.consolidated_minute_bars(trades, rules)),
-        (tables.CONSOLIDATED_DAILY_BARS, lambda: bars.consolidated_daily_bars(trades, rules)),
-    )
-    for table, build in builders:
-        if change.before.layout(table):
-            _replace_days(change, table, build(), days)
+def _stored_trades(store: Store) -> DataFrame:
+    if not store.has(tables.TRADES) and any(map(store.files, tables.ALL_BARS)):
+        raise ValueError(f"{store.root} holds no trades to build its bars from")
+    return store.read(tables.TRADES)
 
 
 def _replace_days(
-    change: Transaction, table: Table, rebuilt: DataFrame, days: Sequence[dt.date]
+    change: Transaction, days: Sequence[dt.date], trades: DataFrame, rules: Rules
 ) -> None:
-    partitions = tables.partitions_holding(table, days)
-    other_days = change.before.read(table, partitions).where(~tables.bar_day().isin(list(days)))
-    change.replace(table, other_days.unionByName(table.conform(rebuilt)), partitions)
-
-
-def _daily_bars(snapshot: Snapshot) -> DataFrame:
-    stored = snapshot.read(tables.DAILY_BARS)
-    return stored.select("ticker", tables.bar_day().alias("day"), *bars.MEASURES)
+    """Store all the trades of some days anew, and build those days of each bar table from them."""
+    stored = change.replace(tables.TRADES, trades, days).rows()
+    for table in bar_tables_of(change.store):
+        partitions = tables.partitions_holding(table, days)
+        other_days = change.store.read(table, partitions).where(~tables.bar_day().isin(days))
+        rebuilt = table.conform(build_bars(table, stored, rules))
+        change.replace(table, other_days.unionByName(rebuilt), partitions)
+
+
+def _daily_bars(store: Store, days: Sequence[dt.date]) -> DataFrame:
+    stored = store.read(tables.DAILY_BARS, tables.partitions_holding(tables.DAILY_BARS, days))
+    dated = stored.select("ticker", tables.bar_day().alias("day"), *bars.MEASURES)
+    return dated.where(F.col("day").isin(days))
 
 
 def _action() -> Column:

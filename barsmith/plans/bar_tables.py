@@ -1,4 +1,4 @@
-"""Keeping the stored bar tables in step with new trades.
+"""Keeping the stored trades and every stored bar table in step, under the store's own rules.
 
 New trades become partial bars that are appended; the cost follows the new trades, never the size of
 the table. Readers merge the partial bars of a fragmented partition until compaction does it once.
@@ -6,43 +6,70 @@ the table. Readers merge the partial bars of a fragmented partition until compac
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from barsmith.functions.rules import STANDARD_RULES, Rules
+from barsmith.functions.rules import Rules
 from barsmith.operators import bars
+from barsmith.operators.flags import flag_trades
 from barsmith.storage import tables
-from barsmith.storage.store import Transaction
+from barsmith.storage.store import Store, Table, Transaction
 
-# A step that derives further rows from newly stored, flagged trades within the same commit.
-TradeStep = Callable[[Transaction, DataFrame], None]
+_RULES = "rules"
 
 
-def bar_steps(consolidated: bool = False, rules: Rules = STANDARD_RULES) -> list[TradeStep]:
-    """Return the steps that keep the live bars, and if asked the consolidated ones, current."""
-    further = [partial(append_consolidated_bars, rules=rules)] if consolidated else []
-    return [*further, append_live_bars]
+def rules_in_force(store: Store) -> Rules:
+    """Return the rules that the store's flags and bars follow; at first, the standard ones."""
+    return Rules(**store.noted(_RULES, {}))
 
 
-def append_live_bars(change: Transaction, trades: DataFrame) -> None:
-    """Add flagged trades to the minute and daily bars, and the new minutes to their rollup."""
-    new_minutes = change.append(tables.MINUTE_BARS, bars.minute_bars(trades))
-    change.append(tables.DAILY_BARS, bars.daily_bars(trades))
-    change.append(tables.EXTENDED_DAILY_BARS, bars.days_from_minutes(new_minutes.rows()))
+def put_in_force(change: Transaction, rules: Rules) -> None:
+    """Note the rules for later jobs. The same commit must bring the stored rows in line."""
+    change.note(_RULES, asdict(rules))
 
 
-def append_consolidated_bars(
-    change: Transaction, trades: DataFrame, rules: Rules = STANDARD_RULES
-) -> None:
-    """Add flagged trades to the consolidated minute and daily bars."""
-    change.append(tables.CONSOLIDATED_MINUTE_BARS, bars.consolidated_minute_bars(trades, rules))
-    append_consolidated_daily_bars(change, trades, rules)
+def bar_tables_of(store: Store) -> list[Table]:
+    return [table for table in tables.ALL_BARS if store.has(table)]
 
 
-def append_consolidated_daily_bars(
-    change: Transaction, trades: DataFrame, rules: Rules = STANDARD_RULES
-) -> None:
-    """Add flagged trades to the consolidated daily bars, which may show or withdraw a bar."""
-    change.append(tables.CONSOLIDATED_DAILY_BARS, bars.consolidated_daily_bars(trades, rules))
+def build_bars(table: Table, trades: DataFrame, rules: Rules) -> DataFrame:
+    """Return the rows that flagged trades give in one of the bar tables."""
+    builders: dict[str, Callable[[], DataFrame]] = {
+        tables.MINUTE_BARS.name: lambda: bars.minute_bars(trades),
+        tables.DAILY_BARS.name: lambda: bars.daily_bars(trades),
+        tables.EXTENDED_DAILY_BARS.name: lambda: bars.days_from_minutes(bars.minute_bars(trades)),
+        tables.CONSOLIDATED_MINUTE_BARS.name: lambda: bars.consolidated_minute_bars(trades, rules),
+        tables.CONSOLIDATED_DAILY_BARS.name: lambda: bars.consolidated_daily_bars(trades, rules),
+    }
+    return builders[table.name]()
+
+
+def create_bar_tables(store: Store, wanted: Sequence[Table]) -> None:
+    """Create the bar tables that are missing from the trades so far; later loads keep them up."""
+    missing = [table for table in wanted if not store.has(table)]
+    with store.transaction() as change:
+        change.create(*missing)
+        if missing and store.has(tables.TRADES):
+            append_bars(change, store.read(tables.TRADES), missing)
+
+
+def append_trades(change: Transaction, trades: DataFrame) -> None:
+    """Flag trades by the rules in force, store them, and add them to each bar table that exists."""
+    written = change.append(tables.TRADES, flag_trades(trades, rules_in_force(change.store)))
+    if existing := bar_tables_of(change.store):
+        append_bars(change, written.rows(), existing)
+
+
+def append_bars(change: Transaction, trades: DataFrame, into: Sequence[Table]) -> None:
+    """Add flagged trades to bar tables. The new minute bars are rolled up as they were written."""
+    rules, rollup = rules_in_force(change.store), tables.EXTENDED_DAILY_BARS
+    cascades = rollup in into and tables.MINUTE_BARS in into
+    writes = {
+        table.name: change.append(table, build_bars(table, trades, rules))
+        for table in into
+        if not (cascades and table is rollup)
+    }
+    if cascades:
+        change.append(rollup, bars.days_from_minutes(writes[tables.MINUTE_BARS.name].rows()))

@@ -9,32 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import batched, zip_longest
 
-from barsmith.storage.store import Store, Table, is_clustered
+from barsmith.storage.store import Store, Table
 
 
-def compact(store: Store, tables: Sequence[Table], partitions_per_commit: int = 128) -> None:
-    """Rewrite each partition as one run of files in sort order, unless it already is one."""
-    snapshot = store.snapshot()
-    groups = [batched(snapshot.unclustered(table), partitions_per_commit) for table in tables]
-    for step in zip_longest(*groups, fillvalue=()):
+def compact(
+    store: Store, tables: Sequence[Table], min_fragments: int = 2, partitions_per_commit: int = 128
+) -> None:
+    """Rewrite each partition that has `min_fragments` or more as one run of files in sort order."""
+
+    def due(table: Table) -> list[str]:
+        counts = store.fragments(table)
+        return sorted(value for value in counts if counts[value] >= min_fragments)
+
+    for step in zip_longest(*(batched(due(table), partitions_per_commit) for table in tables)):
         with store.transaction() as change:
             for table, partitions in zip(tables, step):
-                change.rewrite(table, change.before.layout(table, partitions))
-
-
-def fold_fragments(store: Store, tables: Sequence[Table], max_fragments: int) -> None:
-    """Keep the partitions that a stream appends to readable, without rewriting them whole.
-
-    Once a partition has `max_fragments` fragments from batches, those alone are folded into one.
-    Only when as many folded fragments have gathered is the whole partition rewritten.
-    """
-    with store.transaction() as change:
-        for table in tables:
-            due = {}
-            for partition, fragments in change.before.layout(table).items():
-                recent = [fragment for fragment in fragments if not is_clustered(fragment)]
-                if len(fragments) - len(recent) >= max_fragments:
-                    due[partition] = fragments
-                elif len(recent) >= max_fragments:
-                    due[partition] = recent
-            change.rewrite(table, due)
+                if partitions:
+                    change.replace(table, store.read(table, partitions), partitions, clustered=True)

@@ -15,6 +15,8 @@ from barsmith.storage.store import Store, Table
 
 BARS_PER_BUCKET = 250_000
 
+_BUCKETS = "export-buckets"
+
 # JSON lines. Folders are named by a hash of the ticker, like `bucket=17-of-64`: symbols themselves
 # would collide on file systems that ignore case, and would make a folder for every small ticker.
 BAR_EXPORT = Table(
@@ -46,14 +48,13 @@ def export_all(
     text = client_format(stored.where(bars.is_priced()), "ticker").withColumn("bucket", bucket)
     with store.transaction() as change:
         change.replace(BAR_EXPORT, text, clustered=True)
+        change.note(_BUCKETS, buckets)
 
 
 def read_export(store: Store, ticker: str | None = None) -> DataFrame:
     """Read the whole export, or one ticker from its bucket alone."""
-    snapshot = store.snapshot()
-    any_bucket = next(iter(snapshot.layout(BAR_EXPORT)), None)
-    if ticker is None or any_bucket is None:
-        return snapshot.read(BAR_EXPORT).drop("bucket")
-    buckets = int(any_bucket.rpartition("-")[2])
+    if ticker is None:
+        return store.read(BAR_EXPORT).drop("bucket")
+    buckets = store.noted(_BUCKETS, 1)
     bucket = f"{zlib.crc32(ticker.encode()) % buckets}-of-{buckets}"
-    return snapshot.read(BAR_EXPORT, [bucket]).where(F.col("ticker") == ticker).drop("bucket")
+    return store.read(BAR_EXPORT, [bucket]).where(F.col("ticker") == ticker).drop("bucket")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -18,35 +18,35 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import clock
 from barsmith.functions.labels import VENUES, Enumeration
-from barsmith.functions.rules import STANDARD_RULES, Rules
-from barsmith.operators.flags import flag_trades
-from barsmith.plans.bar_tables import TradeStep
+from barsmith.plans.bar_tables import append_trades
 from barsmith.sources import lines
 from barsmith.sources.delimited import accepted, rejected
 from barsmith.sources.ticker_files import TICKER_FORMAT
 from barsmith.sources.trade_files import file_date, parse_trades
 from barsmith.storage import tables
 from barsmith.storage.files import Folder
-from barsmith.storage.store import Snapshot, Store, Table, Transaction
+from barsmith.storage.store import Store, Table, Transaction
 
 log = logging.getLogger(__name__)
 
+# One task reads a compressed file; staging it in parts spreads all later steps over the cluster.
+_ROWS_PER_STAGED_FILE = 500_000
+
 
 @dataclass
 class TradeLoader:
     """Loads the trade files under `path` that are dated on or before `cutoff`, newest first.
 
     Files are read `dates_per_commit` dates at a time, which keeps a cluster busy and still makes
-    recent days readable early. `derive` lists steps to run on each group, such as updating bars.
+    recent days readable early. Trades are flagged by the store's rules, and the same commit adds
+    them to every bar table that the store has.
     """
 
     store: Store
     path: str
     cutoff: dt.date | None = None
     venues: Enumeration = VENUES
-    rules: Rules = STANDARD_RULES
     dates_per_commit: int = 20
-    derive: Sequence[TradeStep] = ()
 
     def __post_init__(self) -> None:
         self.folder = Folder(self.store.spark, self.path)
@@ -57,15 +57,9 @@ class TradeLoader:
 
     def backfill(self, max_commits: int | None = None) -> None:
         """Load the files not yet loaded, quarantining bad lines; pause after `max_commits`."""
-        queue, commits = self._due(self.folder.files()), 0
-        while queue and commits != max_commits:
+        for group in self._groups()[:max_commits]:
             with self.store.transaction() as change:
-                group, queue = self._next_group(change.before, queue)
-                if group:
-                    parsed = self._read(change, group)
-                    change.append(tables.TRADE_QUARANTINE, rejected(parsed))
-                    self._add(change, parsed, _name_frame(self.store.spark, group))
-            commits += 1
+                self.load(change, group)
 
     def load_strictly(self) -> DataFrame:
         """Load whole files by descending name, and halt before the first that has a bad line.
@@ -73,40 +67,40 @@ class TradeLoader:
         Return each file's `status`: `loaded`, `failed`, `not_reached`, or `skipped` if it is
         undated or past the cutoff. The failed file's row names its first bad line and the reason.
         """
-        queue, failure = self._due(self.folder.files()), None
-        while queue and not failure:
+        for group in self._groups():
             with self.store.transaction() as change:
-                group, queue = self._next_group(change.before, queue)
-                if group:
-                    failure = self._add_until_failure(change, group)
-        return self._strict_report(failure)
-
-    def load_lines(self, change: Transaction, text: DataFrame) -> None:
-        """Load whole files that a stream has scanned, except those that the ledger lists."""
-        files = lines.numbered_lines(text, self.folder, change.stage)
-        ledger = change.before.read(tables.LOADED_TRADE_FILES)
-        new_headers = change.stage(files.headers.join(ledger, "file_name", "anti"))
-        parsed = self._parse(change, lines.TextFiles(files.lines, new_headers))
-        change.append(tables.TRADE_QUARANTINE, rejected(parsed))
-        self._add(change, parsed, new_headers)
+                failure = self._add_until_failure(change, group)
+            if failure:
+                return self._strict_report(failure)
+        return self._strict_report(None)
+
+    def pending(self, names: Sequence[str]) -> list[str]:
+        """Keep the files that are due and not in the ledger, in the order of loading."""
+        return _unloaded(self.store, tables.LOADED_TRADE_FILES, self._due(names))
+
+    def load(self, change: Transaction, names: list[str]) -> None:
+        """Add the named files to a transaction, quarantining bad lines."""
+        parsed = self._read(change, names)
+        self._add(change, parsed, names)
+        change.append(tables.TRADE_QUARANTINE, _bad_lines(parsed))
 
     def report(self) -> DataFrame:
         """Return each file's date, `status`, place in the load order, and stored row counts.
 
         `status` is `loaded`, `pending`, `future` (past the cutoff) or `undated`.
         """
-        snapshot = self.store.snapshot()
+        ledger = self.store.read(tables.LOADED_TRADE_FILES)
         status = (
             F.when(F.col("loaded_at").isNotNull(), "loaded")
             .when(F.col("file_date").isNull(), "undated")
             .when(F.col("load_rank").isNull(), "future")
             .otherwise("pending")
         )
-        files = self._listing().join(snapshot.read(tables.LOADED_TRADE_FILES), "file_name", "left")
+        files = self._listing().join(ledger, "file_name", "left")
         report = files.select("file_name", "file_date", status.alias("status"), "load_rank")
         counted = {"rows_loaded": tables.TRADES, "rows_rejected": tables.TRADE_QUARANTINE}
         for name, table in counted.items():
-            counts = snapshot.read(table).groupBy("file_name").agg(F.count("*").alias(name))
+            counts = self.store.read(table).groupBy("file_name").agg(F.count("*").alias(name))
             report = report.join(counts, "file_name", "left")
         return report.fillna(0, list(counted))
 
@@ -133,11 +127,11 @@ class TradeLoader:
         due = [(date, name) for date, name in dated if date and date <= cutoff]
         return [name for _, name in sorted(due, reverse=True)]
 
-    def _next_group(self, snapshot: Snapshot, queue: list[str]) -> tuple[list[str], list[str]]:
-        """Split the queue's unloaded files into those of the newest dates and the rest."""
-        pending = _unloaded(snapshot, tables.LOADED_TRADE_FILES, queue)
-        size = sum(rank <= self.dates_per_commit for rank in _date_ranks(pending).values())
-        return pending[:size], pending[size:]
+    def _groups(self) -> list[list[str]]:
+        """Split the pending files into the groups that are committed together."""
+        ranks = _date_ranks(self.pending(self.folder.files()))
+        groups = groupby(ranks, key=lambda name: (ranks[name] - 1) // self.dates_per_commit)
+        return [list(names) for _, names in groups]
 
     def _listing(self) -> DataFrame:
         names = self.folder.files()
@@ -150,45 +144,43 @@ class TradeLoader:
         return self.store.spark.createDataFrame(pa.table(columns))
 
     def _read(self, change: Transaction, names: list[str]) -> DataFrame:
+        """Parse the files as they are scanned, and stage a row for every line."""
         log.info("loading %d trade files, %s back to %s", len(names), names[0], names[-1])
-        text = lines.scan_text(self.store.spark, self.folder, names)
-        return self._parse(change, lines.numbered_lines(text, self.folder, change.stage))
-
-    def _parse(self, change: Transaction, files: lines.TextFiles) -> DataFrame:
-        return change.stage(parse_trades(lines.without_carriage_returns(files), self.venues))
+        files = lines.scan_files(self.store.spark, self.folder, names)
+        files = replace(files, lines=lines.without_carriage_returns(files.lines))
+        parsed = parse_trades(files, self.venues, every_line=True)
+        return change.stage(parsed, maxRecordsPerFile=str(_ROWS_PER_STAGED_FILE))
 
     def _add_until_failure(self, change: Transaction, names: list[str]) -> Row | None:
         """Add the files that precede the first bad line, and return that line, if any."""
         parsed = self._read(change, names)
-        if failure := _first_rejection(parsed):
+        place = F.array_position(F.lit(names), F.col("file_name"))
+        if failure := _bad_lines(parsed).orderBy(place, "line_no").drop("line").first():
             log.error("%s, line %d: invalid %s", *failure)
             names = names[: names.index(failure.file_name)]
             parsed = parsed.where(F.col("file_name").isin(names))
-        self._add(change, parsed, _name_frame(self.store.spark, names))
+        self._add(change, parsed, names)
         return failure
 
-    def _add(self, change: Transaction, parsed: DataFrame, files: DataFrame) -> None:
-        written = change.append(tables.TRADES, flag_trades(accepted(parsed), self.rules))
-        _enter(change, tables.LOADED_TRADE_FILES, files)
-        for step in self.derive:
-            step(change, written.rows())
+    def _add(self, change: Transaction, parsed: DataFrame, names: list[str]) -> None:
+        _enter(change, tables.LOADED_TRADE_FILES, names)
+        append_trades(change, accepted(parsed))
 
 
 def load_ticker_files(store: Store, path: str) -> None:
     """Load the snapshot files under `path` that are not yet loaded, quarantining bad records."""
     folder = Folder(store.spark, path)
+    if not (names := _unloaded(store, tables.LOADED_TICKER_FILES, folder.files())):
+        return
+    log.info("loading %d ticker files", len(names))
     with store.transaction() as change:
-        names = _unloaded(change.before, tables.LOADED_TICKER_FILES, folder.files())
-        if not names:
-            return
-        log.info("loading %d ticker files", len(names))
-        text = lines.scan_text(store.spark, folder, names)
-        records = lines.join_quoted_lines(lines.numbered_lines(text, folder, change.stage))
-        parsed = change.stage(TICKER_FORMAT.parse(lines.without_carriage_returns(records)))
+        _enter(change, tables.LOADED_TICKER_FILES, names)
+        files = lines.scan_files(store.spark, folder, names)
+        records = lines.join_quoted_lines(lines.numbered(change.stage(files.lines)))
+        parsed = TICKER_FORMAT.parse(replace(files, lines=lines.without_carriage_returns(records)))
         snapshots = accepted(parsed).withColumnRenamed("file_date", "snapshot_date")
         change.append(tables.TICKERS, snapshots)
         change.append(tables.TICKER_QUARANTINE, rejected(parsed))
-        _enter(change, tables.LOADED_TICKER_FILES, _name_frame(store.spark, names))
 
 
 def _date_ranks(names: Sequence[str]) -> dict[str, int]:
@@ -197,22 +189,22 @@ def _date_ranks(names: Sequence[str]) -> dict[str, int]:
     return {name: rank for rank, (_, same_date) in by_date for name in same_date}
 
 
-def _first_rejection(parsed: DataFrame) -> Row | None:
-    bad_lines = parsed.where("reason IS NOT NULL")
-    in_load_order = bad_lines.orderBy(F.desc("file_date"), F.desc("file_name"), "line_no")
-    return in_load_order.select("file_name", "line_no", "reason").first()
+def _bad_lines(parsed: DataFrame) -> DataFrame:
+    """Return the rejected data lines. Headers and empty lines are no valid trades, nor faults."""
+    return rejected(lines.numbered(parsed).where("line_no > 1 AND line <> ''"))
 
 
-def _unloaded(snapshot: Snapshot, ledger: Table, names: list[str]) -> list[str]:
+def _unloaded(store: Store, ledger: Table, names: list[str]) -> list[str]:
     """Keep the listed names that the ledger lacks. The answer is no longer than the listing."""
-    if not snapshot.layout(ledger):
+    if not store.has(ledger):
         return names
-    missing = _name_frame(snapshot.spark, names).join(snapshot.read(ledger), "file_name", "anti")
+    missing = _name_frame(store.spark, names).join(store.read(ledger), "file_name", "anti")
     unloaded = {row.file_name for row in missing.collect()}
     return [name for name in names if name in unloaded]
 
 
-def _enter(change: Transaction, ledger: Table, files: DataFrame) -> None:
+def _enter(change: Transaction, ledger: Table, names: Sequence[str]) -> None:
+    files = _name_frame(change.store.spark, names)
     change.append(ledger, files.withColumn("loaded_at", F.current_timestamp()))
 
 

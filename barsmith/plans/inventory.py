@@ -9,16 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import clock
-from barsmith.storage.store import Snapshot, Table
-from barsmith.storage.tables import LIVE_BARS, TICKERS, TRADES
+from barsmith.plans.views import read_bars
+from barsmith.storage.store import Store, Table
+from barsmith.storage.tables import (
+    DAILY_BARS,
+    EXTENDED_DAILY_BARS,
+    LIVE_BARS,
+    MINUTE_BARS,
+    TICKERS,
+    TRADES,
+)
 
 
 def totals_by_ticker(
-    snapshot: Snapshot, tables: Sequence[Table] = (TICKERS, TRADES, *LIVE_BARS)
+    store: Store, tables: Sequence[Table] = (TICKERS, TRADES, *LIVE_BARS)
 ) -> DataFrame:
     """Return rows, volume, traded value and price range per table, partition and ticker."""
     return (
-        _stored_rows(snapshot, tables)
+        _stored_rows(store, tables)
         .groupBy("table_name", "partition_key", "ticker")
         .agg(
             F.count("*").alias("row_count"),
@@ -30,10 +38,10 @@ def totals_by_ticker(
     )
 
 
-def trades_by_day(snapshot: Snapshot) -> DataFrame:
+def trades_by_day(store: Store) -> DataFrame:
     """Return the stored trades' counts, volume and time span per day and ticker."""
     return (
-        snapshot.read(TRADES)
+        store.read(TRADES)
         .groupBy("day", "ticker")
         .agg(
             F.count("*").alias("trade_count"),
@@ -46,20 +54,36 @@ def trades_by_day(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def compaction_effect(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> DataFrame:
-    """Return each partition's stored rows at two moments, and its volume at the second."""
-    keys = ["table_name", "partition_key"]
-    old = _stored_rows(before, tables).groupBy(keys).agg(F.count("*").alias("rows_before"))
-    new = _stored_rows(after, tables).groupBy(keys)
-    totals = new.agg(F.count("*").alias("rows_after"), F.sum("volume").alias("volume"))
-    return old.join(totals, keys, "full").fillna(0, ["rows_before", "rows_after"])
+def totals_by_partition(store: Store, tables: Sequence[Table]) -> DataFrame:
+    """Return the rows that each partition's files hold, and their volume."""
+    partitions = _stored_rows(store, tables).groupBy("table_name", "partition_key")
+    return partitions.agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
 
 
-def _stored_rows(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (_in_common_form(snapshot, table) for table in tables))
+def trades_beside_bars(store: Store) -> DataFrame:
+    """Set each ticker-day's stored trades beside its three kinds of live bars."""
+    keys = ["ticker", "day"]
+    minutes = read_bars(store, MINUTE_BARS).groupBy(keys)
+    parts = (
+        trades_by_day(store).drop("volume", "first_ns", "last_ns"),
+        minutes.agg(F.count("*").alias("minutes"), F.sum("volume").alias("minute_volume")),
+        *(
+            read_bars(store, table)
+            .select(*keys, "close", "volume")
+            .toDF(*keys, f"{kind}_close", f"{kind}_volume")
+            for kind, table in (("day", DAILY_BARS), ("intra", EXTENDED_DAILY_BARS))
+        ),
+    )
+    together = reduce(lambda left, right: left.join(right, keys, "full"), parts)
+    counts = ["trade_count", "intraday_count", "day_count", "minutes", "minute_volume"]
+    return together.fillna(0, counts)
+
+
+def _stored_rows(store: Store, tables: Sequence[Table]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (_in_common_form(store, table) for table in tables))
 
 
-def _in_common_form(snapshot: Snapshot, table: Table) -> DataFrame:
+def _in_common_form(store: Store, table: Table) -> DataFrame:
     if table is TICKERS:
         volume, notional, high, low = "bigint(null)", *["double(null)"] * 3
     elif table is TRADES:
@@ -68,7 +92,7 @@ def _in_common_form(snapshot: Snapshot, table: Table) -> DataFrame:
         volume, notional, high, low = "volume", "vwap * volume", "high", "low"
     partition = F.col(table.partition_by)
     key = clock.day_key(partition) if table.partition_by == "day" else partition
-    return snapshot.read_unmerged(table).select(
+    return store.read_unmerged(table).select(
         F.lit(table.name).alias("table_name"),
         key.alias("partition_key"),
         "ticker",

@@ -15,11 +15,25 @@ from barsmith.functions import clock
 from barsmith.functions.rules import STANDARD_RULES
 from barsmith.operators import bars
 from barsmith.plans import amendments, export, venues
+from barsmith.plans.bar_tables import append_trades, create_bar_tables
 from barsmith.plans.compaction import compact
-from barsmith.plans.inventory import compaction_effect
-from barsmith.sources.datasets import read_table, read_tickers, read_trades
+from barsmith.plans.inventory import totals_by_partition
+from barsmith.plans.views import register_views
+from barsmith.sources.datasets import read_table, read_tickers, read_trades, read_venue_labels
 from barsmith.storage import tables
-from barsmith.storage.store import Store
+from barsmith.storage.store import Store, Table
+from barsmith.workspace import materialize, new_folder
+
+ROWS_IN_SPAN_SQL = """
+    SELECT 'trades' AS table_name, ticker, time_ns, day, price, size AS volume, 1L AS count
+    FROM trades_between(:start, :stop)
+    UNION ALL SELECT 'agg1m', ticker, time_ns, day, close, volume, count
+    FROM agg1m_between(:start, :stop)
+    UNION ALL SELECT 'agg1d', ticker, time_ns, day, close, volume, count
+    FROM agg1d_between(:start, :stop)
+    UNION ALL SELECT 'agg1d_intra', ticker, time_ns, day, close, volume, count
+    FROM agg1d_intra_between(:start, :stop)
+"""
 
 
 def store_flagged_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +108,20 @@ def exchange_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.publish_exchange_csv(Store.scratch(spark), responses)
 
 
+def refresh_venue_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each download to the venue CSV, and log which venues appear, vanish or are renamed."""
+    responses = read_table(spark, data_dir, "exchange_responses")
+    csv_path, labels = f"{new_folder(spark, 'venues')}/csv", read_venue_labels(spark, data_dir)
+    return venues.refresh_dictionary(Store.scratch(spark), responses, csv_path, labels)
+
+
 def merge_partial_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each delivery's own daily bars, then merge them without going back to the trades."""
     store = Store.scratch(spark)
     with store.transaction() as change:
         by_delivery = bars.daily_bars(read_trades(spark, data_dir), "file_date")
         change.append(tables.DAILY_BARS, by_delivery, fragment_by="file_date")
-    partial_bars = store.snapshot().read_unmerged(tables.DAILY_BARS)
+    partial_bars = store.read_unmerged(tables.DAILY_BARS)
     merged = bars.merge(partial_bars, ["ticker", "time"], F.count("*").alias("partials"))
     return merged.select("ticker", "time", *bars.MEASURES, "partials")
 
@@ -117,35 +138,52 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.transaction() as change:
         for table, rows, delivered_on in deliveries:
             change.append(table, rows, fragment_by=delivered_on)
-    fragmented = store.snapshot()
-    written = [table for table, _, _ in deliveries]
+    written, keys = [table for table, _, _ in deliveries], ["table_name", "partition_key"]
+    before = totals_by_partition(store, written).selectExpr(*keys, "rows AS rows_before")
+    before = materialize(before, "fragmented-totals")
     compact(store, written)
-    return compaction_effect(fragmented, store.snapshot(), written)
+    after = totals_by_partition(store, written).withColumnRenamed("rows", "rows_after")
+    return before.join(after, keys, "full").fillna(0, ["rows_before", "rows_after"])
 
 
 def upsert_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the minute bars of the punctual trades, then merge in those that came late."""
     store, trades = Store.scratch(spark), read_trades(spark, data_dir)
     store.save(tables.MINUTE_BARS, bars.minute_bars(trades.where(~amendments.is_late())))
-    return amendments.upsert_minute_bars(store, trades.where(amendments.is_late()), data_dir)
+    return amendments.upsert_trades(store, trades.where(amendments.is_late()), data_dir)
 
 
 def retract_trade_file(
     spark: SparkSession, data_dir: str, file_date: dt.date = dt.date(2024, 1, 16)
 ) -> DataFrame:
     """Store the trades and their daily bars, then withdraw one date's delivery from both."""
-    store, trades = Store.scratch(spark), read_trades(spark, data_dir)
-    with store.transaction() as change:
-        change.append(tables.TRADES, trades)
-        change.append(tables.DAILY_BARS, bars.daily_bars(trades))
-    return amendments.retract_delivery(store, file_date)
+    return amendments.retract_delivery(_store_with(spark, data_dir, tables.DAILY_BARS), file_date)
 
 
 def restate_bars_for_new_rules(
     spark: SparkSession, data_dir: str, added_codes: Iterable[int] = (13, 37)
 ) -> DataFrame:
-    """Store the daily bars, then restate them with further conditions excluded."""
-    store, trades = Store.scratch(spark), read_trades(spark, data_dir)
-    store.save(tables.DAILY_BARS, bars.daily_bars(trades))
-    stricter = STANDARD_RULES.also_excluding(day=added_codes)
-    return amendments.restate_daily_bars(store, trades, stricter)
+    """Store the trades and their daily bars, then restate both with more conditions excluded."""
+    store = _store_with(spark, data_dir, tables.DAILY_BARS)
+    return amendments.restate(store, STANDARD_RULES.also_excluding(day=added_codes))
+
+
+def query_time_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = dt.datetime(2024, 1, 31, 19, 30, 30),
+    stop: dt.datetime = dt.datetime(2024, 2, 7, 10, 0, 30),
+) -> DataFrame:
+    """Store the trades and live bars, and ask each table in SQL for a span of New York time."""
+    register_views(_store_with(spark, data_dir, *tables.LIVE_BARS))
+    span = {"start": clock.in_market_zone(start), "stop": clock.in_market_zone(stop)}
+    return spark.sql(ROWS_IN_SPAN_SQL, span)
+
+
+def _store_with(spark: SparkSession, data_dir: str, *bar_tables: Table) -> Store:
+    """Return a new store that holds all trades and these bar tables."""
+    store = Store.scratch(spark)
+    create_bar_tables(store, bar_tables)
+    with store.transaction() as change:
+        append_trades(change, read_trades(spark, data_dir))
+    return store

@@ -6,7 +6,7 @@ import datetime as dt
 
 from barsmith.functions.labels import VENUES, Enumeration
 from barsmith.functions.rules import STANDARD_RULES, Rules
-from barsmith.plans.bar_tables import bar_steps
+from barsmith.plans.bar_tables import put_in_force
 from barsmith.plans.compaction import compact
 from barsmith.plans.ingest import TradeLoader, load_ticker_files
 from barsmith.storage import tables
@@ -14,11 +14,13 @@ from barsmith.storage.files import Folder
 from barsmith.storage.store import Store
 
 
-def reset(store: Store) -> None:
-    """Empty the tickers, trades and bar tables, and forget which files were loaded."""
+def reset(store: Store, rules: Rules = STANDARD_RULES, consolidated: bool = False) -> None:
+    """Drop and recreate the tickers, trades and bar tables, and forget which files were loaded."""
+    bar_tables = tables.ALL_BARS if consolidated else tables.LIVE_BARS
     with store.transaction() as change:
-        for table in (*tables.MARKET_DATA, *tables.LOAD_RECORDS):
-            change.drop(table)
+        change.drop(*tables.MARKET_DATA, *tables.LOAD_RECORDS)
+        change.create(tables.TICKERS, tables.TRADES, *bar_tables)
+        put_in_force(change, rules)
 
 
 def rebuild(
@@ -38,8 +40,7 @@ def rebuild(
     for path in (trade_path, ticker_path):
         if not Folder(store.spark, path).exists(""):
             raise FileNotFoundError(path)
-    steps = bar_steps(consolidated, rules)
-    reset(store)
+    reset(store, rules, consolidated)
     load_ticker_files(store, ticker_path)
-    TradeLoader(store, trade_path, cutoff, venues, rules, derive=steps).backfill()
+    TradeLoader(store, trade_path, cutoff, venues).backfill()
     compact(store, tables.MARKET_DATA)

@@ -1,4 +1,4 @@
-"""Reading the stored tables: by date range from Python, or by name from SQL."""
+"""Reading the stored tables: whole or for a span of time, from Python or from SQL."""
 
 from __future__ import annotations
 
@@ -8,38 +8,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import clock
-from barsmith.functions.rules import STANDARD_RULES, Rules, register_sql_functions
+from barsmith.functions.rules import register_sql_functions
 from barsmith.operators import bars
+from barsmith.plans.bar_tables import rules_in_force
 from barsmith.storage import tables
-from barsmith.storage.store import Store, Table
+from barsmith.storage.store import Partitions, Store, Table
 
+# The partition that holds the New York date {0}.
+_PARTITION_SQL = {"day": "{0}", "month": "year({0}) * 100 + month({0})", "year": "year({0})"}
 
-def bars_between(store: Store, table: Table, first: dt.date, last: dt.date) -> DataFrame:
-    """Return the priced bars of a range of New York days, reading only its partitions."""
+
+def read_bars(store: Store, table: Table, partitions: Partitions = None) -> DataFrame:
+    """Return a table's priced bars with their New York `day`, as all the analytics take them."""
+    stored = store.read(table, partitions)
+    return stored.where(bars.is_priced()).withColumn("day", tables.bar_day())
+
+
+def read_between(store: Store, table: Table, start: dt.datetime, stop: dt.datetime) -> DataFrame:
+    """Return the trades or bars from `start` up to `stop`, opening only that span's partitions.
+
+    Times without a zone are New York's. A bar counts by its start.
+    """
+    first, last = clock.in_market_zone(start).date(), clock.in_market_zone(stop).date()
     days = (first + dt.timedelta(offset) for offset in range((last - first).days + 1))
-    start, end = (clock.day_start(F.lit(day)) for day in (first, last + dt.timedelta(1)))
-    stored = store.read(table, tables.partitions_holding(table, days))
-    in_range = (F.col("time") >= start) & (F.col("time") < end)
-    return bars.publish(stored.where(in_range & bars.is_priced()))
+    partitions, bounds = tables.partitions_holding(table, days), map(clock.epoch_ns, (start, stop))
+    if table is tables.TRADES:
+        rows, time, (low, high) = store.read(table, partitions), F.col("time_ns"), bounds
+    else:
+        rows, time = read_bars(store, table, partitions), F.col("time")
+        low, high = (clock.timestamp_of(F.lit(bound)) for bound in bounds)
+    return rows.where((time >= low) & (time < high))
 
 
-def register_views(store: Store, rules: Rules = STANDARD_RULES) -> None:
-    """Make the tables, as of now, and the rule functions available to the session's SQL.
+def register_views(store: Store) -> None:
+    """Make the tables, as of now, and the store's rules available to the session's SQL.
 
-    Trades also get their three times as timestamps, and tickers their date as `time`. A filter on a
-    view's partition column (`day`, `month` or `year`) skips the other partitions.
+    Trades and bars all have `time`, `time_ns` and `day`. For each of them there is also a table
+    function such as `trades_between(start, stop)`, which takes two timestamps and reads only the
+    partitions of that span.
     """
-    snapshot = store.snapshot()
-    times = ("time", "time_participant", "time_trf")
     for table in (*tables.MARKET_DATA, *tables.LOAD_RECORDS, tables.EXCHANGES):
-        rows = snapshot.read(table)
-        if table is tables.TRADES:
-            rows = rows.withColumns({at: clock.timestamp_of(F.col(f"{at}_ns")) for at in times})
-        if table is tables.TICKERS:
-            rows = rows.withColumn("time", F.col("snapshot_date"))
-        if table in tables.LIVE_BARS + tables.CONSOLIDATED_BARS:
-            rows = rows.select("ticker", "time", *bars.MEASURES, table.partition_by)
-        if table in tables.CONSOLIDATED_BARS:
-            rows = rows.where(bars.is_priced()).withColumnRenamed("count", "n")
-        rows.createOrReplaceTempView(table.name)
-    register_sql_functions(store.spark, rules)
+        _view(store, table).createOrReplaceTempView(table.name)
+    for table in (tables.TRADES, *tables.ALL_BARS):
+        store.spark.sql(_span_function(table))
+    register_sql_functions(store.spark, rules_in_force(store))
+
+
+def _view(store: Store, table: Table) -> DataFrame:
+    if table in tables.ALL_BARS:
+        time_ns = (F.unix_micros("time") * 1000).alias("time_ns")
+        shown = ("ticker", "time", *bars.MEASURES, time_ns, "day", table.partition_by)
+        rows = read_bars(store, table).select(*shown)
+        return rows.withColumnRenamed("count", "n") if table in tables.CONSOLIDATED_BARS else rows
+    rows = store.read(table)
+    if table is tables.TRADES:
+        times = ("time", "time_participant", "time_trf")
+        return rows.withColumns({at: clock.timestamp_of(F.col(f"{at}_ns")) for at in times})
+    return rows.withColumn("time", F.col("snapshot_date")) if table is tables.TICKERS else rows
+
+
+def _span_function(table: Table) -> str:
+    def partition_at(instant: str) -> str:
+        local_seconds = f"unix_seconds(from_utc_timestamp({instant}, '{clock.MARKET_ZONE}'))"
+        day = f"date_from_unix_date(int(floor({local_seconds} / {clock.DAY_SECONDS})))"
+        return _PARTITION_SQL[table.partition_by].format(day)
+
+    first, last = partition_at("start"), partition_at("timestamp_micros(unix_micros(stop) - 1)")
+    # Each table is filtered on the column that it stores, so that the filter reaches the files.
+    in_span = "time >= start AND time < stop"
+    if table is tables.TRADES:
+        in_span = "time_ns >= unix_micros(start) * 1000 AND time_ns < unix_micros(stop) * 1000"
+    return f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {table.name}_between(start TIMESTAMP, stop TIMESTAMP)
+        RETURNS TABLE RETURN SELECT * FROM {table.name}
+        WHERE {table.partition_by} >= {first} AND {table.partition_by} <= {last} AND {in_span}"""

@@ -109,7 +109,7 @@ def rebuild_corrected_tape(store: Store, trades: DataFrame) -> DataFrame:
     with store.transaction() as change:
         tape = change.replace(RESOLVED_TRADES, resolve_corrections(trades)).rows()
         change.replace(CORRECTED_DAILY_BARS, bars.daily_bars(tape))
-    outcomes = tape.groupBy("ticker", "day").agg(
+    outcomes = store.read(RESOLVED_TRADES).groupBy("ticker", "day").agg(
         F.sum("reports").alias("reports"),
         *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
     )

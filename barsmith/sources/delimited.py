@@ -43,26 +43,27 @@ class FileFormat:
     unquote: Conversion = unchanged
     needs_date: bool = False
 
-    def parse(self, files: TextFiles) -> DataFrame:
+    def parse(self, files: TextFiles, every_line: bool = False) -> DataFrame:
         """Return a row per non-empty data line, with its `file_date` and a column per field.
 
         `reason` is null for a valid line. Otherwise it is `file_name`, `field_count` or the name
-        of the first invalid field, and `line` keeps the text.
+        of the first invalid field, and `line` keeps the text. With `every_line`, headers and empty
+        lines give rows too.
         """
         texts = {f"{field.name}_text": self._text(field) for field in self.fields}
         values = {field.name: field.parse(F.col(f"{field.name}_text")) for field in self.fields}
         faults = [F.when(_is_invalid(field), field.name) for field in self.fields]
         apart = {"reason": _compiled_apart(F.col("reason"))}
         return (
-            self._bind(files)
+            self._bind(files, every_line)
             .withColumns(texts | apart)
             .withColumns(values | apart)
             .withColumn("reason", F.coalesce("reason", *faults))
             .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-            .select("file_name", "file_date", "line_no", "line", "reason", *values)
+            .select(*files.lines.columns, "file_date", "reason", *values)
         )
 
-    def _bind(self, files: TextFiles) -> DataFrame:
+    def _bind(self, files: TextFiles, every_line: bool) -> DataFrame:
         """Split each data line, and attach where its file's header puts each declared field."""
         names = F.transform(self.split(F.col("line")), lambda name: self.unquote(name))
         positions = [
@@ -80,7 +81,7 @@ class FileFormat:
         miscounted = F.size("fields") != F.col("width")
         return (
             files.lines.join(broadcast_if_small(headers), "file_name")
-            .where("line_no > header_no AND line <> ''")
+            .where("true" if every_line else "line_no > header_no AND line <> ''")
             .withColumn("fields", self.split(F.col("line")))
             .withColumn("reason", F.when(undated, "file_name").when(miscounted, "field_count"))
         )
@@ -92,7 +93,7 @@ class FileFormat:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """Keep the valid rows of `FileFormat.parse`."""
-    return parsed.where("reason IS NULL").drop("line_no", "line", "reason")
+    return filter_in_place(parsed, F.col("reason").isNull()).drop("line_no", "line", "reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

@@ -6,19 +6,23 @@ lines, so it can neither follow headers that drift nor say where a bad line is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.numbers import floor_div
-from barsmith.functions.parsing import has_open_quote
-from barsmith.operators.slices import Sliced, so_far
+from barsmith.functions.parsing import closes_quoted_field, has_open_quote, opens_quoted_field
+from barsmith.operators.slices import so_far
 from barsmith.operators.small import broadcast_if_small
-from barsmith.storage.files import Folder, batched_listing, literal_path
+from barsmith.sources import compression
+from barsmith.storage.files import Folder, arrow_location, batched_listing, literal_path
+from barsmith.workspace import ship_with_tasks
 
-_LINES_PER_SLICE = 100_000
+# A quote that stays open for longer is taken for a stray one, and its lines are judged singly.
+MAX_RECORD_LINES = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,82 +39,114 @@ class TextFiles:
         return cls(lines, lines.join(broadcast_if_small(first), ["file_name", "line_no"], "semi"))
 
 
-def scan_text(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataFrame:
-    """Scan files for `numbered_lines`. Compressed ones are known by extension, such as `.zst`."""
-    paths = [literal_path(f"{folder.path}/{name}") for name in names]
-    with batched_listing(spark):
-        return with_file_position(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
+def scan_files(spark: SparkSession, folder: Folder, names: Sequence[str]) -> TextFiles:
+    """Scan files, decompressing each according to its first bytes, whatever its extension.
 
-
-def with_file_position(text: DataFrame) -> DataFrame:
-    """Note on each line of a batch or streaming text scan which file and split it came from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
+    The headers are read apart, so that lines can be parsed as they are scanned. Until `numbered`
+    is applied, `line_no` only rises by one from line to line within each `split` of a file.
+    """
+    headers, plain, misnamed = [], [], []
+    for name in names:
+        with folder.open(name) as stream:
+            codec = compression.codec_of(stream)
+            header = compression.decompressed(stream).readline()
+        headers.append(header.decode("utf-8-sig", "replace").removesuffix("\n").removesuffix("\r"))
+        (plain if codec == compression.codec_named_by(name) else misnamed).append(name)
+
+    readers = ((_scan_by_extension, plain), (_scan_by_content, misnamed))
+    text = reduce(DataFrame.union, (read(spark, folder, some) for read, some in readers if some))
+    first_lines = spark.createDataFrame(pa.table({"file_name": names, "line": headers}))
+    return TextFiles(
+        text.withColumn("line_no", F.monotonically_increasing_id()),
+        first_lines.withColumn("line_no", F.lit(1)),
     )
 
 
-def name_in(folder: Folder, path: Column) -> Column:
-    """Turn the URI that a scan reports into the file's path relative to `folder`."""
-    relative = F.regexp_replace(path, rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth}}}/", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+def numbered(stored: DataFrame) -> DataFrame:
+    """Count `line_no` from 1 in each file, given a stored row for every line of `scan_files`.
 
-
-def numbered_lines(text: DataFrame, folder: Folder, stage: Callable[..., DataFrame]) -> TextFiles:
-    """Number scanned lines from 1 within each file. `stage` writes rows out and reads them back.
-
-    A compressed file can only be read by one task. That task merely copies the lines into small
-    Parquet files, and the far costlier parsing then spreads over the cluster. A task numbers its
-    rows consecutively, so one offset per split turns those numbers into line numbers without
-    sorting or shuffling a line.
+    One offset per split does that without sorting or shuffling a line.
     """
-    positioned = text.withColumn("row_id", F.monotonically_increasing_id())
-    landed = stage(positioned, maxRecordsPerFile=str(_LINES_PER_SLICE))
-    splits = landed.groupBy("path", "split").agg(
-        F.max("row_id").alias("last_id"), F.count("*").alias("line_count")
-    )
-    last_line_no = F.sum("line_count").over(so_far(Window.partitionBy("path").orderBy("split")))
-    offsets = splits.select(
-        "path",
-        "split",
-        name_in(folder, F.col("path")).alias("file_name"),
-        (last_line_no - F.col("last_id")).alias("offset"),
-    )
-    lines = landed.join(broadcast_if_small(offsets), ["path", "split"]).select(
-        "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line"
+    splits = stored.groupBy("file_name", "split").agg(
+        F.max("line_no").alias("last"), F.count("*").alias("lines")
     )
-    return TextFiles(lines, lines.where("line_no = 1"))
+    last_line_no = F.sum("lines").over(so_far(Window.partitionBy("file_name").orderBy("split")))
+    offsets = splits.select("file_name", "split", (last_line_no - F.col("last")).alias("offset"))
+    shifted = stored.join(broadcast_if_small(offsets), ["file_name", "split"])
+    return shifted.withColumn("line_no", F.col("line_no") + F.col("offset")).drop("split", "offset")
 
 
-def join_quoted_lines(files: TextFiles, lines_per_slice: int = _LINES_PER_SLICE) -> TextFiles:
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Put CSV records that span lines back together, under the number of their first line.
 
-    Lines with an odd number of quotes alternately open and close such a record, so counting them
-    tells every line which record it is in. A quote that is never closed joins nothing, so it costs
-    its own line and not the rest of the file.
+    The spans are found from the few lines with an odd number of quotes, and only lines within a
+    span are regrouped. A quote opens a field only at the start of one, and only if the next such
+    line closes it, so a stray quote costs its own line and no other.
     """
-    marked = files.lines.withColumns(
-        {
-            "toggles": has_open_quote(F.col("line")).cast("int"),
-            "slice": floor_div(F.col("line_no"), lines_per_slice),
-        }
-    )
-    toggles, toggled = F.col("toggles"), F.col("toggles_before")
-    counted = Sliced(marked, ["file_name"], ["line_no"]).with_sums(toggles=toggles)
-    pair = floor_div(toggled, 2)
-    is_closed = pair < floor_div(F.col("toggles_overall"), 2)
-    spans_lines = is_closed & ((toggles == 1) | (toggled.bitwiseAND(1) == 1))
-    record = F.when(spans_lines, -pair).otherwise(F.col("line_no"))
+    spans = _quoted_spans(lines).withColumn("line_no", F.explode(F.sequence("first", "line_no")))
+    marked = lines.join(broadcast_if_small(spans), ["file_name", "line_no"], "left")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    records = counted.groupBy("file_name", record.alias("record")).agg(
-        F.min("line_no").alias("line_no"), F.array_join(pieces["line"], "\n").alias("line")
+    joined = (
+        marked.where(F.col("first").isNotNull())
+        .groupBy("file_name", "first")
+        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+        .withColumnRenamed("first", "line_no")
     )
-    return replace(files, lines=records.drop("record"))
+    return marked.where(F.col("first").isNull()).drop("first").unionByName(joined)
 
 
-def without_carriage_returns(files: TextFiles) -> TextFiles:
+def without_carriage_returns(lines: DataFrame) -> DataFrame:
     """Remove what Windows line endings leave at the end of each record."""
     line = F.col("line")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return TextFiles(files.lines.withColumn("line", bare), files.headers.withColumn("line", bare))
+    return lines.withColumn("line", bare)
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """Return the `first` and last `line_no` of each record that has several lines."""
+    line, in_order = F.col("line"), Window.partitionBy("file_name").orderBy("line_no")
+    odd = lines.where(has_open_quote(line)).select(
+        "file_name",
+        "line_no",
+        opens_quoted_field(line).alias("opens"),
+        closes_quoted_field(line).alias("closes"),
+        F.row_number().over(in_order).alias("place"),
+    )
+    # A line that could both open and close a field flips the state; any other line sets it.
+    setting = F.when(~(F.col("opens") & F.col("closes")), F.expr("place - int(opens)"))
+    outside_at = F.coalesce(F.last(setting, ignorenulls=True).over(so_far(in_order)), F.lit(0))
+    opened = F.when((F.col("place") - outside_at) % 2 == 1, F.col("line_no"))
+    paired = odd.withColumn("opened", opened).withColumn("first", F.lag("opened").over(in_order))
+    is_record = F.col("closes") & (F.col("line_no") - F.col("first") < MAX_RECORD_LINES)
+    return paired.where(is_record).select("file_name", "first", "line_no")
+
+
+def _scan_by_extension(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataFrame:
+    paths = [literal_path(f"{folder.path}/{name}") for name in names]
+    with batched_listing(spark):
+        text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return text.select(
+        _name_in(folder, F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+
+
+def _scan_by_content(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataFrame:
+    """Stream each file through a task of its own, since Spark knows codecs by extension only."""
+    ship_with_tasks(compression.__name__)
+    read = partial(compression.read_lines, *arrow_location(folder.path), list(names))
+    text = spark.range(len(names), numPartitions=len(names)).mapInArrow(
+        read, "file_name string, line binary"
+    )
+    return text.selectExpr("file_name", "0L AS split", "string(line) AS line")
+
+
+def _name_in(folder: Folder, uri: Column) -> Column:
+    """Turn the URI that a scan reports into the file's path relative to `folder`."""
+    name = F.substr(uri, F.lit(len(folder.uri) + 2))
+    return (
+        F.when(~uri.startswith(folder.uri), F.raise_error(f"a file lies outside {folder.uri}"))
+        .when(uri.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+        .otherwise(name)
+    )

@@ -39,9 +39,11 @@ def trade_format(venues: Enumeration = VENUES) -> FileFormat:
     return FileFormat(fields, file_date=_file_date_column, split=parsing.pipe_fields)
 
 
-def parse_trades(files: TextFiles, venues: Enumeration = VENUES) -> DataFrame:
+def parse_trades(
+    files: TextFiles, venues: Enumeration = VENUES, every_line: bool = False
+) -> DataFrame:
     """Type and check trade lines; see `FileFormat.parse`. Times get the suffix `_ns`."""
-    parsed = trade_format(venues).parse(files)
+    parsed = trade_format(venues).parse(files, every_line)
     return parsed.withColumnsRenamed({name: f"{name}_ns" for name in _TIME_FIELDS})
 
 
@@ -54,10 +56,5 @@ def file_date(file_name: str) -> dt.date | None:
         return None
 
 
-def is_due(file_name: Column, cutoff: dt.date) -> Column:
-    """Tell whether a file is dated on or before the cutoff."""
-    return _file_date_column(file_name) <= F.lit(cutoff)
-
-
 def _file_date_column(file_name: Column) -> Column:
     return parsing.iso_date(F.substring(F.substring_index(file_name, "/", -1), 1, 10))

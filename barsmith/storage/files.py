@@ -1,13 +1,15 @@
-"""Folder listings and small text files on any file system that Spark can reach."""
+"""Listing, opening and moving files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import io
 import re
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -36,6 +38,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Translate a `Folder.path` for PyArrow, by which Python tasks reach files."""
+    if path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder, whose contents are named by paths relative to it."""
 
@@ -45,7 +54,7 @@ class Folder:
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         qualified = self._system.makeQualified(root)
         self.path: str = qualified.toString()
-        self.depth: int = qualified.depth()
+        self.uri: str = self._hadoop_path(self.path).toUri().toString().rstrip("/")
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
@@ -55,11 +64,11 @@ class Folder:
         full_pattern = self._hadoop_path(f"{literal_path(self.path)}/{pattern}")
         return sorted(self._name_of(entry) for entry in self._system.globStatus(full_pattern) or [])
 
-    def files(self) -> list[str]:
-        """Return every file below the folder, at any depth."""
-        if not self.exists(""):
-            raise FileNotFoundError(self.path)
-        found, pending = [], [self._locate("")]
+    def files(self, below: str = "") -> list[str]:
+        """Return every file in the folder, or in one of its subfolders, at any depth."""
+        if not self.exists(below):
+            raise FileNotFoundError(f"{self.path}/{below}")
+        found, pending = [], [self._locate(below)]
         while pending:
             for entry in self._system.listStatus(pending.pop()):
                 if entry.isDirectory():
@@ -68,35 +77,78 @@ class Folder:
                     found.append(self._name_of(entry))
         return sorted(found)
 
+    def open(self, name: str) -> io.BufferedReader:
+        return io.BufferedReader(_HadoopInput(self._system.open(self._locate(name))))
+
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._locate(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with self.open(name) as stream:
+            return stream.read().decode()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a complete file appear under `name`. Return False if the name is taken."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a complete file appear under a new name."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._system.rename(draft, self._locate(name))
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Move a file or subfolder to an unused name. One that is gone has been moved already."""
+        source, target = self._locate(name), self._locate(new_name)
+        if not self._system.exists(source):
+            return
+        if self._system.exists(target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._system.exists(parent := target.getParent()):
+            self._system.mkdirs(parent)
+        if not self._system.rename(source, target):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
+    def new_subfolder(self, purpose: str) -> str:
+        """Create a subfolder under a fresh name, and return the name."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._locate(name))
+        return name
+
+    def delete(self, name: str) -> None:
+        """Delete a file or subfolder that the caller itself created."""
+        self._system.delete(self._locate(name), True)
 
     @contextmanager
     def temporary_subfolder(self, purpose: str) -> Iterator[str]:
         """Create a subfolder under a fresh name, and delete it when the block ends."""
-        name = f"{purpose}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._locate(name))
+        name = self.new_subfolder(purpose)
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._system.delete(self._locate(name), True)
+            self.delete(name)
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
     def _name_of(self, entry) -> str:
         return entry.getPath().toString()[len(self.path) + 1 :]
+
+
+class _HadoopInput(io.RawIOBase):
+    """A Java input stream as a Python one."""
+
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def readall(self) -> bytes:
+        return bytes(self._stream.readAllBytes())
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()

@@ -1,51 +1,38 @@
-"""Partitioned tables under one folder, changed all at once or not at all.
+"""Partitioned tables in plain folders, changed all at once or not at all.
 
-Spark writes every batch of rows to a new *fragment* and never touches it again:
+    <root>/<table>/<partition column>=<value>/part-*.parquet
 
-    <root>/<table>/fragment=<id>/<partition column>=<value>/part-*.parquet
-
-A small JSON manifest names the fragments that make up each partition. A job writes its fragments
-first and then publishes the next manifest with one rename. A job that stops halfway therefore
-leaves no visible trace, and a reader keeps a consistent view for as long as it runs. Nothing is
-deleted here; `Store.unused_folders` tells a retention job what it may remove.
+A table's folder holds its current rows and nothing else, so any tool can read it. The files that
+one write adds to a partition are a *fragment*. See `commits` for how a change survives a crash.
 """
 
 from __future__ import annotations
 
-import json
-import threading
-import uuid
+import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import cached_property
-from pathlib import PurePosixPath
+from posixpath import dirname
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsmith.operators.small import calendar_values
+from barsmith.storage.commits import Commit, CommitRecord
 from barsmith.storage.files import Folder, batched_listing, literal_path
 from barsmith.workspace import new_folder, temporary_table
 
-# Partition value, as text, to the fragments that hold its rows. Unpartitioned tables use "".
-Layout = dict[str, list[str]]
-
-_CLUSTERED = "clustered"
 _CONCURRENT_WRITES = 4
-_PUBLISH_LOCK = threading.Lock()
-
+# Without the numbers of its task and of the file, a file's name is that of its fragment.
+_FILE_NUMBERS = re.compile(r"part-\d+|[.-]c\d+\..*")
 
-class ConcurrentChange(RuntimeError):
-    """Another job changed a table while this one was writing it. Nothing was committed."""
-
-
-def is_clustered(fragment: str) -> bool:
-    """Tell whether a fragment's files cover separate ranges of the sort key."""
-    return fragment.startswith(_CLUSTERED)
+Partitions = Iterable[object] | None
 
 
 @dataclass(frozen=True)
@@ -83,232 +70,218 @@ class Table:
         return rows.selectExpr(*declared, *extra)
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """The tables as one manifest lists them."""
-
-    spark: SparkSession
-    root: str
-    version: int
-    tables: dict[str, Layout]
-    progress: dict[str, int]
-
-    def layout(self, table: Table, partitions: Iterable[object] | None = None) -> Layout:
-        layout = self.tables.get(table.name, {})
-        if partitions is None:
-            return layout
-        return {value: layout[value] for value in map(str, partitions) if value in layout}
-
-    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
-        """Read a table, or some partitions of it. Only fragmented partitions pay for a merge."""
-        layout = self.layout(table, partitions)
-        fragmented = {value for value, fragments in layout.items() if len(fragments) > 1}
-        if not (table.merge and fragmented):
-            return self.read_unmerged(table, layout)
-        merged = table.conform(table.merge(self.read_unmerged(table, fragmented)))
-        whole = layout.keys() - fragmented
-        return merged.unionByName(self.read_unmerged(table, whole)) if whole else merged
-
-    def read_unmerged(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
-        """Read the rows as they lie in the fragments."""
-        return _scan(self.spark, self.root, table, self.layout(table, partitions))
-
-    def folders(self, table: Table, partitions: Iterable[object] | None = None) -> list[str]:
-        """Return the folders that hold the table's files, for readers outside this package."""
-        return _folders(self.root, table, self.layout(table, partitions))
-
-    def unclustered(self, table: Table) -> list[str]:
-        """Return the partitions that are not yet one run of files in sort order."""
-        return sorted(
-            value
-            for value, fragments in self.layout(table).items()
-            if len(fragments) > 1 or not is_clustered(fragments[0])
-        )
-
-    def has_applied(self, job: str, step: int = 0) -> bool:
-        """Tell whether a committed transaction recorded this step of `job`, or a later one."""
-        return self.progress.get(job, -1) >= step
-
-
 class Store:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    A DataFrame that `read` returned is good until a commit replaces the files under it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.path
-        manifests = self.folder.glob("_manifests/*.json")
-        self._known_version = int(PurePosixPath(manifests[-1]).stem) if manifests else 0
+        self.commits = CommitRecord(self.folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """Return an empty store in the session's shared working folder."""
         return cls(spark, new_folder(spark, "store"))
 
-    def snapshot(self) -> Snapshot:
-        """Return the latest committed state."""
-        version = self._known_version
-        while self.folder.exists(_manifest_name(version + 1)):
-            version += 1
-        self._known_version = version
-        if version == 0:
-            return Snapshot(self.spark, self.root, 0, tables={}, progress={})
-        manifest = json.loads(self.folder.read_text(_manifest_name(version)))
-        return Snapshot(self.spark, self.root, version, **manifest)
+    def path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
+    def has(self, table: Table) -> bool:
+        """Tell whether the table was created or written, and not dropped since."""
+        return table.name in self.commits.latest().tables
+
+    def noted(self, key: str, default: Any = None) -> Any:
+        """Return what a committed transaction last noted under `key`."""
+        return self.commits.latest().notes.get(key, default)
 
-    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
-        return self.snapshot().read(table, partitions)
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
+        """Read a table, or some partitions of it. Only fragmented partitions pay for a merge."""
+        if not table.merge:
+            return self.read_unmerged(table, partitions)
+        counts = self.fragments(table, partitions)
+        whole = {value for value, count in counts.items() if count == 1}
+        if whole == counts.keys():
+            return self.read_unmerged(table, whole)
+        merged = table.conform(table.merge(self.read_unmerged(table, counts.keys() - whole)))
+        return merged.unionByName(self.read_unmerged(table, whole)) if whole else merged
+
+    def read_unmerged(self, table: Table, partitions: Partitions = None) -> DataFrame:
+        """Read the rows as they lie in the files."""
+        return _scan(self, table, table.name, self._folders(table, partitions))
+
+    def files(self, table: Table, partitions: Partitions = None) -> list[str]:
+        """Return the table's files, relative to the root."""
+        return [name for at in self._folders(table, partitions) for name in _data_files(self, at)]
+
+    def fragments(self, table: Table, partitions: Partitions = None) -> Counter[str]:
+        """Count the fragments by partition value. An unpartitioned table has the value ""."""
+        distinct = {_FILE_NUMBERS.sub("", name) for name in self.files(table, partitions)}
+        return Counter(dirname(name).partition("=")[2] for name in distinct)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes and publish them together if the block ends without an error."""
-        with ExitStack() as staged, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            change = Transaction(self, pool, staged)
-            yield change
-            change.commit()
+        staging = self.folder.new_subfolder("_staging/change")
+        try:
+            with ExitStack() as staged, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+                change = Transaction(self, staging, pool, staged)
+                yield change
+                change.commit()
+        finally:
+            if self.commits.latest().staging != staging:
+                self.folder.delete(staging)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a whole table and return it as stored."""
         with self.transaction() as change:
             change.replace(table, rows)
-        return self.read(table)
+        return self.read_unmerged(table)
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """List replaced and abandoned folders. They may be deleted while no job is running."""
-        on_disk = {f"{self.root}/{name}" for name in self.folder.glob(_pattern(table, ""))}
-        return sorted(on_disk - set(self.snapshot().folders(table)))
+    def _folders(self, table: Table, partitions: Partitions) -> list[str]:
+        if not self.has(table):
+            return []
+        if partitions is None or not table.partition_by:
+            return self.folder.glob(literal_path(table.name))
+        prefix = f"{table.name}/{table.partition_by}="
+        present = self.folder.glob(f"{literal_path(prefix)}*")
+        return sorted({f"{prefix}{value}" for value in partitions}.intersection(present))
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows on their way into new fragments."""
+    """Rows on their way into a staging folder."""
 
     store: Store
     table: Table
-    layout: Future[Layout]
+    folder: str
+    files: Future[list[str]]
 
     def rows(self) -> DataFrame:
-        """Wait for the write and read it back, so that a later step need not compute it again."""
-        return _scan(self.store.spark, self.store.root, self.table, self.layout.result())
+        """Wait for the write and read it back, for use within the same transaction."""
+        self.files.result()
+        return _scan(self.store, self.table, self.folder, [self.folder]).drop("fragment")
+
+    def destinations(self) -> dict[str, str]:
+        """Wait for the write, and tell where in the table each of its files belongs."""
+        return {
+            name: self.table.name + re.sub("fragment=([^/]*)/", r"\1-", name[len(self.folder) :])
+            for name in self.files.result()
+        }
 
 
 class Transaction:
-    """Changes to one or more tables. Their Spark jobs run side by side."""
+    """Changes to one or more tables. Their Spark jobs run side by side.
+
+    Until the commit, `store` shows the tables as they were before.
+    """
 
-    def __init__(self, store: Store, pool: ThreadPoolExecutor, staged: ExitStack):
-        self.before = store.snapshot()
-        self._store = store
+    def __init__(self, store: Store, staging: str, pool: ThreadPoolExecutor, staged: ExitStack):
+        self.store = store
+        self._staging = staging
         self._pool = pool
         self._staged = staged
-        self._changed: dict[str, Layout] = {}
+        self._before = store.commits.latest()
+        self._tables = set(self._before.tables)
+        self._notes = dict(self._before.notes)
+        self._leaving: list[str] = []
         self._writes: list[Write] = []
-        self._progress: dict[str, int] = {}
 
     def append(self, table: Table, rows: DataFrame, fragment_by: str | None = None) -> Write:
         """Add rows as one fragment, or as one per value of a date or number column."""
         return self._write(table, rows, fragment_by, clustered=False)
 
     def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Iterable[object] | None = None,
-        clustered: bool = False,
+        self, table: Table, rows: DataFrame, partitions: Partitions = None, clustered: bool = False
     ) -> Write:
         """Put rows in place of the given partitions, or of the whole table.
 
         Every file is sorted. If `clustered`, the files also cover separate ranges of the sort key,
         which costs a sampling pass and lets a reader of one ticker skip most files.
         """
-        self.drop(table, partitions)
+        self._leaving += self.store.files(table, partitions)
         return self._write(table, rows, None, clustered)
 
-    def rewrite(self, table: Table, fragments: Layout) -> None:
-        """Put the rows of some fragments, merged and clustered, in their place."""
-        if not fragments:
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Merge rows into a partitioned table by its sort key, rewriting only the files they hit.
+
+        In a table without `merge`, a new row takes the place of the stored one.
+        """
+        rows, keys = self.stage(table.conform(rows)), list(table.sort_by)
+        self.create(table)
+        if not (partitions := calendar_values(rows, table.partition_by)):
             return
-        kept = self._changed_layout(table)
-        for value, replaced in fragments.items():
-            kept[value] = [fragment for fragment in kept[value] if fragment not in replaced]
-        rows = _scan(self._store.spark, self._store.root, table, fragments)
-        self._write(table, table.merge(rows) if table.merge else rows, None, clustered=True)
-
-    def drop(self, table: Table, partitions: Iterable[object] | None = None) -> None:
-        """Empty the given partitions, or the whole table."""
-        kept = self._changed_layout(table)
-        for value in list(kept if partitions is None else partitions):
-            kept.pop(str(value), None)
-
-    def record(self, job: str, step: int = 0) -> None:
-        """Note with this commit that `job` has finished `step`; see `Snapshot.has_applied`."""
-        if self.before.has_applied(job, step):
-            raise ConcurrentChange(f"step {step} of {job} was applied by another run")
-        self._progress[job] = step
+        file = F.substring_index(F.input_file_name(), "/", -2).alias("file")
+        stored = self.store.read_unmerged(table, partitions).select(*keys, file)
+        hit = stored.join(rows, keys, "semi").select("file").distinct().collect()
+        files = [f"{table.name}/{row.file}" for row in hit]
+        old = _scan(self.store, table, table.name, files)
+        self._leaving += files
+        if table.merge:
+            self.append(table, table.merge(old.unionByName(rows)))
+        else:
+            self.append(table, old.join(rows, keys, "anti").unionByName(rows))
+
+    def create(self, *tables: Table) -> None:
+        self._tables.update(table.name for table in tables)
+
+    def drop(self, *tables: Table) -> None:
+        for table in tables:
+            self._leaving += self.store.files(table)
+            self._tables.discard(table.name)
+
+    def note(self, key: str, value: Any = True) -> None:
+        """Commit a small JSON value along with the tables, such as how far a job has come."""
+        self._notes[key] = value
 
     def stage(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute rows that several steps need once. They are removed when the transaction ends."""
         return self._staged.enter_context(temporary_table(rows, "staged", **options))
 
     def commit(self) -> None:
-        """Wait for the writes and publish them on top of other jobs' changes to other tables."""
+        """Wait for the writes, and publish the changes if there are any."""
+        entering, new_files = {}, []
         for write in self._writes:
-            layout = self._changed_layout(write.table)
-            for value, fragments in write.layout.result().items():
-                layout.setdefault(value, []).extend(fragments)
-        if not (self._changed or self._progress):
-            return
-        with _PUBLISH_LOCK:
-            latest = self._store.snapshot()
-            while not self._publish_after(latest):
-                tried, latest = latest, self._store.snapshot()
-                if latest.version == tried.version:
-                    raise OSError(f"could not publish a manifest in {self._store.root}")
-
-    def _changed_layout(self, table: Table) -> Layout:
-        """Return this transaction's own copy of a table's layout."""
-        if table.name not in self._changed:
-            self._changed[table.name] = deepcopy(self.before.layout(table))
-        return self._changed[table.name]
-
-    def _publish_after(self, latest: Snapshot) -> bool:
-        for name in self._changed:
-            if latest.tables.get(name) != self.before.tables.get(name):
-                raise ConcurrentChange(f"table {name} was changed by another job")
-        manifest = {
-            "tables": {**latest.tables, **self._changed},
-            "progress": {**latest.progress, **self._progress},
-        }
-        name = _manifest_name(latest.version + 1)
-        return self._store.folder.publish_text(name, json.dumps(manifest, sort_keys=True))
+            moves, name = write.destinations(), write.table.name
+            new_files += moves.values()
+            is_first = name not in entering.values() and not self.store.folder.exists(name)
+            as_a_whole = is_first and not any("fragment=" in each for each in moves)
+            entering |= {write.folder: name} if as_a_whole else moves
+        before, tables = self._before, sorted(self._tables)
+        if entering or self._leaving or (tables, self._notes) != (before.tables, before.notes):
+            leaving = [*self._leaving, before.file_name]
+            done = Commit(before.version + 1, tables, self._notes, self._staging, leaving, entering)
+            self.store.commits.publish(done, new_files)
 
     def _write(
         self, table: Table, rows: DataFrame, fragment_by: str | None, clustered: bool
     ) -> Write:
-        prefix = f"{_CLUSTERED if clustered else 'batch'}-{uuid.uuid4().hex[:16]}"
+        folder = f"{self._staging}/{len(self._writes)}"
         folder_columns = [table.partition_by] if table.partition_by else []
-        target = f"{self._store.root}/{table.name}"
         if fragment_by:
-            fragment = F.concat(F.lit(f"{prefix}-"), F.col(fragment_by).cast("string"))
+            fragment = F.concat_ws("-", F.lit("of"), F.col(fragment_by).cast("string"))
             rows = table.conform(rows.withColumn("fragment", fragment), "fragment")
-            folder_columns.insert(0, "fragment")
+            folder_columns.append("fragment")
         else:
             rows = table.conform(rows)
-            target = f"{target}/fragment={prefix}"
         writer = (
             _distribute(table, rows, folder_columns, clustered)
             .sortWithinPartitions(*folder_columns, *table.sort_by)
             .write.format(table.format)
             .options(**table.options)
             .partitionBy(*folder_columns)
-            .mode("append")
         )
 
         @inheritable_thread_target(rows.sparkSession)
-        def run() -> Layout:
-            writer.save(target)
-            return _parse_layout(self._store.folder.glob(_pattern(table, prefix)))
+        def run() -> list[str]:
+            writer.save(f"{self.store.root}/{folder}")
+            return _data_files(self.store, folder)
 
-        self._writes.append(Write(self._store, table, self._pool.submit(run)))
+        self.create(table)
+        self._writes.append(Write(self.store, table, folder, self._pool.submit(run)))
         return self._writes[-1]
 
 
@@ -325,38 +298,15 @@ def _distribute(
     return rows.repartitionByRange(*folder_columns, *table.sort_by, *tie_break)
 
 
-def _scan(spark: SparkSession, root: str, table: Table, layout: Layout) -> DataFrame:
-    paths = [literal_path(folder) for folder in _folders(root, table, layout)]
-    if not paths:
+def _scan(store: Store, table: Table, base: str, names: list[str]) -> DataFrame:
+    if not names:
         no_row = F.lit(None).cast(table.schema).alias("row")
-        return spark.range(1).select(no_row).select("row.*").limit(0)
-    reader = spark.read.format(table.format).schema(table.columns)
-    reader = reader.options(**table.options, basePath=f"{root}/{table.name}")
-    with batched_listing(spark):
-        return reader.load(paths).drop("fragment")
-
-
-def _folders(root: str, table: Table, layout: Layout) -> list[str]:
-    return sorted(
-        f"{root}/{table.name}/fragment={fragment}"
-        + (f"/{table.partition_by}={value}" if table.partition_by else "")
-        for value, fragments in layout.items()
-        for fragment in fragments
-    )
-
-
-def _pattern(table: Table, fragment_prefix: str) -> str:
-    partition = f"/{table.partition_by}=*" if table.partition_by else ""
-    return f"{table.name}/fragment={fragment_prefix}*{partition}"
-
-
-def _parse_layout(folders: list[str]) -> Layout:
-    layout: Layout = {}
-    for folder in folders:
-        fragment, *partition = (part.split("=", 1)[1] for part in folder.split("/")[1:])
-        layout.setdefault("".join(partition), []).append(fragment)
-    return layout
+        return store.spark.range(1).select(no_row).select("row.*").limit(0)
+    reader = store.spark.read.format(table.format).schema(table.columns)
+    reader = reader.options(**table.options, basePath=f"{store.root}/{base}")
+    with batched_listing(store.spark):
+        return reader.load([literal_path(f"{store.root}/{name}") for name in names])
 
 
-def _manifest_name(version: int) -> str:
-    return f"_manifests/{version:012d}.json"
+def _data_files(store: Store, folder: str) -> list[str]:
+    return [name for name in store.folder.files(folder) if "part-" in name.rpartition("/")[2]]

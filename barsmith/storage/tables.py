@@ -15,10 +15,12 @@ from barsmith.sources.datasets import SCHEMAS
 from barsmith.sources.exchanges import CSV_OPTIONS
 from barsmith.storage.store import Table
 
-# A bar's public columns, then the state that makes it mergeable.
-BAR_COLUMNS = """
+PUBLIC_BAR_COLUMNS = """
     ticker string, time timestamp, open double, high double, low double, close double,
-    volume bigint, vwap double, count bigint,
+    volume bigint, vwap double, count bigint"""
+
+# A bar's public columns, then the state that makes it mergeable.
+BAR_COLUMNS = f"""{PUBLIC_BAR_COLUMNS},
     open_ns bigint, open_sequence decimal(20,0), close_ns bigint, close_sequence decimal(20,0),
     total_size bigint, value_micros decimal(38,0), value_rest double"""
 
@@ -96,7 +98,8 @@ CONSOLIDATED_DAILY_BARS = bar_table("agg1d_cons", "year")
 
 LIVE_BARS = (MINUTE_BARS, DAILY_BARS, EXTENDED_DAILY_BARS)
 CONSOLIDATED_BARS = (CONSOLIDATED_MINUTE_BARS, CONSOLIDATED_DAILY_BARS)
-MARKET_DATA = (TICKERS, TRADES, *LIVE_BARS, *CONSOLIDATED_BARS)
+ALL_BARS = (*LIVE_BARS, *CONSOLIDATED_BARS)
+MARKET_DATA = (TICKERS, TRADES, *ALL_BARS)
 
 TRADE_QUARANTINE = _quarantine_table("trade_quarantine")
 TICKER_QUARANTINE = _quarantine_table("ticker_quarantine")

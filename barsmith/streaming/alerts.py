@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import clock
 from barsmith.operators import bars
-from barsmith.operators.small import calendar_values
 from barsmith.storage import tables
 from barsmith.storage.store import Store, Table, Transaction
 from barsmith.streaming.runner import PRINT_COLUMNS, StreamJob
+from barsmith.streaming.state import read_around
 
 WATCHED_MINUTES = tables.bar_table("swing_minutes", "day")
 
@@ -24,10 +24,10 @@ SWING_ALERTS = Table(
     "swing_alerts",
     columns="""
         ticker string, window_start timestamp, high double, low double, volume bigint,
-        vwap double, count bigint, month int""",
+        vwap double, count bigint, day date""",
     sort_by=("ticker", "window_start"),
-    partition_by="month",
-    partition_value=lambda: clock.month_key(clock.day_of(F.col("window_start"))),
+    partition_by="day",
+    partition_value=lambda: clock.day_of(F.col("window_start")),
 )
 
 
@@ -39,7 +39,7 @@ def swing_alert_job(window_minutes: int = 5, min_ratio: float = 1.05) -> StreamJ
 
 
 def read_alerts(store: Store) -> DataFrame:
-    return store.read(SWING_ALERTS).drop("month")
+    return store.read(SWING_ALERTS).drop("day")
 
 
 def _update_alerts(
@@ -50,20 +50,16 @@ def _update_alerts(
     change.append(WATCHED_MINUTES, new)
 
     nearby = new.select("ticker", _each_minute(-reach, reach).alias("time"))
-    days = calendar_values(nearby, tables.bar_day())
-    old = change.before.read_unmerged(WATCHED_MINUTES, days).join(nearby, nearby.columns, "semi")
+    stored = read_around(change.store, WATCHED_MINUTES, nearby.withColumn("day", tables.bar_day()))
+    old = stored.join(nearby, nearby.columns, "semi")
     minutes = new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
 
     keys = ["ticker", "window_start"]
     in_windows = minutes.withColumn("window_start", _each_minute(-reach, 0))
     windows = bars.merge(in_windows, keys, F.bool_or("is_new").alias("touched"))
     swinging = windows.where(F.col("touched") & (F.col("high") >= min_ratio * F.col("low")))
-    raised = change.stage(SWING_ALERTS.conform(swinging))
-
     # More trades can only widen a window's range, so an alert is updated but never withdrawn.
-    months = tables.partitions_holding(SWING_ALERTS, days)
-    standing = change.before.read(SWING_ALERTS, months).join(raised, keys, "anti")
-    change.replace(SWING_ALERTS, standing.unionByName(raised), months)
+    change.upsert(SWING_ALERTS, swinging)
 
 
 def _each_minute(first: int, last: int) -> Column:

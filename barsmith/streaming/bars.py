@@ -2,69 +2,80 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators import bars
-from barsmith.operators.small import calendar_values
-from barsmith.plans.bar_tables import append_consolidated_daily_bars, append_live_bars
+from barsmith.plans.bar_tables import append_bars
 from barsmith.storage import tables
 from barsmith.storage.store import Store, Table, Transaction
 from barsmith.streaming.runner import PRINT_COLUMNS, StreamJob
+from barsmith.streaming.state import read_around
 
-# Every revision carries the whole bar's state, so the feed is also the job's memory.
-BAR_FEED = Table(
-    "bar_feed",
-    columns=f"{tables.BAR_COLUMNS}, revision int, publication bigint, day date",
+# The job's memory: the whole state of each revision, by day.
+BAR_REVISIONS = Table(
+    "bar_revisions",
+    columns=f"{tables.BAR_COLUMNS}, revision int, day date",
     sort_by=("ticker", "time", "revision"),
     partition_by="day",
     partition_value=tables.bar_day,
 )
 
+# What subscribers read: one folder for each publication.
+BAR_FEED = Table(
+    "bar_feed",
+    columns=f"{tables.PUBLIC_BAR_COLUMNS}, revision int, publication bigint",
+    sort_by=("ticker", "time"),
+    partition_by="publication",
+)
+
 _PUBLICATIONS = "bar-feed-publications"
 
 
 def publish_revisions(change: Transaction, trades: DataFrame) -> None:
     """Append to the feed the new state of every minute bar that these trades touch."""
     keys = ["ticker", "time"]
-    publication = change.before.progress.get(_PUBLICATIONS, 0) + 1
-    unpublished = {"revision": F.lit(0), "publication": F.lit(publication)}
-    new = change.stage(BAR_FEED.conform(bars.minute_bars(trades).withColumns(unpublished)))
+    unpublished = bars.minute_bars(trades).withColumn("revision", F.lit(0))
+    new = change.stage(BAR_REVISIONS.conform(unpublished))
 
-    history = change.before.read(BAR_FEED, calendar_values(new, "day")).join(new, keys, "semi")
+    history = read_around(change.store, BAR_REVISIONS, new).join(new, keys, "semi")
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("revision"))
     current = history.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
     revised = bars.merge(
         current.drop("age").unionByName(new), keys, (F.max("revision") + 1).alias("revision")
     )
-    change.append(BAR_FEED, revised.withColumn("publication", F.lit(publication)))
-    change.record(_PUBLICATIONS, publication)
+    written = change.append(BAR_REVISIONS, revised).rows()
+    publication = change.store.noted(_PUBLICATIONS, 0) + 1
+    change.append(BAR_FEED, written.withColumn("publication", F.lit(publication)))
+    change.note(_PUBLICATIONS, publication)
 
 
 LIVE_BARS_JOB = StreamJob(
     "live-bars",
-    append_live_bars,
+    partial(append_bars, into=tables.LIVE_BARS),
     reads=(*PRINT_COLUMNS, "update_intraday", "update_day"),
     appends_to=tables.LIVE_BARS,
 )
 CONSOLIDATED_BARS_JOB = StreamJob(
     "consolidated-bars",
-    append_consolidated_daily_bars,
+    partial(append_bars, into=[tables.CONSOLIDATED_DAILY_BARS]),
     reads=(*PRINT_COLUMNS, "tape", "conditions"),
     appends_to=[tables.CONSOLIDATED_DAILY_BARS],
 )
 BAR_FEED_JOB = StreamJob(
-    "bar-feed", publish_revisions, reads=(*PRINT_COLUMNS, "update_intraday"), appends_to=[BAR_FEED]
+    "bar-feed",
+    publish_revisions,
+    reads=(*PRINT_COLUMNS, "update_intraday"),
+    appends_to=[BAR_REVISIONS],
 )
 
 
 def read_live_bars(store: Store) -> DataFrame:
-    """Return the three live bar tables, as of one commit, under their `table_name`."""
-    snapshot = store.snapshot()
+    """Return the three live bar tables under their `table_name`."""
     named = (
-        bars.publish(snapshot.read(table)).select(F.lit(table.name).alias("table_name"), "*")
+        bars.publish(store.read(table)).select(F.lit(table.name).alias("table_name"), "*")
         for table in tables.LIVE_BARS
     )
     return reduce(DataFrame.unionByName, named)
@@ -82,5 +93,5 @@ def read_bar_feed(store: Store, after_publication: int = 0) -> DataFrame:
     No bar is ever final, since a trade may come at any time.
     """
     status = F.when(F.col("revision") == 1, "provisional").otherwise("revised").alias("status")
-    unseen = store.read(BAR_FEED).where(F.col("publication") > after_publication)
+    unseen = store.read(BAR_FEED, range(after_publication + 1, store.noted(_PUBLICATIONS, 0) + 1))
     return unseen.select("publication", "ticker", "time", "revision", status, *bars.MEASURES)

@@ -41,7 +41,7 @@ def update_board(change: Transaction, trades: DataFrame) -> None:
             F.sum("size").alias("volume"),
         )
     )
-    remembered = change.before.read(TICKER_BOARD).select("ticker", F.inline("recent_days"))
+    remembered = change.store.read(TICKER_BOARD).select("ticker", F.inline("recent_days"))
     days = (
         arrived.unionByName(remembered)
         .repartition("ticker")

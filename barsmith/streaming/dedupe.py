@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import clock
-from barsmith.operators.small import broadcast_if_small, calendar_values
+from barsmith.operators.small import broadcast_if_small
 from barsmith.storage.store import Store, Table, Transaction
 from barsmith.streaming.runner import StreamJob
+from barsmith.streaming.state import read_around
 
 IDENTITY = ("ticker", "time_ns", "sequence_number", "price", "size", "correction")
 
@@ -25,13 +26,13 @@ UNIQUE_TRADES = Table(
 def append_unseen(change: Transaction, trades: DataFrame) -> None:
     """Append the trades that the output lacks.
 
-    A copy has the time of its original, so only the batch's days are read, and only its minutes
-    are shuffled.
+    A copy has the ticker and time of its original, so only those stretches of the output are read,
+    and only the batch's minutes of them are shuffled.
     """
     minute = clock.minute_start(F.col("time_ns"))
     minutes = broadcast_if_small(trades.select(minute.alias("minute")).distinct())
-    days = calendar_values(minutes, clock.day_of(F.col("minute")))
-    seen = change.before.read(UNIQUE_TRADES, days).join(minutes, minute == F.col("minute"), "semi")
+    nearby = read_around(change.store, UNIQUE_TRADES, trades)
+    seen = nearby.join(minutes, minute == F.col("minute"), "semi")
     arrived = trades.select(*IDENTITY, "day").fillna(0, "correction").distinct()
     change.append(UNIQUE_TRADES, arrived.join(seen, arrived.columns, "anti"))
 

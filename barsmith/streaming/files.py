@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.plans.ingest import TradeLoader
-from barsmith.sources.lines import with_file_position
-from barsmith.sources.trade_files import is_due
 from barsmith.storage import tables
+from barsmith.storage.files import literal_path
 from barsmith.storage.store import Transaction
 from barsmith.streaming.runner import ANY_FILE, StreamJob
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def watch_trade_files(loader: TradeLoader, **trigger: str | bool) -> StreamingQuery:
     """Load each file that appears, complete, in the loader's folder.
@@ -21,9 +21,13 @@ def watch_trade_files(loader: TradeLoader, **trigger: str | bool) -> StreamingQu
     arrives before its date is passed over; a backfill on or after that date picks it up.
     """
 
-    def load(change: Transaction, text: DataFrame) -> None:
-        loader.load_lines(change, text.where(is_due(F.col("path"), loader.last_due_date())))
+    def load(change: Transaction, files: DataFrame) -> None:
+        names = [row.path.removeprefix(f"{loader.folder.path}/") for row in files.collect()]
+        if pending := loader.pending(names):
+            loader.load(change, pending)
 
-    text = loader.store.spark.readStream.options(**ANY_FILE).text(loader.path, lineSep="\n")
-    job = StreamJob("trade-files", load, appends_to=(*tables.MARKET_DATA, *tables.LOAD_RECORDS))
-    return job.start(loader.store, with_file_position(text), **trigger)
+    # The source only reports which files are new; their content is never read through it.
+    reader = loader.store.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    files = reader.options(**ANY_FILE).load(literal_path(loader.folder.path))
+    job = StreamJob("trade-files", load, ["path"], (*tables.MARKET_DATA, *tables.LOAD_RECORDS))
+    return job.start(loader.store, files, **trigger)

@@ -8,18 +8,18 @@ changes are committed together with its number, so one that Spark replays is rec
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.functions.rules import STANDARD_RULES, Rules
 from barsmith.operators.flags import flag_trades
-from barsmith.plans.compaction import fold_fragments
+from barsmith.plans.bar_tables import rules_in_force
+from barsmith.plans.compaction import compact
 from barsmith.sources.datasets import SCHEMAS
-from barsmith.storage.store import ConcurrentChange, Store, Table, Transaction
+from barsmith.storage.store import Store, Table, Transaction
 
 # What a job needs to place a trade in its ticker's day and weigh it.
 PRINT_COLUMNS = ("ticker", "day", "time_ns", "sequence_number", "price", "size")
@@ -28,12 +28,10 @@ PRINT_COLUMNS = ("ticker", "day", "time_ns", "sequence_number", "price", "size")
 ANY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def trade_stream(
-    spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, **options: str
-) -> DataFrame:
-    """Watch a folder for Parquet files of trades, and flag them. `options` go to the source."""
-    reader = spark.readStream.schema(SCHEMAS["trades"]).options(**(ANY_FILE | options))
-    return flag_trades(reader.parquet(path), rules)
+def trade_stream(store: Store, path: str, **options: str) -> DataFrame:
+    """Watch a folder for Parquet files of trades, and flag them by the store's rules."""
+    reader = store.spark.readStream.schema(SCHEMAS["trades"]).options(**(ANY_FILE | options))
+    return flag_trades(reader.parquet(path), rules_in_force(store))
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,8 @@ class StreamJob:
     """A named `update` of stored tables from each batch.
 
     Spark cannot prune a source's columns through `foreachBatch`, so `reads` names those needed.
-    The tables in `appends_to` have their small fragments folded, `max_fragments` at a time.
+    After every `max_fragments` batches, the partitions of the tables in `appends_to` that have
+    gathered as many fragments are compacted.
     """
 
     name: str
@@ -53,19 +52,40 @@ class StreamJob:
     def start(self, store: Store, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. `trigger` is, for instance, `availableNow=True`.
 
-        The checkpoint lies inside the store, because batch numbers only mean something with it.
+        The checkpoint lies inside the store, because batch numbers only mean something with it. A
+        store that took batches under another checkpoint is refused, since no one could tell which
+        of the input it already holds.
         """
-        checkpoint = f"{store.root}/_jobs/{self.name}"
+        self._last_batch(store)
+        checkpoint = f"{store.root}/{self._checkpoint}"
         writer = source.select(*self.reads).writeStream.option("checkpointLocation", checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.foreachBatch(lambda batch, number: self.apply(store, batch, number)).start()
 
     def apply(self, store: Store, batch: DataFrame, number: int) -> None:
-        """Apply one batch, unless the store already holds it, and try again after a conflict."""
-        while not store.snapshot().has_applied(self.name, number):
-            with suppress(ConcurrentChange), store.transaction() as change:
+        """Apply one batch, unless it is the one that the store took last."""
+        last = self._last_batch(store)
+        if number not in (last, last + 1):
+            raise RuntimeError(f"{self.name}: the store is at batch {last}, the stream at {number}")
+        if number > last:
+            with store.transaction() as change:
                 self.update(change, batch)
-                change.record(self.name, number)
-        with suppress(ConcurrentChange):
-            fold_fragments(store, self.appends_to, self.max_fragments)
+                change.note(self.name, {"stream": self._stream_id(store), "batch": number})
+        if (number + 1) % self.max_fragments == 0:
+            compact(store, self.appends_to, self.max_fragments)
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"_jobs/{self.name}"
+
+    def _stream_id(self, store: Store) -> str | None:
+        """Return the id that Spark gave the stream when it made the checkpoint."""
+        name = f"{self._checkpoint}/metadata"
+        return json.loads(store.folder.read_text(name))["id"] if store.folder.exists(name) else None
+
+    def _last_batch(self, store: Store) -> int:
+        progress = store.noted(self.name)
+        if progress and progress["stream"] != self._stream_id(store):
+            raise RuntimeError(f"{self.name}: {self._checkpoint} is not this store's checkpoint")
+        return progress["batch"] if progress else -1

@@ -35,52 +35,48 @@ LABELLED_TRADES = Table(
 class VenueDictionary:
     """The stored dictionary, rebuilt from its CSV whenever it is older than `reload_seconds`.
 
-    The CSV is the one at `csv_path`, or else the one published in the store. Between reloads the
-    stored copy is used, so a CSV that changes underneath has no effect until the next one. If the
-    CSV is missing or malformed, the last good dictionary stays and the next batch tries again.
+    Between reloads the stored copy is used, so a CSV that changes underneath has no effect until
+    the next one. If the CSV is missing or malformed, the last good dictionary stays and the next
+    batch tries again.
     """
 
     def __init__(
         self,
-        store: Store,
-        csv_path: str | None = None,
+        csv_path: str,
         venues: Enumeration = VENUES,
         reload_seconds: float = RELOAD_SECONDS,
         now: Callable[[], float] = time.monotonic,
     ):
-        self._store = store
         self._csv_path = csv_path
         self._venues = venues
         self._reload_seconds = reload_seconds
         self._now = now
         self._loaded_at = -math.inf
 
-    def current(self) -> DataFrame:
-        if self._now() - self._loaded_at >= self._reload_seconds:
-            self._reload()
-        return self._store.read(tables.EXCHANGES)
-
-    def _reload(self) -> None:
+    def current(self, change: Transaction) -> DataFrame:
+        """Return the dictionary for a batch. A reloaded one is committed along with the batch."""
+        store = change.store
+        is_stored = store.has(tables.EXCHANGES)
+        if is_stored and self._now() - self._loaded_at < self._reload_seconds:
+            return store.read(tables.EXCHANGES)
         try:
-            chosen = exchanges.build_dictionary(self._read_csv(), self._venues)
-            self._store.save(tables.EXCHANGES, chosen)
-            self._loaded_at = self._now()
+            rows = exchanges.read_exchange_csv(store.spark, self._csv_path)
+            reloaded = change.stage(exchanges.build_dictionary(rows, self._venues))
         except PySparkException as error:
-            if not self._store.snapshot().layout(tables.EXCHANGES):
+            if not is_stored:
                 raise
             log.warning("keeping the last venue dictionary: %s", error.getCondition())
-
-    def _read_csv(self) -> DataFrame:
-        if self._csv_path is None:
-            return self._store.read(tables.EXCHANGE_CSV)
-        return exchanges.read_exchange_csv(self._store.spark, self._csv_path)
+            return store.read(tables.EXCHANGES)
+        change.replace(tables.EXCHANGES, reloaded)
+        self._loaded_at = self._now()
+        return reloaded
 
 
 def labelling_job(dictionary: VenueDictionary) -> StreamJob:
     """Append trades with the venue attributes known on arrival; a reload never relabels them."""
 
     def label(change: Transaction, trades: DataFrame) -> None:
-        change.append(LABELLED_TRADES, exchanges.with_venue(trades, dictionary.current()))
+        change.append(LABELLED_TRADES, exchanges.with_venue(trades, dictionary.current(change)))
 
     return StreamJob("venue-labels", label, appends_to=[LABELLED_TRADES])
 

@@ -242,6 +242,7 @@ def _responses() -> list[dict]:
         '{"results": []}',
         '{"status": "ERROR"}',
         "",
+        '{"results": [{"id": 1, "name": "Spliced"}]}, "status": "OK"',
     ]
     start = dt.datetime(2024, 1, 1, tzinfo=dt.UTC)
     return [

@@ -14,15 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.definitions import Definitions
+from barsmith.storage.files import literal_path
+from barsmith.storage.store import Store, Table
 
 DEFINITIONS = Definitions()
 
 
 def sample_dir(scale: str) -> str:
     """Return the folder of the sample tables at a scale such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def read_plainly(store: Store, table: Table) -> DataFrame:
+    """Read a table's folder as a tool that knows nothing of the store would."""
+    reader = store.spark.read.format(table.format).schema(table.columns).options(**table.options)
+    return reader.load(literal_path(store.path(table)))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:

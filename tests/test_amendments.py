@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+from barsmith import cli
 from barsmith.functions.rules import STANDARD_RULES
 from barsmith.listings import master
 from barsmith.operators import bars
+from barsmith.operators.flags import flag_trades
 from barsmith.plans import amendments
-from barsmith.plans.bar_tables import bar_steps
+from barsmith.plans.bar_tables import append_trades, build_bars, create_bar_tables
 from barsmith.quality import versions
 from barsmith.storage import tables
+from barsmith.storage.store import Store
 from tests.builders import flagged, frame, trade
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_plainly
 
 LATER = dt.date(2024, 2, 5)
 PUNCTUAL = [trade(f"{day} 10:00:30") for day in ("2023-12-29", "2024-01-02", "2024-01-03")]
@@ -23,46 +26,66 @@ LATE = [
 ]
 
 
-def test_late_trades_are_merged_once_and_only_into_their_months(spark, store):
-    table = tables.MINUTE_BARS
-    store.save(table, bars.minute_bars(flagged(spark, PUNCTUAL)))
-    december = store.snapshot().folders(table, [202312])
+def deliver(store, trades, bar_tables=tables.ALL_BARS):
+    create_bar_tables(store, bar_tables)
+    with store.transaction() as change:
+        append_trades(change, flagged(store.spark, trades))
+
+
+def assert_equals_a_fresh_build(store, trades, rules=STANDARD_RULES):
+    expected = flag_trades(flagged(store.spark, trades), rules)
+    assert_same_rows(read_plainly(store, tables.TRADES), tables.TRADES.conform(expected))
+    for table in tables.ALL_BARS:
+        built = bars.publish(build_bars(table, expected, rules))
+        assert_same_rows(bars.publish(read_plainly(store, table)), built)
+
+
+def test_late_trades_reach_every_table_once_and_only_the_files_they_touch(spark, store):
+    deliver(store, PUNCTUAL)
+    december = store.files(tables.MINUTE_BARS, [202312])
     for _ in range(2):
-        touched = amendments.upsert_minute_bars(store, flagged(spark, LATE), "february")
+        touched = amendments.upsert_trades(store, flagged(spark, LATE), "february")
 
     found = {(row.action, row.open, row["count"]) for row in touched.collect()}
     assert found == {("update", 99.0, 2), ("insert", 7.0, 1)}
-    assert store.snapshot().folders(table, [202312]) == december
-    everything = bars.minute_bars(flagged(spark, PUNCTUAL + LATE))
-    assert_same_rows(bars.publish(store.read(table)), bars.publish(everything))
+    assert store.files(tables.MINUTE_BARS, [202312]) == december
+    assert_equals_a_fresh_build(store, PUNCTUAL + LATE)
 
 
-def test_a_retraction_leaves_every_table_as_if_the_delivery_never_came(spark, store):
-    for delivery in (PUNCTUAL, LATE):
-        with store.transaction() as change:
-            change.append(tables.TRADES, flagged(spark, delivery))
-            for step in bar_steps(consolidated=True):
-                step(change, flagged(spark, delivery))
+def test_a_retraction_leaves_every_table_as_if_the_delivery_never_came(store):
+    deliver(store, PUNCTUAL, [tables.DAILY_BARS])
+    deliver(store, LATE)
 
     changed = amendments.retract_delivery(store, LATER).collect()
     assert {(row.day.day, row.action, row.high) for row in changed} == {
         (2, "update", 10.0),
         (4, "delete", None),
     }
-    for table in (tables.TRADES, *tables.LIVE_BARS, *tables.CONSOLIDATED_BARS):
-        assert_same_rows(store.read(table), change.before.read(table))
+    assert_equals_a_fresh_build(store, PUNCTUAL)
 
-    version = store.snapshot().version
+    version = store.commits.latest().version
     assert amendments.retract_delivery(store, LATER).collect() == []
-    assert store.snapshot().version == version
+    assert store.commits.latest().version == version
+
+
+def test_a_rule_redefined_in_sql_holds_for_later_loads_and_retractions(spark, store):
+    early = [*PUNCTUAL, trade("2024-01-02 15:00:00", 50.0, conditions=[37])]
+    later = [trade("2024-01-02 15:30:00", 60.0, conditions=[37], file_date=dt.date(2024, 1, 9))]
+    deliver(store, early)
+    no_odd_lots = "array_contains(conditions, 37) IS NOT TRUE"
+    cli.main([store.root, "redefine", "updateIntraday", no_odd_lots])
+    deliver(Store(spark, store.root), later + LATE)
+    amendments.retract_delivery(Store(spark, store.root), LATER)
+    assert_equals_a_fresh_build(store, early + later, STANDARD_RULES.also_excluding(intraday=[37]))
 
 
-def test_more_lenient_rules_can_add_bars(spark, store):
-    trades = flagged(spark, [*PUNCTUAL, trade("2024-01-05 18:00:00", conditions=[12])])
-    store.save(tables.DAILY_BARS, bars.daily_bars(trades))
-    (row,) = amendments.restate_daily_bars(store, trades, replace(STANDARD_RULES, day=())).collect()
+def test_more_lenient_rules_can_add_bars(store):
+    deliver(store, [*PUNCTUAL, trade("2024-01-05 18:00:00", conditions=[12])], [tables.DAILY_BARS])
+    unaffected = store.files(tables.TRADES, ["2024-01-02"])
+    (row,) = amendments.restate(store, replace(STANDARD_RULES, day=())).collect()
     assert (row.day, row.action, row.old_count) == (dt.date(2024, 1, 5), "insert", None)
     assert store.read(tables.DAILY_BARS).count() == 4
+    assert store.files(tables.TRADES, ["2024-01-02"]) == unaffected
 
 
 def test_cancels_and_corrections_reach_the_trades_they_name(spark, store):
@@ -104,10 +127,10 @@ def test_the_master_ignores_batch_order_and_resumes(spark, store):
     tickers = frame(spark, "tickers", [*rows, {**rows[0], "ticker": "GONE"}])
     master.upsert(store, tickers.where("name = 'Middle'"), "early batch")
     master.backfill(store, tickers)
-    version = store.snapshot().version
+    version = store.commits.latest().version
     master.backfill(store, tickers)
 
-    assert store.snapshot().version == version
+    assert store.commits.latest().version == version
     found = master.read_master(store).collect()
     assert {(r.ticker, r.first_seen.day, r.last_seen.day, r.name, r.active) for r in found} == {
         ("A", 1, 3, None, True),

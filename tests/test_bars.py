@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -11,15 +12,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barsmith.analytics.daily import daily_returns
 from barsmith.operators import bars
 from barsmith.plans import export
 from barsmith.plans.rebuild import rebuild
-from barsmith.plans.views import bars_between, register_views
+from barsmith.plans.views import read_bars, read_between, register_views
 from barsmith.sources.datasets import read_trades
 from barsmith.storage import tables
 from barsmith.storage.store import Store
 from tests.builders import SECOND, TRADE_HEADER, flagged, nanos, trade, write_file
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, defined, plan_of, read_plainly
 
 # Made-up trades: nanosecond ties, excluded conditions, zero price and size, and clock changes.
 TRADES = """\
@@ -102,14 +104,15 @@ def test_rebuilt_bars_equal_those_worked_out_by_hand(built, view):
 
 
 def test_a_rebuild_ends_compacted(built):
-    assert [built.snapshot().unclustered(table) for table in tables.MARKET_DATA] == [[]] * 7
+    assert [set(built.fragments(table).values()) for table in tables.MARKET_DATA] == [{1}] * 7
+    assert_same_rows(read_plainly(built, tables.MINUTE_BARS), built.read(tables.MINUTE_BARS))
 
 
 def test_a_rebuild_from_a_missing_folder_resets_nothing(built, tmp_path):
-    version = built.snapshot().version
+    version = built.commits.latest().version
     with pytest.raises(FileNotFoundError):
         rebuild(built, f"{tmp_path}/absent", str(tmp_path))
-    assert built.snapshot().version == version
+    assert built.commits.latest().version == version
 
 
 def test_export_of_one_ticker(built):
@@ -123,7 +126,7 @@ def test_a_second_export_replaces_the_first_and_serves_single_tickers(built):
     export.export_all(built, bars_per_bucket=1)
     everything, alone = export.read_export(built), export.read_export(built, "A")
 
-    assert everything.count() == 8
+    assert everything.count() == read_plainly(built, export.BAR_EXPORT).count() == 8
     assert_same_rows(alone, everything.where("ticker = 'A'"))
     assert set(alone.inputFiles()) < set(everything.inputFiles())
 
@@ -138,9 +141,32 @@ def test_exported_text_holds_each_ticker_together_in_time_order(spark, store, aw
 
 
 def test_a_date_range_reads_only_its_partitions(built):
-    found = bars_between(built, tables.MINUTE_BARS, dt.date(2024, 3, 12), dt.date(2024, 11, 3))
+    span = dt.datetime(2024, 3, 12), dt.datetime(2024, 11, 4)
+    found = read_between(built, tables.MINUTE_BARS, *span)
     assert [row.close for row in found.collect()] == [4.0]
     assert not any("month=202401" in path for path in found.inputFiles())
+    trades = read_between(built, tables.TRADES, *span)
+    assert [row.price for row in trades.collect()] == [4.0] and len(trades.inputFiles()) == 1
+
+
+@pytest.mark.parametrize(
+    ("table", "partition", "rows"), [("trades", "2024-01-02", 5), ("agg1m", "202401", 0)]
+)
+def test_a_span_asked_in_sql_prunes_partitions(built, table, partition, rows):
+    start, stop = (f"TIMESTAMP '2024-01-02 09:{at} America/New_York'" for at in ("30:10", "31:00"))
+    found = built.spark.sql(f"SELECT * FROM {table}_between({start}, {stop})")
+    plan = plan_of(found)
+    assert re.search(f"PartitionFilters: .*>= {partition}.*<= {partition}", plan)
+    assert re.search(r"PushedFilters: .*LessThan\(time", plan)
+    assert found.count() == rows
+
+
+def test_analytics_start_from_stored_bars(spark, store, awkward_dir):
+    store.save(tables.DAILY_BARS, bars.daily_bars(read_trades(spark, awkward_dir)))
+    returns = daily_returns(read_bars(store, tables.DAILY_BARS))
+    expected = defined("daily_returns", awkward_dir)
+    assert_same_rows(returns.select(expected.column_names), expected)
+    assert all("/agg1d/" in path for path in returns.inputFiles())
 
 
 def test_vwap_is_right_for_prices_of_any_precision_and_size(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barsmith.functions import clock, numbers
 from barsmith.functions.labels import SALE_CONDITIONS, TAPES, VENUES, Enumeration
 from barsmith.functions.number_text import json_number
-from barsmith.functions.rules import STANDARD_RULES, register_sql_functions
+from barsmith.functions.rules import SIGNATURES, STANDARD_RULES, register_sql_functions
 from barsmith.operators.flags import flag_by_feed
 from tests.builders import SECOND, flagged, nanos, trade
 
@@ -70,6 +70,18 @@ def test_sql_functions_follow_their_latest_definition(spark, every_code):
     assert {row.id for row in spark.sql(query, t=trades).collect()} == {1, 3, 4, 5}
 
 
+def test_redefining_a_rule_in_sql_reaches_the_rules_that_call_it(spark):
+    call = "SELECT updateDay(1.0, 50, NULL, 0)"
+    register_sql_functions(spark)
+    assert spark.sql(call).first()[0]
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION updateIntraday({SIGNATURES["updateIntraday"]})
+            RETURNS BOOLEAN RETURN size >= 100"""
+    )
+    assert not spark.sql(call).first()[0]
+    register_sql_functions(spark)
+
+
 def test_days_follow_new_york_through_clock_changes(spark):
     times = ["2024-03-10 23:59:59.999999999", "2024-03-11 00:00:00", "2024-11-03 23:30:00"]
     times.append("1969-12-31 18:59:59.999999999")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 from collections import Counter
 
 import pytest
+import zstandard
 
 from barsmith import cli
+from barsmith.plans.bar_tables import append_trades
 from barsmith.plans.ingest import TradeLoader, load_ticker_files
 from barsmith.plans.venues import load_exchange_dictionary, publish_exchange_csv
 from barsmith.sources import lines
@@ -44,25 +47,39 @@ def test_each_invalid_field_is_named_and_each_valid_one_typed(spark, awkward_dir
     assert (found["tape", "B-ARCA"].tape, found["trf", "Venue 4"].trf) == (2, 4)
 
 
-def test_records_and_numbers_survive_splits_and_slices(spark, store, tmp_path):
-    records = ["a,b", '1,"x\n\n""y""\r\nz"', "", '"\n","\n"', *(f"{n},plain" for n in range(40))]
-    records[-5] = '5" stray,quote'
-    write_file(tmp_path / "in/a+b %41/f.csv", records, ending="\r\n")
-    folder = Folder(spark, f"{tmp_path}/in")
+def test_records_and_numbers_survive_splits_and_stray_quotes(spark, store, tmp_path):
+    strays = ['5" disk,quote', 'x,"never closed']
+    records = ["a,b", *strays, '1,"x\n\n""y""\r\nz"', "", '"\n","\n"', 'ends with 5"']
+    records += [f"{n},plain" for n in range(40)] + strays
+    write_file(tmp_path / "in é/a+b %41/f.csv", records, ending="\r\n")
+    folder = Folder(spark, f"{tmp_path}/in é")
     with store.transaction() as change:
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
-            text = lines.scan_text(spark, folder, folder.files())
-            assert text.select("split").distinct().count() > 4
-            files = lines.numbered_lines(text, folder, change.stage)
-        joined = lines.without_carriage_returns(lines.join_quoted_lines(files, lines_per_slice=3))
-        found = sorted(joined.lines.collect(), key=lambda row: row.line_no)
+            text = change.stage(lines.scan_files(spark, folder, folder.files()).lines)
+        assert text.select("split").distinct().count() > 4
+        joined = lines.without_carriage_returns(lines.join_quoted_lines(lines.numbered(text)))
+        found = sorted(joined.collect(), key=lambda row: row.line_no)
 
     assert [row.line for row in found] == records
-    assert [row.line_no for row in found] == [1, 2, 6, 7, *range(10, 50)]
+    assert [row.line_no for row in found] == [1, 2, 3, 4, 8, 9, *range(12, 55)]
     assert {row.file_name for row in found} == {"a+b %41/f.csv"}
 
 
-def test_a_backfill_goes_newest_first_and_resumes_after_a_crash(spark, store, tmp_path):
+def test_compression_is_known_by_content_and_not_by_extension(store, tmp_path):
+    for number, (name, compress) in enumerate(
+        [("a.csv", zstandard.compress), ("b.zst", bytes), ("c", gzip.compress)]
+    ):
+        text = f"{TRADE_HEADER}\n{trade_line(id=number)}\n\nbad"
+        (tmp_path / f"2023-01-03.{name}").write_bytes(compress(text.encode()))
+    (tmp_path / "2023-01-04.csv").touch()
+    TradeLoader(store, str(tmp_path)).backfill()
+    assert rows_of(store, tables.TRADES, "id") == [(0,), (1,), (2,)]
+    assert rows_of(store, tables.TRADE_QUARANTINE, "line_no", "line") == [(4, "bad")] * 3
+
+
+def test_a_backfill_goes_newest_first_and_resumes_after_a_crash(
+    spark, store, tmp_path, monkeypatch
+):
     late = trade_line(id=2, time="2023-01-03 15:00:00")
     write_file(tmp_path / "2023-01-03.csv.zst", [TRADE_HEADER, trade_line(id=1), "", "cut|short"])
     write_file(tmp_path / "2023-01-04.csv", [TRADE_HEADER, late, late], ending="\r\n")
@@ -71,19 +88,20 @@ def test_a_backfill_goes_newest_first_and_resumes_after_a_crash(spark, store, tm
     cutoff = dt.date(2023, 1, 4)
 
     def crash_in_second_commit(change, trades):
-        if change.before.version:
+        append_trades(change, trades)
+        if store.has(tables.TRADES):
             raise InterruptedError
 
-    steps = [crash_in_second_commit]
-    with pytest.raises(InterruptedError):
-        TradeLoader(store, str(tmp_path), cutoff, dates_per_commit=1, derive=steps).backfill()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("barsmith.plans.ingest.append_trades", crash_in_second_commit)
+        TradeLoader(store, str(tmp_path), cutoff, dates_per_commit=1).backfill()
     assert rows_of(store, tables.TRADES, "id") == [(2,), (2,)]
 
     loader = TradeLoader(Store(spark, store.root), str(tmp_path), cutoff)
     loader.backfill()
-    version = store.snapshot().version
+    version = store.commits.latest().version
     loader.backfill()
-    assert store.snapshot().version == version
+    assert store.commits.latest().version == version
     assert rows_of(store, tables.TRADE_QUARANTINE, "line_no", "reason") == [(4, "field_count")]
     assert sorted(tuple(row) for row in loader.report().drop("file_date").collect()) == [
         ("2023-01-03.csv.zst", "loaded", 2, 1, 1),
@@ -132,14 +150,14 @@ def test_ticker_files_load_once_with_their_text_intact(store, tmp_path):
         "share_class_shares_outstanding": 1,
         "weighted_shares_outstanding": 1,
     }
-    assert sorted(store.snapshot().layout(tables.TICKERS)) == ["2022", "2023"]
+    assert sorted(store.fragments(tables.TICKERS)) == ["2022", "2023"]
 
 
 def test_downloads_without_rows_are_reported(spark, store, awkward_dir):
     publish_exchange_csv(store, read_table(spark, awkward_dir, "exchange_responses"))
     problems = dict(rows_of(store, tables.UNUSABLE_RESPONSES, "response_id", "problem"))
     assert problems == {
-        **dict.fromkeys((3, 4, 5, 6, 7, 12), "invalid_json"),
+        **dict.fromkeys((3, 4, 5, 6, 7, 12, 13), "invalid_json"),
         **dict.fromkeys((8, 9, 11), "no_results"),
         10: "empty_results",
     }

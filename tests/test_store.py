@@ -11,13 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barsmith.operators import bars
-from barsmith.plans.compaction import compact, fold_fragments
+from barsmith.plans.compaction import compact
 from barsmith.storage import tables
+from barsmith.storage.commits import RETIRED
 from barsmith.storage.files import Folder
-from barsmith.storage.store import ConcurrentChange, Store, Table
+from barsmith.storage.store import Store, Table
 from barsmith.workspace import shared_folder
 from tests.builders import flagged, trade
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_plainly
 
 NUMBERS = Table("numbers", "id bigint, tens int", ("id",), "tens", lambda: F.expr("id div 10"))
 OTHERS = Table("others", "id bigint", ("id",))
@@ -28,39 +29,44 @@ def ids(rows):
 
 
 def files_of(store, table):
-    folders = (Path(folder.removeprefix("file:")) for folder in store.snapshot().folders(table))
-    return [pq.ParquetFile(path).read() for at in folders for path in sorted(at.glob("*.parquet"))]
+    root = Path(store.root.removeprefix("file:"))
+    return [pq.ParquetFile(root / name).read() for name in store.files(table)]
 
 
-def test_replacing_a_partition_keeps_the_others_and_earlier_readers(spark, tmp_path):
+def test_replacing_a_partition_keeps_the_others_and_leaves_no_old_rows(spark, tmp_path):
     root = f"{tmp_path}/odd [name] 100%"
     store = Store(spark, root)
-    earlier = store.save(NUMBERS, spark.range(30))
+    store.save(NUMBERS, spark.range(30))
     with store.transaction() as change:
         change.replace(NUMBERS, spark.range(15, 17), partitions=[1, 2])
 
     assert ids(Store(spark, root).read(NUMBERS)) == [*range(10), 15, 16]
-    assert ids(earlier) == list(range(30))
-    assert [folder[-6:] for folder in store.unused_folders(NUMBERS)] == ["tens=1", "tens=2"]
+    assert ids(read_plainly(store, NUMBERS)) == [*range(10), 15, 16]
+    left_over = [name for name in store.folder.files() if not name.startswith("numbers/")]
+    assert left_over == [store.commits.latest().file_name]
+
+
+def test_files_of_an_earlier_run_are_set_aside_and_never_deleted(spark, store):
+    store.save(OTHERS, spark.range(3))
+    Store(spark, store.root).save(OTHERS, spark.range(7, 9))
+    assert ids(read_plainly(store, OTHERS)) == [7, 8]
+    assert ids(spark.read.parquet(f"{store.root}/{RETIRED}/{OTHERS.name}")) == [0, 1, 2]
 
 
 def test_a_failed_write_commits_none_of_the_transaction(spark, store):
     with pytest.raises(PySparkException), store.transaction() as change:
         change.append(NUMBERS, spark.range(5))
         change.append(OTHERS, spark.range(1).selectExpr("1 div id AS id"))
-        change.record("job")
+        change.note("job")
     assert store.read(NUMBERS).collect() == []
-    assert not store.snapshot().has_applied("job")
+    assert not store.noted("job") and store.folder.files() == []
 
 
-def test_jobs_conflict_only_over_the_same_table(spark, store):
-    with store.transaction() as change:
-        change.append(NUMBERS, spark.range(1))
-        Store(spark, store.root).save(OTHERS, spark.range(2))
-    with pytest.raises(ConcurrentChange), store.transaction() as change:
+def test_a_second_writer_fails_without_changing_anything(spark, store):
+    with pytest.raises(RuntimeError, match="another job"), store.transaction() as change:
         change.append(OTHERS, spark.range(9))
         Store(spark, store.root).save(OTHERS, spark.range(3))
-    assert (ids(store.read(NUMBERS)), ids(store.read(OTHERS))) == ([0], [0, 1, 2])
+    assert ids(read_plainly(store, OTHERS)) == [0, 1, 2]
 
 
 def test_staged_rows_are_removed_with_their_transaction(spark, store):
@@ -82,7 +88,10 @@ def test_files_are_sorted_and_compaction_also_orders_the_files(spark, store):
     assert sum((file["id"].to_pylist() for file in compacted), []) == list(range(20))
 
 
-def test_compaction_survives_a_stop_and_is_done_once(spark, store, monkeypatch):
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2, 3])
+def test_compaction_survives_a_stop_and_is_done_once(
+    spark, store, monkeypatch, moves_before_the_stop
+):
     table = tables.MINUTE_BARS
     times = [f"2024-0{month}-02 10:00:0{second}" for month in (1, 2) for second in range(3)]
     trades = flagged(spark, [trade(time, 10.0 + at, id=at % 3) for at, time in enumerate(times)])
@@ -90,31 +99,43 @@ def test_compaction_survives_a_stop_and_is_done_once(spark, store, monkeypatch):
         change.append(table, bars.minute_bars(trades, "id"), fragment_by="id")
     expected = bars.publish(bars.minute_bars(trades)).toArrow()
 
-    publish, allowed = Folder.publish_text, iter([True, False])
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "publish_text", lambda *given: next(allowed) and publish(*given))
+    moves = [Folder.move] * moves_before_the_stop
+
+    def move_or_stop(*given):
+        if not moves:
+            raise InterruptedError
+        moves.pop()(*given)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_or_stop)
         compact(store, [table], partitions_per_commit=1)
-    assert store.snapshot().unclustered(table) == ["202402"]
-    assert_same_rows(bars.publish(store.read(table)), expected)
+    reopened = Store(spark, store.root)
+    assert_same_rows(bars.publish(reopened.read(table)), expected)
 
-    compact(store, [table])
-    finished = store.snapshot()
-    compact(store, [table])
-    assert store.snapshot().version == finished.version
-    assert_same_rows(bars.publish(finished.read_unmerged(table)), expected)
+    compact(reopened, [table])
+    finished = reopened.commits.latest()
+    compact(reopened, [table])
+    assert reopened.commits.latest() == finished
+    assert_same_rows(bars.publish(read_plainly(store, table)), expected)
 
 
-def test_folding_leaves_earlier_folds_alone_until_they_gather(spark, store):
-    fragments = []
-    for number in range(5):
+def test_a_partition_with_one_fragment_is_not_rewritten(spark, store):
+    for stop in (20, 10):
         with store.transaction() as change:
-            change.append(NUMBERS, spark.range(number, number + 1))
-        fold_fragments(store, [NUMBERS], max_fragments=2)
-        fragments.append(store.snapshot().layout(NUMBERS)["0"])
+            change.append(NUMBERS, spark.range(stop))
+    single = store.files(NUMBERS, [1])
+    compact(store, [NUMBERS])
+    assert store.fragments(NUMBERS) == {"0": 1, "1": 1} and store.files(NUMBERS, [1]) == single
 
-    assert [len(listed) for listed in fragments] == [1, 1, 2, 2, 1]
-    assert fragments[1][0] in fragments[3]
-    assert ids(store.read(NUMBERS)) == list(range(5))
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store):
+    store.save(NUMBERS, spark.range(4))
+    untouched = store.files(NUMBERS)
+    for rows in (spark.range(4, 7), spark.range(6, 9), spark.range(0)):
+        with store.transaction() as change:
+            change.upsert(NUMBERS, rows)
+    assert ids(read_plainly(store, NUMBERS)) == list(range(9))
+    assert set(untouched) < set(store.files(NUMBERS)) and store.commits.latest().version == 3
 
 
 def test_reading_leaves_the_session_settings_alone(spark, store):

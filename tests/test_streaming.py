@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import shutil
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -18,13 +20,14 @@ from barsmith.streaming import alerts, bars, board, dedupe, venues
 from barsmith.streaming.bursts import Bursts
 from barsmith.streaming.files import watch_trade_files
 from barsmith.streaming.runner import StreamJob, trade_stream
+from barsmith.streaming.state import read_around
 from tests.builders import TRADE_HEADER, arrow_table, flagged, nanos, trade, trade_line, write_file
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def send(job: StreamJob, store: Store, *trades: dict) -> None:
     """Hand a job its next batch."""
-    number = store.snapshot().progress.get(job.name, -1) + 1
+    number = store.noted(job.name, {"batch": -1})["batch"] + 1
     job.apply(store, flagged(store.spark, trades).select(*job.reads), number)
 
 
@@ -35,7 +38,7 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, store, tmp_path, monk
     def run(name, trades, modified):
         pq.write_table(arrow_table("trades", trades), tmp_path / name)
         os.utime(tmp_path / name, (modified, modified))
-        source, reopened = trade_stream(spark, str(tmp_path)), Store(spark, store.root)
+        source, reopened = trade_stream(store, str(tmp_path)), Store(spark, store.root)
         bars.LIVE_BARS_JOB.start(reopened, source, availableNow=True).awaitTermination()
 
     def apply_and_crash(*given, apply=StreamJob.apply):
@@ -55,17 +58,28 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, store, tmp_path, monk
         assert_same_rows(rows, publish(expected))
 
 
-def test_a_batch_is_tried_again_after_a_conflict(store):
-    rivals = [flagged(store.spark, [trade("2024-01-02 10:00:00", id=1)])]
+def test_a_used_store_refuses_a_new_checkpoint(spark, tmp_path):
+    def run(root):
+        store = Store(spark, f"{tmp_path}/{root}")
+        source = trade_stream(store, f"{tmp_path}/in")
+        board.BOARD_JOB.start(store, source, availableNow=True).awaitTermination()
 
-    def append_while_a_rival_writes(change, trades):
-        change.append(tables.TRADES, trades)
-        if rivals:
-            store.save(tables.TRADES, rivals.pop())
+    (tmp_path / "in").mkdir()
+    pq.write_table(arrow_table("trades", [trade("2024-01-03 10:00:00")]), tmp_path / "in/a.parquet")
+    run("used")
+    shutil.copytree(tmp_path / "used", tmp_path / "copy", ignore=shutil.ignore_patterns("_jobs"))
+    with pytest.raises(RuntimeError, match="not this store's checkpoint"):
+        run("copy")
 
-    job = StreamJob("racing", append_while_a_rival_writes)
-    send(job, store, trade("2024-01-02 11:00:00", id=2))
-    assert sorted(row.id for row in store.read(tables.TRADES).collect()) == [1, 2]
+
+@pytest.mark.parametrize("table", [dedupe.UNIQUE_TRADES, alerts.WATCHED_MINUTES])
+def test_a_batchs_bounds_reach_the_scan_of_the_state(spark, store, table):
+    trades = flagged(spark, [trade(f"2024-01-0{day} 10:00:00") for day in (2, 3)])
+    rows = store.save(table, trades if table is dedupe.UNIQUE_TRADES else minute_bars(trades))
+    nearby = read_around(store, table, rows.where("day = '2024-01-03'"))
+    pushed = re.search("PushedFilters: .*", plan_of(nearby))[0]
+    assert "LessThanOrEqual(ticker,A)" in pushed and "GreaterThanOrEqual(time" in pushed
+    assert nearby.count() == len(nearby.inputFiles()) == 1
 
 
 def test_a_consolidated_bar_appears_and_is_withdrawn(store):
@@ -94,6 +108,7 @@ def test_the_feed_revises_only_the_bars_that_change(store):
         (3, 1, "provisional", 30.0, 30.0, 1),
         (3, 3, "revised", 9.0, 11.0, 3),
     ]
+    assert all("publication=3" in path for path in bars.read_bar_feed(store, 2).inputFiles())
 
 
 def test_copies_are_dropped_across_batches_and_fragments_are_compacted(store):
@@ -103,7 +118,7 @@ def test_copies_are_dropped_across_batches_and_fragments_are_compacted(store):
     send(job, store, {**original, "correction": 0, "id": 9}, {**original, "price": 10.5})
 
     assert sorted(row.price for row in dedupe.read_unique_trades(store).collect()) == [10.0, 10.5]
-    assert store.snapshot().unclustered(dedupe.UNIQUE_TRADES) == []
+    assert store.fragments(dedupe.UNIQUE_TRADES) == {"2024-01-02": 1}
 
 
 def test_a_late_trade_changes_the_previous_close_but_not_the_last_price(store):
@@ -142,7 +157,7 @@ def test_a_late_trade_joins_two_bursts_across_midnight(store):
 
 def test_the_dictionary_is_reloaded_only_after_its_interval(store, tmp_path):
     seconds = 0
-    dictionary = venues.VenueDictionary(store, f"{tmp_path}/venues.csv", now=lambda: seconds)
+    dictionary = venues.VenueDictionary(f"{tmp_path}/venues.csv", now=lambda: seconds)
     job = venues.labelling_job(dictionary)
     for seconds, row in ((0, "10,First"), (299, "10,Second"), (300, "10,Third"), (600, "ten,Bad")):
         write_file(tmp_path / "venues.csv", ["id,name", row])
