@@ -1,25 +1,30 @@
 """Each ticker's most correlated peers, and the clusters that mutual peers form.
 
 An exact answer has to weigh every ticker against every other, but Spark never sees those pairs.
-Tickers are hashed into blocks of a fixed size. A task takes two blocks, correlates them with a few
-matrix products and returns only each ticker's best partners there; the best of those is the answer.
+Tickers are hashed into blocks of a fixed size, which are stored once. A task keeps one block, reads
+the others from shared storage in turn, and holds on to each of its tickers' best partners so far.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.analytics import return_matrix
 from barsmith.analytics.daily import return_series
 from barsmith.operators.components import group_tickers
-from barsmith.workspace import materialize, ship_with_tasks
+from barsmith.storage.files import Folder, arrow_location
+from barsmith.workspace import materialize, ship_with_tasks, temporary_folder
 
 BLOCK_SIZE = 1024
 _MAX_TASKS = 20_000
+_PEERS = """
+    ticker string, peer string, correlation double, rounded double, common_days bigint, place int"""
 
 
 def correlated_peers(
@@ -32,23 +37,21 @@ def correlated_peers(
     ship_with_tasks(return_matrix.__name__)
     series = materialize(return_series(returns, min_days), "return-series")
     blocks = max(1, math.ceil(series.count() / block_size))
-    tiled = (
-        series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
-        .withColumn("against", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", F.least("block", "against") * blocks + F.greatest("block", "against"))
-    )
+    spark = returns.sparkSession
+    with temporary_folder(spark, "return-blocks") as path:
+        dealt = series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
+        dealt.repartition("block").write.partitionBy("block").parquet(path, mode="append")
+        names, (system, root) = Folder(spark, path).glob("block=*"), arrow_location(path)
+
+        def read(name: str) -> pd.DataFrame:
+            return pq.read_table(f"{root}/{name}", filesystem=system, partitioning=None).to_pandas()
 
-    def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        left, right = tile["block"] <= tile["against"], tile["block"] >= tile["against"]
-        return return_matrix.best_partners(tile, left, right, places, min_days)
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for own in (read(names[index]) for batch in batches for index in batch["id"]):
+                yield return_matrix.best_partners(own, map(read, names), places, min_days)
 
-    schema = "ticker string, peer string, correlation double, rounded double, common_days bigint"
-    # Tiles are small but slow, so their number, not their size, should set the parallelism.
-    tasks = min(blocks * (blocks + 1) // 2, _MAX_TASKS)
-    shortlist = tiled.repartition(tasks, "tile").groupBy("tile").applyInPandas(best_in_tile, schema)
-    best_first = Window.partitionBy("ticker").orderBy(F.desc("rounded"), "peer")
-    ranked = shortlist.withColumn("place", F.row_number().over(best_first))
-    return ranked.where(F.col("place") <= places)
+        tasks = spark.range(len(names), numPartitions=min(blocks, _MAX_TASKS))
+        return materialize(tasks.mapInPandas(search, _PEERS), "peers")
 
 
 def correlation_clusters(returns: DataFrame, min_correlation: float = 0.6) -> DataFrame:

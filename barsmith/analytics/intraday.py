@@ -51,30 +51,28 @@ def running_vwap(minutes: DataFrame) -> DataFrame:
 def macd(minutes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Compute two exponential averages of close, their difference, and its own average.
 
-    Each ticker's minutes form one series across days. The three spans must differ.
+    Each ticker's minutes form one series across days.
     """
-    if len({fast, slow, signal}) < 3:
-        raise ValueError("the fast, slow and signal spans must all differ")
+    if not (1 <= fast < slow and signal >= 1):
+        raise ValueError("spans start at 1, and the fast one must be shorter than the slow one")
     decay = {span: 1 - 2 / (span + 1) for span in (fast, slow, signal)}
     averages = {f"ema{span}": Average("close", decay[span]) for span in decay}
     closes = _with_day(minutes).select("ticker", "day", "time", "close")
     averaged = with_exponential_averages(closes, "ticker", "day", "time", averages)
 
     def smoothed_again(span: int) -> Column:
-        # An average of an average is a fixed blend of the two single averages, which saves a
-        # second pass over the series.
+        # Unless their spans are equal, an average of an average is a fixed blend of the two single
+        # averages, which saves a second pass over the series.
         weight = (span - 1) / (span - signal)
         return weight * F.col(f"ema{span}") + (1 - weight) * F.col(f"ema{signal}")
 
-    return averaged.select(
-        "ticker",
-        "time",
-        "close",
-        f"ema{fast}",
-        f"ema{slow}",
-        (F.col(f"ema{fast}") - F.col(f"ema{slow}")).alias("macd"),
-        (smoothed_again(fast) - smoothed_again(slow)).alias("signal"),
-    )
+    lines = averaged.withColumn("macd", F.col(f"ema{fast}") - F.col(f"ema{slow}"))
+    if signal in (fast, slow):
+        second_pass = {"signal": Average("macd", decay[signal])}
+        lines = with_exponential_averages(lines, "ticker", "day", "time", second_pass)
+    else:
+        lines = lines.withColumn("signal", smoothed_again(fast) - smoothed_again(slow))
+    return lines.select("ticker", "time", "close", f"ema{fast}", f"ema{slow}", "macd", "signal")
 
 
 def realized_volatility(minutes: DataFrame) -> DataFrame:

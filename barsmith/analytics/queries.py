@@ -10,12 +10,16 @@ from barsmith.analytics import (
     intraday,
     market,
     microstructure,
+    momentum,
     resampling,
     sketches,
 )
+from barsmith.listings.shares import adjust_for_splits, inferred_splits
 from barsmith.operators.bars import daily_bars, minute_bars
-from barsmith.sources.datasets import read_trades, read_venue_dictionary
+from barsmith.plans.views import read_bars
+from barsmith.sources.datasets import read_tickers, read_trades, read_venue_dictionary
 from barsmith.storage.store import Store
+from barsmith.storage.tables import DAILY_BARS
 
 
 def resample_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +109,15 @@ def rolling_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.rolling_beta(_returns(spark, data_dir))
 
 
+def backtest_momentum_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily bars, and from those form, store and track weekly momentum quintiles."""
+    store = Store.scratch(spark)
+    store.save(DAILY_BARS, daily_bars(read_trades(spark, data_dir)))
+    splits = inferred_splits(read_tickers(spark, data_dir))
+    adjusted = adjust_for_splits(read_bars(store, DAILY_BARS), splits)
+    return momentum.performance(store.save(momentum.HOLDINGS, momentum.weekly_holdings(adjusted)))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's ten biggest gainers, losers and most traded tickers."""
     return market.top_movers(_returns(spark, data_dir))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 
 RANK_DECIMALS = 9
-_CELLS_AT_ONCE = 2_000_000
+CELLS_AT_ONCE = 2_000_000
 
 
 def dense(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
@@ -19,31 +21,35 @@ def dense(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
 
 
 def best_partners(
-    series: pd.DataFrame, in_left: pd.Series, in_right: pd.Series, places: int, min_days: int
+    own: pd.DataFrame, blocks: Iterable[pd.DataFrame], places: int, min_days: int
 ) -> pd.DataFrame:
-    """Return each row's `places` best partners on the other side. The sides may be the same."""
+    """Return the best partners of each series in `own`, with their `place`, among all blocks."""
+    best = None
+    for block in blocks:
+        pairs = pd.concat([best, _contenders(own, block, places, min_days)], ignore_index=True)
+        best_first = pairs.sort_values(["rounded", "peer"], ascending=[False, True])
+        best = best_first.groupby("ticker").head(places)
+    return best.assign(place=best.groupby("ticker").cumcount() + 1)
+
+
+def _contenders(own: pd.DataFrame, block: pd.DataFrame, places: int, min_days: int) -> pd.DataFrame:
+    series = pd.concat([own, block])
     matrix = dense(series, np.unique(np.concatenate(series["days"].to_numpy())))
-    left, right = np.flatnonzero(in_left), np.flatnonzero(in_right)
-    lower, upper = _correlation_bounds(matrix[left], matrix[right], min_days)
-    lower[left[:, None] == right] = upper[left[:, None] == right] = -np.inf
-    contenders = _may_place(lower, upper, places) | _may_place(lower.T, upper.T, places).T
-    rows, columns = np.nonzero(contenders)
-
-    one, other = left[rows], right[columns]
-    correlation, common_days = _pearson(matrix, one, other)
-    symbols = series["ticker"].to_numpy()
-    pairs = pd.DataFrame(
+    lower, upper = _correlation_bounds(matrix[: len(own)], matrix[len(own) :], min_days)
+    numbers, symbols = pd.factorize(series["ticker"])
+    itself = numbers[: len(own), None] == numbers[len(own) :]
+    lower[itself] = upper[itself] = -np.inf
+    one, other = np.nonzero(_may_place(lower, upper, places))
+    correlation, common_days = _pearson(matrix, one, other + len(own))
+    return pd.DataFrame(
         {
-            "ticker": symbols[np.concatenate([one, other])],
-            "peer": symbols[np.concatenate([other, one])],
-            "correlation": np.tile(correlation, 2),
-            "rounded": np.tile(correlation.round(RANK_DECIMALS), 2),
-            "common_days": np.tile(common_days, 2),
+            "ticker": symbols[numbers[one]],
+            "peer": symbols[numbers[other + len(own)]],
+            "correlation": correlation,
+            "rounded": correlation.round(RANK_DECIMALS),
+            "common_days": common_days,
         }
-    )
-    pairs = pairs.dropna().drop_duplicates(["ticker", "peer"])
-    best_first = pairs.sort_values(["rounded", "peer"], ascending=[False, True])
-    return best_first.groupby("ticker").head(places)
+    ).dropna()
 
 
 def _correlation_bounds(
@@ -83,7 +89,7 @@ def _pearson(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Correlate pairs of rows to full precision; NaN if either is constant on the common days."""
     correlation, days = np.empty(len(one)), np.empty(len(one), dtype=np.int64)
-    step = max(1, _CELLS_AT_ONCE // matrix.shape[1])
+    step = max(1, CELLS_AT_ONCE // matrix.shape[1])
     for start in range(0, len(one), step):
         part = slice(start, start + step)
         x, y = matrix[one[part]], matrix[other[part]]

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DOLLAR = 1e6
 
-# Beyond this price a double no longer resolves micro-dollars.
-_EXACT_PRICE_LIMIT = 1e9
+# Below this price, scaling the double gives its micro-dollars exactly and cheaply.
+_SCALING_LIMIT = 1e9
+# Below this price, micro-dollars times any size leave a 38-digit sum room for millions of terms.
+_EXACT_PRICE_LIMIT = 1e15
 
 
 def floor_div(value: Column, divisor: Column | int) -> Column:
@@ -36,23 +38,27 @@ def half_even_div(value: Column, divisor: Column) -> Column:
 
 def price_micros(price: Column) -> Column:
     """Return a price in whole micro-dollars, or null if it is too large to be held exactly."""
-    micros = F.rint(price * MICROS_PER_DOLLAR).cast("bigint")
-    return F.when(F.abs(price) < _EXACT_PRICE_LIMIT, micros)
+    scaled = F.rint(price * MICROS_PER_DOLLAR).cast("bigint").cast("decimal(21,0)")
+    from_digits = (price.cast("decimal(21,6)") * int(MICROS_PER_DOLLAR)).cast("decimal(21,0)")
+    micros = F.when(F.abs(price) < _SCALING_LIMIT, scaled)
+    return micros.when(F.abs(price) < _EXACT_PRICE_LIMIT, from_digits)
 
 
 def exact_product(left: Column, right: Column) -> Column:
-    """Multiply two whole numbers of up to 18 digits without overflow."""
-    return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
+    """Multiply two whole numbers without overflow, or give null if one has over 16 digits."""
+    return left.try_cast("decimal(16,0)") * right.try_cast("decimal(16,0)")
 
 
 def value_micros(price: Column, size: Column) -> Column:
     """Return the exact part of price times size."""
-    return exact_product(F.coalesce(price_micros(price), F.lit(0)), size)
+    return F.coalesce(price_micros(price), F.lit(0)) * size.cast("decimal(16,0)")
 
 
 def value_rest(price: Column, size: Column) -> Column:
     """Return the dollars of price times size that `value_micros` leaves out."""
-    return (price - F.coalesce(price_micros(price), F.lit(0)) / MICROS_PER_DOLLAR) * size
+    rounded = F.rint(price * MICROS_PER_DOLLAR) / MICROS_PER_DOLLAR
+    counted = F.when(F.abs(price) < _SCALING_LIMIT, rounded)
+    return (price - counted.when(F.abs(price) < _EXACT_PRICE_LIMIT, price).otherwise(0)) * size
 
 
 def sum_if(condition: Column, value: Column | str) -> Column:

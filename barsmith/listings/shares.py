@@ -45,6 +45,14 @@ def inferred_splits(tickers: DataFrame) -> DataFrame:
     return steps.where(_is_split(F.col("ratio")))
 
 
+def dated_splits(daily: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Like `inferred_splits`, but on the day when the price jumped, not when a snapshot told."""
+    closes = daily.where("close > 0").select("ticker", "day", "close")
+    counts = _share_counts(tickers).withColumn("seen", F.col("day"))
+    dated = _with_split_ratio(asof_join(closes, counts, ["ticker"], "day"), "ticker")
+    return dated.where("split_ratio <> 1").selectExpr("ticker", "day", "split_ratio AS ratio")
+
+
 def adjust_for_splits(daily: DataFrame, splits: DataFrame) -> DataFrame:
     """Restate bars in today's shares; `factor` multiplies the ratios of all later splits."""
     rows = daily.select("ticker", "day", *PRICES, "volume")
@@ -66,6 +74,7 @@ def security_returns(daily: DataFrame, tickers: DataFrame) -> DataFrame:
 
     A bar belongs to the security of its ticker's latest snapshot that gives both an identifier and
     a share count. If two symbols lead to one security on a day, the more recently seen one counts.
+    A split falls on the day, between two snapshots, whose price move best matches its ratio.
     """
     known = (
         merged_snapshots(tickers, "composite_figi", _SHARES)
@@ -85,18 +94,20 @@ def security_returns(daily: DataFrame, tickers: DataFrame) -> DataFrame:
     def previous(name: str) -> Column:
         return F.lag(name).over(Window.partitionBy("composite_figi").orderBy("day"))
 
-    growth = F.col("shares") / previous("shares")
-    split_ratio = F.when(_is_split(growth), growth).otherwise(1.0)
-    return series.select(
-        "composite_figi",
-        "day",
-        "ticker",
-        previous("day").alias("prev_day"),
-        previous("ticker").alias("prev_ticker"),
-        "close",
-        split_ratio.alias("split_ratio"),
-        (F.col("close") * split_ratio / previous("close") - 1).alias("daily_return"),
-    ).where("prev_day IS NOT NULL")
+    return (
+        _with_split_ratio(series, "composite_figi")
+        .select(
+            "composite_figi",
+            "day",
+            "ticker",
+            previous("day").alias("prev_day"),
+            previous("ticker").alias("prev_ticker"),
+            "close",
+            "split_ratio",
+            (F.col("close") * F.col("split_ratio") / previous("close") - 1).alias("daily_return"),
+        )
+        .where("prev_day IS NOT NULL")
+    )
 
 
 def sector_index(returns: DataFrame, tickers: DataFrame, base_level: float = 100.0) -> DataFrame:
@@ -120,6 +131,29 @@ def sector_index(returns: DataFrame, tickers: DataFrame, base_level: float = 100
     return sectors.withColumn("index_level", base_level * growth)
 
 
+def _with_split_ratio(closes: DataFrame, security: str) -> DataFrame:
+    """Add `split_ratio` to closes that carry the latest `shares` and the day they were `seen`.
+
+    A new share count only shows that a split came some time after the snapshot before it. Of the
+    price moves since that snapshot, the one nearest to the inverse of the ratio gets it.
+    """
+    history = Window.partitionBy(security).orderBy("day")
+    growth = F.col("shares") / F.lag("shares").over(history)
+    moves = closes.withColumns(
+        {
+            "since": F.lag("seen").over(history),
+            "move": F.col("close") / F.lag("close").over(history),
+            "ratio": F.when(_is_split(growth), growth),
+        }
+    )
+    between_snapshots = Window.partitionBy(security, "since")
+    candidates = moves.withColumn("ratio", F.max("ratio").over(between_snapshots))
+    misfit = F.abs(F.log(F.col("move") * F.col("ratio")))
+    fits_best = F.row_number().over(between_snapshots.orderBy(misfit, F.desc("day"))) == 1
+    split_ratio = F.coalesce(F.when(fits_best, F.col("ratio")), F.lit(1.0))
+    return candidates.select(*closes.columns, split_ratio.alias("split_ratio"))
+
+
 def _is_split(ratio: Column) -> Column:
     return (ratio >= SPLIT_RISE) | (ratio <= SPLIT_FALL)
 

@@ -1,6 +1,6 @@
 -- uses: dated_daily_bars, merged_snapshots
 WITH series AS (
-    SELECT composite_figi, day, bar.ticker, close, shares
+    SELECT composite_figi, day, bar.ticker, close, shares, snapshot_date
     FROM dated_daily_bars AS bar
     ASOF JOIN (SELECT * FROM merged_snapshots WHERE composite_figi IS NOT NULL AND shares > 0) AS known
         ON known.ticker = bar.ticker AND day >= snapshot_date
@@ -10,12 +10,21 @@ WITH series AS (
     ) = 1
 ), paired AS (
     SELECT later.*, earlier.day AS prev_day, earlier.ticker AS prev_ticker,
-           earlier.close AS prev_close, later.shares / earlier.shares AS growth
+           earlier.snapshot_date AS since, earlier.close AS prev_close,
+           later.shares / earlier.shares AS growth
     FROM series AS later
     ASOF JOIN series AS earlier
         ON later.composite_figi = earlier.composite_figi AND later.day > earlier.day
+), splits AS (
+    SELECT move.composite_figi, move.day, told.growth AS ratio
+    FROM paired AS told JOIN paired AS move USING (composite_figi, since)
+    WHERE told.growth >= 1.4 OR told.growth <= 0.7
+    QUALIFY row_number() OVER (
+        PARTITION BY move.composite_figi, move.since
+        ORDER BY abs(ln(move.close / move.prev_close * told.growth)), move.day DESC
+    ) = 1
 )
 SELECT composite_figi, day, ticker, prev_day, prev_ticker, close,
-       if(growth >= 1.4 OR growth <= 0.7, growth, 1) AS split_ratio,
+       coalesce(ratio, 1) AS split_ratio,
        close * split_ratio / prev_close - 1 AS daily_return
-FROM paired
+FROM paired LEFT JOIN splits USING (composite_figi, day)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barsmith.analytics.daily import history
 from barsmith.functions.numbers import magnitude_bucket
 from barsmith.functions.rules import is_uncorrected
-from barsmith.listings.shares import adjust_for_splits, inferred_splits
+from barsmith.listings.shares import adjust_for_splits, dated_splits
 from barsmith.operators.bars import daily_bars
 from barsmith.operators.slices import Sliced
 from barsmith.operators.small import broadcast_if_small
@@ -41,7 +41,8 @@ BASELINES = Table(
 
 def day_signals(trades: DataFrame, tickers: DataFrame) -> DataFrame:
     """Return a `value` per ticker, day and `signal`. A split alone moves none of them."""
-    adjusted = adjust_for_splits(daily_bars(trades), inferred_splits(tickers))
+    daily = materialize(daily_bars(trades), "daily-bars")
+    adjusted = adjust_for_splits(daily, dated_splits(daily, tickers))
     close, previous = F.col("close"), F.lag("close").over(history())
     from_bars = {
         "price_move": _relative_difference(close, previous),

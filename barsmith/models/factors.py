@@ -1,8 +1,9 @@
 """Statistical risk factors: the principal components of standardized daily returns.
 
-The matrix of tickers by days is tall, since tickers grow with the market and days only with the
-calendar. Tasks therefore sum up its days-by-days Gram matrix, whose eigenvectors are the factors,
-and a second pass projects each ticker onto them.
+The factors are the leading eigenvectors of X'X, where X has a row per ticker and a column per day.
+That product is never formed. In each pass the tasks multiply a few trial vectors by it, and the
+trial space grows along what is still wrong with its best guesses (a block Krylov method). Only days
+times a fixed number of values are ever held in one place. A last pass projects each ticker.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from barsmith.analytics.daily import return_series
 from barsmith.operators.small import calendar_values
 from barsmith.workspace import materialize, ship_with_tasks
 
-# Some thirty years of trading days, whose Gram matrix takes half a gigabyte.
-MAX_DAYS = 8000
+_TRIAL_VECTORS = 64
+_MAX_PASSES = 100
+_RESIDUAL_TOLERANCE = 1e-10
 
 # Eigenvalues below this share of the largest are rounding noise, not rank.
 _RANK_TOLERANCE = 1e-12
@@ -37,13 +39,11 @@ def principal_components(returns: DataFrame, count: int = 3, min_returns: int =
     varies = F.array_min("returns") < F.array_max("returns")
     series = materialize(return_series(returns, min_returns).where(varies), "return-series")
     calendar = np.array(calendar_values(series, F.explode("days")))
-    if len(calendar) > MAX_DAYS:
-        raise ValueError(f"fit the factors over at most {MAX_DAYS} days, not {len(calendar)}")
-    projection, explained = _leading_factors(*_moments(series, calendar), count)
+    projection, explained = _leading_factors(series, calendar, count)
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            loadings = _standardized(batch, calendar) @ projection
+            loadings = np.vstack([scores @ projection for scores in _standardized(batch, calendar)])
             yield pd.DataFrame({"ticker": batch["ticker"], "loadings": list(loadings)})
 
     loadings = series.mapInPandas(project, "ticker string, loadings array<double>")
@@ -56,41 +56,62 @@ def principal_components(returns: DataFrame, count: int = 3, min_returns: int =
     )
 
 
-def _moments(series: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the Gram matrix and the column sums."""
-    size = len(calendar)
+def _leading_factors(
+    series: DataFrame, calendar: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the matrix that turns a ticker's row into unit loadings, and the shares explained."""
+    days, width = len(calendar), max(_TRIAL_VECTORS, 2 * count)
+    basis = images = np.zeros((days, 0))
+    if not days:
+        return basis, np.zeros(0)
+    directions = np.random.default_rng(0).normal(size=(days, 2 * width))
+    for _ in range(_MAX_PASSES):
+        trial = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
+        products, column_sums = _times_gram(series, calendar, trial)
+        basis, images = np.hstack([basis, trial]), np.hstack([images, products])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        values, rotation = values[::-1][: 4 * width], rotation[:, ::-1][:, : 4 * width]
+        basis, images = basis @ rotation, images @ rotation
+        directions = (images - basis * values)[:, :width]
+        if np.linalg.norm(directions[:, :count]) <= _RESIDUAL_TOLERANCE * values[0]:
+            break
+    else:
+        raise ArithmeticError(f"the factors did not settle in {_MAX_PASSES} passes")
+
+    leading = np.flatnonzero(values[:count] > _RANK_TOLERANCE * values[0])
+    values, vectors = values[leading], basis[:, leading]
+    signs = np.where(column_sums @ vectors < 0, -1, 1)
+    # The squares of a standardized series add up to its length.
+    (total_squares,) = series.agg(F.sum(F.size("returns"))).first()
+    return vectors * signs / np.sqrt(values), values / total_squares
+
+
+def _times_gram(
+    series: DataFrame, calendar: np.ndarray, vectors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return X'X times `vectors`, and the column sums of X."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((size + 1, size))
+        total = np.zeros((vectors.shape[1] + 1, len(calendar)))
         for batch in batches:
-            scores = _standardized(batch, calendar)
-            total[:size] += scores.T @ scores
-            total[size] += scores.sum(axis=0)
-        yield pd.DataFrame({"row": range(size + 1), "values": list(total)})
+            for scores in _standardized(batch, calendar):
+                total[:-1] += (scores @ vectors).T @ scores
+                total[-1] += scores.sum(axis=0)
+        yield pd.DataFrame({"row": range(len(total)), "values": list(total)})
 
     def add_up(parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"row": parts["row"][:1], "values": [parts["values"].sum()]})
 
     schema = "row int, values array<double>"
     summed = series.mapInPandas(partial_sums, schema).groupBy("row").applyInPandas(add_up, schema)
-    moments = np.zeros((size + 1, size))
-    for row, values in summed.toArrow().to_pandas().itertuples(index=False):
-        moments[row] = values
-    return moments[:size], moments[size]
-
-
-def _leading_factors(
-    gram: np.ndarray, column_sums: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the matrix that turns a ticker's row into unit loadings, and the shares explained."""
-    values, vectors = np.linalg.eigh(gram)
-    leading = np.flatnonzero(values > _RANK_TOLERANCE * values.max(initial=0))[::-1][:count]
-    values, vectors = values[leading], vectors[:, leading]
-    signs = np.where(column_sums @ vectors < 0, -1, 1)
-    return vectors * signs / np.sqrt(values), values / np.trace(gram)
+    rows = np.stack(summed.toArrow().sort_by("row")["values"].to_numpy())
+    return rows[:-1].T, rows[-1]
 
 
-def _standardized(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
-    matrix = return_matrix.dense(series, calendar)
-    centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
-    return np.nan_to_num(centred / np.nanstd(matrix, axis=1, keepdims=True))
+def _standardized(series: pd.DataFrame, calendar: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield the rows of X for these series, a bounded number of cells at a time."""
+    step = max(1, return_matrix.CELLS_AT_ONCE // len(calendar))
+    for start in range(0, len(series), step):
+        matrix = return_matrix.dense(series[start : start + step], calendar)
+        centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
+        yield np.nan_to_num(centred / np.nanstd(matrix, axis=1, keepdims=True))

@@ -1,20 +1,22 @@
-"""Learning industry sectors from company descriptions, for tickers without an industry code."""
+"""Learning industry sectors from company descriptions, for tickers without an industry code.
+
+The model is complement naive Bayes (Rennie et al., 2003), which unlike the plain kind is not drawn
+towards large sectors. It is a table by word and sector, so the vocabulary may be of any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, Normalizer, StringIndexer
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.listings.shares import sector_of
 from barsmith.listings.snapshots import merged_snapshots
 from barsmith.operators.small import broadcast_if_small
+from barsmith.storage.files import literal_path
 from barsmith.workspace import materialize
 
-_VOCABULARY_SIZE = 2**16
-
 
 def latest_descriptions(tickers: DataFrame) -> DataFrame:
     """Return each ticker's latest `description`, with the `sector` and `cik` of that date."""
@@ -27,27 +29,56 @@ def latest_descriptions(tickers: DataFrame) -> DataFrame:
     return merged.select("ticker", "description", "cik", sector)
 
 
-def train(companies: DataFrame) -> PipelineModel:
-    """Fit complement naive Bayes (Rennie et al., 2003) to descriptions whose `sector` is known.
+def train(companies: DataFrame) -> DataFrame:
+    """Return each `word`'s `idf`, and its `mass` in the descriptions of each `sector`.
 
-    Unlike the plain kind, it is not drawn towards large sectors, nor swayed by long descriptions.
+    Every description is scaled to unit length, so that long ones have no more sway.
     """
-    labels = StringIndexer(inputCol="sector", outputCol="label").fit(companies)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="sector_text", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(labels.transform(companies)))
+    terms = materialize(_word_counts(companies, "sector"), "description-words")
+    idf = F.log((companies.count() + 1) / (F.count("*") + 1)).alias("idf")
+    weight = F.col("count") * F.col("idf")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("ticker")))
+    return (
+        terms.join(terms.groupBy("word").agg(idf), "word")
+        .withColumn("mass", F.zeroifnull(F.try_divide(weight, length)))
+        .groupBy("word", "idf", "sector")
+        .agg(F.sum("mass").alias("mass"))
+    )
 
 
 def predict(companies: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's `predicted_sector`."""
-    predicted = PipelineModel.load(model_path).transform(_with_words(companies))
-    sector = F.col("sector_text").cast("int").alias("predicted_sector")
-    return predicted.select(*companies.columns, sector)
+    """Add the saved model's `predicted_sector`: the one whose complement fits the words worst."""
+    model = companies.sparkSession.read.parquet(literal_path(model_path))
+    # Industry codes have 16 bits, which makes at most 656 sectors.
+    masses = dict(model.groupBy("sector").sum("mass").collect())
+    smoothed_total = sum(masses.values()) + model.select("word").distinct().count()
+
+    word_mass, weight = F.col("word_mass"), F.col("count") * F.col("idf")
+    known = model.withColumn("word_mass", F.sum("mass").over(Window.partitionBy("word")))
+    judged = (
+        _word_counts(companies)
+        .join(known, "word")
+        .groupBy("ticker", "sector")
+        .agg(
+            F.sum(-weight * F.log1p(-F.col("mass") / (word_mass + 1))).alias("evidence"),
+            F.sum(weight * F.try_divide("mass", word_mass)).alias("weight"),
+        )
+        .groupBy("ticker")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("sector", "evidence"))).alias("evidence"),
+            F.sum("weight").alias("weight"),
+        )
+    )
+    sectors = sorted(masses)
+    spreads = F.lit([math.log(smoothed_total - masses[sector]) for sector in sectors])
+
+    def scored(sector: Column, spread: Column) -> Column:
+        score = F.zeroifnull(F.col("evidence")[sector]) + F.zeroifnull("weight") * spread
+        return F.struct(score, -spread, sector.alias("sector"))
+
+    best = F.array_max(F.zip_with(F.lit(sectors), spreads, scored))["sector"]
+    matched = companies.join(judged, "ticker", "left")
+    return matched.select(*companies.columns, best.alias("predicted_sector"))
 
 
 def fill_sectors(tickers: DataFrame, model_path: str) -> DataFrame:
@@ -63,12 +94,13 @@ def fill_sectors(tickers: DataFrame, model_path: str) -> DataFrame:
     if training.isEmpty():
         predicted = remaining.withColumn("predicted_sector", F.lit(None).cast("int"))
     else:
-        train(training).save(model_path)
+        train(training).write.parquet(model_path)
         predicted = predict(remaining, model_path)
     return predicted.select("ticker", "sector", "predicted_sector")
 
 
-def _with_words(companies: DataFrame) -> DataFrame:
+def _word_counts(companies: DataFrame, *also: str) -> DataFrame:
     # Going through upper case also folds letters such as ß, which lower case alone leaves apart.
     folded = F.lower(F.upper("description"))
-    return companies.withColumn("words", F.split(folded, r"\P{L}+"))
+    words = companies.select("ticker", *also, F.explode(F.split(folded, r"\P{L}+")).alias("word"))
+    return words.groupBy(words.columns).count()

@@ -22,7 +22,7 @@ TICKER_DAY = ("ticker", "day")
 PRINT_ORDER = ("time_ns", "sequence_number", "price", "size")
 PARTS_PER_CUT = 1024
 
-_MIN_SLICE_ROWS = 10_000
+_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 10_000, 4_000_000
 _SLICES_PER_TASK = 4
 _MAX_COPIES_PER_SLICE = 1_000_000
 
@@ -147,8 +147,9 @@ def cut(
 
 
 def slice_limit(spark: SparkSession, total_rows: int) -> int:
-    """Allow a slice a fraction of a task's fair share, so that only a few can ever be crowded."""
-    return max(_MIN_SLICE_ROWS, total_rows // (_task_count(spark) * _SLICES_PER_TASK))
+    """Allow a slice a fraction of a task's fair share, and never more than it sorts in memory."""
+    fair_share = total_rows // (_task_count(spark) * _SLICES_PER_TASK)
+    return min(max(fair_share, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
 
 
 def _extents(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

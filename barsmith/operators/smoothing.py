@@ -8,6 +8,7 @@ number per slice is passed along the series.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from barsmith.operators.slices import so_far
 from barsmith.workspace import materialize, ship_with_tasks
 
+# The weight that a slice's first row may have at its end, and what stands in for a decay of 0.
+_LEAST_WEIGHT, _LEAST_DECAY = 1e-200, 1e-50
+
 
 class Average(NamedTuple):
     """An average of `column` that keeps the share `decay` of its value at each row."""
@@ -32,25 +36,32 @@ def with_exponential_averages(
 ) -> DataFrame:
     """Add a column per entry of `averages`. Each starts at the first value of its series.
 
-    Slices must follow `order`, and be so short that `decay ** -length` stays far below the largest
-    double: a day of minutes or a year of days is safe for any decay from 0.7.
+    `slice_by` must follow `order`. Its slices are cut further, the more so the faster the decay,
+    so that `decay ** -length` stays far below the largest double.
     """
-    in_slice = Window.partitionBy(series, slice_by).orderBy(order)
+    averages = {
+        name: Average(column, max(decay, _LEAST_DECAY))
+        for name, (column, decay) in averages.items()
+    }
+    longest = min(int(math.log(_LEAST_WEIGHT, decay)) for _, decay in averages.values())
+    place = F.row_number().over(Window.partitionBy(series, slice_by).orderBy(order)) - 1
+    in_slice = Window.partitionBy(series, slice_by, "_run").orderBy("step")
     step = F.col("step")
     from_zero = {
         name: F.sum(F.col(column) * F.pow(F.lit(decay), -step)).over(so_far(in_slice))
         * (F.pow(F.lit(decay), step) * (1 - decay))
         for name, (column, decay) in averages.items()
     }
-    numbered = rows.withColumn("step", F.row_number().over(in_slice))
+    numbered = rows.withColumns({"_run": F.floor(place / longest), "step": place % longest + 1})
     local = materialize(numbered.withColumns(from_zero), "averages")
+    local = local.withColumn("_run", F.struct(slice_by, "_run"))
 
     complete = {
         name: F.col(name) + F.pow(F.lit(average.decay), step) * F.col("start")[index]
         for index, (name, average) in enumerate(averages.items())
     }
-    starts = _slice_starts(local, series, slice_by, averages)
-    return local.join(starts, [series, slice_by]).withColumns(complete).drop("step", "start")
+    starts = _slice_starts(local, series, "_run", averages)
+    return local.join(starts, [series, "_run"]).withColumns(complete).drop("_run", "step", "start")
 
 
 def _slice_starts(

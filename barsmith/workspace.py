@@ -11,7 +11,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +41,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(frame, new_folder(frame.sparkSession, purpose))
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Create a shared folder that is removed when the block ends."""
+    return Folder(spark, _own_folder(spark)).temporary_subfolder(purpose)
+
+
 @contextmanager
 def temporary_table(frame: DataFrame, purpose: str, **options: str) -> Iterator[DataFrame]:
     """Like `materialize`, but remove the files written here when the block ends."""
-    spark = frame.sparkSession
-    with Folder(spark, _own_folder(spark)).temporary_subfolder(purpose) as path:
+    with temporary_folder(frame.sparkSession, purpose) as path:
         yield _write_and_read(frame, path, **options)
 
 

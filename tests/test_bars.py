@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from barsmith.analytics.daily import daily_returns
 from barsmith.operators import bars
+from barsmith.operators.export import client_format
 from barsmith.plans import export
 from barsmith.plans.rebuild import rebuild
 from barsmith.plans.views import read_bars, read_between, register_views
@@ -180,6 +181,14 @@ def test_vwap_is_right_for_prices_of_any_precision_and_size(spark):
     assert found == pytest.approx({"fine": 2e-9, "third": 0.5, "vast": 2e30}, rel=1e-14, abs=0)
 
 
+def test_exported_vwap_ties_are_judged_exactly_for_prices_in_the_billions(spark):
+    prices = {"down": 5_000_000_000.00025, "up": 5_000_000_000.00035, "far": 70_000_000_000.00005}
+    trades = [trade("2024-01-02 10:00:00", price, ticker=name) for name, price in prices.items()]
+    exported = client_format(bars.minute_bars(flagged(spark, trades)), "ticker")
+    found = dict(exported.select("ticker", "vwap").collect())
+    assert found == {"down": "5000000000.0002", "up": "5000000000.0004", "far": "70000000000"}
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(

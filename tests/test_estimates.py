@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,23 @@ def test_components_equal_a_direct_decomposition(spark):
     assert explained.to_numpy() == pytest.approx(values[:3] ** 2 / (values**2).sum())
 
 
+def test_components_over_more_than_thirty_years_of_days(spark):
+    dice, tickers, days = np.random.default_rng(4), 300, 8001
+    matrix = dice.normal(size=(tickers, 3)) @ dice.normal(0, [[3], [2], [1]], (3, days))
+    matrix = np.where(dice.random(matrix.shape) < 0.1, matrix + dice.normal(size=days), np.nan)
+    scores = (matrix - np.nanmean(matrix, axis=1)[:, None]) / np.nanstd(matrix, axis=1)[:, None]
+    vectors = np.linalg.svd(np.nan_to_num(scores), full_matrices=False).U[:, :3]
+    rows, columns = np.isfinite(matrix).nonzero()
+    returns = {
+        "ticker": [f"T{row:03}" for row in rows],
+        "day": columns.astype("datetime64[D]"),
+        "daily_return": matrix[rows, columns],
+    }
+    found = factors.principal_components(spark.createDataFrame(pa.table(returns))).toPandas()
+    loadings = found.pivot(index="ticker", columns="component", values="loading").to_numpy()
+    assert loadings == pytest.approx(vectors * np.sign(vectors.sum(axis=0)), abs=1e-8)
+
+
 @pytest.mark.parametrize(("tickers", "rows"), [("TWIN1|TWIN2|FLAT", 2), ("FLAT", 0)])
 def test_there_are_no_more_components_than_the_rank(spark, awkward_dir, tickers, rows):
     trades = read_trades(spark, awkward_dir).where(F.col("ticker").rlike(tickers))
@@ -194,6 +213,20 @@ def test_sectors_of_held_out_issuers_are_found_in_any_letter_case(spark, tmp_pat
     assert set(found) <= set(again.collect())
 
 
+def test_the_rarest_of_seventy_thousand_words_can_decide_a_sector(spark, tmp_path):
+    # Made-up descriptions: the same filler words in each, and one word of its own.
+    filler = " ".join(map("".join, islice(product("abcdefghijklmnopq", repeat=4), 70_000)))
+    rare = {10: "zinc", 20: "yoghurt", 30: "rubber"}
+
+    def companies(prefix):
+        described = {"sector": list(rare), "description": [prefix + word for word in rare.values()]}
+        return spark.createDataFrame(pa.table(described | {"ticker": list("ABC")}))
+
+    sectors.train(companies(f"{filler} ")).write.parquet(f"{tmp_path}/model")
+    found = sectors.predict(companies(""), f"{tmp_path}/model").collect()
+    assert [row.predicted_sector for row in found] == list(rare)
+
+
 def test_planted_anomalies_are_listed_and_a_split_is_not(spark, store):
     dice, rows = random.Random(2), []
     for day in range(1, 31):
@@ -210,7 +243,7 @@ def test_planted_anomalies_are_listed_and_a_split_is_not(spark, store):
                 rows.append(row | planted.get(ticker, {}) if day == 12 else row)
     counts = [
         {"ticker": "SPLIT", "snapshot_date": date, "share_class_shares_outstanding": shares}
-        for date, shares in ((dt.date(2024, 1, 1), 1e6), (dt.date(2024, 1, 20), 1e7))
+        for date, shares in ((dt.date(2024, 1, 1), 1e6), (dt.date(2024, 1, 23), 1e7))
     ]
     listed = anomalies.review_list(store, flagged(spark, rows), frame(spark, "tickers", counts))
     assert [(row.place, row.ticker, row.day.day, row.reason) for row in listed.collect()] == [

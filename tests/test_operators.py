@@ -40,6 +40,10 @@ def test_no_slice_stays_crowded_when_one_group_holds_a_third(spark, time, number
     assert_same_rows(sliced.select(rows.columns), rows)
 
 
+def test_slices_stay_small_however_large_the_table(spark):
+    assert slices.slice_limit(spark, 10**12) == slices.slice_limit(spark, 10**13) < 10**7
+
+
 def test_percentiles_are_exact_when_one_bucket_holds_nearly_everything(spark):
     dice = random.Random(3)
     values = {
@@ -75,7 +79,7 @@ def test_exponential_averages_carry_across_slices_of_any_length(spark):
     values = np.random.default_rng(5).lognormal(3, 3, sum(lengths))
     series = pd.DataFrame({"name": "A", "part": np.repeat(range(5), lengths), "x": values})
     rows = spark.createDataFrame(pa.table(series.reset_index()))
-    averages = {"quick": Average("x", 0.7), "slow": Average("x", 0.99)}
+    averages = {f"keeps_{percent}": Average("x", percent / 100) for percent in (0, 20, 70, 99)}
     found = with_exponential_averages(rows, "name", "part", "index", averages).toArrow()
 
     for name, (_, decay) in averages.items():
