@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.operators.small import broadcast_if_small
 from barsmith.workspace import materialize
 
 _PLAN_COLUMNS = ("source_size", "target", "positions")
@@ -85,7 +84,7 @@ def plan_curriculum(
     demand = _demand(stretches, schedules, budget_share, max_epochs)
     ahead = _sum_before(Window.partitionBy("queue").orderBy("stretch")).alias("ahead")
     starts = stretches.select("queue", "stretch", ahead).join(demand, "queue")
-    starts = broadcast_if_small(materialize(starts, "queue-starts"))
+    starts = materialize(starts, "queue-starts")
 
     in_stretch = Window.partitionBy("queue", "stretch").orderBy("draw", "size")
     middle = F.col("ahead") + _sum_before(in_stretch) + F.col("size") / 2
