@@ -28,6 +28,7 @@ from barsmith.llm.set_tiles import Tile, build_tile, link_tiles
 from barsmith.llm.shingle_sets import shingle_profiles
 from barsmith.llm.word_blocks import BLOCK_BYTES, word_blocks
 from barsmith.operators.components import connected_components
+from barsmith.operators.small import broadcast_if_small
 from barsmith.workspace import materialize, temporary_table
 
 TILE_SHINGLES = 1 << 20
@@ -85,20 +86,19 @@ def jaccard_join(
 def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep the row with the smallest id of each component of `jaccard_join`, with all its columns.
 
-    Rows without an id go. Of rows that share a kept id, the one with the smallest hash stays.
+    Rows without an id cannot be singled out, and all stay. Of rows that share a kept id, the one
+    with the smallest hash stays.
     """
-    classes = jaccard_join(documents, width, percent)
+    classes = jaccard_join(documents, width, percent).where(F.col("doc_id").isNotNull())
     is_kept = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    kept = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), is_kept.alias("kept"))
-    single, repeated = (
-        documents.join(kept.where(F.col("kept") & test), "doc_id", "semi").select(documents.columns)
-        for test in (F.col("rows") == 1, F.col("rows") > 1)
-    )
-    if kept.where("rows > 1").isEmpty():
-        return single
-    row = F.struct(*documents.columns)
+    ids = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), is_kept.alias("kept"))
+    affected = _lookup(ids.where("NOT kept OR rows > 1"))
+    others = documents.join(broadcast_if_small(affected), "doc_id", "anti")[documents.columns]
+    if affected.where("kept").isEmpty():
+        return others
+    row, repeated = F.struct("*"), documents.join(affected.where("kept"), "doc_id", "semi")
     settled = repeated.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
-    return single.unionByName(settled.select("row.*"))
+    return others.unionByName(settled.select("row.*"))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def _tiles(sets: DataFrame, candidates: DataFrame, percent: int, tile_shingles:
     centres = sets.join(families.where("parts > 1"), "fingerprint", "semi").select(
         "family", F.struct("size", "shared").alias("centre")
     )
-    plans = families.select("family", "parts").join(centres, "family", "left")
+    plans = _lookup(families.select("family", "parts").join(centres, "family", "left"))
 
     # Jaccard distance is a metric: two sets within half the threshold of a third are linked.
     overlap = F.size(F.array_intersect("shared", "centre.shared")).cast("long")
@@ -242,7 +242,8 @@ def _core_links(tiles: DataFrame) -> DataFrame:
         F.min("fingerprints").alias("b"), F.sum("copies").alias("total")
     )
     others = (F.col("total") - F.col("copies")).alias("links")
-    return members.join(cores, "family").select(F.col("fingerprints").alias("a"), "b", others)
+    linked = members.join(_lookup(cores), "family")
+    return linked.select(F.col("fingerprints").alias("a"), "b", others)
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -262,4 +263,10 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     )
     members = materialize(members, "set-classes")
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return members.join(names, "component").select("fingerprint", "component_id", "n_links")
+    named = members.join(_lookup(names), "component")
+    return named.select("fingerprint", "component_id", "n_links")
+
+
+def _lookup(totals: DataFrame) -> DataFrame:
+    """Store totals by key, since Spark cannot split a crowded key in a join with an aggregation."""
+    return materialize(totals, "totals")

@@ -74,7 +74,7 @@ def test_no_documents_give_no_rows(spark):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b", "x"), (3, "a b", "x"), (5, "A  B", "y"), (7, None, "z"), (None, "c", "n")]
     kept = keep_one_per_group(table(spark, rows, "doc_id long, text string, component_id string"))
-    assert list(map(tuple, by_id(kept))) == [(3, "a b", "x"), (7, None, "z")]
+    assert list(map(tuple, by_id(kept))) == [(3, "a b", "x"), (7, None, "z"), (None, "c", "n")]
 
 
 def tile_of(sets: list[set[int]]):
