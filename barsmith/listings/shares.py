@@ -9,7 +9,7 @@ from barsmith.functions.numbers import floor_div
 from barsmith.listings.snapshots import merged_snapshots
 from barsmith.operators.asof import asof_join
 from barsmith.operators.bars import PRICES
-from barsmith.operators.slices import so_far
+from barsmith.operators.slices import earlier, so_far
 
 # A share count that changes by at least this much, up or down, is taken for a split.
 SPLIT_RISE, SPLIT_FALL = 1.4, 0.7
@@ -139,14 +139,16 @@ def _with_split_ratio(closes: DataFrame, security: str) -> DataFrame:
     """
     history = Window.partitionBy(security).orderBy("day")
     growth = F.col("shares") / F.lag("shares").over(history)
+    known = F.struct("seen", "shares")
     moves = closes.withColumns(
         {
-            "since": F.lag("seen").over(history),
+            "is_news": ~known.eqNullSafe(F.lag(known).over(history)),
             "move": F.col("close") / F.lag("close").over(history),
             "ratio": F.when(_is_split(growth), growth),
         }
     )
-    between_snapshots = Window.partitionBy(security, "since")
+    moves = moves.withColumn("period", F.count_if("is_news").over(earlier(history)))
+    between_snapshots = Window.partitionBy(security, "period")
     candidates = moves.withColumn("ratio", F.max("ratio").over(between_snapshots))
     misfit = F.abs(F.log(F.col("move") * F.col("ratio")))
     fits_best = F.row_number().over(between_snapshots.orderBy(misfit, F.desc("day"))) == 1

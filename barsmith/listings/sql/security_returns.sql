@@ -10,17 +10,18 @@ WITH series AS (
     ) = 1
 ), paired AS (
     SELECT later.*, earlier.day AS prev_day, earlier.ticker AS prev_ticker,
-           earlier.snapshot_date AS since, earlier.close AS prev_close,
-           later.shares / earlier.shares AS growth
+           earlier.close AS prev_close, later.shares / earlier.shares AS growth,
+           later.snapshot_date <> earlier.snapshot_date OR growth <> 1 AS is_news
     FROM series AS later
     ASOF JOIN series AS earlier
         ON later.composite_figi = earlier.composite_figi AND later.day > earlier.day
 ), splits AS (
     SELECT move.composite_figi, move.day, told.growth AS ratio
-    FROM paired AS told JOIN paired AS move USING (composite_figi, since)
-    WHERE told.growth >= 1.4 OR told.growth <= 0.7
-    QUALIFY row_number() OVER (
-        PARTITION BY move.composite_figi, move.since
+    FROM paired AS move
+    ASOF JOIN (SELECT * FROM paired WHERE is_news) AS told
+        ON told.composite_figi = move.composite_figi AND move.day <= told.day
+    QUALIFY (ratio >= 1.4 OR ratio <= 0.7) AND row_number() OVER (
+        PARTITION BY move.composite_figi, told.day
         ORDER BY abs(ln(move.close / move.prev_close * told.growth)), move.day DESC
     ) = 1
 )
