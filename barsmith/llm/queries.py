@@ -55,11 +55,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack documents, and give each piece's place with a checksum of its ids."""
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode documents with the byte-level tokenizer, in pieces that fit a training sequence."""
     path = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
-    pieces = tokenize_into_pieces(documents, path, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return tokenize_into_pieces(documents, path, SEQUENCE_TOKENS)
 
 
 def multi_index_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +124,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of at most 2,048 tokens."""
-    return packing_manifest(read_corpus_table(spark, data_dir))
+    """Pack all documents into sequences of 2,048 tokens; give each piece's place and checksum."""
+    pieces = training_pieces(read_corpus_table(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def _fold(folds: int) -> Column:

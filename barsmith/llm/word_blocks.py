@@ -4,12 +4,15 @@ Counting n-grams with one Spark row each, and joining the counts back, shuffles
 of the corpus. Here each block instead sends its distinct keys, sorted and compressed, to the shards
 that own their hash ranges, and gets their totals back in the same order. A key that fills a third
 of the corpus is still sent once per block, nothing is broadcast, and no key is left out.
+
+With very many shards a block would have only a few keys for each. The keys then travel through
+relays, each of which merges one wide range of some blocks and asks on their behalf.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -27,12 +30,14 @@ from barsmith.workspace import temporary_table
 
 BLOCK_BYTES = 10 << 20
 SHARD_KEYS = 3_000_000
+MAX_FAN_OUT = 4096
 
 _STORED = (
     "doc_ids array<long>, counted array<boolean>, lengths binary, ids binary, vocabulary binary, "
     "size long"
 )
-_REQUESTS = "shard long, block long, first long, gaps binary, counts binary"
+_REQUESTS = "shard long, sender long, first long, gaps binary, counts binary"
+_ANSWERS = "shard long, sender long, totals binary"
 # A row takes megabytes and is already compressed.
 _FILE_OPTIONS = {
     "compression": "none",
@@ -70,7 +75,8 @@ def word_blocks(
         F.coalesce(counted, F.lit(False)).alias("counted"),
         whole_text().alias("text"),
     )
-    blocks = rows.mapInArrow(encode, _STORED).withColumn("block", F.monotonically_increasing_id())
+    number = F.xxhash64(F.monotonically_increasing_id())
+    blocks = rows.mapInArrow(encode, _STORED).withColumn("block", number)
     with temporary_table(blocks, "word-blocks", **_FILE_OPTIONS) as stored:
         yield stored
 
@@ -102,44 +108,84 @@ def apply_with_totals(
     """
     size = blocks.agg(F.sum("size")).first()[0] or 0
     shards = max(1, math.ceil(size * keys_per_word / SHARD_KEYS))
-    shard_span = np.uint64((2**64 - 1) // shards)
+    hops = max(1, math.ceil(math.log(shards, MAX_FAN_OUT)))
+    fan_out = math.ceil(shards ** (1 / hops))
+    route = [_Hop(fan_out**hop, fan_out ** (hops - hop)) for hop in range(1, hops + 1)]
 
     def ask(number: int, block: WordBlock) -> pa.RecordBatch:
-        keys, counts = count(block)
-        owners, starts = np.unique(keys // shard_span, return_index=True)
+        return route[0].requests(number, *count(block))
+
+    def conclude(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        return finish(_decode(stored, 0), _read_answers(answers))
+
+    answers = _answers(map_blocks(blocks, ask, _REQUESTS), route[1:])
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
+
+
+class _Hop(NamedTuple):
+    """Shards for each of `ranges` parts of the keys and each of `groups` parts of the corpus."""
+
+    ranges: int
+    groups: int
+
+    def requests(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        owners, starts = np.unique(keys // np.uint64((2**64 - 1) // self.ranges), return_index=True)
         parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
-        gaps = (np.diff(keys[part], prepend=np.uint64(0))[1:] for part in parts)
         return pa.record_batch(
             {
-                "shard": owners.astype(np.int64),
-                "block": np.full(len(parts), number),
+                "shard": owners.astype(np.int64) * self.groups + sender % self.groups,
+                "sender": np.full(len(parts), sender),
                 "first": keys[starts].view(np.int64),
-                "gaps": pa.array([compress(each) for each in gaps], pa.binary()),
+                "gaps": pa.array([compress(np.diff(keys[part])) for part in parts], pa.binary()),
                 "counts": pa.array([compress(counts[part]) for part in parts], pa.binary()),
             }
         )
 
-    def conclude(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = [decompress(part) for part in answers.sort_by("shard")["totals"].to_pylist()]
-        return finish(_decode(stored, 0), np.concatenate([np.zeros(0, np.int64), *parts]))
-
-    asked = map_blocks(blocks, ask, _REQUESTS)
-    answered = asked.groupBy("shard").applyInArrow(_answer, "shard long, block long, totals binary")
-    return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(conclude, schema)
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    firsts = requests["first"].to_numpy().view(np.uint64)
-    keys = [
-        np.cumsum(np.append(first, decompress(gaps.as_py(), np.uint64)))
-        for first, gaps in zip(firsts, requests["gaps"])
-    ]
-    ends = offsets_of([len(part) for part in keys])[1:-1]
-    slots = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([decompress(part) for part in requests["counts"].to_pylist()])
-    totals = np.bincount(slots, counts).astype(np.int64)[slots]
-    answers = pa.array([compress(part) for part in np.split(totals, ends)], pa.binary())
-    return requests.select(["shard", "block"]).append_column("totals", answers)
+
+class _Tally:
+    """The distinct keys that a shard was asked for, and their summed counts."""
+
+    def __init__(self, requests: pa.Table):
+        firsts = requests["first"].to_numpy().view(np.uint64)
+        asked = [
+            np.cumsum(np.append(first, decompress(gaps.as_py(), np.uint64)))
+            for first, gaps in zip(firsts, requests["gaps"])
+        ]
+        self._addresses = requests.select(["shard", "sender"])
+        self._ends = offsets_of([len(part) for part in asked])[1:-1]
+        self.keys, self._slots = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.concatenate([decompress(part) for part in requests["counts"].to_pylist()])
+        self.counts = np.bincount(self._slots, counts).astype(np.int64)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        parts = [compress(part) for part in np.split(totals[self._slots], self._ends)]
+        return self._addresses.append_column("totals", pa.array(parts, pa.binary()))
+
+
+def _answers(requests: DataFrame, further: Sequence[_Hop]) -> DataFrame:
+    """Answer each request with corpus totals, passing it on first if there are further hops."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        tally = _Tally(asked)
+        return tally.answers(tally.counts)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        tally = _Tally(asked)
+        return pa.table(further[0].requests(asked["shard"][0].as_py(), tally.keys, tally.counts))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Tally(asked).answers(_read_answers(answers))
+
+    shards = requests.groupBy("shard")
+    if not further:
+        return shards.applyInArrow(answer, _ANSWERS)
+    returned = _answers(shards.applyInArrow(pass_on, _REQUESTS), further[1:])
+    return shards.cogroup(returned.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _read_answers(answers: pa.Table) -> np.ndarray:
+    parts = [decompress(part) for part in answers.sort_by("shard")["totals"].to_pylist()]
+    return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
 def _encode(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -47,9 +47,10 @@ def brute_force(texts: list[str | None], order: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_the_automaton_gives_the_smoothed_probabilities(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (2, 100), (3, 5), (4, 3)])
+def test_the_automaton_gives_the_smoothed_probabilities(spark, monkeypatch, order, fan_out):
     monkeypatch.setattr("barsmith.llm.word_blocks.SHARD_KEYS", 5000)
+    monkeypatch.setattr("barsmith.llm.word_blocks.MAX_FAN_OUT", fan_out)
     rng = random.Random(order)
     texts = [prose(rng, rng.randint(1, 300)) for _ in range(60)] + ODD_TEXTS * 2
     texts += [" ".join(rng.choices("abC", k=length)) for length in [*range(30), 20_000]]
