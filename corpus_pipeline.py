@@ -10,12 +10,20 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.llm.curriculum import in_training_order, plan_curriculum, rotating_schedules
 from barsmith.llm.jaccard_join import keep_one_per_group
+from barsmith.llm.packing import pack_pieces
 from barsmith.llm.quality_network import classify_quality, fit_byte_network
 from barsmith.llm.quality_rules import apply_quality_rules, fit_ngram_regression
-from barsmith.llm.queries import SCHEDULES, packing_manifest, read_corpus_table, read_quality_labels
+from barsmith.llm.queries import (
+    SCHEDULES,
+    SEQUENCE_TOKENS,
+    read_corpus_table,
+    read_quality_labels,
+    training_pieces,
+)
 from barsmith.llm.text import unwrapped, word_count, wrapped
 from barsmith.session import build_session
 from barsmith.workspace import materialize
@@ -49,8 +57,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence; a repeated document is placed each time."""
-    return packing_manifest(docs)
+    """Return every row's pieces of token ids, each with its checksum and place in a sequence.
+
+    A repeated document is placed each time, and a null text is one end token.
+    """
+    pieces = training_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [
