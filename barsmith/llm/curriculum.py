@@ -71,9 +71,8 @@ def plan_curriculum(
     # The queue is cut into ranges of the hash, so a large source is summed by many tasks.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    carried = documents.drop(*_PLAN_COLUMNS).columns
-    queued = documents.select(
-        F.struct(*(documents[f"`{name}`"] for name in carried)).alias("row"),
+    queued = documents.drop(*_PLAN_COLUMNS).select(
+        F.struct("*").alias("row"),
         F.struct("source").alias("queue"),
         F.shiftright(draw, 62 - partitions.bit_length()).alias("stretch"),
         draw.alias("draw"),

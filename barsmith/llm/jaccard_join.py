@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barsmith.llm.set_tiles import Tile, build_tile, link_tiles
 from barsmith.llm.shingle_sets import shingle_profiles
+from barsmith.llm.text import unwrapped, wrapped
 from barsmith.llm.word_blocks import BLOCK_BYTES, word_blocks
 from barsmith.operators.components import connected_components
 from barsmith.operators.small import broadcast_if_small
@@ -93,12 +94,13 @@ def keep_one_per_group(documents: DataFrame, width: int = 5, percent: int = 80)
     is_kept = F.bool_or(F.col("doc_id") == F.col("component_id"))
     ids = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), is_kept.alias("kept"))
     affected = _lookup(ids.where("NOT kept OR rows > 1"))
-    others = documents.join(broadcast_if_small(affected), "doc_id", "anti")[documents.columns]
-    if affected.where("kept").isEmpty():
-        return others
-    row, repeated = F.struct("*"), documents.join(affected.where("kept"), "doc_id", "semi")
-    settled = repeated.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
-    return others.unionByName(settled.select("row.*"))
+    rows = wrapped(documents, "doc_id")
+    kept = rows.join(broadcast_if_small(affected), "doc_id", "anti")
+    if not affected.where("kept").isEmpty():
+        row, repeated = F.struct("*"), rows.join(affected.where("kept"), "doc_id", "semi")
+        chosen = F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")
+        kept = kept.unionByName(repeated.groupBy("doc_id").agg(chosen).select("row.*"))
+    return unwrapped(kept, documents, "doc_id")
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
