@@ -96,7 +96,8 @@ class Rules:
         if self.redefined:
             # Names of their own keep these functions apart from any other rules in the session.
             suffix = f"_{zlib.crc32(repr(self.definitions()).encode()):x}"
-            register_sql_functions(trades.sparkSession, self, suffix)
+            if not trades.sparkSession.catalog.functionExists(f"{list(SIGNATURES)[-1]}{suffix}"):
+                register_sql_functions(trades.sparkSession, self, suffix)
             tests = {name: f"coalesce({_call(name, suffix)}, false)" for name in SIGNATURES}
         else:
             tests = self._from_code_sets(inline=True)

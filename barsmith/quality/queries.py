@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.bars import MEASURES
 from barsmith.quality import audits, prices, versions
-from barsmith.sources.datasets import read_condition_labels, read_tickers, read_trades
+from barsmith.sources.datasets import read_condition_labels, read_table, read_tickers, read_trades
 from barsmith.storage.store import Store
 
 
@@ -24,6 +24,14 @@ def apply_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.rebuild_corrected_tape(Store.scratch(spark), read_trades(spark, data_dir))
 
 
+def apply_correction_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trades that the feed of notices cancels or amends, with their old and new terms."""
+    notices = read_table(spark, data_dir, "trade_corrections")
+    changed = versions.apply_notices(read_trades(spark, data_dir), notices)
+    terms = ("old_price", "old_size", "price", "size", "update_day")
+    return changed.where("outcome <> 'clean'").select("ticker", "time_ns", "id", "outcome", *terms)
+
+
 def daily_bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each daily bar as it was known after each delivery, for backtests without look-ahead."""
     return versions.daily_bar_versions(read_trades(spark, data_dir))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions import clock
 from barsmith.functions.rules import STANDARD_RULES, Rules
 from barsmith.operators import bars
 from barsmith.operators.flags import flag_trades
 from barsmith.operators.slices import so_far
+from barsmith.operators.small import broadcast_if_small
 from barsmith.storage import tables
 from barsmith.storage.store import Store, Table
+from barsmith.workspace import materialize
 
 # Correction indicators of the consolidated tape.
 LATER_CORRECTED = 1
@@ -118,6 +121,31 @@ def rebuild_corrected_tape(store: Store, trades: DataFrame) -> DataFrame:
     return outcomes.join(corrected, ["ticker", "day"], "left")
 
 
+def apply_notices(
+    trades: DataFrame, notices: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Apply a separate feed of cancel, error and correction notices to the trades that they name.
+
+    A notice names every report with its ticker, venue, trade number and day. Any cancel or error
+    voids them; otherwise the latest correction gives their price and size. Every trade comes back
+    once, flagged anew, with its `outcome` (`cancelled`, `amended` or `clean`) and its old terms.
+    """
+    keys, code = ["ticker", "exchange", "id", "day"], F.col("correction")
+    terms = F.struct("time_ns", "sequence_number", "file_date", "price", "size")
+    dated = notices.withColumn("day", clock.day_of_ns(F.col("time_ns")))
+    verdicts = dated.groupBy(keys).agg(F.min(code).alias("notice"), F.max(terms).alias("latest"))
+    amends = F.col("notice") == CORRECTION_RECORD
+    mark = F.when(F.col("notice") == CANCEL_RECORD, LATER_CANCELLED)
+    mark = mark.when(F.col("notice") == ERROR_RECORD, LATER_ERRONEOUS)
+    outcome = F.when(amends, "amended").when(mark.isNotNull(), "cancelled").otherwise("clean")
+    changes = {"outcome": outcome, "correction": mark.when(amends, 0).otherwise(code).cast("short")}
+    for name in ("price", "size"):
+        changes[f"old_{name}"] = F.col(name)
+        changes[name] = F.when(amends, F.col("latest")[name]).otherwise(F.col(name))
+    matched = trades.join(broadcast_if_small(materialize(verdicts, "verdicts")), keys, "left")
+    return flag_trades(matched.withColumns(changes).drop("notice", "latest"), rules)
+
+
 def daily_bar_versions(trades: DataFrame) -> DataFrame:
     """Return each daily bar as it stood after each delivery that changed it.
 

@@ -9,15 +9,17 @@ from barsmith.functions.labels import Enumeration
 from barsmith.operators.flags import flag_trades
 from barsmith.sources.exchanges import build_dictionary
 
+_TRADES = """
+    sequence_number bigint, tape tinyint, id bigint, ticker string, time_ns bigint,
+    time_participant_ns bigint, time_trf_ns bigint, price double, size bigint,
+    conditions array<smallint>, correction smallint, exchange bigint, trf bigint,
+    file_date date"""
 _LINES = "file_name string, line_no bigint, line string"
 _LABELS = "code bigint, label string"
 
 SCHEMAS = {
-    "trades": """
-        sequence_number bigint, tape tinyint, id bigint, ticker string, time_ns bigint,
-        time_participant_ns bigint, time_trf_ns bigint, price double, size bigint,
-        conditions array<smallint>, correction smallint, exchange bigint, trf bigint,
-        file_date date""",
+    "trades": _TRADES,
+    "trade_corrections": _TRADES,
     "tickers": """
         ticker string, snapshot_date date, name string, primary_exchange string, type string,
         cik string, composite_figi string, share_class_figi string, phone_number string,

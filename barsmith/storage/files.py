@@ -99,11 +99,10 @@ class Folder:
         source, target = self._locate(name), self._locate(new_name)
         if not self._system.exists(source):
             return
-        if self._system.exists(target):
-            raise FileExistsError(f"{self.path}/{new_name}")
         if not self._system.exists(parent := target.getParent()):
             self._system.mkdirs(parent)
-        if not self._system.rename(source, target):
+        moved = not self._system.exists(target) and self._system.rename(source, target)
+        if not moved and self._system.exists(source):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
     def new_subfolder(self, purpose: str) -> str:

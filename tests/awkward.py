@@ -76,6 +76,11 @@ def write_tables(folder: Path) -> str:
         "exchange_labels": [{"code": code, "label": f"Venue {code}"} for code in (1, 4, 10)],
         "condition_labels": [{"code": code, "label": f"Cond, {code}"} for code in (2, 12, 37)],
     }
+    tables["trade_corrections"] = [
+        row | {"correction": code, "price": 2.5, "size": number % 3}
+        for number, row in enumerate(tables["trades"][::40])
+        for code in (12, 10 + number % 3)
+    ]
     for name, rows in tables.items():
         dice.shuffle(rows)
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -28,8 +29,13 @@ def comparisons(spark, awkward_dir, request):
     """Start the selected comparisons side by side; each alone would leave most cores idle."""
     folders = {"awkward": awkward_dir, "sample": sample_dir("sf0.001")}
 
+    # Two runs of one query may define views of the same name, so they are planned in turn.
+    turns = {name: threading.Lock() for name in QUERIES}
+
     def compare(name: str, data: str) -> None:
-        assert_same_rows(QUERIES[name](spark, folders[data]), defined(name, folders[data]))
+        with turns[name]:
+            result = QUERIES[name](spark, folders[data])
+        assert_same_rows(result, defined(name, folders[data]))
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])

@@ -70,6 +70,18 @@ def test_bar_versions(spark):
     )
 
 
+def test_a_cancel_outlasts_corrections_and_the_latest_correction_wins(spark):
+    trades = [at("10:00:00", id=1), at("10:00:00", id=2, correction=1), at("10:00:00", id=3)]
+    notices = [at("11:00:00", id=1, correction=10), at("12:00:00", 7, id=1, correction=12)]
+    notices += [at("12:00:00", 9, id=2, correction=12), at("11:00:00", 8, id=2, correction=12)]
+    notices += [at("11:00:00", id=3, correction=11, exchange=11)]
+    assert_rows(
+        versions.apply_notices(flagged(spark, trades), frame(spark, "trade_corrections", notices)),
+        "id outcome price update_day",
+        [(1, "cancelled", 10, False), (2, "amended", 9, True), (3, "clean", 10, True)],
+    )
+
+
 def test_clean_bars_leave_out_a_wild_print(spark):
     trades = [at(f"10:00:0{n}", price) for n, price in enumerate([10, 10.2, 10, 99, 10, 9.8, 10])]
     clean = prices.TickFilter().clean_daily_bars(flagged(spark, trades))
