@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barsmith.functions.numbers import sum_if
+from barsmith.operators.slices import Sliced, so_far
 from barsmith.workspace import materialize
 
 _PLAN_COLUMNS = ("source_size", "target", "positions")
@@ -41,10 +43,12 @@ def rotating_schedules(documents: DataFrame, schedules: Sequence[Schedule]) -> D
         )
         for weight, shape in schedules
     ]
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    schedule = F.array(*choices)[turn % len(choices)].alias("schedule")
-    sources = documents.select("source").distinct()
-    return sources.select("source", schedule).select("source", "schedule.*")
+    # Sources are numbered within sorted ranges, so that no task has to take them all.
+    sources = documents.select(F.isnull("source").alias("is_null"), "source").distinct()
+    ranges = sources.orderBy(sources.columns).withColumn("slice", F.spark_partition_id())
+    numbered = Sliced(materialize(ranges, "sources"), [], sources.columns).with_sums(turns=F.lit(1))
+    schedule = F.array(*choices)[(F.col("turns_before") % len(choices)).cast("int")]
+    return numbered.select("source", schedule.alias("schedule")).select("source", "schedule.*")
 
 
 def plan_curriculum(
@@ -102,9 +106,8 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     return readings.where(F.col("position").isNotNull()).orderBy("position", "doc_id")
 
 
-def _sum_before(window: WindowSpec, column: str = "size") -> Column:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(column).over(so_far) - F.col(column)
+def _sum_before(window: WindowSpec) -> Column:
+    return F.sum("size").over(so_far(window)) - F.col("size")
 
 
 def _demand(
@@ -119,15 +122,8 @@ def _demand(
         .fillna(0.0, "weight")
         .withColumn("cap", max_epochs * F.col("source_size"))
     )
-    # Sources fill up in the order of cap / weight. Supposing that all before one are full gives a
-    # level of tokens per weight that is never too high, and is right for the first that is not.
-    filling = Window.orderBy(F.asc_nulls_last(F.try_divide("cap", "weight")), "queue")
-    everything = Window.partitionBy()
-    left = budget_share * F.sum("source_size").over(everything) - _sum_before(filling, "cap")
-    open_weight = F.sum("weight").over(everything) - _sum_before(filling, "weight")
-    level = F.when(F.col("weight") > 0, F.try_divide(left, open_weight))
-    levelled = sources.withColumn("level", level)
-    share = F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight")
+    sources = materialize(sources, "source-sizes")
+    share = _level(sources, budget_share) * F.col("weight")
 
     shape = F.col("shape")
     area = F.aggregate(
@@ -136,7 +132,19 @@ def _demand(
         lambda sums, at: F.array_append(sums, sums[at - 1] + (shape[at - 1] + shape[at]) / 2),
     )
     target = F.least(F.col("cap").cast("double"), share).alias("target")
-    return levelled.select("queue", "source_size", target, "shape", area.alias("area"))
+    return sources.select("queue", "source_size", target, "shape", area.alias("area"))
+
+
+def _level(sources: DataFrame, budget_share: float) -> float:
+    """Return the size per unit of weight that uses up the budget, once full sources drop out."""
+    level = 0.0
+    while True:
+        full = F.col("cap") <= level * F.col("weight")
+        left = budget_share * F.sum("source_size") - sum_if(full, "cap")
+        (reshared,) = sources.agg(F.try_divide(left, sum_if(~full, "weight"))).first()
+        if reshared is None or reshared <= level:
+            return level
+        level = reshared
 
 
 def _moment_of(share: Column) -> Column:

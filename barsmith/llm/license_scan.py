@@ -24,6 +24,12 @@ from barsmith.workspace import materialize
 
 RARE_WORDS = 12
 
+# English function words. Few notices may have one, yet nearly every text does.
+_STOP_WORDS = frozenset(
+    "a an and any are as at be by for from has have if in into is it no not of on or that the this "
+    "to was with".split()
+)
+
 # Every ASCII character but digits and lower-case letters separates words.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSTINGS = """array<struct<
@@ -132,11 +138,13 @@ def _index(base: Sequence[Notice], notices: Sequence[Notice]) -> list[dict]:
     holders = Counter(word for words, _ in parsed for word in set(words))
     postings = []
     for number, (notice, (words, phrases)) in enumerate(zip(everything, parsed)):
-        by_rarity = sorted(range(len(words)), key=lambda at: (holders[words[at]], -len(words[at])))
+        commonness = [(word in _STOP_WORDS, holders[word], -len(word)) for word in words]
+        by_rarity = sorted(range(len(words)), key=commonness.__getitem__)
         spans = {next(at for at in by_rarity if at in span): span for span in phrases}
         if number >= len(base):
             for at in by_rarity[: min(RARE_WORDS, (len(words) + 1) // 2)]:
-                spans.setdefault(at, range(at, at + 1))
+                if words[at] not in _STOP_WORDS:
+                    spans.setdefault(at, range(at, at + 1))
         weights = [math.log(1 + len(everything) / holders[words[at]]) for at in spans]
         postings += [
             {

@@ -43,7 +43,7 @@ class ByteNetwork(NamedTuple):
     def probability(self, texts: pa.Array) -> np.ndarray:
         chunks, counts = cut_chunks(texts)
         peaks = np.concatenate([self._convolve(some).max(axis=0) for some in _in_turn(chunks)])
-        return sigmoid(self._combine(peaks, counts)[2].astype(np.float64))
+        return sigmoid(self._combine(peaks.astype(np.float64), counts)[2])
 
     def gradient(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> ByteNetwork:
         """Return the gradient of the documents' mean logistic loss."""

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from barsmith.llm import queries
@@ -92,5 +93,12 @@ def test_every_row_gets_one_result(spark, query, name):
 
 @pytest.mark.parametrize("query", [queries.source_curriculum, queries.license_labels])
 def test_no_step_leaves_the_jvm(spark, monkeypatch, query):
-    monkeypatch.setattr("barsmith.workspace._write_and_read", lambda frame, path: frame)
-    assert not re.search("Python|Pandas|Arrow|RDD", plan_of(query(spark, sample_dir("sf0.001"))))
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *given, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(plan_of(query(spark, sample_dir("sf0.001"))))
+    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow|RDD", "".join(plans))
