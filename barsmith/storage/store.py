@@ -142,8 +142,8 @@ class Store:
         return self.read_unmerged(table)
 
     def _folders(self, table: Table, partitions: Partitions) -> list[str]:
-        if not self.has(table):
-            return []
+        """List the folders that exist, after finishing a commit that was interrupted."""
+        self.commits.latest()
         if partitions is None or not table.partition_by:
             return self.folder.glob(literal_path(table.name))
         prefix = f"{table.name}/{table.partition_by}="
@@ -309,4 +309,6 @@ def _scan(store: Store, table: Table, base: str, names: list[str]) -> DataFrame:
 
 
 def _data_files(store: Store, folder: str) -> list[str]:
-    return [name for name in store.folder.files(folder) if "part-" in name.rpartition("/")[2]]
+    """List the files that readers see, which leaves out names that start with `_` or `.`."""
+    names = store.folder.files(folder)
+    return [name for name in names if not re.search("/[_.]", name[len(folder) :])]

@@ -13,7 +13,7 @@ import zstandard
 from barsmith import cli
 from barsmith.plans.bar_tables import append_trades
 from barsmith.plans.ingest import TradeLoader, load_ticker_files
-from barsmith.plans.venues import load_exchange_dictionary, publish_exchange_csv
+from barsmith.plans.venues import load_exchange_dictionary, publish_exchange_csv, refresh_dictionary
 from barsmith.sources import lines
 from barsmith.sources.datasets import read_table, read_venue_labels
 from barsmith.sources.trade_files import parse_trades
@@ -163,6 +163,18 @@ def test_downloads_without_rows_are_reported(spark, store, awkward_dir):
     }
 
 
+def test_the_venue_csv_ends_up_holding_only_the_last_usable_download(spark, store, tmp_path):
+    bodies = [{"results": [{"id": 1, "name": "Old"}, {"id": 2}]}, {"results": [{"id": 1}]}, {}]
+    rows = [{"response_id": at, "body": json.dumps(body)} for at, body in enumerate(bodies)]
+    write_file(tmp_path / "venues/by-hand.csv", ["id,name", "9,Earlier"])
+    log = refresh_dictionary(store, frame(spark, "exchange_responses", rows), f"{tmp_path}/venues")
+
+    changes = [row.change for row in sorted(log.collect())]
+    assert changes == ["added", "added", "renamed", "removed", "kept"]
+    assert [row.id for row in spark.read.csv(f"{tmp_path}/venues", header=True).collect()] == ["1"]
+    assert (tmp_path / "_retired/venues/by-hand.csv").exists()
+
+
 def test_the_venue_csv_is_bound_by_column_name(store, tmp_path):
     write_file(tmp_path / "v.csv", ["name,note,id", "Aardvark,x,12", "Nasdaq,y,12"])
     (row,) = load_exchange_dictionary(store, f"{tmp_path}/v.csv").collect()
