@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.numbers import sum_if
-from barsmith.operators.slices import Sliced, so_far
+from barsmith.llm.numbering import with_row_number
+from barsmith.operators.slices import so_far
 from barsmith.workspace import materialize
 
 _PLAN_COLUMNS = ("source_size", "target", "positions")
@@ -43,11 +44,9 @@ def rotating_schedules(documents: DataFrame, schedules: Sequence[Schedule]) -> D
         )
         for weight, shape in schedules
     ]
-    # Sources are numbered within sorted ranges, so that no task has to take them all.
     sources = documents.select(F.isnull("source").alias("is_null"), "source").distinct()
-    ranges = sources.orderBy(sources.columns).withColumn("slice", F.spark_partition_id())
-    numbered = Sliced(materialize(ranges, "sources"), [], sources.columns).with_sums(turns=F.lit(1))
-    schedule = F.array(*choices)[(F.col("turns_before") % len(choices)).cast("int")]
+    numbered = with_row_number(sources, "turn", "is_null", "source")
+    schedule = F.array(*choices)[(F.col("turn") % len(choices)).cast("int")]
     return numbered.select("source", schedule.alias("schedule")).select("source", "schedule.*")
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.numbering import with_row_number
 from barsmith.workspace import materialize
 
 _PLACES = "key long, length long, group long, sequence_id long, offset long, finished boolean"
@@ -51,6 +52,7 @@ def pack_pieces(
     group_pieces: int = 100_000,
     fan_in: int = 8,
     full_share: float = 0.99,
+    order_by: str | None = None,
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length`, replacing columns of these names.
 
@@ -58,6 +60,9 @@ def pack_pieces(
     or not from 1 to `capacity` cannot be placed, and gets nulls. Repeated rows are each placed,
     equal lengths go in the order of the input, and no rows give no rows.
 
+    Pieces are dealt to groups at random, unless `order_by` names a column. Then groups are runs of
+    that order and merge with their neighbours, and sequence ids follow each one's longest piece.
+
     No task gets much more than `group_pieces` pieces, at any level: a group passes on its emptiest
     bins, up to its share of the parent, and finishes the others as they are.
     """
@@ -68,24 +73,29 @@ def pack_pieces(
     keyed = materialize(keyed, "pieces")
 
     groups = max(1, math.ceil(keyed.count() / group_pieces))
-    waiting = keyed.where(F.col("row.length").between(1, capacity)).select(
-        "key",
-        F.col("row.length").cast("long").alias("length"),
-        F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"),
-        F.col("key").alias("sequence_id"),
-        F.lit(0).cast("long").alias("offset"),
-    )
+    items = keyed.withColumn("length", F.col("row.length").cast("long"))
+    items = items.where(F.col("length").between(1, capacity))
+    if order_by:
+        items = items.select("key", "length", F.col("row")[order_by].alias("order"))
+        items = with_row_number(items, "sequence_id", "order", "key")
+        group = F.expr(f"sequence_id div {group_pieces}")
+    else:
+        items = items.withColumn("sequence_id", F.col("key"))
+        group = F.pmod(F.xxhash64("key"), F.lit(groups))
+    start = F.lit(0).cast("long").alias("offset")
+    waiting = items.select("key", "length", group.alias("group"), "sequence_id", start)
+
     finished = []
     while True:
         pass_on = group_pieces // fan_in if groups > 1 else 0
         pack = partial(_pack_group, capacity, full_share * capacity, pass_on)
-        level = waiting.groupBy("group").applyInArrow(lambda group: pack(group), _PLACES)
+        level = waiting.groupBy("group").applyInArrow(lambda rows: pack(rows), _PLACES)
         level = materialize(level, "packing-level")
         finished.append(level.where("finished"))
         if groups == 1:
             break
         groups = math.ceil(groups / fan_in)
-        waiting = level.where("NOT finished").withColumn("group", F.col("group") % groups)
+        waiting = level.where("NOT finished").withColumn("group", F.expr(f"group div {fan_in}"))
 
     places = reduce(DataFrame.union, finished).select("key", "sequence_id", "offset")
     return keyed.join(places, "key", "left").select("row.*", "sequence_id", "offset")

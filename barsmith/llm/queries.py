@@ -22,6 +22,7 @@ from barsmith.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_mod
 from barsmith.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
+SEQUENCE_TOKENIZER = "byte_bpe_50k.json"
 
 # Heavy sources lead and then fade, middling ones are steady, and light ones grow towards the end.
 SCHEDULES = (Schedule(5, (3, 2, 1)), Schedule(2, (1, 1)), Schedule(1, (1, 2, 4)))
@@ -55,12 +56,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode documents with the byte-level tokenizer, in pieces that fit a training sequence."""
-    path = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
-    return tokenize_into_pieces(documents, path, SEQUENCE_TOKENS)
-
-
 def multi_index_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest embeddings of each one whose id is divisible by 50."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
@@ -125,7 +120,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; give each piece's place and checksum."""
-    pieces = training_pieces(read_corpus_table(spark, data_dir))
+    documents = read_corpus_table(spark, data_dir)
+    pieces = tokenize_into_pieces(documents, tokenizer_path(SEQUENCE_TOKENIZER), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

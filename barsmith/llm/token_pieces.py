@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from barsmith.llm.arrays import offsets_of, ranges, row_sums, rows_of
 from barsmith.llm.text import in_slices, rebatch, split_at, utf8_bytes, whole_text
 
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECES = "piece int, start long, length long, ids binary"
 _BATCH_BYTES = 20 << 20
 _CALL_BYTES = 1 << 20
 _WORDS_PER_INPUT = 128
@@ -84,12 +85,18 @@ class Encoder:
 
 
 def tokenize_into_pieces(
-    documents: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str,
+    max_tokens: int = 2048,
+    end_id: int = 0,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Encode each whole `text`, append `end_id`, and cut the ids into pieces of `max_tokens`.
 
-    Only a document's first piece may be shorter. A piece has `doc_id`, its number `piece`, its
-    `start` among the document's ids, its `length`, and its `ids` as little-endian 32-bit integers.
+    Only a document's first piece may be shorter. A piece has the columns in `keep`, its number
+    `piece`, its `start` among the document's ids, its `length`, and its `ids` as little-endian
+    32-bit integers.
+
     A null or empty text is the end id alone. Repeated rows are each encoded, ids may be null, other
     columns are ignored, and no rows give no rows. The tokenizer's file is sent with the tasks.
     """
@@ -110,7 +117,7 @@ def tokenize_into_pieces(
             packed = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(rows),
+                    **{name: batch[name].take(rows) for name in keep},
                     "piece": pieces.astype(np.int32),
                     "start": ends - lengths,
                     "length": lengths,
@@ -118,8 +125,8 @@ def tokenize_into_pieces(
                 }
             )
 
-    rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return rows.mapInArrow(cut, _PIECES)
+    schema = StructType([*documents.select(*keep).schema, *StructType.fromDDL(_PIECES)])
+    return documents.select(*keep, whole_text().alias("text")).mapInArrow(cut, schema)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

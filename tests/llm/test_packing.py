@@ -72,6 +72,14 @@ def test_underfull_bins_of_different_groups_merge(spark):
     assert len(lengths) <= math.ceil(sum(lengths) / 100) + 1
 
 
+def test_sequences_can_follow_a_given_order(spark):
+    rows = [(5, -moment) for moment in range(200)]
+    packed = pack_pieces(table(spark, rows, "length long, due int"), 10, 20, order_by="due")
+    in_order = packed.orderBy("sequence_id", "offset").collect()
+    assert [row.due for row in in_order] == list(range(-199, 1))
+    assert fills(in_order, 10) == [10] * 100
+
+
 def test_pieces_that_cannot_share_each_get_a_sequence(spark):
     packed = pack_pieces(table(spark, [(6,)] * 200, "length long"), 10, group_pieces=50)
     assert fills(packed.collect(), 10) == [6] * 200

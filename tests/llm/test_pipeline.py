@@ -45,6 +45,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert Counter(row.doc_id for row in first_pieces.collect()) == seen["source_mixing"]
 
 
+@pytest.mark.parametrize("stored", [True, False])
+def test_packing_keeps_the_order_of_its_input(spark, folder, stored):
+    rng = random.Random(13)
+    # Each text fills over half a sequence, and later ones make larger files.
+    rows = [(number, prose(rng, 20 * number) + " a" * 1100) for number in range(12)]
+    docs = table(spark, rows, "doc_id long, text string").repartitionByRange(6, "doc_id")
+    docs = docs.sortWithinPartitions("doc_id")
+    docs = materialize(docs, "in-order") if stored else docs
+    packed = corpus_pipeline.pack_documents(spark, docs, folder)
+    assert [row.doc_id for row in packed.orderBy("sequence_id").collect()] == list(range(12))
+
+
 def test_the_classifier_stage_drops_junk_by_itself(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 160")
     kept = corpus_pipeline.drop_low_quality(spark, docs, folder)
