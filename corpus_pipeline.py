@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.curriculum import in_training_order, plan_curriculum, rotating_schedules
 from barsmith.llm.jaccard_join import keep_one_per_group
+from barsmith.llm.numbering import with_stored_order
 from barsmith.llm.packing import pack_pieces
 from barsmith.llm.quality_network import classify_quality, fit_byte_network
 from barsmith.llm.quality_rules import apply_quality_rules, fit_ngram_regression
 from barsmith.llm.queries import (
     SCHEDULES,
+    SEQUENCE_TOKENIZER,
     SEQUENCE_TOKENS,
     read_corpus_table,
     read_quality_labels,
-    training_pieces,
+    tokenizer_path,
 )
 from barsmith.llm.text import unwrapped, word_count, wrapped
+from barsmith.llm.token_pieces import tokenize_into_pieces
 from barsmith.session import build_session
 from barsmith.workspace import materialize
 
@@ -59,10 +62,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every row's pieces of token ids, each with its checksum and place in a sequence.
 
-    A repeated document is placed each time, and a null text is one end token.
+    Sequence ids follow the order in which the rows were written, which is the training order. A
+    repeated document is placed each time, and a null text is one end token.
     """
-    pieces = training_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
+    rows = with_stored_order(docs.select("doc_id", "text"), "place")
+    path = tokenizer_path(SEQUENCE_TOKENIZER)
+    pieces = tokenize_into_pieces(rows, path, SEQUENCE_TOKENS, keep=["doc_id", "place"])
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, order_by="place")
+    return packed.drop("place").withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
