@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from barsmith.llm import license_scan
 from barsmith.llm.license_notices import NOTICES
 from barsmith.llm.license_scan import scan_licenses
 from barsmith.llm.queries import LICENSE_PHRASES
@@ -55,6 +56,11 @@ def test_edits_lower_the_score_but_key_phrases_are_mandatory(spark):
     assert (altered.labels, scattered.labels) == ("", "")
 
 
+def test_ordinary_english_hits_nothing_in_the_index():
+    indexed = {posting["word"] for posting in license_scan._index([], NOTICES)}
+    assert not indexed & set("it was in the house and that is for a friend to be with".split())
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "cc by nc", 0, 0), (1, "cc by nc", 0, 0), (None, None, 0, 0)]
     frame = table(spark, rows, "doc_id long, text string, row int, labels int")
