@@ -38,10 +38,9 @@ def half_even_div(value: Column, divisor: Column) -> Column:
 
 def price_micros(price: Column) -> Column:
     """Return a price in whole micro-dollars, or null if it is too large to be held exactly."""
-    scaled = F.rint(price * MICROS_PER_DOLLAR).cast("bigint").cast("decimal(21,0)")
-    from_digits = (price.cast("decimal(21,6)") * int(MICROS_PER_DOLLAR)).cast("decimal(21,0)")
-    micros = F.when(F.abs(price) < _SCALING_LIMIT, scaled)
-    return micros.when(F.abs(price) < _EXACT_PRICE_LIMIT, from_digits)
+    magnitude = F.abs(price)
+    micros = F.when(magnitude < _SCALING_LIMIT, _scaled(price))
+    return micros.when(magnitude < _EXACT_PRICE_LIMIT, _from_digits(price))
 
 
 def exact_product(left: Column, right: Column) -> Column:
@@ -51,7 +50,10 @@ def exact_product(left: Column, right: Column) -> Column:
 
 def value_micros(price: Column, size: Column) -> Column:
     """Return the exact part of price times size."""
-    return F.coalesce(price_micros(price), F.lit(0)) * size.cast("decimal(16,0)")
+    magnitude, shares = F.abs(price), size.cast("decimal(16,0)")
+    # Multiplying in each branch keeps the usual prices in Spark's compact 18-digit form.
+    value = F.when(magnitude < _SCALING_LIMIT, _scaled(price) * shares)
+    return value.when(magnitude < _EXACT_PRICE_LIMIT, _from_digits(price) * shares).otherwise(0)
 
 
 def value_rest(price: Column, size: Column) -> Column:
@@ -79,3 +81,11 @@ def position_between(value: Column, low: Column, high: Column) -> Column:
     fits = F.try_subtract(high, low) < float("inf")
     halved = (value / 2 - low / 2) / (high / 2 - low / 2)
     return F.when(fits, F.try_divide(value - low, high - low)).otherwise(halved)
+
+
+def _scaled(price: Column) -> Column:
+    return F.rint(price * MICROS_PER_DOLLAR).cast("bigint").cast("decimal(18,0)")
+
+
+def _from_digits(price: Column) -> Column:
+    return (price.cast("decimal(21,6)") * int(MICROS_PER_DOLLAR)).cast("decimal(21,0)")

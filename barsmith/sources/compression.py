@@ -29,15 +29,15 @@ def codec_named_by(file_name: str) -> str | None:
     return _EXTENSIONS.get(extension)
 
 
-def codec_of(stream: io.BufferedReader) -> str | None:
-    """Tell from its first bytes how an unread stream is compressed, if at all."""
+def codec_of(stream: io.IOBase) -> str | None:
+    """Tell from its first bytes how an unread stream, which must have `peek`, is compressed."""
     start = stream.peek(4)
     return next((codec for mark, codec in _SIGNATURES.items() if start.startswith(mark)), None)
 
 
-def decompressed(stream: io.BufferedReader) -> io.BufferedReader:
+def decompressed(stream: io.IOBase) -> io.BufferedReader:
     codec = codec_of(stream)
-    return io.BufferedReader(pa.CompressedInputStream(stream, codec)) if codec else stream
+    return io.BufferedReader(pa.CompressedInputStream(stream, codec) if codec else stream)
 
 
 def read_lines(

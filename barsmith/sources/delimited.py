@@ -80,7 +80,7 @@ class FileFormat:
         undated = F.col("file_date").isNull() & F.lit(self.needs_date)
         miscounted = F.size("fields") != F.col("width")
         return (
-            files.lines.join(broadcast_if_small(headers), "file_name")
+            files.lines.join(headers, "file_name")
             .where("true" if every_line else "line_no > header_no AND line <> ''")
             .withColumn("fields", self.split(F.col("line")))
             .withColumn("reason", F.when(undated, "file_name").when(miscounted, "field_count"))

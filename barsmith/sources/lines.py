@@ -24,6 +24,9 @@ from barsmith.workspace import ship_with_tasks
 # A quote that stays open for longer is taken for a stray one, and its lines are judged singly.
 MAX_RECORD_LINES = 100_000
 
+# This bounds the broadcast headers. A file with a longer one is refused.
+_MAX_HEADER_BYTES = 1 << 16
+
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -36,7 +39,8 @@ class TextFiles:
     def from_lines(cls, lines: DataFrame) -> TextFiles:
         """Take each file's line with the lowest number for its header."""
         first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-        return cls(lines, lines.join(broadcast_if_small(first), ["file_name", "line_no"], "semi"))
+        headers = lines.join(broadcast_if_small(first), ["file_name", "line_no"], "semi")
+        return cls(lines, broadcast_if_small(headers))
 
 
 def scan_files(spark: SparkSession, folder: Folder, names: Sequence[str]) -> TextFiles:
@@ -49,7 +53,9 @@ def scan_files(spark: SparkSession, folder: Folder, names: Sequence[str]) -> Tex
     for name in names:
         with folder.open(name) as stream:
             codec = compression.codec_of(stream)
-            header = compression.decompressed(stream).readline()
+            header = compression.decompressed(stream).readline(_MAX_HEADER_BYTES)
+        if len(header) == _MAX_HEADER_BYTES:
+            raise ValueError(f"{name} does not start with a header line")
         headers.append(header.decode("utf-8-sig", "replace").removesuffix("\n").removesuffix("\r"))
         (plain if codec == compression.codec_named_by(name) else misnamed).append(name)
 
@@ -58,7 +64,7 @@ def scan_files(spark: SparkSession, folder: Folder, names: Sequence[str]) -> Tex
     first_lines = spark.createDataFrame(pa.table({"file_name": names, "line": headers}))
     return TextFiles(
         text.withColumn("line_no", F.monotonically_increasing_id()),
-        first_lines.withColumn("line_no", F.lit(1)),
+        F.broadcast(first_lines.withColumn("line_no", F.lit(1))),
     )
 
 

@@ -41,6 +41,7 @@ class CommitRecord:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._finished = Commit()
         self._made_here: set[str] = set()
         self._lock = threading.RLock()
 
@@ -50,10 +51,12 @@ class CommitRecord:
             names = self._folder.glob("_commits/*.json")
             if not names:
                 return Commit()
-            commit = Commit(**json.loads(self._folder.read_text(names[-1])))
-            if self._folder.exists(commit.staging):
-                self._carry_out(commit)
-            return commit
+            if names[-1] != self._finished.file_name:
+                commit = Commit(**json.loads(self._folder.read_text(names[-1])))
+                if self._folder.exists(commit.staging):
+                    self._carry_out(commit)
+                self._finished = commit
+            return self._finished
 
     def publish(self, commit: Commit, new_files: Iterable[str]) -> None:
         """Record a commit that brings `new_files` into the tables, and carry it out."""
@@ -63,6 +66,7 @@ class CommitRecord:
             self._made_here.update([commit.file_name, commit.staging, *new_files])
             self._folder.publish_text(commit.file_name, json.dumps(asdict(commit)))
             self._carry_out(commit)
+            self._finished = commit
 
     def _carry_out(self, commit: Commit) -> None:
         for name in commit.leaving:

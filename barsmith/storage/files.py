@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = threading.Lock()
 
+# A longer answer from the JVM takes two packets, and the second waits some 40 ms for the first.
+_BYTES_PER_CALL = 5000
+
 
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
@@ -77,8 +80,8 @@ class Folder:
                     found.append(self._name_of(entry))
         return sorted(found)
 
-    def open(self, name: str) -> io.BufferedReader:
-        return io.BufferedReader(_HadoopInput(self._system.open(self._locate(name))))
+    def open(self, name: str) -> io.RawIOBase:
+        return _HadoopInput(self._system.open(self._locate(name)))
 
     def read_text(self, name: str) -> str:
         with self.open(name) as stream:
@@ -141,10 +144,15 @@ class _HadoopInput(io.RawIOBase):
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        data = self._stream.readNBytes(len(buffer))
+        data = self._stream.readNBytes(min(len(buffer), _BYTES_PER_CALL))
         buffer[: len(data)] = data
         return len(data)
 
+    def peek(self, size: int) -> bytes:
+        position, data = self._stream.getPos(), self._stream.readNBytes(size)
+        self._stream.seek(position)
+        return bytes(data)
+
     def readall(self) -> bytes:
         return bytes(self._stream.readAllBytes())
 

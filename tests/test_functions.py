@@ -134,6 +134,7 @@ def test_codes_survive_a_trip_through_their_names(spark, labels, count):
     assert trip == [codes, []]
 
 
-def test_a_large_table_is_refused_as_an_enumeration(spark):
-    with pytest.raises(ValueError, match="at most 256"):
-        Enumeration.from_table(spark.range(300).selectExpr("id AS code", "string(id) AS label"))
+@pytest.mark.parametrize("codes", [(0, 300), (256, 257), (-1, 3)])
+def test_codes_beyond_one_byte_are_refused_as_an_enumeration(spark, codes):
+    with pytest.raises(ValueError, match="from 0 to 255"):
+        Enumeration.from_table(spark.range(*codes).selectExpr("id AS code", "string(id) AS label"))
