@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from barsmith.llm.memory import small_batches
 from barsmith.llm.set_tiles import Tile, build_tile, link_tiles
 from barsmith.llm.shingle_sets import shingle_profiles
 from barsmith.llm.text import unwrapped, wrapped
@@ -63,7 +64,7 @@ def jaccard_join(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
-    with ExitStack() as scope:
+    with small_batches(documents.sparkSession), ExitStack() as scope:
 
         def stored(frame: DataFrame, purpose: str) -> DataFrame:
             return scope.enter_context(temporary_table(frame, purpose))

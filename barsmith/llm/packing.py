@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.memory import small_batches
 from barsmith.llm.numbering import with_row_number
 from barsmith.workspace import materialize
 
@@ -70,7 +71,8 @@ def pack_pieces(
         raise ValueError("fan_in must be at least 2")
     carried = pieces.drop("sequence_id", "offset")
     keyed = carried.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
-    keyed = materialize(keyed, "pieces")
+    with small_batches(pieces.sparkSession):
+        keyed = materialize(keyed, "pieces")
 
     groups = max(1, math.ceil(keyed.count() / group_pieces))
     items = keyed.withColumn("length", F.col("row.length").cast("long"))

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from barsmith.llm.arrays import offsets_of, row_sums, run_starts
+from barsmith.llm.memory import release_freed_memory
 
 # Charged for each row of a batch, so that batches of empty texts are bounded too.
 _ROW_BYTES = 64
@@ -92,8 +93,10 @@ def rebatch(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.
             if held >= batch_bytes:
                 yield pa.concat_batches(pending)
                 pending, held = [], 0
+                release_freed_memory()
     if pending:
         yield pa.concat_batches(pending)
+        release_freed_memory()
 
 
 class Words(NamedTuple):

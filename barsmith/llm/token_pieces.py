@@ -17,8 +17,8 @@ from barsmith.llm.arrays import offsets_of, ranges, row_sums, rows_of
 from barsmith.llm.text import in_slices, rebatch, split_at, utf8_bytes, whole_text
 
 _PIECES = "piece int, start long, length long, ids binary"
-_BATCH_BYTES = 20 << 20
-_CALL_BYTES = 1 << 20
+_BATCH_BYTES = 12 << 20
+_CALL_BYTES = 64 << 10
 _WORDS_PER_INPUT = 128
 _WORDS_AT_ONCE = 1 << 16
 

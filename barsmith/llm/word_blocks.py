@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.llm.arrays import compress, decompress, offsets_of
+from barsmith.llm.memory import release_freed_memory, small_batches
 from barsmith.llm.text import hash_strings, rebatch, split_words, whole_text
 from barsmith.workspace import temporary_table
 
 BLOCK_BYTES = 10 << 20
-SHARD_KEYS = 3_000_000
+SHARD_KEYS = 1_500_000
 MAX_FAN_OUT = 4096
 
 _STORED = (
@@ -77,7 +78,10 @@ def word_blocks(
     )
     number = F.xxhash64(F.monotonically_increasing_id())
     blocks = rows.mapInArrow(encode, _STORED).withColumn("block", number)
-    with temporary_table(blocks, "word-blocks", **_FILE_OPTIONS) as stored:
+    with (
+        small_batches(documents.sparkSession),
+        temporary_table(blocks, "word-blocks", **_FILE_OPTIONS) as stored,
+    ):
         yield stored
 
 
@@ -116,7 +120,9 @@ def apply_with_totals(
         return route[0].requests(number, *count(block))
 
     def conclude(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(_decode(stored, 0), _read_answers(answers))
+        rows = finish(_decode(stored, 0), _read_answers(answers))
+        release_freed_memory()
+        return rows
 
     answers = _answers(map_blocks(blocks, ask, _REQUESTS), route[1:])
     return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
