@@ -35,8 +35,8 @@ from barsmith.workspace import materialize, temporary_table
 
 TILE_SHINGLES = 1 << 20
 
-# Charged for each set of a tile, so that tiles of tiny sets are bounded too.
-_SET_OVERHEAD = 256
+# Charged for each set of a tile, since the work on a tile grows with the square of their number.
+_SET_OVERHEAD = 4096
 _BLOCK_ENTRIES = 128
 _TILE_NAME = pa.struct({"family": pa.int64(), "core": pa.bool_(), "part": pa.int64()})
 _TILES = pa.schema(

@@ -52,7 +52,7 @@ def tangled_corpus() -> list[str | None]:
 
 @pytest.mark.parametrize(
     ("width", "percent", "limits"),
-    [(4, 85, {"tile_shingles": 6000, "block_bytes": 20_000}), (5, 80, {})],
+    [(4, 85, {"tile_shingles": 60_000, "block_bytes": 20_000}), (5, 80, {})],
 )
 def test_join_equals_brute_force(spark, width, percent, limits):
     texts = tangled_corpus()
