@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from barsmith.operators.slices import Sliced
 from barsmith.workspace import materialize
 
+# Spark names a file after the task that wrote it, and after its turn among that task's files.
+_PART_FILE = r"^part-(\d+)-.*[.-]c(\d+)\."
+
 
 def with_row_number(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Add each row's place, from 0, by columns that tell all rows apart."""
@@ -20,9 +23,15 @@ def with_row_number(rows: DataFrame, name: str, *order: str) -> DataFrame:
 def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
     """Add a column that sorts rows as they lie in their Parquet files, or else as they come.
 
-    Spark reads files by size and not by name, so a sorted table does not come back in order.
+    Spark reads files by size and not by name, so a sorted table does not come back in order. Names
+    alone do not restore it: their numbers outgrow the padding at task 100,000 and at file 1,000.
     """
+    file = F.col("_metadata.file_name")
+    task, turn = (
+        F.regexp_extract(file, _PART_FILE, group).try_cast("int").alias(label)
+        for group, label in enumerate(("task", "turn"), start=1)
+    )
     try:
-        return rows.withColumn(name, F.struct("_metadata.file_name", "_metadata.row_index"))
+        return rows.withColumn(name, F.struct(task, turn, file, "_metadata.row_index"))
     except AnalysisException:
         return rows.withColumn(name, F.monotonically_increasing_id())
