@@ -6,9 +6,9 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.analytics import daily, intraday, microstructure, momentum, resampling
+from barsmith.analytics import daily, intraday, market, microstructure, momentum, resampling
 from barsmith.listings import queries as listings
 from barsmith.listings import shares
 from barsmith.operators.bars import daily_bars, minute_bars
@@ -34,6 +34,10 @@ def snapshot(ticker: str, day: int, share_count: float, **fields) -> dict:
     return {"ticker": ticker, "snapshot_date": january(day), **counted, **fields}
 
 
+def returns_of(spark: SparkSession, trades: list[dict]) -> DataFrame:
+    return daily.daily_returns(daily_bars(flagged(spark, trades)))
+
+
 def assert_rows(found: DataFrame, columns: str, expected: list[tuple]) -> None:
     rows = sorted(map(tuple, found.select(columns.split()).collect()))
     assert rows == [pytest.approx(row) for row in expected]
@@ -104,9 +108,8 @@ def test_an_out_of_sequence_trade_sets_only_the_first_last_sale(spark):
 def test_sector_index(spark):
     trades = closes("BIG", {2: 10, 3: 11, 4: 11}) + closes("SMALL", {2: 10, 3: 9, 4: 13.2})
     known = [snapshot("BIG", 1, 300, sic_code=2834), snapshot("SMALL", 1, 100, sic_code=2800)]
-    returns = daily.daily_returns(daily_bars(flagged(spark, trades)))
     assert_rows(
-        shares.sector_index(returns, frame(spark, "tickers", known)),
+        shares.sector_index(returns_of(spark, trades), frame(spark, "tickers", known)),
         "day sector members sector_return index_level",
         [(january(3), 28, 2, 0.05, 105), (january(4), 28, 2, 0.1, 115.5)],
     )
@@ -182,3 +185,77 @@ def test_momentum_portfolios_swap_when_the_signals_cross(spark):
             (january(22), 3, 0, 1, 0.5),
         ],
     )
+
+
+def test_a_return_spans_a_gap_and_splits_into_night_and_day(spark):
+    later = [trade("2024-01-09 09:30:00", 11), trade("2024-01-09 15:00:00", 13.2)]
+    assert_rows(
+        returns_of(spark, closes("A", {2: 10, 5: -1}) + later),
+        "prev_day daily_return overnight_return open_close_return",
+        [(january(2), 0.32, 0.1, 0.2)],
+    )
+
+
+def test_averages_and_bands_wait_for_a_full_span(spark):
+    days = daily_bars(flagged(spark, closes("A", {2: 10, 3: 14, 4: 12})))
+    assert_rows(
+        daily.moving_average_bands(days, short=2, long=3),
+        "day sma2 sma3 upper_band lower_band",
+        [
+            (january(2), None, None, None, None),
+            (january(3), 12, None, 16, 8),
+            (january(4), 13, 12, 15, 11),
+        ],
+    )
+
+
+def test_exactly_three_times_the_recent_volume_is_unusual(spark):
+    sizes = {2: 100, 3: 300, 4: 600, 5: 1349}
+    trades = [trade(f"{january(day)} 12:00:00", size=size) for day, size in sizes.items()]
+    found = daily.unusual_volume(daily_bars(flagged(spark, trades)), lookback=2)
+    assert_rows(found, "day average_volume ratio", [(january(4), 200, 3)])
+
+
+def test_the_only_mover_of_two_tickers_has_a_beta_of_two(spark):
+    trades = closes("MOVER", {2: 100, 3: 110, 4: 99, 5: 118.8})
+    trades += closes("FLAT", dict.fromkeys(range(2, 6), 10))
+    assert_rows(
+        daily.rolling_beta(returns_of(spark, trades), span=3),
+        "ticker day beta alpha",
+        [("FLAT", january(5), 0, 0), ("MOVER", january(5), 2, 0)],
+    )
+
+
+def test_tied_movers_go_by_ticker(spark):
+    trades = closes("UP", {2: 10, 3: 12}) + closes("TIED", {2: 20, 3: 24})
+    found = market.top_movers(returns_of(spark, trades + closes("DOWN", {2: 10, 3: 9})), places=1)
+    leaders = [("active", "DOWN"), ("gainers", "TIED"), ("losers", "DOWN")]
+    assert_rows(found, "board ticker", leaders)
+
+
+def test_the_advance_decline_line_accumulates(spark):
+    trades = closes("UP", {2: 10, 3: 11, 4: 12, 5: 13}) + closes("DIP", {2: 10, 3: 9, 4: 9, 5: 10})
+    assert_rows(
+        market.breadth(returns_of(spark, trades)),
+        "day advancers decliners unchanged ad_line",
+        [(january(3), 1, 1, 0, 0), (january(4), 1, 0, 1, 1), (january(5), 2, 0, 0, 3)],
+    )
+
+
+def test_the_most_liquid_ticker_ranks_first(spark):
+    trades = closes("THIN", {2: 10, 3: 20}) + closes("WIDE", {2: 100, 3: 80})
+    assert_rows(
+        market.liquidity_deciles(returns_of(spark, trades), min_returns=1),
+        "place ticker illiquidity decile",
+        [(1, "WIDE", 0.2 / 8000, 1), (2, "THIN", 1 / 2000, 6)],
+    )
+
+
+def test_the_trade_mix_leaves_out_official_prints(spark):
+    trades = [at("10:00:00", 10, 50, trf=201), at("10:00:01", 10, 20, conditions=[37])]
+    trades += [at("17:00:00", 10, 30, conditions=[12, 37]), at("16:00:00", conditions=[15])]
+    assert_rows(
+        market.monthly_trade_mix(flagged(spark, trades)),
+        "level volume off_exchange_share odd_lot_share extended_share",
+        [(level, 100, 0.5, 0.5, 0.3) for level in ("all", "month", "ticker")],
+    )
