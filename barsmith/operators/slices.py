@@ -3,13 +3,16 @@
 A plain window over a ticker's day would hand the busiest one to a single task. Here groups are
 measured first, and any that is too large is cut into *slices* that follow its order. Windows run
 within a slice, and only a fixed amount per slice, such as its total or the rows at its edges,
-crosses into a second window over the group.
+crosses into a second window over the group. The number of tasks follows the measured number of
+rows, so a larger table makes more sorts and not larger ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,10 +24,10 @@ from barsmith.workspace import materialize
 TICKER_DAY = ("ticker", "day")
 PRINT_ORDER = ("time_ns", "sequence_number", "price", "size")
 PARTS_PER_CUT = 1024
+ROWS_PER_TASK = 500_000
 
-_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 10_000, 4_000_000
+_MIN_SLICE_ROWS, _MAX_SLICE_ROWS = 10_000, ROWS_PER_TASK // 2
 _SLICES_PER_TASK = 4
-_MAX_COPIES_PER_SLICE = 1_000_000
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -42,12 +45,14 @@ class Sliced:
     """Rows whose `slice` column never falls as `order` rises within a `group`.
 
     `is_cut` is false if every group is a single slice, so that nothing needs to cross slices.
+    `parts` may hold the same rows with whole groups apart from cut ones, to spare them that work.
     """
 
     rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
     is_cut: bool = True
+    parts: Sequence[Sliced] = ()
 
     def within(self) -> WindowSpec:
         """The window over one slice."""
@@ -72,6 +77,8 @@ class Sliced:
             steps = [step for step in range(-reach, reach + 1) if step]
             return F.array(*(F.lead(column, step).over(window) for step in steps))
 
+        if self.parts:
+            return self._by_part(lambda part: part.with_neighbours(column, reach))
         if not self.is_cut:
             return self.rows.withColumn("around", around(self.within()))
 
@@ -82,8 +89,7 @@ class Sliced:
         )
 
         def near_cut(distance: int) -> Column:
-            depth = F.least("place", F.col("length") - F.col("place") + 1)
-            return (F.size("slice") > 0) & (depth <= distance)
+            return F.least("place", F.col("length") - F.col("place") + 1) <= distance
 
         # Rows next to a cut meet their neighbours again in a window over all the group's edges.
         along_edges = Window.partitionBy(*self.group).orderBy("slice", "place")
@@ -92,12 +98,18 @@ class Sliced:
         complete = inner.where(~near_cut(reach)).unionByName(edges.where(near_cut(reach)))
         return complete.select(*self.rows.columns, "around")
 
+    def _by_part(self, calculate: Callable[[Sliced], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(calculate, self.parts))
+
     def _with_running(
         self,
         values: Mapping[str, Column],
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
+        if self.parts:
+            return self._by_part(lambda part: part._with_running(values, aggregate, combine))
+
         whole_group = Window.partitionBy(*self.group)
         local = {
             f"{name}_before": aggregate(value).over(earlier(self.within()))
@@ -127,23 +139,26 @@ def cut(
     needed, so even a single nanosecond can be split. What remains crowded then consists of
     copies of one row, and those are dealt out evenly.
     """
-    rows = rows.select(*group, *order)
-    total, largest = rows.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
-    limit = slice_limit(rows.sparkSession, total or 0)
-    if (largest or 0) <= limit:
-        return Sliced(rows.withColumn("slice", F.lit(0)), group, order, is_cut=False)
-
+    rows, size = rows.select(*group, *order), F.col("count")
+    sizes = materialize(rows.groupBy(*group).count(), "group-sizes")
+    total, largest = sizes.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    limit = slice_limit(rows.sparkSession, total)
+    if largest <= limit:
+        return Sliced(_as_one_slice(_spread(rows, group, total)), group, order, is_cut=False)
+
+    too_large = sizes.where(size > limit)
+    (busy_total,) = too_large.agg(F.sum(size)).first()
+    busy_groups = broadcast_if_small(too_large.select(*group))
+    quiet, busy = (rows.join(busy_groups, list(group), how) for how in ("anti", "semi"))
     keys = [*group, "slice"]
-    rows = rows.withColumn("slice", F.array().cast("array<bigint>"))
-    while True:
-        crowded = materialize(_extents(rows, keys, order).where(F.col("rows") > limit), "crowded")
-        divisible = crowded.where("low <> high")
-        if divisible.isEmpty():
-            break
-        rows = _divide(rows, divisible, keys, order)
-    if not crowded.isEmpty():
-        rows = _deal_out_copies(rows, crowded, keys, min(limit, _MAX_COPIES_PER_SLICE))
-    return Sliced(rows, group, order)
+    busy = _cut_down(_as_one_slice(materialize(busy, "busy-groups")), keys, order, limit)
+    whole = _as_one_slice(_spread(quiet, group, total - busy_total))
+    parts = (
+        Sliced(whole, group, order, is_cut=False),
+        Sliced(_spread(busy, keys, busy_total), group, order),
+    )
+    together = _as_one_slice(quiet).unionByName(busy)
+    return Sliced(_spread(together, keys, total), group, order, parts=parts)
 
 
 def slice_limit(spark: SparkSession, total_rows: int) -> int:
@@ -152,6 +167,30 @@ def slice_limit(spark: SparkSession, total_rows: int) -> int:
     return min(max(fair_share, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
 
 
+def _spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle for a window over `keys`, into tasks of `ROWS_PER_TASK` rows or fewer on average.
+
+    Adaptive execution never adds tasks to a window, and merges them by their compressed size.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows
+    tasks = max(ceil(row_count / ROWS_PER_TASK), _task_count(rows.sparkSession))
+    return rows.repartition(tasks, *keys)
+
+
+def _as_one_slice(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slice", F.array().cast("array<bigint>"))
+
+
+def _cut_down(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    while True:
+        crowded = materialize(_extents(rows, keys, order).where(F.col("rows") > limit), "crowded")
+        divisible = crowded.where("low <> high")
+        if divisible.isEmpty():
+            return rows if crowded.isEmpty() else _deal_out_copies(rows, crowded, keys, limit)
+        rows = _divide(rows, divisible, keys, order)
+
+
 def _extents(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.count("*").alias("rows"),

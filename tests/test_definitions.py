@@ -73,3 +73,13 @@ def test_cutting_busy_days_changes_no_result(spark, awkward_dir, monkeypatch, na
     monkeypatch.setattr(slices, "slice_limit", lambda spark, total_rows: limit)
     monkeypatch.setattr(slices, "PARTS_PER_CUT", 4096 if limit < 10 else 100)
     assert_same_rows(QUERIES[name](spark, awkward_dir), defined(name, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["bad_ticks", "block_trade_impact", "sequence_order_audit", "trading_gaps", "volume_bars"],
+)
+def test_spreading_over_many_tasks_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(slices, "slice_limit", lambda spark, total_rows: 80)
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 80)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), defined(name, awkward_dir))

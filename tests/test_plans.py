@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith.analytics import microstructure
 from barsmith.analytics import queries as analytics
 from barsmith.operators import bars
 from barsmith.plans import export
@@ -66,6 +67,25 @@ def test_evenly_spread_trades_are_shuffled_once(spark, awkward_dir, query, then_
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def rows_per_sorting_task(spark, job, trade_count):
+    """Plan a job over that many made-up trades, and divide them by the tasks that sort them."""
+    trades = spark.range(trade_count).selectExpr(
+        "string(id % 499) AS ticker",
+        "date'2024-01-02' + int(id % 2) AS day",
+        "id AS time_ns",
+        "id AS sequence_number",
+        "10d + id % 7 AS price",
+        "if(id % 100000 = 0, 20000L, 100L) AS size",
+        "true AS update_intraday",
+    )
+    (tasks,) = re.findall(r"hashpartitioning\(ticker#\d+, day#\d+, (\d+)\)", plan_of(job(trades)))
+    return trade_count / int(tasks)
+
+
+def test_more_trades_around_blocks_make_more_sorts_and_not_larger_ones(spark):
+    assert rows_per_sorting_task(spark, microstructure.block_impact, 6_000_000) <= 500_000
+
+
 @pytest.mark.parametrize("query", [sources.decode_trade_codes, sources.enrich_trades_with_exchange])
 def test_labelling_never_shuffles_trades(spark, awkward_dir, query):
     assert "hashpartitioning" not in plan_of(query(spark, awkward_dir))
