@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.analytics import microstructure
+from barsmith.analytics import microstructure, resampling
 from barsmith.analytics import queries as analytics
 from barsmith.operators import bars
 from barsmith.plans import export
@@ -86,6 +86,10 @@ def test_more_trades_around_blocks_make_more_sorts_and_not_larger_ones(spark):
     assert rows_per_sorting_task(spark, microstructure.block_impact, 6_000_000) <= 500_000
 
 
+def test_more_trades_in_volume_bars_make_more_sorts_and_not_larger_ones(spark):
+    assert rows_per_sorting_task(spark, resampling.volume_bars, 6_000_000) <= 500_000
+
+
 @pytest.mark.parametrize("query", [sources.decode_trade_codes, sources.enrich_trades_with_exchange])
 def test_labelling_never_shuffles_trades(spark, awkward_dir, query):
     assert "hashpartitioning" not in plan_of(query(spark, awkward_dir))
