@@ -11,6 +11,7 @@ from barsmith.analytics import microstructure, resampling
 from barsmith.analytics import queries as analytics
 from barsmith.operators import bars
 from barsmith.plans import export
+from barsmith.quality import audits
 from barsmith.quality import queries as quality
 from barsmith.sources import queries as sources
 from barsmith.sources.datasets import read_table, read_trades
@@ -90,6 +91,10 @@ def test_more_trades_in_volume_bars_make_more_sorts_and_not_larger_ones(spark):
     assert rows_per_sorting_task(spark, resampling.volume_bars, 6_000_000) <= 500_000
 
 
+def test_more_sequence_numbers_make_more_sorts_and_not_larger_ones(spark):
+    assert rows_per_sorting_task(spark, audits.sequence_order, 6_000_000) <= 500_000
+
+
 @pytest.mark.parametrize("query", [sources.decode_trade_codes, sources.enrich_trades_with_exchange])
 def test_labelling_never_shuffles_trades(spark, awkward_dir, query):
     assert "hashpartitioning" not in plan_of(query(spark, awkward_dir))
