@@ -25,4 +25,4 @@ def compact(
         with store.transaction() as change:
             for table, partitions in zip(tables, step):
                 if partitions:
-                    change.replace(table, store.read(table, partitions), partitions, clustered=True)
+                    change.rewrite(table, partitions)

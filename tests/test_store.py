@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from barsmith.storage.files import Folder
 from barsmith.storage.store import Store, Table
 from barsmith.workspace import shared_folder
 from tests.builders import flagged, trade
-from tests.support import assert_same_rows, read_plainly
+from tests.support import assert_same_rows, plan_of, read_plainly, session_settings
 
 NUMBERS = Table("numbers", "id bigint, tens int", ("id",), "tens", lambda: F.expr("id div 10"))
 OTHERS = Table("others", "id bigint", ("id",))
@@ -119,6 +120,56 @@ def test_compaction_survives_a_stop_and_is_done_once(
     assert_same_rows(bars.publish(read_plainly(store, table)), expected)
 
 
+@pytest.fixture
+def sorted_for_writing(spark, monkeypatch):
+    """The frames that writers were given to sort, in order."""
+    frames, frame_type = [], type(spark.range(0))
+    sort = frame_type.sortWithinPartitions
+
+    def record(frame, *keys):
+        frames.append(SimpleNamespace(plan=plan_of(frame), tasks=frame.rdd.getNumPartitions()))
+        return sort(frame, *keys)
+
+    monkeypatch.setattr(frame_type, "sortWithinPartitions", record)
+    return frames
+
+
+@pytest.mark.parametrize("extra_rows_in_one", [0, 200_000])
+def test_compaction_shuffles_only_partitions_too_large_for_a_task(
+    spark, store, sorted_for_writing, extra_rows_in_one
+):
+    parts = 2 * spark.sparkContext.defaultParallelism
+    even = parts * 12_000
+    table = Table("parts", "id bigint, part int", ("id",), "part")
+    rows = spark.range(even + extra_rows_in_one).selectExpr(
+        "id div 100 AS id", f"int(if(id < {even}, id % {parts}, 0)) AS part", "id % 7 AS delivery"
+    )
+    with store.transaction() as change:
+        change.append(table, rows, fragment_by="delivery")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        compact(store, [table])
+
+    rewritten = sorted_for_writing[-1]
+    assert len(re.findall(r"\(\d+\) Exchange", rewritten.plan)) == bool(extra_rows_in_one)
+    assert rewritten.tasks >= parts
+    assert (len(store.files(table, [0])) > 1) == bool(extra_rows_in_one)
+    assert len(store.files(table, range(1, parts))) == parts - 1
+    assert set(store.fragments(table).values()) == {1}
+    assert all(file["id"].equals(file["id"].sort()) for file in files_of(store, table))
+    assert_same_rows(*(each.groupBy("id", "part").count() for each in (store.read(table), rows)))
+
+
+def test_compaction_merges_and_orders_bars_in_one_shuffle(spark, store, sorted_for_writing):
+    trades = flagged(spark, [trade(f"2024-01-02 10:00:0{at}", 10.0 + at, id=at) for at in range(3)])
+    with store.transaction() as change:
+        change.append(tables.MINUTE_BARS, bars.minute_bars(trades, "id"), fragment_by="id")
+    compact(store, [tables.MINUTE_BARS])
+
+    assert len(re.findall(r"\(\d+\) Exchange", sorted_for_writing[-1].plan)) == 1
+    compacted = read_plainly(store, tables.MINUTE_BARS)
+    assert_same_rows(bars.publish(compacted), bars.publish(bars.minute_bars(trades)))
+
+
 def test_a_partition_with_one_fragment_is_not_rewritten(spark, store):
     for stop in (20, 10):
         with store.transaction() as change:
