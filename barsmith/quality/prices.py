@@ -80,7 +80,8 @@ class TickFilter:
 
     def bad_ticks(self, trades: DataFrame) -> DataFrame:
         """List the bad prints with their `median_price` and number of `neighbours`."""
-        judged = self._judge(trades.where("update_intraday"), slices.PRINT_ORDER)
+        prints = self._with_neighbours(trades.where("update_intraday"), slices.PRINT_ORDER)
+        judged = self._judge(prints.where(self._is_suspect()))
         listed = ("ticker", *slices.PRINT_ORDER, "median_price", "neighbours")
         return filter_in_place(judged, F.col("is_bad")).select(*listed)
 
@@ -88,23 +89,26 @@ class TickFilter:
         """Build the daily bars without the bad prints."""
         marked = trades.withColumn("counts_for_day", F.col("update_day").cast("int"))
         order = (*slices.PRINT_ORDER, "counts_for_day")
-        judged = self._judge(marked.where("update_intraday"), order)
+        judged = self._judge(self._with_neighbours(marked.where("update_intraday"), order))
         sound = filter_in_place(judged.where("counts_for_day = 1"), ~F.col("is_bad"))
         return summarize(sound, slices.TICKER_DAY)
 
-    def _judge(self, trades: DataFrame, order: Sequence[str]) -> DataFrame:
-        def is_off(other: Column, share: float) -> Column:
-            return F.abs(F.col("price") - other) > share * F.abs(other)
+    def _with_neighbours(self, trades: DataFrame, order: Sequence[str]) -> DataFrame:
+        return slices.cut(trades, order=order).with_neighbours("price", self.reach)
 
-        # Nearly every print is close even to its extreme neighbours, and then needs no median.
+    def _is_suspect(self) -> Column:
+        """Nearly every print is close even to its extreme neighbours, and then needs no median."""
+        # Naming the elements one by one lets Spark filter before it builds the array.
+        around = [F.col("around")[place] for place in range(2 * self.reach)]
         margin = min(self.tolerance, 1) * 0.99
-        suspect = is_off(F.array_min("around"), margin) | is_off(F.array_max("around"), margin)
+        return _is_off(F.least(*around), margin) | _is_off(F.greatest(*around), margin)
+
+    def _judge(self, prints: DataFrame) -> DataFrame:
+        ranked = F.when(self._is_suspect(), F.sort_array(F.array_compact("around")))
         has_support = F.col("neighbours") >= self.min_neighbours
-        is_bad = has_support & is_off(F.col("median_price"), self.tolerance)
+        is_bad = has_support & _is_off(F.col("median_price"), self.tolerance)
         return (
-            slices.cut(trades, order=order)
-            .with_neighbours("price", self.reach)
-            .withColumn("ranked", F.when(suspect, F.sort_array(F.array_compact("around"))))
+            prints.withColumn("ranked", ranked)
             .withColumn("neighbours", F.size("ranked"))
             .withColumn("median_price", _median_of_sorted(F.col("ranked")))
             .withColumn("is_bad", F.coalesce(is_bad, F.lit(False)))
@@ -149,6 +153,10 @@ def _gap(start: Column, end: Column) -> Column:
     return F.when(start < end, gap)
 
 
+def _is_off(other: Column, share: float) -> Column:
+    return F.abs(F.col("price") - other) > share * F.abs(other)
+
+
 def _median_of_sorted(values: Column) -> Column:
     lower, upper = (floor_div(F.size(values) - shift, 2).cast("int") for shift in (1, 0))
     return (F.get(values, lower) + F.get(values, upper)) / 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barsmith.analytics import microstructure, resampling
 from barsmith.analytics import queries as analytics
-from barsmith.operators import bars
+from barsmith.operators import bars, slices
 from barsmith.plans import export
 from barsmith.quality import audits
 from barsmith.quality import queries as quality
@@ -95,6 +95,18 @@ def test_more_sequence_numbers_make_more_sorts_and_not_larger_ones(spark):
     assert rows_per_sorting_task(spark, audits.sequence_order, 6_000_000) <= 500_000
 
 
+def test_a_busy_day_does_not_make_the_others_meet_neighbours_twice(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(slices, "slice_limit", lambda spark, total_rows: 80)
+    plan = plan_of(quality.bad_ticks(spark, awkward_dir))
+    assert "row_number" in plan
+    assert len(re.findall("ReadSchema: .*conditions", plan)) == 1
+
+
+def test_sound_prints_are_dropped_before_their_neighbours_are_gathered(spark, awkward_dir):
+    tree = plan_of(quality.bad_ticks(spark, awkward_dir)).partition("\n\n")[0]
+    assert re.search(r"Filter \(\d+\)\W+Window", tree)
+
+
 @pytest.mark.parametrize("query", [sources.decode_trade_codes, sources.enrich_trades_with_exchange])
 def test_labelling_never_shuffles_trades(spark, awkward_dir, query):
     assert "hashpartitioning" not in plan_of(query(spark, awkward_dir))
