@@ -100,7 +100,7 @@ def _sides_within_stretches(trades: DataFrame) -> DataFrame:
         "is_first": ~time.eqNullSafe(F.lag(time).over(in_slice)),
         "is_last": ~time.eqNullSafe(F.lead(time).over(in_slice)),
     }
-    return (
+    stretches = (
         sliced.rows.withColumn("time", clock.minute_start(F.col("time_ns")))
         .withColumns({"tick": tick, **ends})
         .withColumn("side", F.last("tick", ignorenulls=True).over(slices.so_far(in_slice)))
@@ -114,6 +114,7 @@ def _sides_within_stretches(trades: DataFrame) -> DataFrame:
             F.max(F.when(F.col("is_last"), side)).alias("last_side"),
         )
     )
+    return sliced.regroup(stretches)
 
 
 def _tick(price: Column, previous: Column) -> Column:

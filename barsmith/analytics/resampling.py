@@ -82,8 +82,16 @@ def volume_bars(trades: DataFrame, shares: int = 5000) -> DataFrame:
 
     A trade goes whole to the bar in which its first share falls, so bar numbers may skip.
     """
-    placed = slices.cut(trades.where("update_intraday")).with_sums(shares=F.col("size"))
-    numbered = placed.withColumn("bar_no", floor_div(F.col("shares_before"), shares))
     keys = ("ticker", "day", "bar_no")
+
+    def build(part: slices.Sliced) -> DataFrame:
+        placed = part.with_sums(shares=F.col("size"))
+        numbered = placed.withColumn("bar_no", floor_div(F.col("shares_before"), shares))
+        if not part.is_cut:
+            return bars.summarize(numbered, keys)
+        pieces = bars.summarize(numbered, [*keys, "slice"])
+        return bars.merge(part.regroup(pieces, "bar_no"), keys)
+
+    built = slices.cut(trades.where("update_intraday")).by_part(build)
     span = F.col("open_ns").alias("start_ns"), F.col("close_ns").alias("end_ns")
-    return bars.summarize(numbered, keys).select(*keys, *span, *bars.MEASURES)
+    return built.select(*keys, *span, *bars.MEASURES)

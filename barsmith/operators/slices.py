@@ -46,6 +46,7 @@ class Sliced:
 
     `is_cut` is false if every group is a single slice, so that nothing needs to cross slices.
     `parts` may hold the same rows with whole groups apart from cut ones, to spare them that work.
+    `row_count` is the number of rows, where `cut` has measured it.
     """
 
     rows: DataFrame
@@ -53,6 +54,7 @@ class Sliced:
     order: Sequence[str]
     is_cut: bool = True
     parts: Sequence[Sliced] = ()
+    row_count: int = 0
 
     def within(self) -> WindowSpec:
         """The window over one slice."""
@@ -78,7 +80,7 @@ class Sliced:
             return F.array(*(F.lead(column, step).over(window) for step in steps))
 
         if self.parts:
-            return self._by_part(lambda part: part.with_neighbours(column, reach))
+            return self.by_part(lambda part: part.with_neighbours(column, reach))
         if not self.is_cut:
             return self.rows.withColumn("around", around(self.within()))
 
@@ -98,8 +100,18 @@ class Sliced:
         complete = inner.where(~near_cut(reach)).unionByName(edges.where(near_cut(reach)))
         return complete.select(*self.rows.columns, "around")
 
-    def _by_part(self, calculate: Callable[[Sliced], DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, map(calculate, self.parts))
+    def by_part(self, calculate: Callable[[Sliced], DataFrame]) -> DataFrame:
+        """Calculate whole groups apart from cut ones, so they end in the task that sorts them."""
+        return reduce(DataFrame.unionByName, map(calculate, self.parts or [self]))
+
+    def regroup(self, summaries: DataFrame, *also_by: str) -> DataFrame:
+        """Bring the summaries of a group's slices together, in as many tasks as the rows need.
+
+        There may be one summary for every row, so a fixed number of tasks would not bound them.
+        """
+        if not self.is_cut:
+            return summaries
+        return _spread(summaries, [*self.group, *also_by], self.row_count)
 
     def _with_running(
         self,
@@ -108,7 +120,7 @@ class Sliced:
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         if self.parts:
-            return self._by_part(lambda part: part._with_running(values, aggregate, combine))
+            return self.by_part(lambda part: part._with_running(values, aggregate, combine))
 
         whole_group = Window.partitionBy(*self.group)
         local = {
@@ -144,7 +156,7 @@ def cut(
     total, largest = sizes.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
     limit = slice_limit(rows.sparkSession, total)
     if largest <= limit:
-        return Sliced(_as_one_slice(_spread(rows, group, total)), group, order, is_cut=False)
+        return _whole_groups(rows, group, order, total)
 
     too_large = sizes.where(size > limit)
     (busy_total,) = too_large.agg(F.sum(size)).first()
@@ -152,13 +164,12 @@ def cut(
     quiet, busy = (rows.join(busy_groups, list(group), how) for how in ("anti", "semi"))
     keys = [*group, "slice"]
     busy = _cut_down(_as_one_slice(materialize(busy, "busy-groups")), keys, order, limit)
-    whole = _as_one_slice(_spread(quiet, group, total - busy_total))
     parts = (
-        Sliced(whole, group, order, is_cut=False),
-        Sliced(_spread(busy, keys, busy_total), group, order),
+        _whole_groups(quiet, group, order, total - busy_total),
+        Sliced(_spread(busy, keys, busy_total), group, order, row_count=busy_total),
     )
     together = _as_one_slice(quiet).unionByName(busy)
-    return Sliced(_spread(together, keys, total), group, order, parts=parts)
+    return Sliced(_spread(together, keys, total), group, order, parts=parts, row_count=total)
 
 
 def slice_limit(spark: SparkSession, total_rows: int) -> int:
@@ -178,6 +189,13 @@ def _spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def _whole_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], row_count: int
+) -> Sliced:
+    whole = _as_one_slice(_spread(rows, group, row_count))
+    return Sliced(whole, group, order, is_cut=False, row_count=row_count)
+
+
 def _as_one_slice(rows: DataFrame) -> DataFrame:
     return rows.withColumn("slice", F.array().cast("array<bigint>"))
 

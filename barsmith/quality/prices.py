@@ -136,7 +136,8 @@ def trading_gaps(trades: DataFrame, long_minutes: int = 5) -> DataFrame:
     across = Window.partitionBy("ticker", "day").orderBy(time)
     longest = F.min(F.least("longest_inside", _gap(previous, time)))
     days = (
-        stretches.withColumn("previous_ns", F.lag("last_ns").over(across))
+        sliced.regroup(stretches)
+        .withColumn("previous_ns", F.lag("last_ns").over(across))
         .groupBy("ticker", "day")
         .agg(
             (-longest["minus_length"]).alias("longest_gap_ns"),

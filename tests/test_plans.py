@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from barsmith.analytics import microstructure, resampling
 from barsmith.analytics import queries as analytics
+from barsmith.functions import clock
 from barsmith.operators import bars, slices
 from barsmith.plans import export
-from barsmith.quality import audits
+from barsmith.quality import audits, prices
 from barsmith.quality import queries as quality
 from barsmith.sources import queries as sources
 from barsmith.sources.datasets import read_table, read_trades
@@ -95,6 +96,33 @@ def test_more_sequence_numbers_make_more_sorts_and_not_larger_ones(spark):
     assert rows_per_sorting_task(spark, audits.sequence_order, 6_000_000) <= 500_000
 
 
+@pytest.mark.parametrize(
+    ("job", "result_rows"),
+    [
+        (resampling.volume_bars, 20_000),
+        (microstructure.order_flow, 5_001),
+        (prices.trading_gaps, 5_001),
+    ],
+)
+def test_cutting_a_busy_day_does_not_crowd_the_last_tasks(spark, monkeypatch, job, result_rows):
+    monkeypatch.setattr(slices, "slice_limit", lambda spark, total_rows: 250)
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 500)
+    # Made-up trades within one minute: each fills a bar, and one ticker has half of them.
+    trades = spark.range(20_000).selectExpr(
+        "if(id % 2 = 0, 'A', string(id div 4)) AS ticker",
+        "unix_micros(timestamp'2024-01-02 15:00:00Z') * 1000 + id AS time_ns",
+        "id AS sequence_number",
+        "10d + id % 7 AS price",
+        "5000L AS size",
+        "true AS update_intraday",
+    )
+    trades = trades.withColumn("day", clock.day_of_ns(F.col("time_ns")))
+    result = job(trades).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+
+    assert len(result) == result_rows
+    assert result["task"].value_counts().max() <= 2 * slices.ROWS_PER_TASK
+
+
 def test_a_busy_day_does_not_make_the_others_meet_neighbours_twice(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(slices, "slice_limit", lambda spark, total_rows: 80)
     plan = plan_of(quality.bad_ticks(spark, awkward_dir))
