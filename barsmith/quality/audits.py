@@ -99,15 +99,18 @@ def sequence_order(trades: DataFrame) -> DataFrame:
     A row is out of order if its time lies before that of a row with a lower number.
     """
     number, time = F.col("sequence_number"), F.col("time_ns")
-    by_number = slices.cut(trades, order=["sequence_number", "time_ns"])
-    rows = by_number.with_maxima(number=number, latest=time)
     step_back = F.greatest(F.col("latest_before") - time, F.lit(0))
-    return rows.groupBy("ticker", "day").agg(
-        F.count("*").alias("trade_count"),
-        F.count_if(number == F.col("number_before")).alias("repeated"),
-        F.count_if(step_back > 0).alias("out_of_order"),
-        F.max(step_back).alias("max_step_back_ns"),
-    )
+
+    def audit(part: slices.Sliced) -> DataFrame:
+        rows = part.with_maxima(number=number, latest=time)
+        return rows.groupBy("ticker", "day").agg(
+            F.count("*").alias("trade_count"),
+            F.count_if(number == F.col("number_before")).alias("repeated"),
+            F.count_if(step_back > 0).alias("out_of_order"),
+            F.max(step_back).alias("max_step_back_ns"),
+        )
+
+    return slices.cut(trades, order=["sequence_number", "time_ns"]).by_part(audit)
 
 
 def symbol_coverage(trades: DataFrame, tickers: DataFrame) -> DataFrame:

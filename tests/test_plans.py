@@ -102,6 +102,7 @@ def test_more_sequence_numbers_make_more_sorts_and_not_larger_ones(spark):
         (resampling.volume_bars, 20_000),
         (microstructure.order_flow, 5_001),
         (prices.trading_gaps, 5_001),
+        (audits.sequence_order, 5_001),
     ],
 )
 def test_cutting_a_busy_day_does_not_crowd_the_last_tasks(spark, monkeypatch, job, result_rows):
