@@ -6,16 +6,25 @@ files only at a commit, so a stop loses at most the work since the last one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched, zip_longest
 
 from barsmith.storage.store import Store, Table
 
 
 def compact(
-    store: Store, tables: Sequence[Table], min_fragments: int = 2, partitions_per_commit: int = 128
+    store: Store,
+    tables: Sequence[Table],
+    min_fragments: int = 2,
+    partitions_per_commit: int = 128,
+    row_counts: Mapping[str, Mapping[str, int]] | None = None,
 ) -> None:
-    """Rewrite each partition that has `min_fragments` or more as one run of files in sort order."""
+    """Rewrite each partition that has `min_fragments` or more as one run of files in sort order.
+
+    Tasks are sized by the rows of each partition. A caller that has just counted them saves a scan
+    of each table by passing `row_counts`, by table name and partition value.
+    """
+    row_counts = row_counts or {}
 
     def due(table: Table) -> list[str]:
         counts = store.fragments(table)
@@ -25,4 +34,4 @@ def compact(
         with store.transaction() as change:
             for table, partitions in zip(tables, step):
                 if partitions:
-                    change.rewrite(table, partitions)
+                    change.rewrite(table, partitions, row_counts.get(table.name))

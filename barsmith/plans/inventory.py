@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import clock
 from barsmith.plans.views import read_bars
-from barsmith.storage.store import Store, Table
+from barsmith.storage.store import NULL_PARTITION, Store, Table
 from barsmith.storage.tables import (
     DAILY_BARS,
     EXTENDED_DAILY_BARS,
@@ -60,6 +61,19 @@ def totals_by_partition(store: Store, tables: Sequence[Table]) -> DataFrame:
     return partitions.agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
 
 
+def collect_row_counts(totals: DataFrame, tables: Sequence[Table]) -> dict[str, dict[str, int]]:
+    """Return the rows of `totals_by_partition` by table name and partition value."""
+    partitions = totals.select("table_name", "partition_key", "rows").collect()
+    return {
+        table.name: {
+            _partition_value(table, key): rows
+            for name, key, rows in partitions
+            if name == table.name
+        }
+        for table in tables
+    }
+
+
 def trades_beside_bars(store: Store) -> DataFrame:
     """Set each ticker-day's stored trades beside its three kinds of live bars."""
     keys = ["ticker", "day"]
@@ -83,6 +97,13 @@ def _stored_rows(store: Store, tables: Sequence[Table]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_in_common_form(store, table) for table in tables))
 
 
+def _partition_value(table: Table, key: int | None) -> str:
+    """Turn a `partition_key` back into the value that names the partition's folder."""
+    if key is None:
+        return NULL_PARTITION
+    return str(dt.date.fromisoformat(str(key)) if table.partition_by == "day" else key)
+
+
 def _in_common_form(store: Store, table: Table) -> DataFrame:
     if table is TICKERS:
         volume, notional, high, low = "bigint(null)", *["double(null)"] * 3

@@ -17,7 +17,7 @@ from barsmith.operators import bars
 from barsmith.plans import amendments, export, venues
 from barsmith.plans.bar_tables import append_trades, create_bar_tables
 from barsmith.plans.compaction import compact
-from barsmith.plans.inventory import totals_by_partition
+from barsmith.plans.inventory import collect_row_counts, totals_by_partition
 from barsmith.plans.views import register_views
 from barsmith.sources.datasets import read_table, read_tickers, read_trades, read_venue_labels
 from barsmith.storage import tables
@@ -139,9 +139,10 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, rows, delivered_on in deliveries:
             change.append(table, rows, fragment_by=delivered_on)
     written, keys = [table for table, _, _ in deliveries], ["table_name", "partition_key"]
-    before = totals_by_partition(store, written).selectExpr(*keys, "rows AS rows_before")
-    before = materialize(before, "fragmented-totals")
-    compact(store, written)
+    counted = totals_by_partition(store, written).select(*keys, "rows")
+    counted = materialize(counted, "fragmented-totals")
+    compact(store, written, row_counts=collect_row_counts(counted, written))
+    before = counted.withColumnRenamed("rows", "rows_before")
     after = totals_by_partition(store, written).withColumnRenamed("rows", "rows_after")
     return before.join(after, keys, "full").fillna(0, ["rows_before", "rows_after"])
 

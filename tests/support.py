@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -54,6 +54,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return how many rows its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+    return sum(stage.inputRecords() for stage in stages)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one block, settings that are otherwise at their defaults."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,17 +10,20 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from barsmith.operators import bars
 from barsmith.plans.compaction import compact
+from barsmith.plans.inventory import collect_row_counts, totals_by_partition
+from barsmith.plans.queries import compact_tables
 from barsmith.storage import tables
 from barsmith.storage.commits import RETIRED
 from barsmith.storage.files import Folder
 from barsmith.storage.store import Store, Table
 from barsmith.workspace import shared_folder
-from tests.builders import flagged, trade
-from tests.support import assert_same_rows, plan_of, read_plainly, session_settings
+from tests.builders import arrow_table, flagged, trade
+from tests.support import assert_same_rows, plan_of, read_plainly, rows_read, session_settings
 
 NUMBERS = Table("numbers", "id bigint, tens int", ("id",), "tens", lambda: F.expr("id div 10"))
 OTHERS = Table("others", "id bigint", ("id",))
@@ -170,6 +174,54 @@ def test_compaction_merges_and_orders_bars_in_one_shuffle(spark, store, sorted_f
     assert_same_rows(bars.publish(compacted), bars.publish(bars.minute_bars(trades)))
 
 
+def test_compaction_reads_counted_days_only_to_rewrite_them(spark, store, monkeypatch):
+    monkeypatch.setattr("barsmith.storage.store._MIN_UNSHUFFLED_ROWS", 1)
+    table, first = tables.TRADES, dt.date(2024, 1, 2)
+    days = [first + dt.timedelta(at) for at in range(spark.sparkContext.defaultParallelism)]
+    trades = flagged(spark, [trade(f"{day} 10:00:00", id=at) for day in days for at in (1, 2)])
+    with store.transaction() as change:
+        change.append(table, trades, fragment_by="id")
+    counts = collect_row_counts(totals_by_partition(store, [table]), [table])
+
+    assert rows_read(spark, lambda: compact(store, [table], row_counts=counts)) == 2 * len(days)
+    assert store.fragments(table) == {str(day): 1 for day in days}
+    assert_same_rows(read_plainly(store, table), table.conform(trades))
+
+
+@pytest.mark.parametrize("counts", [{"0": 20}, {"0": 0, "1": 50_000, "7": 3}])
+def test_missing_or_outdated_row_counts_lose_no_rows(spark, store, counts):
+    twice = spark.range(40).selectExpr("id div 2 AS id", "id % 2 AS delivery")
+    with store.transaction() as change:
+        change.append(NUMBERS, twice, fragment_by="delivery")
+    compact(store, [NUMBERS], row_counts={NUMBERS.name: counts})
+    assert ids(read_plainly(store, NUMBERS)) == ids(twice)
+    assert store.fragments(NUMBERS) == {"0": 1, "1": 1}
+
+
+def test_the_compaction_report_counts_once_and_keeps_repeated_and_undated_rows(
+    spark, tmp_path, monkeypatch
+):
+    dates = [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    usual = [trade("2024-01-02 10:00:00", file_date=date) for date in dates]
+    undated = [{**row, "time_ns": None, "ticker": None} for row in usual]
+    tickers = [{"ticker": "A", "snapshot_date": date} for date in (*dates, None)]
+    for name, rows in (("trades", usual * 2 + undated), ("tickers", tickers)):
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    monkeypatch.setattr(GroupedData, "count", lambda _: pytest.fail("partitions were recounted"))
+
+    assert set(map(tuple, compact_tables(spark, str(tmp_path)).collect())) == {
+        ("trades", 20240102, 4, 4, 400),
+        ("agg1m", 202401, 2, 1, 400),
+        ("agg1d", 2024, 2, 1, 400),
+        ("tickers", 2024, 2, 2, None),
+        # A null key matches nothing, so it is listed once for before and once for after.
+        *[("trades", None, 2, 0, None), ("trades", None, 0, 2, 200)],
+        *[("agg1m", None, 2, 0, None), ("agg1m", None, 0, 1, 200)],
+        *[("agg1d", None, 2, 0, None), ("agg1d", None, 0, 1, 200)],
+        *[("tickers", None, 1, 0, None), ("tickers", None, 0, 1, None)],
+    }
+
+
 def test_a_partition_with_one_fragment_is_not_rewritten(spark, store):
     for stop in (20, 10):
         with store.transaction() as change:
