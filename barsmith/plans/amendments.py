@@ -18,6 +18,7 @@ from barsmith.operators.flags import FEED_FLAGS, LIVE_FLAGS, flag_by_feed, flag_
 from barsmith.operators.small import calendar_values
 from barsmith.plans.bar_tables import bar_tables_of, build_bars, put_in_force, rules_in_force
 from barsmith.storage import tables
+from barsmith.storage.files import in_first_files
 from barsmith.storage.store import Store, Transaction
 from barsmith.workspace import materialize
 
@@ -77,10 +78,7 @@ def restate(store: Store, rules: Rules) -> DataFrame:
     Return the daily bars that differ, with their old close, volume and count and the `action`:
     `update`, `delete`, or `insert` where the new rules are more lenient.
     """
-    verdicts = F.struct(*LIVE_FLAGS, *FEED_FLAGS)
-    before = flag_by_feed(_stored_trades(store), rules_in_force(store)).withColumn("old", verdicts)
-    after = flag_by_feed(flag_trades(before, rules), rules)
-    days = calendar_values(after.where(F.col("old") != verdicts), "day")
+    days = _days_judged_otherwise(_stored_trades(store), rules_in_force(store), rules)
     old = materialize(_daily_bars(store, days), "old-bars")
     with store.transaction() as change:
         put_in_force(change, rules)
@@ -103,6 +101,27 @@ def _stored_trades(store: Store) -> DataFrame:
     return store.read(tables.TRADES)
 
 
+def _days_judged_otherwise(stored: DataFrame, old_rules: Rules, rules: Rules) -> list[dt.date]:
+    """Return the days on which `rules` change a verdict on any stored trade.
+
+    One such trade settles its day, so a day's other files are searched only if its first has none.
+    """
+    flags = (*LIVE_FLAGS, *FEED_FLAGS)
+    # Compared one by one, the feed rules that stay the same drop out of the plan.
+    same = " AND ".join(f"{flag} <=> old_{flag}" for flag in flags)
+
+    def search(among: Column) -> list[dt.date]:
+        before = flag_by_feed(stored.where(among), old_rules)
+        before = before.withColumns({f"old_{flag}": F.col(flag) for flag in flags})
+        after = flag_by_feed(flag_trades(before, rules), rules)
+        return calendar_values(after.where(f"NOT ({same})"), "day")
+
+    is_first = in_first_files(stored)
+    days = search(is_first)
+    is_settled = F.coalesce(F.col("day").isin(days), F.lit(False))
+    return sorted(days + search(~is_first & ~is_settled))
+
+
 def _replace_days(
     change: Transaction, days: Sequence[dt.date], trades: DataFrame, rules: Rules
 ) -> None:

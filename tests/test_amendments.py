@@ -5,18 +5,20 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+import pytest
+
 from barsmith import cli
 from barsmith.functions.rules import STANDARD_RULES
 from barsmith.listings import master
 from barsmith.operators import bars
 from barsmith.operators.flags import flag_trades
 from barsmith.plans import amendments
-from barsmith.plans.bar_tables import append_trades, build_bars, create_bar_tables
+from barsmith.plans.bar_tables import append_trades, build_bars, create_bar_tables, rules_in_force
 from barsmith.quality import versions
 from barsmith.storage import tables
 from barsmith.storage.store import Store
 from tests.builders import flagged, frame, trade
-from tests.support import assert_same_rows, read_plainly
+from tests.support import assert_same_rows, read_plainly, rows_read
 
 LATER = dt.date(2024, 2, 5)
 PUNCTUAL = [trade(f"{day} 10:00:30") for day in ("2023-12-29", "2024-01-02", "2024-01-03")]
@@ -88,6 +90,61 @@ def test_more_lenient_rules_can_add_bars(store):
     assert store.files(tables.TRADES, ["2024-01-02"]) == unaffected
 
 
+def store_by_id(store, trades):
+    """Store trades so that a day has one file for each id, in the order of the ids."""
+    with store.transaction() as change:
+        change.append(tables.TRADES, flagged(store.spark, trades), fragment_by="id")
+
+
+@pytest.mark.parametrize(
+    ("odd_lot_in", "searched", "rewritten"), [(1, 1, 4), (4, 4, 4), (None, 4, 0)]
+)
+def test_a_day_is_searched_beyond_its_first_file_only_while_no_verdict_changed(
+    spark, tmp_path, odd_lot_in, searched, rewritten
+):
+    store = Store(spark, f"{tmp_path}/odd [name] 100%")
+    codes = {at: [37] if at == odd_lot_in else [] for at in (1, 2, 3, 4)}
+    store_by_id(store, [trade("2024-01-02 10:00:00", id=at, conditions=codes[at]) for at in codes])
+    rules = STANDARD_RULES.also_excluding(day=[37])
+
+    assert rows_read(spark, lambda: amendments.restate(store, rules)) == searched + rewritten
+    flags = dict(store.read(tables.TRADES).select("id", "update_day").collect())
+    assert flags == {at: at != odd_lot_in for at in codes}
+
+
+def test_new_rules_reach_any_file_of_a_day_among_null_and_repeated_rows(store):
+    unchanged = [
+        trade("2024-01-05 10:00:00", id=1, conditions=[None]),
+        trade("2024-01-05 10:00:01", None, id=2),
+        trade("2024-01-05 10:00:02", id=3, time_ns=None),
+    ]
+    trades = [
+        *unchanged,
+        *(trade(f"2024-01-0{day} 10:00:00", id=1) for day in (2, 3, 4)),
+        *[trade("2024-01-01 11:00:00", id=1, conditions=[13], ticker=None)] * 2,
+        *[trade("2024-01-02 11:00:00", 12.0, id=2, conditions=[None, 13])] * 2,
+        trade("2024-01-03 11:00:00", None, id=2, conditions=[13]),
+        trade("2024-01-04 11:00:00", id=2, conditions=[14]),
+    ]
+    store_by_id(store, trades)
+    create_bar_tables(store, tables.ALL_BARS)
+    unaffected = store.files(tables.TRADES, ["2024-01-05"])
+    rules = STANDARD_RULES.also_excluding(day=[13], volume=[14])
+
+    changed = amendments.restate(store, rules).collect()
+    assert sorted((row.day.day, row.ticker, row.action, row.old_count) for row in changed) == [
+        (1, None, "delete", 2),
+        (2, "A", "update", 3),
+    ]
+    assert store.files(tables.TRADES, ["2024-01-05"]) == unaffected
+    assert_equals_a_fresh_build(store, trades, rules)
+
+
+def test_an_empty_store_takes_new_rules(store):
+    assert amendments.restate(store, STANDARD_RULES.also_excluding(day=[37])).collect() == []
+    assert 37 in rules_in_force(store).day
+
+
 def test_cancels_and_corrections_reach_the_trades_they_name(spark, store):
     def report(number, minute, price, correction=0, **fields):
         time = f"2024-01-02 10:{minute:02}:00"
