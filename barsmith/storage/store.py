Write and scan each batch's bars once for swing alerts

Symptom: stream_price_swing_alerts wrote each batch's minute bars twice and read them back up to four times.
Evidence: On 4M trades, 1.25M bars caused 4.6M rows read. Looking for stored neighbours shuffled 7.6M rows, nearly all for days far from anything stored.
Fix: Append the bars straight to their table and work from that write. It is partitioned by day, so the neighbour lookup reads only the days on or next to a stored day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1254 -> 775 s, shuffle 5.83 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.24 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5104 -> 3579 s, shuffle 34.10 -> 26.45 GB, spill 6.71 -> 4.65 GB, read 17.96 -> 13.14 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1208 -> 1342 MB; with hot keys, at 1 GB of input CPU 999 -> 857 s, shuffle 5.80 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.22 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -135,6 +135,12 @@ class Store:
         """Return the table's files, relative to the root."""
         return [name for at in self._folders(table, partitions) for name in _data_files(self, at)]
 
+    def partitions(self, table: Table) -> set[str]:
+        """Return the values of a partitioned table's folders, without listing their files."""
+        self.commits.latest()
+        prefix = f"{table.name}/{table.partition_by}="
+        return {name.removeprefix(prefix) for name in self.folder.glob(f"{literal_path(prefix)}*")}
+
     def fragments(self, table: Table, partitions: Partitions = None) -> Counter[str]:
         """Count the fragments by partition value. An unpartitioned table has the value ""."""
         distinct = {_FILE_NUMBERS.sub("", name) for name in self.files(table, partitions)}
@@ -183,6 +189,10 @@ class Write:
         self.files.result()
         return _scan(self.store, self.table, self.folder, [self.folder]).drop("fragment")
 
+    def partitions(self) -> set[str]:
+        """Wait for the write to a partitioned table, and return the values that it has rows for."""
+        return {dirname(name).partition("=")[2] for name in self.destinations().values()}
+
     def destinations(self) -> dict[str, str]:
         """Wait for the write, and tell where in the table each of its files belongs."""
         return {

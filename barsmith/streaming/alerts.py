@@ -6,6 +6,7 @@ window they fall into. Only the windows that a batch touches are judged again.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from barsmith.operators import bars
 from barsmith.storage import tables
 from barsmith.storage.store import Store, Table, Transaction
 from barsmith.streaming.runner import PRINT_COLUMNS, StreamJob
-from barsmith.streaming.state import read_around
+from barsmith.streaming.state import days_near_stored, read_around
 
 WATCHED_MINUTES = tables.bar_table("swing_minutes", "day")
 
@@ -46,10 +47,12 @@ def _update_alerts(
     change: Transaction, trades: DataFrame, window_minutes: int, min_ratio: float
 ) -> None:
     reach = window_minutes - 1
-    new = change.stage(WATCHED_MINUTES.conform(bars.minute_bars(trades.where("price > 0"))))
-    change.append(WATCHED_MINUTES, new)
+    written = change.append(WATCHED_MINUTES, bars.minute_bars(trades.where("price > 0")))
+    new = written.rows()
 
-    nearby = new.select("ticker", _each_minute(-reach, reach).alias("time"))
+    # Only bars on or next to a stored day can share a window with a stored bar.
+    bordering = new.where(F.col("day").isin(days_near_stored(written, dt.timedelta(minutes=reach))))
+    nearby = bordering.select("ticker", _each_minute(-reach, reach).alias("time"))
     stored = read_around(change.store, WATCHED_MINUTES, nearby.withColumn("day", tables.bar_day()))
     old = stored.join(nearby, nearby.columns, "semi")
     minutes = new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import operator
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.operators.small import split_evenly
-from barsmith.storage.store import Store, Table
+from barsmith.storage.store import NULL_PARTITION, Store, Table, Write
 
 _MAX_RANGES = 32
+_SHORTEST_DAY = dt.timedelta(hours=23)
+
+
+def days_near_stored(written: Write, reach: dt.timedelta) -> list[dt.date]:
+    """Return the days of a write whose rows can lie within `reach` of rows stored before it."""
+    stored, margin = written.store.partitions(written.table), ceil(reach / _SHORTEST_DAY)
+    days = sorted(map(dt.date.fromisoformat, written.partitions() - {NULL_PARTITION}))
+    shifts = [dt.timedelta(shift) for shift in range(-margin, margin + 1)]
+    return [day for day in days if any(str(day + shift) in stored for shift in shifts)]
 
 
 def read_around(store: Store, table: Table, batch: DataFrame) -> DataFrame:

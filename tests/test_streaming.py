@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 import shutil
@@ -20,9 +21,9 @@ from barsmith.streaming import alerts, bars, board, dedupe, venues
 from barsmith.streaming.bursts import Bursts
 from barsmith.streaming.files import watch_trade_files
 from barsmith.streaming.runner import StreamJob, trade_stream
-from barsmith.streaming.state import read_around
+from barsmith.streaming.state import days_near_stored, read_around
 from tests.builders import TRADE_HEADER, arrow_table, flagged, nanos, trade, trade_line, write_file
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_read
 
 
 def send(job: StreamJob, store: Store, *trades: dict) -> None:
@@ -147,6 +148,61 @@ def test_a_swing_is_seen_across_batches_and_the_turn_of_a_month(store):
     assert dict(found) == {nanos("2024-01-31 23:57:00"): 2, nanos("2024-01-31 23:58:00"): 3}
 
 
+def test_bars_far_from_any_stored_day_are_read_back_once(spark, store):
+    job = alerts.swing_alert_job()
+
+    def rows_read_for(day, *late):
+        trades = [trade(f"{day} 10:{minute:02}:00") for minute in range(20)]
+        return rows_read(spark, lambda: send(job, store, *trades, *late))
+
+    assert rows_read_for("2024-01-02") == 20
+    assert rows_read_for("2024-01-09") == 20
+    # A late bar is also read for its bounds and its neighbours, and brings in its stored day.
+    assert rows_read_for("2024-01-05", trade("2024-01-02 10:00:00")) <= 20 + 3 + 20
+
+
+@pytest.mark.parametrize(
+    ("window_minutes", "times", "alert_count"),
+    [
+        (1, ("2024-01-02 10:00:00", "2024-01-02 10:00:59"), 1),
+        (5, ("2024-01-02 23:59:00", "2024-01-03 00:02:00"), 2),
+    ],
+)
+def test_a_swing_reaches_stored_days_as_far_as_its_window(
+    store, window_minutes, times, alert_count
+):
+    job = alerts.swing_alert_job(window_minutes)
+    for time, price in zip(times, (100.0, 110.0)):
+        send(job, store, trade(time, price))
+    found = alerts.read_alerts(store).select("low", "high").collect()
+    assert found == [(100.0, 110.0)] * alert_count
+
+
+def test_a_reach_of_less_than_a_day_can_span_the_day_when_clocks_go_forward(spark, store):
+    def minutes(*times):
+        return minute_bars(flagged(spark, map(trade, times)))
+
+    table = alerts.WATCHED_MINUTES
+    store.save(table, minutes("2024-03-09 23:59:00"))
+    with store.transaction() as change:
+        written = change.append(table, minutes("2024-03-11 00:00:00", "2024-03-12 00:00:00"))
+        assert days_near_stored(written, dt.timedelta(hours=23)) == []
+        reach = dt.timedelta(hours=23, minutes=1)
+        assert days_near_stored(written, reach) == [dt.date(2024, 3, 11)]
+
+
+def test_swings_count_repeats_and_survive_nulls_and_empty_batches(store):
+    job, time = alerts.swing_alert_job(), "2024-01-02 10:00:00"
+    unnamed = [trade(time, price, ticker=None) for price in (1.0, 2.0)]
+    send(job, store)
+    send(job, store, *[trade(time, 100.0)] * 2, *unnamed)
+    send(job, store, trade(time, None), trade(time, -1.0), trade(time, 500.0, None))
+    send(job, store, trade(time, 100.0), trade(time, 110.0, conditions=[None]))
+
+    found = alerts.read_alerts(store).groupBy("ticker", "low", "high", "volume").count().collect()
+    assert set(map(tuple, found)) == {("A", 100.0, 110.0, 400, 5), (None, 1.0, 2.0, 200, 5)}
+
+
 def test_a_late_trade_joins_two_bursts_across_midnight(store):
     bursts = Bursts()
     send(bursts.job, store, trade("2024-01-02 23:59:20"), trade("2024-01-03 00:00:20.000000999"))
